@@ -59,7 +59,7 @@ def daily_station_extremes(stored: DataFrame) -> DataFrame:
     hour_bit = F.call_function(
         "shiftleft", F.lit(1), clock.hour_of_day(clock.hour_number("timestamp"))
     )
-    values = _first_occurrences(stored, F.bit_or(hour_bit).alias("hours"))
+    values = _first_occurrences(readings(stored), F.bit_or(hour_bit).alias("hours"))
     days = values.groupBy("station_id", "local_day").agg(
         F.min("temperature").alias("min_temperature"),
         F.min_by("first_at", "temperature").alias("min_at"),
@@ -78,7 +78,7 @@ def daily_station_extremes(stored: DataFrame) -> DataFrame:
 def hottest_stations(stored: DataFrame, count: int = 10) -> DataFrame:
     """Each day's stations with the highest readings; the earlier one wins a tie, then the id."""
     highs = (
-        _first_occurrences(stored)
+        _first_occurrences(usable(stored))
         .groupBy("station_id", "local_day")
         .agg(
             F.max("temperature").alias("max_temperature"),
@@ -131,12 +131,12 @@ def diurnal_normals(stored: DataFrame) -> DataFrame:
     )
 
 
-def _first_occurrences(stored: DataFrame, *also: Column) -> DataFrame:
+def _first_occurrences(rows: DataFrame, *also: Column) -> DataFrame:
     """When each temperature first occurred in a station's day.
 
     Settling ties this way keeps both this aggregation and the next on fixed-width values, which
     Spark hashes. Ranking by a struct would make it sort the whole table.
     """
     day = clock.local_day("timestamp").alias("local_day")
-    values = usable(stored).groupBy("station_id", day, "temperature")
+    values = rows.groupBy("station_id", day, "temperature")
     return values.agg(F.min("timestamp").alias("first_at"), *also)

@@ -4,3 +4,22 @@ Each plan is a function of `(spark, data_dir)` that returns a DataFrame. Plans t
 new folder below `spark.checkpoint.dir` and never touch the dataset. `sql/` states in DuckDB's SQL
 what most plans return; the tests hold the two against each other.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+_THEMES = ("responses", "publishing", "storing", "upkeep", "auditing", "climate", "live")
+
+
+def all_plans() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every plan by name."""
+    modules = [import_module(f"{__name__}.{theme}") for theme in _THEMES]
+    return {
+        name: plan
+        for module in modules
+        for name, plan in vars(module).items()
+        if inspect.isfunction(plan) and plan.__module__ == module.__name__ and name[0] != "_"
+    }

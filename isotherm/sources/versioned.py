@@ -59,7 +59,8 @@ class VersionedTable:
         if not folders:
             return self._empty
         reader = self.spark.read.schema(f"{self.schema}, write STRING")
-        return reader.parquet(*folders, basePath=f"{self.path}/data").select(self._empty.columns)
+        rows = reader.option("basePath", f"{self.path}/data").parquet(*folders)
+        return rows.select(self._empty.columns)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
