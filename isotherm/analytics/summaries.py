@@ -56,9 +56,7 @@ def hourly_station_stats(stored: DataFrame) -> DataFrame:
 
 def daily_station_extremes(stored: DataFrame) -> DataFrame:
     """Each station's daily low and high, when they first occurred, and the record so far."""
-    hour_bit = F.call_function(
-        "shiftleft", F.lit(1), clock.hour_of_day(clock.hour_number("timestamp"))
-    )
+    hour_bit = clock.hour_of_day_bit(clock.hour_number("timestamp"))
     values = _first_occurrences(readings(stored), F.bit_or(hour_bit).alias("hours"))
     days = values.groupBy("station_id", "local_day").agg(
         F.min("temperature").alias("min_temperature"),

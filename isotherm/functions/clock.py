@@ -64,6 +64,11 @@ def hour_of_day(hour: Column | str) -> Column:
     return F.pmod(_column(hour) + LOCAL_OFFSET_HOURS, F.lit(24)).cast("int")
 
 
+def hour_of_day_bit(hour: Column | str) -> Column:
+    """One bit for each local hour of the day, to count distinct ones with `bit_or`."""
+    return F.call_function("shiftleft", F.lit(1), hour_of_day(hour))
+
+
 def day_number(hour: Column | str) -> Column:
     """Local days since 1970-01-01 of an hour number."""
     return floor_div(_column(hour) + LOCAL_OFFSET_HOURS, 24).cast("int")

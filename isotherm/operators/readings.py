@@ -7,7 +7,7 @@ of the rows, or a row stored a billion times, reaches no task in bulk.
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotherm.functions import clock, geo
@@ -60,6 +60,12 @@ def hourly_means(stored: DataFrame) -> DataFrame:
     return readings(stored).groupBy("station_id", hour).agg(F.avg("temperature").alias("mean"))
 
 
+def with_anomaly(hourly: DataFrame) -> DataFrame:
+    """Add `anomaly`: the mean minus the station's median for that hour of the day."""
+    time_of_day = Window.partitionBy("station_id", clock.hour_of_day("hour"))
+    return hourly.withColumn("anomaly", F.col("mean") - F.median("mean").over(time_of_day))
+
+
 def day_profiles(hourly: DataFrame) -> DataFrame:
     """Hourly means packed per station and local `day` number: 24 `means`, null where absent."""
     entry = F.struct(clock.hour_of_day("hour"), "mean")

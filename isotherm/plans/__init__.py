@@ -11,7 +11,16 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-_THEMES = ("responses", "publishing", "storing", "upkeep", "auditing", "climate", "live")
+_THEMES = (
+    "responses",
+    "publishing",
+    "storing",
+    "upkeep",
+    "auditing",
+    "climate",
+    "live",
+    "learning",
+)
 
 
 def all_plans() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

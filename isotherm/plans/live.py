@@ -17,37 +17,37 @@ from isotherm.streaming.windows import ReportingSessions, SlidingStats
 def stream_drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each timely reading once, however often it was sent."""
     job = DropRepeats(spark, new_folder(spark, "drop-repeats"))
-    return replay_through(job, [Dataset(spark, data_dir).messages()])
+    return replay_through(job, Dataset(spark, data_dir))
 
 
 def stream_changed_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The polls that are forwarded because their feed's snapshot changed."""
     job = ChangedSnapshots(spark, new_folder(spark, "changed-snapshots"))
-    return replay_through(job, [Dataset(spark, data_dir).responses()])
+    return replay_through(job, Dataset(spark, data_dir))
 
 
 def stream_sliding_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics per station over one-hour windows that start every quarter hour."""
     job = SlidingStats(spark, new_folder(spark, "sliding-stats"))
-    return replay_through(job, [Dataset(spark, data_dir).messages()])
+    return replay_through(job, Dataset(spark, data_dir))
 
 
 def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's unbroken periods of sending, and whether they have ended."""
     job = ReportingSessions(spark, new_folder(spark, "sessions"))
-    return replay_through(job, [Dataset(spark, data_dir).messages()])
+    return replay_through(job, Dataset(spark, data_dir))
 
 
 def stream_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table of each station's newest reading."""
     job = CurrentConditions(spark, new_folder(spark, "current-conditions"))
-    return replay_through(job, [Dataset(spark, data_dir).messages()])
+    return replay_through(job, Dataset(spark, data_dir))
 
 
 def stream_heat_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heat alerts that open at 32 degrees and close at 30."""
     job = HeatAlerts(spark, new_folder(spark, "heat-alerts"))
-    return replay_through(job, [Dataset(spark, data_dir).messages()])
+    return replay_through(job, Dataset(spark, data_dir))
 
 
 def stream_late_routing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,23 +68,23 @@ def stream_departure_from_normal(spark: SparkSession, data_dir: str) -> DataFram
 def stream_delivery_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every published record, the messages that reached the topic within a minute."""
     data, job = Dataset(spark, data_dir), DeliveryMatch(spark, new_folder(spark, "delivery"))
-    return replay_through(job, [data.responses(), data.messages()])
+    return replay_through(job, data)
 
 
 def daily_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily summary of the stored rows, brought up to date from the topic."""
     data, job = Dataset(spark, data_dir), DailySummary(spark, new_folder(spark, "daily-summary"))
     job.seed(data.stored())
-    return replay_through(job, [data.messages()])
+    return replay_through(job, data)
 
 
 def approx_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated hourly percentiles of a reading's age when it is sent."""
     job = DeliveryLag(spark, new_folder(spark, "delivery-lag"))
-    return replay_through(job, [Dataset(spark, data_dir).messages()])
+    return replay_through(job, Dataset(spark, data_dir))
 
 
 def approx_chatty_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stations that send at least one message in a hundred."""
     job = ChattyStations(spark, new_folder(spark, "chatty-stations"))
-    return replay_through(job, [Dataset(spark, data_dir).messages()])
+    return replay_through(job, Dataset(spark, data_dir))

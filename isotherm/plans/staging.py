@@ -1,7 +1,5 @@
 """Standing up a table, a topic or a landing folder from a dataset, for the length of one plan."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,13 +57,17 @@ def landed_responses(data: Dataset) -> DataFrame:
     return replay.stream()
 
 
-def replay_through(job: StreamJob, inputs: Sequence[DataFrame], deliveries: int = 2) -> DataFrame:
-    """Feed responses or messages to a job in time order, restarting it for every delivery."""
+def replay_through(job: StreamJob, data: Dataset, deliveries: int = 2) -> DataFrame:
+    """Feed a dataset to a job in time order, with a restart for every delivery; return its result."""
+    sources = {
+        "responses": (data.responses, "polled_at", response_replay),
+        "messages": (data.messages, "sent_at", message_replay),
+    }
     replays, steps = [], deliveries
-    for rows in inputs:
-        polled = "polled_at" in rows.columns
-        delivery, count = in_time_order(rows, "polled_at" if polled else "sent_at", deliveries)
-        replays.append((response_replay if polled else message_replay)(rows, delivery))
+    for read, time, replay in (sources[name] for name in job.inputs):
+        rows = read()
+        delivery, count = in_time_order(rows, time, deliveries)
+        replays.append(replay(rows, delivery))
         steps = max(steps, count)
     for step in range(steps):
         for replay in replays:

@@ -30,6 +30,8 @@ class DeliveryMatch(StreamJob):
     have passed a slot, it is released whole, counted with running sums, and forgotten.
     """
 
+    inputs = ("responses", "messages")
+
     def __init__(self, spark: SparkSession, folder: str, reach: int = clock.MINUTE):
         super().__init__(spark, folder)
         self.reach = reach

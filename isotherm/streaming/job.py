@@ -25,6 +25,8 @@ DISORDER = 5 * clock.MINUTE
 class StreamJob(ABC):
     """A streaming job that keeps everything below `folder` and resumes from there when restarted."""
 
+    # The streams that `writer` takes, in order, and the SQL settings that it needs.
+    inputs: ClassVar[tuple[str, ...]] = ("messages",)
     settings: ClassVar[dict[str, str]] = {}
 
     def __init__(self, spark: SparkSession, folder: str):

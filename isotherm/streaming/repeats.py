@@ -50,6 +50,8 @@ class ChangedSnapshots(StreamJob):
     ones. Per feed, only a digest of the last body and the number of polls that had it are carried.
     """
 
+    inputs = ("responses",)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.forwarded = self.output("forwarded", f"{schemas.RESPONSE}, skipped_before BIGINT")
