@@ -53,7 +53,8 @@ def catalogue_changes(responses: DataFrame) -> DataFrame:
     needed = turns.select(F.struct(*POLL_FIELDS).alias("turn"), sides)
     needed = materialize(needed.where(F.col("poll_id").isNotNull()))
 
-    entries = snapshots.catalogue_entries(responses.join(needed, "poll_id"), "turn", "is_new")
+    changed = snapshots.catalogues(responses.join(needed, "poll_id"))
+    entries = snapshots.catalogue_entries(changed, "turn", "is_new")
     identity, old, new = F.struct(*IDENTITY_FIELDS), F.col("old"), F.col("new")
     compared = (
         entries.where(F.col("station_id").isNotNull())
@@ -79,7 +80,7 @@ def station_lineage(responses: DataFrame) -> DataFrame:
     spot = ["latitude", "longitude"]
     listed = F.col("station_id").isNotNull() & F.col("latitude").isNotNull()
     listings = materialize(
-        snapshots.catalogue_entries(responses)
+        snapshots.catalogue_entries(snapshots.catalogues(responses))
         .where(listed & F.col("longitude").isNotNull())
         .groupBy("station_id", *spot)
         .agg(F.min("polled_at").alias("first_listed"))

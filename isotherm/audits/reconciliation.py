@@ -20,7 +20,7 @@ def responses_against_topic(responses: DataFrame, messages: DataFrame) -> DataFr
     """Per station and hour: messages expected from the polls, delivered, missing and surplus."""
     counts = _tally(
         READING_KEY,
-        expected=snapshots.with_instants(snapshots.published_records(responses)),
+        expected=snapshots.published_readings(responses),
         delivered=decode(messages),
     )
     shortfall = F.col("expected") - F.col("delivered")

@@ -3,15 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.functions import clock
-from isotherm.functions.jsontext import key_types
-from isotherm.operators.messages import decode
+from isotherm.functions import clock, jsontext
+from isotherm.operators.messages import NUMBER_FIELDS, decode, message_text
 from isotherm.operators.series import Series, join_as_of
 from isotherm.schemas import IDENTITY_FIELDS, POSITION_FIELDS, WIRE_FIELDS
 from isotherm.sources.workspace import materialize
 
 OFFSETS_PER_BLOCK = 100_000
 
+_USUAL_TYPES = [(key, "number" if key in NUMBER_FIELDS else "string") for key in WIRE_FIELDS]
+_LITERALS = {"number": jsontext.NUMBER, "string": jsontext.STRING}
+_USUAL_MEMBERS = ", ?".join(f'"{key}": ?{_LITERALS[kind]}' for key, kind in _USUAL_TYPES)
+_USUAL_LAYOUT = rf"\A\{{{_USUAL_MEMBERS}\}}\z"
+
 
 def offset_audit(messages: DataFrame) -> DataFrame:
     """Per partition: its range of offsets, the holes in it, and messages sent out of order."""
@@ -37,12 +41,20 @@ def offset_audit(messages: DataFrame) -> DataFrame:
 def schema_drift(messages: DataFrame) -> DataFrame:
     """Messages per UTC day, top-level key and JSON type. A repeated key counts by its last value.
 
-    Messages come in few shapes, so they are counted per shape before any keys are unnested.
+    Most messages have the producer's own layout, which a pattern recognises without parsing. The
+    others come in few shapes, so they are counted per shape before any keys are unnested.
     """
-    shapes = messages.groupBy(
-        clock.utc_day("sent_at").alias("sent_day"),
-        key_types(F.col("value").cast("string")).alias("shape"),
-    ).count()
+    text = message_text()
+    shape = F.when(~text.rlike(_USUAL_LAYOUT), F.coalesce(jsontext.key_types(text), F.array()))
+    usual = F.array(
+        *(F.struct(F.lit(key).alias("key"), F.lit(kind).alias("type")) for key, kind in _USUAL_TYPES)
+    )
+    shapes = (
+        messages.where(text.isNotNull())
+        .groupBy(clock.utc_day("sent_at").alias("sent_day"), shape.alias("shape"))
+        .count()
+        .withColumn("shape", F.coalesce("shape", usual))
+    )
     # A digest stands in for the shape, so that a message of many keys is not repeated for each.
     shapes = shapes.withColumn("digest", F.sha2(F.to_json("shape"), 256))
     keys = (

@@ -1,48 +1,62 @@
 """Strict JSON parsing and typed access to leaves, all inside the JVM.
 
-Leaves are parsed as VARIANT. That keeps two facts which a typed parse erases: an absent key (SQL
-null) differs from a JSON null, and the text "1.5" differs from the number 1.5.
+`parse_typed` and `parse_flat` are quick and serve the well-formed majority of documents. For the
+rest, `parse_object` with VARIANT leaves keeps two facts that a typed parse erases: an absent key
+(SQL null) differs from a JSON null, and the text "1.5" differs from the number 1.5.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from isotherm.functions.evaluation import bound
 
-_STRICT = {"allowSingleQuotes": "false"}
+# Quoted spellings of the numbers that JSON has no literal for.
+NON_FINITE = ("NaN", "Infinity", "-Infinity")
+
+# Regular expressions for a well-formed JSON string and number.
+STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+
 _END_KEY = "end_of_document"
+_END_MARKER = f'{{"{_END_KEY}":"yes"}}'
+_STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "defect"}
 
 _DATE_AND_TIME = r"\A(?:\d{4}|[+-]\d{4,6})-\d\d-\d\d[T ]\d\d:\d\d"
 _SECONDS = r":\d\d(?:\.\d+)?"
 _OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
-_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
-
-# Quoted spellings of the numbers that JSON has no literal for.
-NON_FINITE = ("NaN", "Infinity", "-Infinity")
+_STRING_CONTENT = r'"((?:[^"\\]++|\\.)*+)"'
 
 # Half the range of a timestamp, so that the difference of any two still fits in a long.
 _MAX_EPOCH_SECONDS = 2**62 // 10**6
 
 
-def _sole_value(text: Column, element_type: str) -> Column:
-    """Parse text that must hold exactly one JSON value of `element_type`, else give null.
+def parse_object(text: Column, fields: str) -> Column:
+    """A struct of `fields` (DDL), or null unless the text is one complete JSON object."""
+    parsed = _sole_value(text, f"STRUCT<{fields}, {_END_KEY}: STRING>")
+    return bound(parsed, lambda value: value.dropFields(_END_KEY))
 
-    `from_json` stops after the first value and ignores what follows. So the text is parsed as the
-    first element of an array, and counts only if an end marker comes out as the second.
-    """
-    framed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_KEY}":"yes"}}]'))
-    parsed = F.from_json(framed, f"ARRAY<{element_type}>", _STRICT)
 
-    def checked(values: Column) -> Column:
-        ended = (F.size(values) == 2) & F.get(values, 1)[_END_KEY].isNotNull()
-        return F.when(ended, F.get(values, 0))
+def parse_typed(text: Column, fields: str) -> Column:
+    """Like `parse_object`, but also null if any value does not fit the type of its field."""
+    framed = F.concat(F.lit('{"values":['), text, F.lit(f",{_END_MARKER}]}}"))
+    schema = f"values ARRAY<STRUCT<{fields}, {_END_KEY}: STRING>>, defect STRING"
+    return bound(
+        F.from_json(framed, schema, _STRICT),
+        lambda parsed: F.when(parsed["defect"].isNull(), _before_end_marker(parsed["values"])),
+    )
 
-    return bound(parsed, checked)
 
+def parse_flat(text: Column, fields: str) -> Column:
+    """The cheapest parse, for small objects. It is exact only where `is_flat_fit` holds."""
+    return F.from_json(text, f"STRUCT<{fields}, defect: STRING>", _STRICT)
 
-def parse_object(text: Column, fields: str) -> Column:
-    """A struct of `fields` (DDL), or null unless the text is one complete JSON object."""
-    return _sole_value(text, f"STRUCT<{fields}, {_END_KEY}: STRING>")
+
+def is_flat_fit(text: Column, parsed: Column) -> Column:
+    """Whether all values fit their fields, and the object's only closing brace ends the text."""
+    to_brace = F.octet_length(F.substring_index(text, "}", 1))
+    return parsed["defect"].isNull() & (to_brace + 1 == F.octet_length(text))
 
 
 def key_types(text: Column) -> Column:
@@ -51,7 +65,7 @@ def key_types(text: Column) -> Column:
     Every string literal gets a marker first, because a map of text cannot otherwise tell a quoted
     number from a bare one.
     """
-    marked = F.regexp_replace(text, _STRING_LITERAL, '"s$1"')
+    marked = F.regexp_replace(text, _STRING_CONTENT, '"s$1"')
 
     def described(entry: Column) -> Column:
         initial = F.substring(entry["value"], 1, 1)
@@ -68,6 +82,11 @@ def key_types(text: Column) -> Column:
     return F.transform(F.map_entries(_sole_value(marked, "MAP<STRING, STRING>")), described)
 
 
+def is_finite(number: Column) -> Column:
+    """Whether a double is neither null, NaN nor infinite."""
+    return (F.abs(number) < math.inf).eqNullSafe(True)
+
+
 def as_text(leaf: Column) -> Column:
     """A string leaf unchanged, any other as its JSON text; null for a JSON null."""
     return leaf.cast("string")
@@ -81,11 +100,25 @@ def as_number(leaf: Column, quoted: tuple[str, ...] = ()) -> Column:
     return F.when(numeric, leaf.try_cast("double"))
 
 
+def as_instant(leaf: Column) -> Column:
+    """An ISO 8601 string or an integer of epoch seconds as a timestamp; else null."""
+    seconds = leaf.try_cast("long")
+    in_range = seconds.between(-_MAX_EPOCH_SECONDS, _MAX_EPOCH_SECONDS)
+    return F.when(
+        F.schema_of_variant(leaf) == "BIGINT", F.when(in_range, F.timestamp_seconds(seconds))
+    ).otherwise(iso_instant(as_text(leaf)))
+
+
+def is_zoned_time(text: Column) -> Column:
+    """Whether text is ISO 8601 with seconds and an offset, which a cast reads in any session."""
+    return text.rlike(rf"{_DATE_AND_TIME}{_SECONDS}{_OFFSET}\z")
+
+
 def iso_instant(text: Column) -> Column:
     """The instant of an ISO 8601 date and time, in UTC if it has no offset; else null."""
     to_the_minute = rf"({_DATE_AND_TIME})({_OFFSET})\z"
     zoned = (
-        F.when(text.rlike(rf"{_DATE_AND_TIME}{_SECONDS}{_OFFSET}\z"), text)
+        F.when(is_zoned_time(text), text)
         .when(text.rlike(rf"{_DATE_AND_TIME}{_SECONDS}\z"), F.concat(text, F.lit("Z")))
         .when(text.rlike(rf"{_DATE_AND_TIME}\z"), F.concat(text, F.lit(":00Z")))
         .when(text.rlike(to_the_minute), F.regexp_replace(text, to_the_minute, "$1:00$2"))
@@ -93,10 +126,16 @@ def iso_instant(text: Column) -> Column:
     return zoned.try_cast("timestamp_ltz")
 
 
-def as_instant(leaf: Column) -> Column:
-    """An ISO 8601 string or an integer of epoch seconds as a timestamp; else null."""
-    seconds = leaf.try_cast("long")
-    in_range = seconds.between(-_MAX_EPOCH_SECONDS, _MAX_EPOCH_SECONDS)
-    return F.when(
-        F.schema_of_variant(leaf) == "BIGINT", F.when(in_range, F.timestamp_seconds(seconds))
-    ).otherwise(iso_instant(as_text(leaf)))
+def _sole_value(text: Column, element_type: str) -> Column:
+    """Parse text that must hold exactly one JSON value of `element_type`, else give null.
+
+    `from_json` stops after the first value and ignores what follows. So the text is parsed as the
+    first element of an array, and counts only if an end marker comes out as the second.
+    """
+    framed = F.concat(F.lit("["), text, F.lit(f",{_END_MARKER}]"))
+    return bound(F.from_json(framed, f"ARRAY<{element_type}>", _STRICT), _before_end_marker)
+
+
+def _before_end_marker(values: Column) -> Column:
+    ended = (F.size(values) == 2) & F.get(values, 1)[_END_KEY].isNotNull()
+    return F.when(ended, F.get(values, 0))

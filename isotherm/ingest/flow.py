@@ -26,6 +26,5 @@ def run_ingest(
 def load_archive(folder: str, table: ReadingsTable, file_format: str = "json") -> None:
     """Append the readings of archived responses. An unlisted station gets no name or place."""
     responses = read_responses(table.spark, folder, file_format)
-    records = snapshots.records(snapshots.accepted(responses))
     table.provision()
-    table.append(snapshots.with_instants(records))
+    table.append(snapshots.records(snapshots.with_instants(snapshots.accepted(responses))))

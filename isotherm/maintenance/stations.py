@@ -23,7 +23,7 @@ def station_versions(responses: DataFrame) -> DataFrame:
     values is a new version; absence from a catalogue ends none.
     """
     entries = (
-        snapshots.catalogue_entries(responses, first_only=True)
+        snapshots.catalogue_entries(snapshots.catalogues(responses), first_only=True)
         .where(all_filled("station_id", *IDENTITY_FIELDS))
         .select("station_id", "polled_at", "poll_id", F.struct(*IDENTITY_FIELDS).alias("identity"))
     )

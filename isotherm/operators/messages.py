@@ -1,13 +1,21 @@
 """Records to message bytes and back. Both directions work on batches and on streams."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.functions import clock, jsontext
-from isotherm.functions.evaluation import with_pinned
+from isotherm.functions.evaluation import bound
 from isotherm.schemas import READING_FIELDS, WIRE_FIELDS
 
-_MESSAGE_FIELDS = (
+NUMBER_FIELDS = ("latitude", "longitude", "temperature")
+
+_TYPED_MESSAGE = (
+    "station_id: STRING, name: STRING, latitude: DOUBLE, longitude: DOUBLE, "
+    "temperature: DOUBLE, timestamp: STRING"
+)
+_UNTYPED_MESSAGE = (
     "station_id: STRING, name: STRING, latitude: VARIANT, longitude: VARIANT, "
     "temperature: VARIANT, timestamp: VARIANT"
 )
@@ -31,20 +39,40 @@ def decode(messages: DataFrame, *keep: Column | str) -> DataFrame:
     """The `keep` columns and the six typed fields of each `value`. No message is dropped.
 
     A field that is absent or ill-typed is null while the others survive. Anything but one complete
-    JSON object gives six nulls; keep `is_object` to tell that case from an empty object.
+    JSON object gives six nulls; keep `is_object` to tell that case from an empty object. Only
+    messages with something unusual in them are parsed a second time.
     """
-    text = F.col("value").cast("string")
-    parsed = with_pinned(messages, "document", jsontext.parse_object(text, _MESSAGE_FIELDS))
-    document = F.col("document")
-    numbers = (
-        jsontext.as_number(document[name], quoted=jsontext.NON_FINITE).alias(name)
-        for name in ("latitude", "longitude", "temperature")
+    parsed = messages.withColumn("quick", jsontext.parse_flat(message_text(), _TYPED_MESSAGE))
+    # Unpacking by a generator keeps later filters from parsing the message again for every field.
+    unpacked = parsed.withColumn("fields", _decoded()).select("*", F.inline(F.array("fields")))
+    return unpacked.select(*keep, *READING_FIELDS)
+
+
+def message_text() -> Column:
+    """`value` read as UTF-8."""
+    return F.col("value").cast("string")
+
+
+@cache
+def _decoded() -> Column:
+    text, quick = message_text(), F.col("quick")
+    numbers, time = [quick[name] for name in NUMBER_FIELDS], quick["timestamp"]
+    ordinary = (
+        jsontext.is_flat_fit(text, quick)
+        & jsontext.is_finite(sum(numbers))
+        & jsontext.is_zoned_time(time)
+    )
+    return F.when(ordinary, _fields(quick, numbers, time.try_cast("timestamp_ltz"))).otherwise(
+        bound(jsontext.parse_object(text, _UNTYPED_MESSAGE), _field_by_field)
     )
-    return parsed.select(
-        *messages.columns,
-        document.isNotNull().alias("is_object"),
-        document["station_id"].alias("station_id"),
-        document["name"].alias("name"),
-        *numbers,
-        jsontext.as_instant(document["timestamp"]).alias("timestamp"),
-    ).select(*keep, *READING_FIELDS)
+
+
+def _field_by_field(message: Column) -> Column:
+    numbers = [jsontext.as_number(message[name], jsontext.NON_FINITE) for name in NUMBER_FIELDS]
+    return _fields(message, numbers, jsontext.as_instant(message["timestamp"]))
+
+
+def _fields(message: Column, numbers: list[Column], instant: Column) -> Column:
+    values = (message["station_id"], message["name"], *numbers, instant)
+    named = (value.alias(name) for name, value in zip(READING_FIELDS, values))
+    return F.struct(message.isNotNull().alias("is_object"), *named)

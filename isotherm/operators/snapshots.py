@@ -4,30 +4,20 @@ A snapshot carries its own station catalogue, so validation and lookup happen in
 poll. Nothing here shuffles, a busy feed or station cannot skew it, and all of it runs on streams.
 """
 
+from functools import cache
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.functions.evaluation import bound, with_pinned
-from isotherm.functions.jsontext import as_number, as_text, iso_instant, parse_object
+from isotherm.functions.evaluation import with_pinned
+from isotherm.functions.jsontext import iso_instant
+from isotherm.functions.search import NOT_FOUND, fill_forward, first_indices
+from isotherm.operators.bodies import read_snapshot
 
 POLL_FIELDS = ("poll_id", "feed_id", "polled_at")
 HTTP_OK = 200
 
-# The two parts of a snapshot. Leaves are typed after validation.
-_METADATA = (
-    "STRUCT<stations: ARRAY<STRUCT<id: VARIANT, name: VARIANT, "
-    "location: STRUCT<latitude: VARIANT, longitude: VARIANT>>>>"
-)
-_ITEMS = (
-    "ARRAY<STRUCT<timestamp: VARIANT, "
-    "readings: ARRAY<STRUCT<station_id: VARIANT, value: VARIANT>>>>"
-)
-
-# Longer catalogues are sorted and bisected instead of being scanned for every reading.
-_LONGEST_SCAN = 256
-
 
 def answered(responses: DataFrame) -> DataFrame:
     """The polls with status 200. The filter reaches the scan, so other bodies are not parsed."""
@@ -35,35 +25,19 @@ def answered(responses: DataFrame) -> DataFrame:
 
 
 def parse(responses: DataFrame) -> DataFrame:
-    """Replace `body` by `readable` (it is one JSON object) and arrays `stations` and `items`."""
-    body = F.when(F.col("status_code") == HTTP_OK, F.col("body"))
-    declared, loose = F.col("declared"), F.col("loose")
-    parsed = with_pinned(
-        responses, "declared", parse_object(body, f"metadata: {_METADATA}, items: {_ITEMS}")
-    )
-    # The declared parse gives up an array at the first element that is not an object. So the few
-    # bodies that seem to lack an array are read again without assuming any shape.
-    intact = declared["metadata"]["stations"].isNotNull() & F.forall(
-        declared["items"], lambda item: item["readings"].isNotNull()
+    """Replace `body` by `readable` (it is one JSON object) and the fields of `read_snapshot`."""
+    snapshot = F.when(F.col("status_code") == HTTP_OK, read_snapshot("body"))
+    return (
+        with_pinned(responses, "snapshot", snapshot)
+        .select("*", F.col("snapshot").isNotNull().alias("readable"), "snapshot.*")
+        .drop("body", "snapshot")
     )
-    second_look = parse_object(body, "metadata: VARIANT, items: VARIANT")
-    parsed = with_pinned(parsed, "loose", F.when(~intact.eqNullSafe(True), second_look))
-    metadata = F.coalesce(loose["metadata"].try_cast(_METADATA), declared["metadata"])
-    return parsed.withColumns(
-        {
-            "readable": declared.isNotNull() | loose.isNotNull(),
-            "stations": metadata["stations"],
-            "items": F.coalesce(loose["items"].try_cast(_ITEMS), declared["items"]),
-        }
-    ).drop("body", "declared", "loose")
 
 
 def first_item(snapshots: DataFrame) -> DataFrame:
     """Add the `timestamp` text and the `readings` of the first item, the current minute."""
     item = F.get("items", 0)
-    return snapshots.withColumns(
-        {"timestamp": as_text(item["timestamp"]), "readings": item["readings"]}
-    )
+    return snapshots.withColumns({"timestamp": item["timestamp"], "readings": item["readings"]})
 
 
 def triage(responses: DataFrame) -> DataFrame:
@@ -72,37 +46,17 @@ def triage(responses: DataFrame) -> DataFrame:
     The verdict is the first that applies of 'network' (no status), 'http' (not 200), 'unreadable'
     (not one JSON object), 'broken' (a needed key is absent) and 'accepted'. A null leaf is present.
     A station needs an id if some reading's search gets to it, and a name and coordinates if it is
-    found. `matches` holds, per reading, the index of its station.
+    found. `matches` holds, per reading, the index of its station or `NOT_FOUND`.
     """
-    stations, readings = F.col("stations"), F.col("readings")
-    polls = _with_matches(first_item(parse(responses)), readings["station_id"])
-    lacks_id = F.transform(stations, lambda station: station["id"].isNull())
-    polls = polls.withColumn("first_without_id", F.array_position(lacks_id, True) - 1)
-
-    def search_succeeds(match: Column) -> Column:
-        station, obstacle = F.get(stations, match), F.col("first_without_id")
-        clear = (obstacle < 0) | (match < obstacle)
-        described = (
-            station["name"].isNotNull()
-            & station["location"]["latitude"].isNotNull()
-            & station["location"]["longitude"].isNotNull()
-        )
-        return clear & (match.isNull() | described)
-
-    complete = (
-        stations.isNotNull()
-        & F.get("items", 0)["timestamp"].isNotNull()
-        & F.forall(readings, lambda r: r["station_id"].isNotNull() & r["value"].isNotNull())
-        & F.forall("matches", search_succeeds)
-    )
+    polls = with_pinned(first_item(parse(responses)), "matches", _matches())
     verdict = (
         F.when(F.col("status_code").isNull(), "network")
         .when(F.col("status_code") != HTTP_OK, "http")
         .when(~F.col("readable"), "unreadable")
-        .when(complete, "accepted")
-        .otherwise("broken")
+        .when(F.col("absent").isNotNull() & _lacks_needed_key(), "broken")
+        .otherwise("accepted")
     )
-    return with_pinned(polls, "verdict", verdict).drop("first_without_id")
+    return polls.withColumn("verdict", verdict).drop("absent")
 
 
 def accepted(responses: DataFrame) -> DataFrame:
@@ -111,8 +65,13 @@ def accepted(responses: DataFrame) -> DataFrame:
 
 
 def starts_matched() -> Column:
-    """Whether the first reading of a triaged poll has a station."""
-    return F.get("matches", 0).isNotNull()
+    """Whether the first reading of a triaged poll has a station; null without readings."""
+    return F.get("matches", 0) != NOT_FOUND
+
+
+def with_instants(polls: DataFrame) -> DataFrame:
+    """Turn the `timestamp` text into the instant that a consumer would decode from it."""
+    return polls.withColumn("timestamp", iso_instant(F.col("timestamp")))
 
 
 def records(polls: DataFrame, on_missing: Literal["null", "carry"] = "null") -> DataFrame:
@@ -122,179 +81,146 @@ def records(polls: DataFrame, on_missing: Literal["null", "carry"] = "null") ->
     If there is none, 'null' leaves them empty. 'carry', the rule of the topic, takes those of the
     nearest earlier matched reading and drops a poll whose first reading is unmatched.
     """
-    if on_missing not in ("null", "carry"):
+    if on_missing == "null":
+        flat = _unnest(polls, F.col("matches"))
+    elif on_missing == "carry":
+        flat = _unnest(polls.where(starts_matched()), _carried_matches())
+    else:
         raise ValueError(f"on_missing must be 'null' or 'carry', not {on_missing!r}")
-    carry = on_missing == "carry"
-    return _unnest(polls.where(starts_matched()) if carry else polls, carry).select(
-        *POLL_FIELDS,
-        "pos",
-        *reading_fields(F.col("reading")),
-        *identity_fields(F.col("station")),
-        "timestamp",
-        "matched",
-    )
+    return flat.select(*POLL_FIELDS, "pos", *_record_fields(), "timestamp", "matched")
 
 
 def published_records(responses: DataFrame) -> DataFrame:
-    """The records that the producer sends for these responses."""
+    """The records that the producer sends for these responses; `timestamp` is still text."""
     return records(accepted(responses), on_missing="carry")
 
 
-def with_instants(flat_records: DataFrame) -> DataFrame:
-    """Turn the `timestamp` text of records into the instant that a consumer would decode."""
-    return flat_records.withColumn("timestamp", iso_instant(F.col("timestamp")))
+def published_readings(responses: DataFrame) -> DataFrame:
+    """The `published_records` as a consumer would decode them, without encoding them first."""
+    return records(with_instants(accepted(responses)), on_missing="carry")
 
 
 def lookup_misses(polls: DataFrame) -> DataFrame:
-    """One row per reading without a station: whose identity it borrows, or that its poll is lost."""
-    affected = polls.where(F.exists("matches", lambda match: match.isNull()))
+    """One row per unmatched reading: whose identity it borrows, or that its poll is lost."""
+    affected = polls.where(F.array_contains("matches", NOT_FOUND))
     donor = F.when(F.col("published"), F.col("station"))
     return (
-        _unnest(affected, True, starts_matched().alias("published"))
+        _unnest(affected.withColumn("published", starts_matched()), _carried_matches())
         .where(~F.col("matched"))
         .select(
             "poll_id",
             "pos",
-            as_text(F.col("reading.station_id")).alias("station_id"),
+            "reading.station_id",
             F.when(F.col("published"), "borrowed").otherwise("poll_lost").alias("outcome"),
-            as_text(donor["id"]).alias("donor_id"),
-            *identity_fields(donor),
+            donor["id"].alias("donor_id"),
+            *_identity_fields(donor),
         )
     )
 
 
-def records_of_all_items(polls: DataFrame) -> DataFrame:
-    """Like `records` with 'null', but over every item. `pos` runs on through the items."""
+def readings_of_all_items(polls: DataFrame) -> DataFrame:
+    """Like `records` with 'null', but with instants and over all items; `pos` runs on."""
 
-    def stamped(item: Column) -> Column:
-        return F.transform(
-            item["readings"],
-            lambda reading: F.struct(reading.alias("reading"), item["timestamp"].alias("time")),
-        )
+    def stamps(item: Column) -> Column:
+        return F.array_repeat(iso_instant(item["timestamp"]), F.size(item["readings"]))
 
-    usable = F.filter("items", lambda item: item["readings"].isNotNull())
-    flat = with_pinned(polls, "entries", F.flatten(F.transform(usable, stamped)))
-    looked_up = F.zip_with(
-        "entries", "matches", lambda entry, at: entry.withField("station", F.get("stations", at))
+    items = F.filter("items", lambda item: item["readings"].isNotNull())
+    merged = polls.withColumns(
+        {"readings": F.flatten(items["readings"]), "stamps": F.flatten(F.transform(items, stamps))}
+    )
+    entries = F.arrays_zip(
+        F.col("readings").alias("reading"),
+        _stations_at(_matches()).alias("station"),
+        F.col("stamps").alias("timestamp"),
     )
     return (
-        _with_matches(flat.drop("matches"), F.col("entries.reading.station_id"))
-        .select(*POLL_FIELDS, F.posexplode(looked_up).alias("pos", "entry"))
-        .select(
-            *POLL_FIELDS,
-            "pos",
-            *reading_fields(F.col("entry.reading")),
-            *identity_fields(F.col("entry.station")),
-            as_text(F.col("entry.time")).alias("timestamp"),
-        )
+        merged.select(*POLL_FIELDS, F.posexplode(entries).alias("pos", "entry"))
+        .select(*POLL_FIELDS, "pos", "entry.*")
+        .select(*POLL_FIELDS, "pos", *_record_fields(), "timestamp")
     )
 
 
 def catalogues(responses: DataFrame) -> DataFrame:
-    """The polls that list stations, whatever their items hold, with typed entries in `stations`."""
-
-    def typed(station: Column) -> Column:
-        return F.struct(as_text(station["id"]).alias("station_id"), *identity_fields(station))
-
+    """The answered polls that have an array of `stations`, whatever their items hold."""
     listed = parse(answered(responses)).where(F.col("stations").isNotNull())
-    return listed.withColumn("stations", F.transform("stations", typed)).drop("items", "readable")
+    return listed.drop("readable", "items", "absent")
 
 
-def catalogue_entries(responses: DataFrame, *keep: str, first_only: bool = False) -> DataFrame:
-    """One row per entry of every catalogue, with its position from 0 and the `keep` columns.
+def catalogue_entries(polls: DataFrame, *keep: str, first_only: bool = False) -> DataFrame:
+    """One row per entry of the polls' `stations`, with its position from 0 and the `keep` columns.
 
     Odd entries stay. `first_only` leaves out those whose id is listed earlier in the same poll.
     """
-    polls, stations = parse(answered(responses)), F.col("stations")
-    listed = F.transform(stations, lambda s, at: F.struct(at.alias("pos"), s.alias("station")))
+    stations = F.col("stations")
     if first_only:
-        polls = _with_matches(polls, stations["id"])
-        listed = F.filter(listed, lambda entry: F.get("matches", entry["pos"]) == entry["pos"])
-    entries = polls.select(*POLL_FIELDS, *keep, F.inline(listed))
+        firsts = first_indices(stations["id"], stations["id"])
+        listed = F.posexplode(F.arrays_zip(stations.alias("station"), firsts.alias("first")))
+        entries = polls.select("*", listed.alias("pos", "entry"))
+        entries = entries.where(F.col("entry.first") == F.col("pos")).select("*", "entry.station")
+    else:
+        entries = polls.select("*", F.posexplode(stations).alias("pos", "station"))
     return entries.select(
         "poll_id",
         "pos",
         "feed_id",
         "polled_at",
-        as_text(F.col("station.id")).alias("station_id"),
-        *identity_fields(F.col("station")),
+        F.col("station.id").alias("station_id"),
+        *_identity_fields(F.col("station")),
         *keep,
     )
 
 
-def reading_fields(reading: Column) -> list[Column]:
-    """Typed `station_id` and `temperature` of a parsed reading."""
-    return [
-        as_text(reading["station_id"]).alias("station_id"),
-        as_number(reading["value"]).alias("temperature"),
-    ]
+@cache
+def _matches() -> Column:
+    return first_indices(F.col("stations.id"), F.col("readings.station_id"))
 
 
-def identity_fields(station: Column) -> list[Column]:
-    """Typed `name`, `latitude` and `longitude` of a parsed station."""
-    return [
-        as_text(station["name"]).alias("name"),
-        as_number(station["location"]["latitude"]).alias("latitude"),
-        as_number(station["location"]["longitude"]).alias("longitude"),
-    ]
-
-
-def _unnest(polls: DataFrame, carry: bool, *extra: Column) -> DataFrame:
-    """Pair each reading with its station before unnesting, so no row carries a whole catalogue."""
-
-    def paired(reading: Column, pos: Column) -> Column:
-        own = source = F.get("matches", pos)
-        if carry:
-            last_matched = F.array_max(F.slice("matched_at", 1, pos + 1))
-            source = F.coalesce(own, F.get("matches", last_matched))
-        return F.struct(
-            pos.alias("pos"),
-            reading.alias("reading"),
-            F.get("stations", source).alias("station"),
-            own.isNotNull().alias("matched"),
-        )
-
-    if carry:
-        matched_at = F.transform("matches", lambda match, pos: F.when(match.isNotNull(), pos))
-        polls = with_pinned(polls, "matched_at", matched_at)
-    pairs = F.transform("readings", paired)
-    return polls.select(*POLL_FIELDS, "timestamp", *extra, F.inline(pairs))
-
-
-def _with_matches(polls: DataFrame, wanted_ids: Column) -> DataFrame:
-    """Add `matches`: for each wanted id the index of the first station that has it, or null."""
-
-    def keys(ids: Column) -> Column:
-        # Prefixing real ids leaves the empty text free to stand for null, which matches null.
-        return F.transform(ids, lambda i: F.coalesce(F.concat(F.lit("="), as_text(i)), F.lit("")))
+@cache
+def _carried_matches() -> Column:
+    return fill_forward(F.col("matches"))
 
-    def search(listed: Column) -> Column:
-        short = F.size(listed) <= _LONGEST_SCAN
-        wanted = keys(wanted_ids)
-        return F.when(short, _scan(listed, wanted)).otherwise(_bisect(listed, wanted))
 
-    return with_pinned(polls, "matches", bound(keys(F.col("stations.id")), search))
+def _lacks_needed_key() -> Column:
+    absent, matches = F.col("absent"), F.col("matches")
+    # The searches look at the stations up to the last match, and at all if one finds nothing.
+    searched = F.when(F.array_contains(matches, NOT_FOUND), F.size("stations")).otherwise(
+        F.coalesce(F.array_max(matches) + 1, F.lit(0))
+    )
+    return (
+        F.col("stations").isNull()
+        | absent["first_item"]
+        | F.array_contains(F.slice(absent["id"], 1, searched), True)
+        | F.exists(matches, lambda index: F.get(absent["description"], index))
+    )
 
 
-def _scan(listed: Column, wanted: Column) -> Column:
-    places = F.transform(wanted, lambda key: F.array_position(listed, key).cast("int"))
-    return F.transform(places, lambda place: F.when(place > 0, place - 1))
+def _stations_at(indices: Column) -> Column:
+    return F.transform(indices, lambda index: F.get("stations", index))
 
 
-def _bisect(listed: Column, wanted: Column) -> Column:
-    numbered = F.transform(listed, lambda key, at: F.struct(key.alias("key"), at.alias("at")))
-    strides = F.expr("transform(sequence(30, 0), bit -> shiftleft(1, bit))")
+def _unnest(polls: DataFrame, sources: Column) -> DataFrame:
+    """Pair each reading with its station before unnesting, so no row needs a whole catalogue."""
+    entries = F.arrays_zip(
+        F.col("readings").alias("reading"),
+        _stations_at(sources).alias("station"),
+        F.col("matches").alias("match"),
+    )
+    return polls.select("*", F.posexplode(entries).alias("pos", "entry")).select(
+        "*", "entry.reading", "entry.station", (F.col("entry.match") != NOT_FOUND).alias("matched")
+    )
 
-    def find(index: Column, key: Column) -> Column:
-        def advance(below: Column, stride: Column) -> Column:
-            passed = F.get(index, below + (stride - 1))["key"] < key
-            return F.when(passed, below + stride).otherwise(below)
 
-        def found(below: Column) -> Column:
-            return F.when(F.get(index, below)["key"] == key, F.get(index, below)["at"])
+def _record_fields() -> list[Column]:
+    return [
+        F.col("reading.station_id"),
+        F.col("reading.value").alias("temperature"),
+        *_identity_fields(F.col("station")),
+    ]
 
-        return F.aggregate(strides, F.lit(0), advance, found)
 
-    return bound(
-        F.sort_array(numbered), lambda index: F.transform(wanted, lambda key: find(index, key))
-    )
+def _identity_fields(station: Column) -> list[Column]:
+    return [
+        station["name"].alias("name"),
+        station["location"]["latitude"].alias("latitude"),
+        station["location"]["longitude"].alias("longitude"),
+    ]

@@ -55,7 +55,7 @@ def first_item(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalogue_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entry of every snapshot's station catalogue as a flat row."""
-    return snapshots.catalogue_entries(Dataset(spark, data_dir).responses())
+    return snapshots.catalogue_entries(snapshots.catalogues(Dataset(spark, data_dir).responses()))
 
 
 def readings_unnest(spark: SparkSession, data_dir: str) -> DataFrame:

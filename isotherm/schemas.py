@@ -3,6 +3,14 @@
 # One poll of a feed. A null status stands for a network failure.
 RESPONSE = "poll_id BIGINT, feed_id BIGINT, polled_at TIMESTAMP, status_code INT, body STRING"
 
+# The JSON object in a response body. The first item is the current minute; others are earlier.
+SNAPSHOT = (
+    "metadata: STRUCT<stations: ARRAY<STRUCT<"
+    "id: STRING, name: STRING, location: STRUCT<latitude: DOUBLE, longitude: DOUBLE>>>>, "
+    "items: ARRAY<STRUCT<"
+    "timestamp: STRING, readings: ARRAY<STRUCT<station_id: STRING, value: DOUBLE>>>>"
+)
+
 # One message of the topic. sent_at is the sender's clock, not the time of the reading.
 MESSAGE = (
     "partition_id BIGINT, msg_offset BIGINT, topic STRING, msg_key BINARY, value BINARY, "

@@ -42,7 +42,7 @@ class DeliveryMatch(StreamJob):
         )
 
     def writer(self, responses: DataFrame, messages: DataFrame) -> DataStreamWriter:
-        records = snapshots.with_instants(snapshots.published_records(responses))
+        records = snapshots.published_readings(responses)
         polled = self._slotted(records, "polled_at", 0, "poll_id", "pos")
         sent = self._slotted(decode(messages, "sent_at"), "sent_at", self.reach)
         events = polled.unionByName(sent, allowMissingColumns=True)
