@@ -86,6 +86,11 @@ def frame(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
     return spark.createDataFrame(_arrow(rows, schema))
 
 
+def table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    names = StructType.fromDDL(schema).fieldNames()
+    return frame(spark, [dict(zip(names, row, strict=True)) for row in rows], schema)
+
+
 def responses_frame(spark: SparkSession, polls: list[dict]) -> DataFrame:
     return frame(spark, polls, schemas.RESPONSE)
 

@@ -26,22 +26,28 @@ def sql_result(name: str, data_dir: Path) -> tuple[list[str], list[tuple]]:
 
 def assert_rows(frame: DataFrame, expected: list[tuple], tolerance: float = 1e-9) -> None:
     """Fail unless the frame holds exactly the expected rows, in any order."""
-    actual, expected = sorted(rows_of(frame), key=_order), sorted(expected, key=_order)
+    assert_same(rows_of(frame), expected, tolerance)
+
+
+def assert_same(actual: list[tuple], expected: list[tuple], tolerance: float = 1e-9) -> None:
+    """Fail unless both lists hold the same rows, in any order."""
+    actual, expected = sorted(actual, key=_order), sorted(expected, key=_order)
     for got, wanted in zip(actual, expected):
         same = len(got) == len(wanted) and all(map(_close, got, wanted, [tolerance] * len(got)))
         assert same, f"got {got}, expected {wanted}"
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(frame: DataFrame, name: str, data_dir: Path) -> None:
-    """Fail unless the frame has the columns and rows of the named SQL statement."""
+def assert_matches_sql(frame: DataFrame, name: str, data_dir: Path) -> int:
+    """Fail unless the frame has the columns and rows of the named statement; count the rows."""
     columns, expected = sql_result(name, data_dir)
     assert frame.columns == columns, f"got columns {frame.columns}, expected {columns}"
     assert_rows(frame, expected)
+    return len(expected)
 
 
 def _tuples(table) -> list[tuple]:
-    return list(zip(*([_in_utc(value) for value in column.to_pylist()] for column in table.columns)))
+    return list(zip(*(map(_in_utc, column.to_pylist()) for column in table.columns)))
 
 
 def _in_utc(value):

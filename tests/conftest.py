@@ -1,4 +1,4 @@
-"""One Spark session for all tests, and the sample datasets."""
+"""One Spark session for all tests, and the datasets that they share."""
 
 import os
 from pathlib import Path
@@ -6,6 +6,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.awkward import AwkwardData
+from tests.building import write_dataset
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -14,6 +17,8 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # A zone with daylight saving and a half-hour offset exposes any reliance on the session's.
@@ -29,3 +34,23 @@ def spark(tmp_path_factory):
 def datasets() -> Path:
     """The folder that holds the sample datasets sf0.001, sf0.01 and sf0.1."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(datasets) -> Path:
+    return datasets / "sf0.01"
+
+
+@pytest.fixture(scope="session")
+def awkward_tables() -> dict[str, list[dict]]:
+    return AwkwardData(seed=1).tables()
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory, awkward_tables) -> Path:
+    return write_dataset(tmp_path_factory.mktemp("awkward"), **awkward_tables)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> Path:
+    return write_dataset(tmp_path_factory.mktemp("empty"))
