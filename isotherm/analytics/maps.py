@@ -53,11 +53,12 @@ def with_grid_points(
         return F.explode(F.when(low <= high, F.sequence(low.cast("int"), high.cast("int"))))
 
     west_end = F.ceil((longitude - east) * points_per_degree)
-    east_end = F.floor((longitude + east) * points_per_degree)
+    full_circle = west_end + 2 * half_turn - 1
+    east_end = F.least(F.floor((longitude + east) * points_per_degree), full_circle)
     south_end = F.greatest(F.ceil((latitude - north) * points_per_degree), F.lit(-last_row))
     north_end = F.least(F.floor((latitude + north) * points_per_degree), F.lit(last_row))
     box = (
-        rows.withColumn("grid_x", indices(west_end, F.least(east_end, west_end + 2 * half_turn - 1)))
+        rows.withColumn("grid_x", indices(west_end, east_end))
         .withColumn("grid_x", F.pmod(F.col("grid_x") + half_turn, F.lit(2 * half_turn)) - half_turn)
         .withColumn("grid_y", indices(south_end, north_end))
     )

@@ -1,10 +1,12 @@
-"""What the polled feeds delivered over time: outages, catalogue changes and station lineage."""
+"""What the polled feeds delivered over time: outages, stale and revised data, and catalogues."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from isotherm.functions import clock
 from isotherm.operators import snapshots
 from isotherm.operators.components import with_components
+from isotherm.operators.readings import READING_KEY, all_filled
 from isotherm.operators.series import poll_series
 from isotherm.operators.snapshots import POLL_FIELDS
 from isotherm.schemas import IDENTITY_FIELDS
@@ -37,6 +39,51 @@ def feed_outages(responses: DataFrame) -> DataFrame:
     )
 
 
+def stale_snapshots(responses: DataFrame, older_than: int = 10 * clock.MINUTE) -> DataFrame:
+    """The snapshots that a feed still served more than `older_than` microseconds after their time.
+
+    Such polls are accepted, so `feed_outages` does not show that the feed has frozen.
+    """
+    age = clock.micros_between("timestamp", "polled_at")
+    return (
+        snapshots.with_instants(snapshots.accepted(responses))
+        .where(age > older_than)
+        .groupBy("feed_id", "timestamp")
+        .agg(
+            F.count("*").alias("stale_polls"),
+            F.min("polled_at").alias("first_polled"),
+            F.max("polled_at").alias("last_polled"),
+            clock.floor_div(F.max(age), clock.SECOND).alias("age_seconds"),
+        )
+    )
+
+
+def reading_revisions(responses: DataFrame) -> DataFrame:
+    """The readings for which a feed gave several values, in any item of its accepted polls.
+
+    `revised_at` is the last time that a new value appeared. It shows how long a consumer has to
+    wait before it can trust a reading.
+    """
+    reading = ["feed_id", *READING_KEY]
+    sighting = F.struct("polled_at", "poll_id", "pos")
+    values = (
+        snapshots.readings_of_all_items(snapshots.accepted(responses))
+        .where(all_filled(*READING_KEY, "temperature"))
+        .groupBy(*reading, "temperature")
+        .agg(F.min(sighting).alias("first"), F.max(sighting).alias("last"))
+    )
+    return (
+        values.groupBy(reading)
+        .agg(
+            F.count("*").alias("versions"),
+            F.min_by("temperature", "first").alias("first_temperature"),
+            F.max_by("temperature", "last").alias("last_temperature"),
+            F.max("first.polled_at").alias("revised_at"),
+        )
+        .where(F.col("versions") > 1)
+    )
+
+
 def catalogue_changes(responses: DataFrame) -> DataFrame:
     """The stations 'added', 'removed' or 'changed' between consecutive catalogues of a feed.
 
@@ -78,10 +125,9 @@ def catalogue_changes(responses: DataFrame) -> DataFrame:
 def station_lineage(responses: DataFrame) -> DataFrame:
     """Group the ids that chains of shared coordinates connect, under the one listed first."""
     spot = ["latitude", "longitude"]
-    listed = F.col("station_id").isNotNull() & F.col("latitude").isNotNull()
     listings = materialize(
         snapshots.catalogue_entries(snapshots.catalogues(responses))
-        .where(listed & F.col("longitude").isNotNull())
+        .where(all_filled("station_id", *spot))
         .groupBy("station_id", *spot)
         .agg(F.min("polled_at").alias("first_listed"))
     )

@@ -1,10 +1,10 @@
-"""A daily quality report on the stored table."""
+"""Quality reports on the stored table."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.functions import clock
-from isotherm.operators.readings import READING_KEY, keyed, plausible
+from isotherm.operators.readings import READING_KEY, keyed, plausible, positions
 from isotherm.schemas import READING_FIELDS
 
 
@@ -31,3 +31,30 @@ def table_health(stored: DataFrame) -> DataFrame:
         F.sum(F.when(keyed(), F.col("stored_rows") - 1).otherwise(0)).alias("repeated_rows"),
         F.count_if(keyed() & F.col("conflicting")).alias("conflicting_keys"),
     )
+
+
+def id_variants(stored: DataFrame) -> DataFrame:
+    """The ids that differ only in case or outer spaces from an id with more rows, their `usual_id`.
+
+    Every job compares ids exactly and so takes a variant for a station of its own. `same_site` says
+    whether both have the same position, and is null if either has none.
+    """
+    folded = F.lower(F.trim("station_id")).alias("folded")
+    spellings = (
+        stored.where(F.col("station_id").isNotNull())
+        .groupBy("station_id")
+        .agg(F.count("*").alias("stored_rows"))
+        .join(positions(stored), "station_id", "left")
+        .select("*", folded)
+    )
+    most_used = F.struct(-F.col("stored_rows"), "station_id")
+    usual = spellings.groupBy("folded").agg(
+        F.min_by("station_id", most_used).alias("usual_id"),
+        F.min_by("site", most_used).alias("usual_site"),
+    )
+    same_site = (F.col("site") == F.col("usual_site")).alias("same_site")
+    return (
+        spellings.join(usual, "folded")
+        .where(F.col("station_id") != F.col("usual_id"))
+        .select("station_id", "usual_id", "stored_rows", same_site)
+    )

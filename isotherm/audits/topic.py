@@ -46,9 +46,8 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     """
     text = message_text()
     shape = F.when(~text.rlike(_USUAL_LAYOUT), F.coalesce(jsontext.key_types(text), F.array()))
-    usual = F.array(
-        *(F.struct(F.lit(key).alias("key"), F.lit(kind).alias("type")) for key, kind in _USUAL_TYPES)
-    )
+    entries = (F.struct(F.lit(key), F.lit(kind)) for key, kind in _USUAL_TYPES)
+    usual = F.array(*entries).cast("ARRAY<STRUCT<key: STRING, type: STRING>>")
     shapes = (
         messages.where(text.isNotNull())
         .groupBy(clock.utc_day("sent_at").alias("sent_day"), shape.alias("shape"))
@@ -92,6 +91,8 @@ def station_claims(messages: DataFrame, versions: DataFrame) -> DataFrame:
         .when(listed["identity"] == F.col("claimed"), "same")
         .otherwise("differs")
     )
-    return join_as_of(claims, history, "station_id", "sent_at", "listed").select(
-        *POSITION_FIELDS, "station_id", "listed.version", "listed.identity.*", status.alias("status")
+    return (
+        join_as_of(claims, history, "station_id", "sent_at", "listed")
+        .withColumn("status", status)
+        .select(*POSITION_FIELDS, "station_id", "listed.version", "listed.identity.*", "status")
     )

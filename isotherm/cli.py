@@ -10,9 +10,12 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from isotherm.analytics import maps, neighbours, sketches, summaries, timeseries
+from isotherm.audits.table import id_variants, table_health
 from isotherm.functions.clock import LOCAL_ZONE
 from isotherm.ingest import consumer, flow, producer
 from isotherm.maintenance import backfill, identities, layout, merge, retention, stations
+from isotherm.models import clusters, cycles, homogenisation, kriging
 from isotherm.plans import all_plans
 from isotherm.session import build_session
 from isotherm.sources.responses import read_responses, stream_responses
@@ -38,6 +41,35 @@ STREAM_JOBS = {
     "chatty-stations": traffic.ChattyStations,
 }
 
+TABLE_REPORTS = {
+    "health": table_health,
+    "id-variants": id_variants,
+    "hourly-stats": summaries.hourly_station_stats,
+    "daily-extremes": summaries.daily_station_extremes,
+    "normals": summaries.diurnal_normals,
+    "hottest-stations": summaries.hottest_stations,
+    "heat-waves": summaries.heat_waves,
+    "quantiles": sketches.temperature_quantiles,
+    "time-weighted": timeseries.time_weighted_daily,
+    "rolling-day": timeseries.rolling_day_stats,
+    "gaps": timeseries.reporting_gaps,
+    "resample": timeseries.regular_resample,
+    "quality-flags": timeseries.reading_quality_flags,
+    "smoothing": timeseries.exponential_smoothing,
+    "nearest-stations": neighbours.nearest_stations,
+    "neighbour-check": neighbours.neighbour_check,
+    "neighbour-correlation": neighbours.neighbour_correlation,
+    "map": maps.temperature_map,
+    "kriged-map": kriging.kriged_map,
+    "areas": maps.area_rollup,
+    "heat-regions": maps.heat_regions,
+    "levels": cycles.station_levels,
+    "daily-cycles": cycles.diurnal_fit,
+    "microclimates": clusters.climate_clusters,
+    "level-shifts": homogenisation.level_shifts,
+    "homogenised": homogenisation.homogenise,
+}
+
 Options = Callable[[ArgumentParser], object]
 Handler = Callable[[SparkSession, Namespace], DataFrame | None]
 _COMMANDS: dict[str, tuple[Handler, Sequence[Options]]] = {}
@@ -204,6 +236,17 @@ def _read(spark: SparkSession, args: Namespace) -> DataFrame:
     return _table(spark, args).read()
 
 
+@_command(
+    "report",
+    _option("name", choices=TABLE_REPORTS, metavar="NAME", help="one of: %(choices)s"),
+    _table_options,
+    _result_options,
+)
+def _report(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Compute a report from the table."""
+    return TABLE_REPORTS[args.name](_table(spark, args).read())
+
+
 @_command("catch-up", _topic_options, _table_options)
 def _catch_up(spark: SparkSession, args: Namespace) -> None:
     """Append everything that is on the topic to the table in one batch."""

@@ -59,6 +59,11 @@ def is_flat_fit(text: Column, parsed: Column) -> Column:
     return parsed["defect"].isNull() & (to_brace + 1 == F.octet_length(text))
 
 
+def members(text: Column) -> Column:
+    """The top-level (`key`, `value`) pairs of a JSON object, as text; null for other text."""
+    return F.map_entries(_sole_value(text, "MAP<STRING, STRING>"))
+
+
 def key_types(text: Column) -> Column:
     """The top-level (`key`, `type`) pairs of a JSON object in order, or null for other text.
 
@@ -79,7 +84,7 @@ def key_types(text: Column) -> Column:
         )
         return F.struct(F.substr(entry["key"], F.lit(2)).alias("key"), kind.alias("type"))
 
-    return F.transform(F.map_entries(_sole_value(marked, "MAP<STRING, STRING>")), described)
+    return F.transform(members(marked), described)
 
 
 def is_finite(number: Column) -> Column:

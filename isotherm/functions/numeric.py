@@ -29,3 +29,10 @@ def array_median(values: Column) -> Column:
         return (F.get(ordered, lower) + F.get(ordered, upper)) / 2
 
     return bound(F.sort_array(F.array_compact(values)), middle)
+
+
+def collect_slots(slot: Column, value: Column | str, slots: int) -> Column:
+    """An aggregate: an array with each row's value at its own `slot`, and null in the others."""
+    by_slot = F.map_from_entries(F.collect_list(F.struct(slot.cast("int"), value)))
+    indices = F.sequence(F.lit(0), F.lit(slots - 1))
+    return bound(by_slot, lambda held: F.transform(indices, lambda at: F.try_element_at(held, at)))

@@ -58,7 +58,8 @@ def start_consumer(
     def store(readings: DataFrame, batch: Batch) -> None:
         on_batch(store_batch(readings, batch.number, table))
 
-    return runner.start(runner.for_each_batch(decode(messages, *keep), store), progress, pace)
+    writer = runner.for_each_batch(decode(messages, *keep), store)
+    return runner.start(messages.sparkSession, writer, progress, pace)
 
 
 def run_consumer(

@@ -32,7 +32,7 @@ def start_producer(
 ) -> StreamingQuery:
     """Start publishing a stream of responses, after those recorded in `progress`."""
     messages = encode(snapshots.published_records(responses))
-    return runner.start(topic.writer(messages), progress, pace)
+    return runner.start(responses.sparkSession, topic.writer(messages), progress, pace)
 
 
 def run_producer(

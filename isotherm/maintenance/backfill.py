@@ -16,9 +16,8 @@ def missing_readings(responses: DataFrame, stored: DataFrame) -> DataFrame:
     All items of accepted polls count, also the earlier minutes that the producer does not send.
     """
     polled = snapshots.readings_of_all_items(snapshots.accepted(responses))
-    first = F.min_by(
-        F.struct(*IDENTITY_FIELDS, "temperature", "poll_id"), F.struct("polled_at", "poll_id", "pos")
-    )
+    order = F.struct("polled_at", "poll_id", "pos")
+    first = F.min_by(F.struct(*IDENTITY_FIELDS, "temperature", "poll_id"), order)
     candidates = (
         polled.where(all_filled(*READING_KEY, "temperature"))
         .groupBy(READING_KEY)

@@ -14,6 +14,11 @@ from isotherm.schemas import IDENTITY_FIELDS
 from isotherm.sources.versioned import VersionedTable
 from isotherm.sources.workspace import materialize
 
+_IDENTITY = list(IDENTITY_FIELDS)
+
+# What all copies of a row have in common.
+_SIGHTING = [*READING_KEY, *_IDENTITY]
+
 
 def borrowed_rows(stored: DataFrame) -> DataFrame:
     """The borrowed rows with their `owner_id`, and the name and place they should have had.
@@ -21,33 +26,33 @@ def borrowed_rows(stored: DataFrame) -> DataFrame:
     That is the identity of the station's latest strictly earlier row that is not borrowed, or all
     null if there is none.
     """
-    identity = list(IDENTITY_FIELDS)
-    sighting = [*READING_KEY, *identity]
-    complete = stored.where(all_filled(*sighting))
-    sightings = materialize(
-        complete.groupBy(sighting).agg(F.count("*").alias("rows"), F.min("id").alias("first_id"))
-    )
-    shown = sightings.groupBy("station_id", *identity).agg(F.sum("rows").alias("rows"))
-    owners = shown.groupBy(identity).agg(
-        F.min_by("station_id", F.struct(-F.col("rows"), "station_id")).alias("owner_id"),
-        F.count("*").alias("stations"),
-    )
-    disputed = sightings.join(owners.where(F.col("stations") > 1), identity)
-    is_owner = F.col("station_id") == F.col("owner_id")
-    borrowed = materialize(
-        disputed.where(~is_owner)
-        .join(disputed.where(is_owner), ["timestamp", *identity], "left_semi")
-        .select(*sighting, "owner_id")
-    )
-
+    complete = stored.where(all_filled(*_SIGHTING))
+    borrowed = materialize(_borrowed_sightings(complete))
     honest = (
-        sightings.join(borrowed, "station_id", "left_semi")
-        .join(borrowed, sighting, "left_anti")
+        complete.join(borrowed.select("station_id").distinct(), "station_id")
+        .join(borrowed, _SIGHTING, "left_anti")
         .groupBy(READING_KEY)
-        .agg(F.min_by(F.struct(*identity), "first_id").alias("repair"))
+        .agg(F.min_by(F.struct(*_IDENTITY), "id").alias("repair"))
     )
     repairs = join_as_of(borrowed, honest, "station_id", "timestamp", "repair", strict=True)
-    return complete.join(repairs, sighting).select("id", *READING_KEY, "owner_id", "repair.*")
+    return complete.join(materialize(repairs), _SIGHTING).select(
+        "id", *READING_KEY, "owner_id", "repair.*"
+    )
+
+
+def _borrowed_sightings(complete: DataFrame) -> DataFrame:
+    """Narrow the table down in steps, each of which is usually small enough to filter the scan."""
+    shown = complete.groupBy("station_id", *_IDENTITY).count()
+    owner = F.min_by("station_id", F.struct(-F.col("count"), "station_id")).alias("owner_id")
+    foreign = shown.join(shown.groupBy(_IDENTITY).agg(owner), _IDENTITY).where(
+        F.col("station_id") != F.col("owner_id")
+    )
+    suspects = complete.join(materialize(foreign), ["station_id", *_IDENTITY])
+    suspects = materialize(suspects.select(*_SIGHTING, "owner_id").distinct())
+
+    original = ["owner_id", "timestamp", *_IDENTITY]
+    originals = complete.withColumnRenamed("station_id", "owner_id").select(original)
+    return suspects.join(originals.join(suspects, original, "left_semi").distinct(), original)
 
 
 def repair_identities(table: VersionedTable) -> DataFrame:

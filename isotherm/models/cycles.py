@@ -67,5 +67,8 @@ def station_levels(stored: DataFrame, sweeps: int = 5, task_stations: int = 500_
             effects = materialize(large_group_medians(cells, "hour", "residual", bin_width=0.01))
             cells = cells.join(effects.withColumnRenamed("median", "effect"), "hour")
         else:
-            cells = cells.withColumn("effect", F.median("residual").over(Window.partitionBy("hour")))
-    return cells.groupBy("station_id").agg(F.count("*").alias("hours"), level.alias("station_level"))
+            effect = F.median("residual").over(Window.partitionBy("hour"))
+            cells = cells.withColumn("effect", effect)
+    return cells.groupBy("station_id").agg(
+        F.count("*").alias("hours"), level.alias("station_level")
+    )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from isotherm.analytics.neighbours import NEIGHBOUR_KM
 from isotherm.functions import clock
 from isotherm.operators import proximity
+from isotherm.operators.medians import neighbour_medians
 from isotherm.operators.readings import hourly_means, keyed, plausible, positions, with_anomaly
 from isotherm.sources.workspace import materialize
 
@@ -24,7 +25,7 @@ def symptoms(stored: DataFrame, radius_km: float = NEIGHBOUR_KM) -> DataFrame:
     """
     hourly = materialize(with_anomaly(hourly_means(stored)))
     stations = materialize(positions(stored))
-    around = proximity.neighbour_medians(
+    around = neighbour_medians(
         hourly.join(stations, "station_id"),
         proximity.site_links(stations, radius_km),
         "hour",

@@ -135,7 +135,8 @@ def forecast_day_ahead(stored: DataFrame, first_day: date) -> DataFrame:
     for day, moments in sorted(daily_moments.collect()):
         models.append({"day": day, "model": regression.solve(so_far, _DAY_AHEAD_PRIOR)})
         so_far += moments
-    schema = pa.schema({"day": pa.int32(), "model": pa.struct(dict.fromkeys(features, pa.float64()))})
+    model_type = pa.struct(dict.fromkeys(features, pa.float64()))
+    schema = pa.schema({"day": pa.int32(), "model": model_type})
     model_of_day = stored.sparkSession.createDataFrame(pa.Table.from_pylist(models, schema))
     departure = regression.predict({name: F.col("model")[name] for name in features})
     return (

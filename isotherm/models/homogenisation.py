@@ -21,6 +21,7 @@ from isotherm.analytics.neighbours import NEIGHBOUR_KM
 from isotherm.functions import clock
 from isotherm.functions.numeric import array_median, array_sum, clip
 from isotherm.operators import proximity
+from isotherm.operators.medians import neighbour_medians
 from isotherm.operators.readings import hourly_means, positions, with_anomaly
 from isotherm.sources.workspace import materialize
 
@@ -70,7 +71,7 @@ def level_shifts(stored: DataFrame, rule: ShiftRule = ShiftRule()) -> DataFrame:
 
 
 def _find_shifts(hourly: DataFrame, stations: DataFrame, rule: ShiftRule) -> DataFrame:
-    links = materialize(proximity.site_links(stations, rule.radius_km))
+    links = proximity.site_links(stations, rule.radius_km)
     hourly = hourly.withColumn("day", clock.day_number("hour"))
     unset = F.lit(None).cast("double")
     days = materialize(
@@ -91,7 +92,8 @@ def _find_shifts(hourly: DataFrame, stations: DataFrame, rule: ShiftRule) -> Dat
         lifted = F.col("adjusted") + F.when(day < step["day"], step["shift"]).otherwise(0.0)
         days = days.join(blamed, "station_id", "left")
         days = materialize(days.withColumns({"adjusted": lifted, **noted}).drop("step"))
-    return _timed(days.where(F.col("shift").isNotNull()), hourly.join(stations, "station_id"), links)
+    shifts = days.where(F.col("shift").isNotNull())
+    return _timed(shifts, hourly.join(stations, "station_id"), links)
 
 
 def _clearest_steps(days: DataFrame, links: DataFrame, rule: ShiftRule) -> DataFrame:
@@ -108,7 +110,7 @@ def _clearest_steps(days: DataFrame, links: DataFrame, rule: ShiftRule) -> DataF
     noise = (misfit(before, old) + misfit(after, new)) / (F.size(before) + F.size(after) - 2)
     error = F.hypot(noise, F.lit(_LEAST_NOISE)) * F.sqrt(1 / F.size(before) + 1 / F.size(after))
     steps = (
-        proximity.neighbour_medians(days, links, "day", "adjusted")
+        neighbour_medians(days, links, "day", "adjusted")
         .where(F.col("neighbours") >= rule.min_neighbours)
         .withColumns(
             {
@@ -131,7 +133,7 @@ def _clearest_steps(days: DataFrame, links: DataFrame, rule: ShiftRule) -> DataF
 def _blamed(steps: DataFrame, links: DataFrame) -> DataFrame:
     """The steps that no station in reach outdoes within a day."""
     claim = F.struct("score", "station_id")
-    rivals = steps.groupBy(F.col("site").alias("neighbour_site"), "day").agg(F.max(claim).alias("top"))
+    rivals = proximity.as_neighbours(steps.groupBy("site", "day").agg(F.max(claim).alias("top")))
     strongest = (
         links.join(rivals, "neighbour_site")
         .withColumn("day", F.explode(F.sequence(F.col("day") - 1, F.col("day") + 1)))
@@ -143,7 +145,7 @@ def _blamed(steps: DataFrame, links: DataFrame) -> DataFrame:
 
 def _timed(shifts: DataFrame, located: DataFrame, links: DataFrame) -> DataFrame:
     """Place each shift at the hour of its day or the day before that best parts old from new."""
-    compared = proximity.neighbour_medians(
+    compared = neighbour_medians(
         located, links.join(shifts, "site", "left_semi"), "hour", "anomaly"
     )
     midnight, shift = clock.first_hour("day"), F.col("shift")

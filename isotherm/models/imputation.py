@@ -9,6 +9,7 @@ from isotherm.analytics.neighbours import NEIGHBOUR_KM
 from isotherm.functions import clock
 from isotherm.functions.numeric import clip
 from isotherm.operators import proximity
+from isotherm.operators.medians import neighbour_medians
 from isotherm.operators.readings import hourly_means, positions
 from isotherm.sources.workspace import materialize
 
@@ -41,7 +42,7 @@ def impute_from_neighbours(
         .withColumn("anomaly", F.col("mean") - F.col("baseline"))
     )
     stations = materialize(positions(stored.where(F.col("timestamp") < cutoff)))
-    compared = proximity.neighbour_medians(
+    compared = neighbour_medians(
         hourly.join(stations, "station_id"),
         proximity.site_links(stations, radius_km),
         "hour",

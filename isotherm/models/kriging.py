@@ -57,11 +57,12 @@ def kriged_map(stored: DataFrame, radius_km: float = NEIGHBOUR_KM) -> DataFrame:
     patches, profiles = _patches(stored)
     model = fit_variogram(_lag_bins(patches, profiles, 2 * radius_km))
     position = F.array(*geo.cartesian(F.col("site")).values()).alias("position")
+    source = F.struct(position, "distance_km", "stations", "means")
     sources = (
         with_grid_points(profiles.join(patches, "station_id"), radius_km)
         .repartition(task_count(stored.sparkSession), "grid_y", "grid_x", "day")
         .groupBy("grid_y", "grid_x", "day")
-        .agg(F.collect_list(F.struct(position, "distance_km", "stations", "means")).alias("sources"))
+        .agg(F.collect_list(source).alias("sources"))
     )
     solved = sources.mapInArrow(
         partial(_krige_batches, model),
@@ -101,7 +102,7 @@ def fit_variogram(bins: DataFrame) -> Variogram:
 
 
 def _patches(stored: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Patches as stand-in stations: their sites and usual station counts, and their day profiles."""
+    """Patches as stand-in stations: their sites and usual station counts, and day profiles."""
     located = hourly_means(stored).join(positions(stored), "station_id")
     axes = geo.cartesian(F.col("site"))
     hourly = materialize(
@@ -180,6 +181,7 @@ def _krige_batches(model: Variogram, batches: Iterator[pa.RecordBatch]) -> Itera
         days = [krige_day(model, *point) for point in zip(*(np.split(f, cuts) for f in fields))]
         owners = np.repeat(np.arange(len(days)), [len(day[0]) for day in days])
         result = batch.drop_columns("sources").take(owners)
-        for name, parts in zip(("hour_of_day", "patches", "temperature", "uncertainty"), zip(*days)):
+        names = ("hour_of_day", "patches", "temperature", "uncertainty")
+        for name, parts in zip(names, zip(*days)):
             result = result.append_column(name, pa.array(np.concatenate(parts)))
         yield result

@@ -1,8 +1,20 @@
-"""Exact medians of groups that are too large for one task's memory."""
+"""Exact medians of groups that may be too large for one task's memory."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from isotherm.functions import clock
+from isotherm.functions.evaluation import bound
+from isotherm.functions.numeric import collect_slots
+from isotherm.operators.proximity import as_neighbours
+from isotherm.session import task_count
+
+# The most stations whose values are gathered in one row, which then has about 50 KB.
+LARGEST_PACKED_POOL = 256
+
+# This many consecutive times of a station travel in one row.
+_SLOTS = 24
+
 
 def large_group_medians(rows: DataFrame, by: str, value: str, bin_width: float) -> DataFrame:
     """The `median` of `value` per group, averaging the middle two if needed.
@@ -28,3 +40,91 @@ def large_group_medians(rows: DataFrame, by: str, value: str, bin_width: float)
     in_bin = Window.partitionBy(by, "bin").orderBy(value)
     values = values.withColumn("below", below + F.sum(count).over(in_bin) - count)
     return values.where(holds_lower | holds_upper).groupBy(by).agg(F.avg(value).alias("median"))
+
+
+def neighbour_medians(values: DataFrame, links: DataFrame, time: str, value: str) -> DataFrame:
+    """Beside each station's `value`, the exact median of the other stations in reach at that time.
+
+    `values` has `station_id`, `site`, an integer `time` and a non-null `value`; `links` comes from
+    `proximity.site_links`. Returns those columns with `neighbours` and `neighbour_median`, which is
+    null without neighbours.
+
+    All stations of a site share one sorted pool. Leaving a station out of it shifts the middle by
+    one place at most, so three values of the pool answer for all of them and no pairs are formed.
+    """
+    crowded = F.col("pool") > LARGEST_PACKED_POOL
+    pooled = _pooled_in_arrays(values, links.where(~crowded), time, value)
+    if not links.where(crowded).isEmpty():
+        pooled = pooled.unionByName(_pooled_in_rows(values, links.where(crowded), time, value))
+
+    def among_others(place: Column) -> Column:
+        below_own = F.get("middle", place) < F.col(value)
+        return F.get("middle", F.when(below_own, place).otherwise(place + 1))
+
+    even = (F.col("neighbours") % 2 == 0).cast("int")
+    median = (among_others(F.lit(0)) + among_others(even)) / 2
+    return pooled.withColumn("neighbour_median", median).drop("middle")
+
+
+def _middle_start(neighbours: Column) -> Column:
+    """Where in a sorted pool the three `middle` values begin, counted from 0."""
+    return F.greatest(F.shiftright(neighbours - 1, 1), F.lit(0))
+
+
+def _pooled_in_arrays(values: DataFrame, links: DataFrame, time: str, value: str) -> DataFrame:
+    """Add `neighbours` and `middle` where pools are small, moving many times in one row."""
+    first = clock.floor_to(F.col(time), _SLOTS)
+    packed = values.groupBy("station_id", "site", first.alias("first")).agg(
+        collect_slots(F.pmod(time, F.lit(_SLOTS)), value, _SLOTS).alias("values")
+    )
+    member = F.struct(F.col("neighbour_id").alias("station_id"), F.col("values").alias(value))
+    pools = (
+        links.join(as_neighbours(packed), "neighbour_site")
+        .repartition(task_count(values.sparkSession), "site", "first")
+        .groupBy("site", "first")
+        .agg(
+            F.collect_list("values").alias("pool"),
+            F.collect_list(F.when(F.col("site") == F.col("neighbour_site"), member)).alias("own"),
+        )
+    )
+
+    def summary(ordered: Column) -> Column:
+        neighbours = F.size(ordered) - 1
+        middle = F.slice(ordered, _middle_start(neighbours) + 1, 3)
+        return F.struct(neighbours.cast("long").alias("neighbours"), middle.alias("middle"))
+
+    def summary_at(slot: Column) -> Column:
+        present = F.array_compact(F.transform("pool", lambda series: series[slot]))
+        return bound(F.sort_array(present), summary)
+
+    summaries = F.transform(F.sequence(F.lit(0), F.lit(_SLOTS - 1)), summary_at)
+    return (
+        pools.withColumn("summary", summaries)
+        .select("site", "first", "summary", F.inline("own"))
+        .select("*", F.posexplode(F.arrays_zip(value, "summary")).alias("slot", "entry"))
+        .withColumn(time, F.col("first") + F.col("slot"))
+        .select("station_id", "site", time, f"entry.{value}", "entry.summary.*")
+        .where(F.col(value).isNotNull())
+    )
+
+
+def _pooled_in_rows(values: DataFrame, links: DataFrame, time: str, value: str) -> DataFrame:
+    """Add `neighbours` and `middle` for pools of any size, by a sort that can spill to disk."""
+    station_id = F.when(F.col("site") == F.col("neighbour_site"), F.col("neighbour_id"))
+    pool = links.join(as_neighbours(values), "neighbour_site").select(
+        station_id.alias("station_id"), "site", time, value
+    )
+    ordered = Window.partitionBy(time, "site").orderBy(value)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    place = F.col("rank") - _middle_start(F.col("neighbours"))
+    middle = (F.max(F.when(place == step, F.col(value))).over(whole) for step in range(3))
+    own = F.col("station_id").isNotNull()
+    return (
+        pool.withColumns(
+            {"rank": F.row_number().over(ordered) - 1, "neighbours": F.count("*").over(whole) - 1}
+        )
+        .where(own | place.between(0, 2))
+        .withColumn("middle", F.array(*middle))
+        .where(own)
+        .drop("rank")
+    )

@@ -53,6 +53,11 @@ def message_text() -> Column:
     return F.col("value").cast("string")
 
 
+def null_fields() -> Column:
+    """The names of a decoded message's null fields, joined by commas."""
+    return F.concat_ws(",", *(F.when(F.isnull(name), name) for name in READING_FIELDS))
+
+
 @cache
 def _decoded() -> Column:
     text, quick = message_text(), F.col("quick")

@@ -62,10 +62,13 @@ def join_nearby(
 def site_links(stations: DataFrame, radius_km: float) -> DataFrame:
     """Each distinct `site` with every `neighbour_site` in reach, itself included.
 
-    Stations that share coordinates share a site, so a crowd on one spot adds no links.
+    Stations that share coordinates share a site, so a crowd on one spot adds no links. `pool` is
+    the number of stations in reach of the site. The links are materialized.
     """
-    sites = stations.select("site").distinct()
-    return join_nearby(sites, as_neighbours(sites), radius_km)
+    sites = stations.groupBy("site").count()
+    pool = F.sum("count").over(Window.partitionBy("site")).alias("pool")
+    links = join_nearby(sites.select("site"), as_neighbours(sites), radius_km)
+    return materialize(links.select("site", "neighbour_site", pool))
 
 
 def nearest(stations: DataFrame, count: int, radius_km: float) -> DataFrame:
@@ -97,41 +100,6 @@ def nearest(stations: DataFrame, count: int, radius_km: float) -> DataFrame:
     )
 
 
-def neighbour_medians(values: DataFrame, links: DataFrame, time: str, value: str) -> DataFrame:
-    """Beside each station's `value`, the exact median of the other stations in reach at that time.
-
-    `values` has `station_id`, `site`, `time` and `value`; `links` comes from `site_links`. Returns
-    those columns with `neighbours` and `neighbour_median`, which is null without neighbours.
-
-    All stations of a site share one sorted pool. Leaving a station out of it only shifts the middle
-    by one place, so a crowd on one spot needs no pairs.
-    """
-    pool = links.join(as_neighbours(values), "neighbour_site").select(
-        F.when(F.col("site") == F.col("neighbour_site"), F.col("neighbour_id")).alias("station_id"),
-        "site",
-        time,
-        value,
-    )
-    ordered = Window.partitionBy(time, "site").orderBy(value)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rank, neighbours, own = F.col("rank"), F.col("neighbours"), F.col("station_id").isNotNull()
-    lower, upper = F.floor((neighbours - 1) / 2), F.floor(neighbours / 2)
-    ranked = pool.withColumns(
-        {"rank": F.row_number().over(ordered) - 1, "neighbours": F.count("*").over(whole) - 1}
-    ).where(own | rank.between(lower, lower + 2))
-    middle = (F.max(F.when(rank == lower + step, F.col(value))).over(whole) for step in range(3))
-
-    def among_others(place: Column) -> Column:
-        return F.get("middle", (place - lower).cast("int") + (rank <= place).cast("int"))
-
-    median = (among_others(lower) + among_others(upper)) / 2
-    return (
-        ranked.withColumn("middle", F.array(*middle))
-        .where(own)
-        .select("station_id", "site", time, value, "neighbours", median.alias("neighbour_median"))
-    )
-
-
 def _first(rows: DataFrame, count: int, by: str, *order: Column | str) -> DataFrame:
     """The first rows of each group. Spark already trims the groups before the shuffle."""
     place = F.row_number().over(Window.partitionBy(by).orderBy(*order))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotherm.functions import clock, geo
+from isotherm.functions.numeric import collect_slots
 
 # Degrees Celsius. Anything outside, NaN included, is an error code and not weather.
 LOWEST_PLAUSIBLE = -50.0
@@ -68,12 +69,8 @@ def with_anomaly(hourly: DataFrame) -> DataFrame:
 
 def day_profiles(hourly: DataFrame) -> DataFrame:
     """Hourly means packed per station and local `day` number: 24 `means`, null where absent."""
-    entry = F.struct(clock.hour_of_day("hour"), "mean")
-    packed = hourly.groupBy("station_id", clock.day_number("hour").alias("day")).agg(
-        F.map_from_entries(F.collect_list(entry)).alias("by_hour")
-    )
-    means = F.array(*(F.try_element_at("by_hour", F.lit(hour)) for hour in range(24)))
-    return packed.select("station_id", "day", means.alias("means"))
+    means = collect_slots(clock.hour_of_day("hour"), "mean", 24).alias("means")
+    return hourly.groupBy("station_id", clock.day_number("hour").alias("day")).agg(means)
 
 
 def daily_highs(stored: DataFrame) -> DataFrame:

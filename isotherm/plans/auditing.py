@@ -12,6 +12,16 @@ def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.feed_outages(Dataset(spark, data_dir).responses())
 
 
+def stale_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshots that a feed still served when they were over ten minutes old."""
+    return feeds.stale_snapshots(Dataset(spark, data_dir).responses())
+
+
+def reading_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings whose value a feed changed after it had first served them."""
+    return feeds.reading_revisions(Dataset(spark, data_dir).responses())
+
+
 def catalogue_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A log of the stations that each feed added, removed, renamed or moved."""
     return feeds.catalogue_changes(Dataset(spark, data_dir).responses())
@@ -53,3 +63,8 @@ def reconcile_topic_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily quality report on the stored rows."""
     return table.table_health(Dataset(spark, data_dir).stored())
+
+
+def station_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored ids that are another id in a different case or with padding."""
+    return table.id_variants(Dataset(spark, data_dir).stored())

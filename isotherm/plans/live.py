@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from isotherm.plans.staging import loaded_topic, replay_through
+from isotherm.plans.staging import replay_through
 from isotherm.sources.dataset import Dataset
 from isotherm.sources.workspace import new_folder
 from isotherm.streaming.alerts import DepartureFromNormal, HeatAlerts
@@ -53,7 +53,7 @@ def stream_heat_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_late_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many messages per hour were timely, late, future-dated or undated."""
     job = LateRouting(spark, new_folder(spark, "late-routing"))
-    job.run(loaded_topic(Dataset(spark, data_dir)).subscribe())
+    job.run(Dataset(spark, data_dir).messages(streaming=True))
     return job.result()
 
 
@@ -61,7 +61,7 @@ def stream_departure_from_normal(spark: SparkSession, data_dir: str) -> DataFram
     """The messages that lie far from their station's stored history for that hour of the day."""
     data, job = Dataset(spark, data_dir), DepartureFromNormal(spark, new_folder(spark, "unusual"))
     job.seed(data.stored())
-    job.run(loaded_topic(data).subscribe())
+    job.run(data.messages(streaming=True))
     return job.result()
 
 

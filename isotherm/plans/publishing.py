@@ -56,7 +56,7 @@ def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain a folder of landed responses into the topic in one run of the streaming producer."""
-    topic, responses = staging.new_topic(spark), staging.landed_responses(Dataset(spark, data_dir))
+    topic, responses = staging.new_topic(spark), Dataset(spark, data_dir).responses(streaming=True)
     producer.run_producer(responses, topic, new_folder(spark, "progress"), DRAIN)
     return _sent_records(topic)
 

@@ -33,14 +33,16 @@ def snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every parsed body, whether it has all the keys that the producer needs."""
     polls = snapshots.triage(snapshots.answered(Dataset(spark, data_dir).responses()))
-    return polls.where("readable").select("poll_id", (F.col("verdict") == "accepted").alias("valid"))
+    valid = F.col("verdict") == "accepted"
+    return polls.where("readable").select("poll_id", valid.alias("valid"))
 
 
 def response_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every poll's verdict, with the number of stations and readings of the accepted ones."""
     accepted = F.col("verdict") == "accepted"
     sizes = (F.when(accepted, F.size(name)).alias(name) for name in ("stations", "readings"))
-    return snapshots.triage(Dataset(spark, data_dir).responses()).select("poll_id", "verdict", *sizes)
+    polls = snapshots.triage(Dataset(spark, data_dir).responses())
+    return polls.select("poll_id", "verdict", *sizes)
 
 
 def first_item(spark: SparkSession, data_dir: str) -> DataFrame:

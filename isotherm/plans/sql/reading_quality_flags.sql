@@ -10,8 +10,9 @@ WITH numbers AS (
            round(temperature - lead(temperature) OVER series, 6) AS over_next,
            lag("timestamp") OVER series >= "timestamp" - INTERVAL 2 HOUR
                AND lead("timestamp") OVER series <= "timestamp" + INTERVAL 2 HOUR AS flanked,
-           row_number() OVER series
-               - row_number() OVER (PARTITION BY station_id, temperature ORDER BY "timestamp") AS run
+           row_number() OVER series - row_number() OVER (
+               PARTITION BY station_id, temperature ORDER BY "timestamp"
+           ) AS run
     FROM numbers
     WHERE temperature BETWEEN -50 AND 60
     WINDOW series AS (PARTITION BY station_id ORDER BY "timestamp")

@@ -5,7 +5,8 @@ WITH paused AS (
                + INTERVAL 90 MINUTE AS after_pause
     FROM decoded WHERE station_id IS NOT NULL
 ), numbered AS (
-    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY station_id ORDER BY sent_at) AS number
+    SELECT *,
+           count(*) FILTER (after_pause) OVER (PARTITION BY station_id ORDER BY sent_at) AS number
     FROM paused
 )
 SELECT station_id, min(sent_at) AS first_sent, max(sent_at) AS last_sent, count(*) AS messages,

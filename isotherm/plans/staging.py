@@ -50,15 +50,8 @@ def response_replay(responses: DataFrame, delivery: Column) -> Replay:
     return Replay(responses, landing, delivery)
 
 
-def landed_responses(data: Dataset) -> DataFrame:
-    """A stream over a folder in which all of the dataset's responses have landed."""
-    replay = response_replay(data.responses(), F.lit(0))
-    replay.deliver(0)
-    return replay.stream()
-
-
 def replay_through(job: StreamJob, data: Dataset, deliveries: int = 2) -> DataFrame:
-    """Feed a dataset to a job in time order, with a restart for every delivery; return its result."""
+    """Feed a dataset to a job in time order, restarting it for each delivery; give its result."""
     sources = {
         "responses": (data.responses, "polled_at", response_replay),
         "messages": (data.messages, "sent_at", message_replay),

@@ -17,7 +17,7 @@ from isotherm.sources.dataset import Dataset
 from isotherm.sources.replay import in_time_order
 from isotherm.sources.responses import archive_responses
 from isotherm.sources.table import with_fresh_ids
-from isotherm.sources.workspace import new_folder
+from isotherm.sources.workspace import materialize, new_folder
 from isotherm.streaming.routing import ExactlyOnceStore, Quarantine
 from isotherm.streaming.runner import DRAIN, Batch
 
@@ -74,16 +74,18 @@ def table_read_back(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the topic's backlog to the filled table; only earlier rows have an `old_id`."""
     data = Dataset(spark, data_dir)
-    table = staging.loaded_table(data)
+    table, file = staging.loaded_table(data), F.col("_metadata.file_name").alias("file")
+    # An append only adds files, so their names tell old rows from new without shuffling the table.
+    earlier = materialize(table.read().select(file, F.lit(True).alias("old")).distinct())
     consumer.store_backlog(data.messages(), table)
-    earlier = data.stored().select("id", F.col("id").alias("old_id"))
-    return table.read().join(earlier, "id", "left").select("old_id", *READING_FIELDS)
+    rows = table.read().select("*", file).join(earlier, "file", "left")
+    return rows.select(F.when(F.col("old"), F.col("id")).alias("old_id"), *READING_FIELDS)
 
 
 def store_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the whole topic into an empty table."""
-    topic, table = staging.loaded_topic(Dataset(spark, data_dir)), staging.new_table(spark)
-    consumer.run_consumer(topic.subscribe(), table, new_folder(spark, "progress"), DRAIN)
+    messages, table = Dataset(spark, data_dir).messages(streaming=True), staging.new_table(spark)
+    consumer.run_consumer(messages, table, new_folder(spark, "progress"), DRAIN)
     return table.read()
 
 
@@ -166,13 +168,13 @@ def store_topic_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the complete messages of the topic, and return those that were quarantined."""
     job = Quarantine(spark, new_folder(spark, "quarantine"))
-    job.run(staging.loaded_topic(Dataset(spark, data_dir)).subscribe())
+    job.run(Dataset(spark, data_dir).messages(streaming=True))
     return job.result()
 
 
 def ingest_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream landed responses through the topic into an empty table."""
-    responses = staging.landed_responses(Dataset(spark, data_dir))
+    responses = Dataset(spark, data_dir).responses(streaming=True)
     topic, table = staging.new_topic(spark), staging.new_table(spark)
     return flow.run_ingest(responses, topic, table, new_folder(spark, "progress")).drop("id")
 

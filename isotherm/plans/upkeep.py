@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from isotherm.functions.clock import LOCAL_ZONE
-from isotherm.maintenance import backfill, identities, layout, merge, retention, stations
+from isotherm.maintenance import backfill, identities, layout, merge, retention, salvage, stations
 from isotherm.plans import staging
 from isotherm.sources.dataset import Dataset
 from isotherm.sources.workspace import new_folder
@@ -50,3 +50,8 @@ def station_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the versioned station dimension and read it back."""
     responses = Dataset(spark, data_dir).responses()
     return stations.rebuild_station_dimension(responses, new_folder(spark, "stations")).read()
+
+
+def message_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings that a lenient second look recovers from incomplete messages."""
+    return salvage.salvaged_readings(Dataset(spark, data_dir).messages())

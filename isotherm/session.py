@@ -16,6 +16,14 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+# Keeps stream state off the heap, and uploads only what a batch changed.
+ROCKSDB_SETTINGS = {
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -43,6 +51,14 @@ def task_count(spark: SparkSession) -> int:
     return min(configured, spark.sparkContext.defaultParallelism) if is_local(spark) else configured
 
 
+def state_settings(spark: SparkSession) -> dict[str, str]:
+    """SQL settings for a stream with state. A cluster uses RocksDB unless it names a store."""
+    settings = {"spark.sql.shuffle.partitions": str(task_count(spark))}
+    if is_local(spark) or spark.conf.get(_STATE_STORE, None):
+        return settings
+    return settings | ROCKSDB_SETTINGS
+
+
 @contextmanager
 def settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then put the caller's back."""

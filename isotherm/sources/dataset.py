@@ -1,45 +1,55 @@
-"""A folder with an export of each stage of the ingest, as Parquet files or folders."""
+"""A folder with an export of each stage of the ingest, each a Parquet file or a folder of them."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from isotherm import schemas
 from isotherm.sources.files import FileSystem
+from isotherm.sources.parts import stream_files
+
+TABLE_SCHEMAS = {
+    "api_responses": schemas.RESPONSE,
+    "topic_messages": schemas.MESSAGE,
+    "stored_readings": schemas.STORED,
+    "fault_labels": schemas.FAULT_LABEL,
+}
 
 # Spark gives a scan task at least this many bytes of files.
 _SMALLEST_SPLIT = 4 * 2**20
 
 
 class Dataset:
-    """Reads `api_responses`, `topic_messages`, `stored_readings` and `fault_labels`."""
+    """Reads the tables of `TABLE_SCHEMAS` where they lie. A stream starts at their beginning."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, str(folder).rstrip("/")
 
-    def responses(self) -> DataFrame:
-        return self._for_parsing("api_responses", schemas.RESPONSE, "poll_id")
+    def responses(self, streaming: bool = False) -> DataFrame:
+        return self._for_parsing("api_responses", streaming, "poll_id")
 
-    def messages(self) -> DataFrame:
-        return self._for_parsing("topic_messages", schemas.MESSAGE, *schemas.POSITION_FIELDS)
+    def messages(self, streaming: bool = False) -> DataFrame:
+        return self._for_parsing("topic_messages", streaming, *schemas.POSITION_FIELDS)
 
     def stored(self) -> DataFrame:
-        return self._read("stored_readings", schemas.STORED)
+        return self._read("stored_readings")
 
     def fault_labels(self) -> DataFrame:
-        return self._read("fault_labels", schemas.FAULT_LABEL)
+        return self._read("fault_labels")
 
     def _path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
-    def _read(self, table: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self._path(table))
+    def _read(self, table: str, streaming: bool = False) -> DataFrame:
+        if streaming:
+            return stream_files(self.spark, self._path(table), TABLE_SCHEMAS[table])
+        return self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(self._path(table))
 
-    def _for_parsing(self, table: str, schema: str, *key: str) -> DataFrame:
+    def _for_parsing(self, table: str, streaming: bool, *key: str) -> DataFrame:
         """Read a table of JSON, spread over all cores if its files are too small to be split.
 
         JSON compresses so well that a file below one split can hold minutes of parsing. Tables
-        with a split per core are not shuffled.
+        with a split for every other core are not shuffled.
         """
-        rows, path = self._read(table, schema), self._path(table)
+        rows, path = self._read(table, streaming), self._path(table)
         cores = self.spark.sparkContext.defaultParallelism
         if FileSystem(self.spark, path).size(path) < cores * _SMALLEST_SPLIT // 2:
             return rows.repartition(cores, *key)

@@ -15,9 +15,6 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
-    def is_folder(self, path: str) -> bool:
-        return self._fs.getFileStatus(self._path(path)).isDirectory()
-
     def size(self, path: str) -> int:
         """Bytes in a file, or in everything below a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()
@@ -44,7 +41,7 @@ class FileSystem:
             raise OSError(f"could not rename {source} to {target}")
 
     def remove(self, path: str) -> None:
-        """Remove a folder. Callers pass only folders that they created in this run."""
+        """Remove a file or folder. Callers pass only what they created in this run."""
         self._fs.delete(self._path(path), True)
 
     def remove_at_exit(self, path: str) -> None:

@@ -68,8 +68,8 @@ class PartFolder:
 
     def read(self, names: Sequence[str] | None = None) -> DataFrame:
         """The rows of all parts that exist now, or of the named ones."""
-        paths = [f"{self.path}/{name}" for name in (self.names() if names is None else names)]
-        if not paths:
+        paths = [self.path] if names is None else [f"{self.path}/{name}" for name in names]
+        if not paths or not self._files.exists(self.path):
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 

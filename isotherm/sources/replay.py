@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.functions.clock import floor_div
+from isotherm.session import task_count
 from isotherm.sources.parts import PartFolder, no_rows
 
-# A longer history is cut into more deliveries, so that a micro-batch stays about this size.
-ROWS_PER_DELIVERY = 2_000_000_000
+# A longer history is cut into more deliveries, so that one adds about this many rows at most to
+# each partition of a job's state.
+ROWS_PER_TASK = 1_000_000
 
 
 class Replay:
@@ -45,5 +47,5 @@ def in_time_order(rows: DataFrame, time: str, at_least: int) -> tuple[Column, in
     total, first, last = rows.agg(F.count("*"), F.min(micros), F.max(micros)).first()
     if not total:
         return F.lit(0), at_least
-    count = max(at_least, math.ceil(total / ROWS_PER_DELIVERY))
+    count = max(at_least, math.ceil(total / (ROWS_PER_TASK * task_count(rows.sparkSession))))
     return floor_div(micros - first, (last - first) // count + 1), count

@@ -21,6 +21,6 @@ def stream_responses(spark: SparkSession, folder: str, file_format: str = "parqu
 def archive_responses(responses: DataFrame, folder: str) -> None:
     """Add responses to an archive of JSON lines with one folder per UTC day of the poll."""
     dated = responses.withColumn("polled_day", clock.utc_day("polled_at"))
-    dated.hint("rebalance", "polled_day").write.partitionBy("polled_day").json(
+    dated.write.partitionBy("polled_day").json(
         folder, mode="append", timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
     )

@@ -38,7 +38,12 @@ class ReadingsTable:
     namespace_properties: Mapping[str, str] = field(default_factory=dict)
 
     def provision(self) -> None:
-        """Create the namespace and the table if absent. Existing ones are never altered."""
+        """Create the namespace and the table if absent. Existing ones are never altered.
+
+        Only an earlier `trial_table` has to give up the name. Its files stay where they are.
+        """
+        if _trial_id(self.spark, self.name) not in (None, self.properties.get(_TRIAL_PROPERTY)):
+            self.spark.sql(f"DROP TABLE {self.name}")
         for statement in self.statements():
             self.spark.sql(statement)
 
@@ -113,17 +118,18 @@ def cassandra_table(
 def trial_table(spark: SparkSession, location: str, schema: str = schemas.STORED) -> ReadingsTable:
     """A table for one self-contained run, not yet provisioned, with its files in `location`.
 
-    It takes the standard name over from an earlier trial, whose files stay where they are. If a
-    real table has that name, the real table is left alone and the trial gets a suffix.
+    It gets the standard name, with a suffix if a real table has that name.
     """
-    name = f"{NAMESPACE}.{TABLE_NAME}"
-    if spark.catalog.tableExists(name):
-        marker = spark.sql(f"SHOW TBLPROPERTIES {name} ('{_TRIAL_PROPERTY}')").first()
-        if marker["value"] == "true":
-            spark.sql(f"DROP TABLE {name}")
-        else:
-            name = f"{name}_{uuid.uuid4().hex}"
-    return ReadingsTable(spark, name, location, schema, properties={_TRIAL_PROPERTY: "true"})
+    name, trial_id = f"{NAMESPACE}.{TABLE_NAME}", uuid.uuid4().hex
+    if spark.catalog.tableExists(name) and not _trial_id(spark, name):
+        name = f"{name}_{trial_id}"
+    return ReadingsTable(spark, name, location, schema, properties={_TRIAL_PROPERTY: trial_id})
+
+
+def _trial_id(spark: SparkSession, name: str) -> str | None:
+    if not spark.catalog.tableExists(name):
+        return None
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(_TRIAL_PROPERTY)
 
 
 def _identifier(name: str) -> str:

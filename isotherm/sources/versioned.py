@@ -1,6 +1,7 @@
 """A Parquet table that can be upserted without a moment in which it is partly written."""
 
 import json
+import time
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, field
@@ -23,6 +24,10 @@ class Version:
     writes: dict[str, str] = field(default_factory=dict)
     notes: dict[str, int] = field(default_factory=dict)
 
+    @property
+    def file_name(self) -> str:
+        return f"{self.number:010d}.json"
+
 
 class VersionedTable:
     """A table whose changed partitions are written to a new folder and then switched to at once.
@@ -45,6 +50,7 @@ class VersionedTable:
         self._files = FileSystem(spark, path)
         self._empty = no_rows(spark, schema)
         self._written: set[str] = set()
+        self._unused_since: dict[str, float] = {}
 
     def current(self) -> Version:
         """The newest version; number 0 until something is written."""
@@ -83,11 +89,17 @@ class VersionedTable:
         doomed = self.read(base).where(condition)
         self._rewrite(base, doomed, lambda rows: rows.where(survives), notes or {})
 
-    def prune(self) -> None:
-        """Free the replaced folders that this object wrote. Those of earlier runs stay."""
-        for folder in self._written - self._folders(self.current()):
-            self._written.remove(folder)
-            self._files.remove(folder)
+    def prune(self, grace_seconds: float = 0) -> None:
+        """Free what this object wrote and has since replaced. Files of earlier runs stay.
+
+        Readers of an older version get `grace_seconds` to finish; a later call then frees it.
+        """
+        now = time.monotonic()
+        for path in self._written - self._paths(self.current()):
+            if now - self._unused_since.setdefault(path, now) >= grace_seconds:
+                self._files.remove(path)
+                self._written.remove(path)
+                del self._unused_since[path]
 
     def superseded(self) -> list[str]:
         """The folders that the newest version does not use, for a storage lifecycle to clear."""
@@ -119,12 +131,12 @@ class VersionedTable:
             rows = rows.sortWithinPartitions(self.partition_by, *self.sort_by)
         rows.write.parquet(folder, partitionBy=self.partition_by)
         fresh = dict.fromkeys(self._partitions_in(folder), write)
-        self._written |= self._folders(Version(writes=fresh))
         kept = {name: held_by for name, held_by in base.writes.items() if name not in replaced}
         version = Version(base.number + 1, kept | fresh, {**base.notes, **notes})
         self._files.create_text(
-            f"{self.path}/versions", f"{version.number:010d}.json", json.dumps(asdict(version))
+            f"{self.path}/versions", version.file_name, json.dumps(asdict(version))
         )
+        self._written |= self._paths(Version(version.number, fresh))
 
     def _partitions_of(self, rows: DataFrame) -> set[str]:
         """Folder names of the rows' partitions: one per day or so, never one per row."""
@@ -139,6 +151,11 @@ class VersionedTable:
     def _folders(self, version: Version) -> set[str]:
         return {f"{self.path}/data/{write}/{name}" for name, write in version.writes.items()}
 
+    def _paths(self, version: Version) -> set[str]:
+        """All that a version needs: its partitions, their parent folders and its own file."""
+        parents = {f"{self.path}/data/{write}" for write in version.writes.values()}
+        return self._folders(version) | parents | {f"{self.path}/versions/{version.file_name}"}
+
 
 def replacing(*key: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
     """A merge for `upsert` in which changes take the place of the rows with their key."""

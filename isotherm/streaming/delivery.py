@@ -1,6 +1,6 @@
 """Watching polls and topic together, to see which published records arrived in time."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -8,26 +8,24 @@ from isotherm.functions import clock
 from isotherm.operators import snapshots
 from isotherm.operators.messages import decode
 from isotherm.operators.readings import READING_KEY, keyed
-from isotherm.streaming.job import StreamJob, cached, with_watermark
+from isotherm.streaming.job import DISORDER, CarriedState, StreamJob, cached
 from isotherm.streaming.runner import Batch, for_each_batch
 
-_SLOT = 5 * clock.MINUTE
-_GROUP = ["slot", *READING_KEY]
+# A record, or a message, which has no poll. `at` is when it was polled or sent.
+_EVENT = "station_id STRING, timestamp TIMESTAMP, at TIMESTAMP, poll_id BIGINT, pos INT"
 
-# A record or the messages of one instant. `at` is when it was polled or sent; messages have no poll.
-_EVENT = (
-    "slot TIMESTAMP, station_id STRING, timestamp TIMESTAMP, at TIMESTAMP, "
-    "poll_id BIGINT, pos INT, count BIGINT"
-)
+# The events of one reading are counted in slots of time, so that no task gets all its copies.
+_SLOT = 5 * clock.MINUTE
 
 
 class DeliveryMatch(StreamJob):
     """Counts, for every record, the messages like it that were sent within `reach` of its poll.
 
-    Each stream must come in its own time order; either may run ahead. A stream-stream join would
-    pair every record of a reading with every message of it, and a station that all feeds report has
-    many of both. Instead both sides wait in the state, grouped into slots of time. When both streams
-    have passed a slot, it is released whole, counted with running sums, and forgotten.
+    Each stream must come in its own time order; either may run ahead. Events are `waiting` until
+    both streams have passed them, and are then settled and forgotten.
+
+    A stream-stream join would pair every record of a reading with every message of it, and a
+    station that all feeds report has many of both. Running sums give the same counts without pairs.
     """
 
     inputs = ("responses", "messages")
@@ -35,6 +33,7 @@ class DeliveryMatch(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, reach: int = clock.MINUTE):
         super().__init__(spark, folder)
         self.reach = reach
+        self.waiting = CarriedState(self.output("progress/waiting", _EVENT))
         self.table = self.output(
             "outcomes",
             "poll_id BIGINT, pos INT, station_id STRING, timestamp TIMESTAMP, "
@@ -42,49 +41,64 @@ class DeliveryMatch(StreamJob):
         )
 
     def writer(self, responses: DataFrame, messages: DataFrame) -> DataStreamWriter:
-        records = snapshots.published_readings(responses)
-        polled = self._slotted(records, "polled_at", 0, "poll_id", "pos")
-        sent = self._slotted(decode(messages, "sent_at"), "sent_at", self.reach)
+        polled = snapshots.published_readings(responses).select(
+            *READING_KEY, F.col("polled_at").alias("at"), "poll_id", "pos"
+        )
+        sent = decode(messages, F.col("sent_at").alias("at")).select(*READING_KEY, "at")
         events = polled.unionByName(sent, allowMissingColumns=True)
-        return for_each_batch(events.groupBy(*_GROUP, "at", "poll_id", "pos").count(), self._settle)
+        return for_each_batch(events.where(keyed()), self._settle)
 
     def result(self) -> DataFrame:
         """All records, those still waiting with the messages that have come so far."""
         commit = self.last_commit()
-        return commit.written(self.table).unionByName(self._outcomes(commit.open_groups(_EVENT)))
-
-    def _slotted(self, rows: DataFrame, time: str, reach: int, *keep: str) -> DataFrame:
-        """Put each row in every slot that overlaps the `reach` before its time."""
-        at = F.unix_micros(time)
-        slots = F.sequence(clock.floor_div(at - reach, _SLOT), clock.floor_div(at, _SLOT))
-        slotted = (
-            rows.where(keyed())
-            .select(F.explode(slots).alias("slot"), *READING_KEY, F.col(time).alias("at"), *keep)
-            .withColumn("slot", F.timestamp_micros(F.col("slot") * _SLOT))
-        )
-        return with_watermark(slotted, "slot", _SLOT + reach)
+        provisional = self._outcomes(self.waiting.after(commit.number), F.lit(True))
+        return commit.written(self.table).unionByName(provisional)
+
+    def _settle(self, arrived: DataFrame, batch: Batch) -> None:
+        with cached(arrived.unionByName(self.waiting.before(batch))) as events:
+            passed = self._passed_by_both(events)
+            self.table.append(self._outcomes(events, passed), batch.name)
+            self.waiting.save(batch, events.where(~passed))
+
+    def _passed_by_both(self, events: DataFrame) -> Column:
+        """Whether nothing that is still to come can match an event, or a record that it matches.
 
-    def _settle(self, events: DataFrame, batch: Batch) -> None:
-        with cached(events):
-            self.table.append(self._outcomes(events), batch.name)
+        Each stream's newest event always waits. Unlike its watermark, it so outlasts a restart.
+        """
+        at = F.unix_micros("at")
+        polled, sent = events.agg(
+            F.max(F.when(~_is_message(), at)), F.max(F.when(_is_message(), at))
+        ).first()
+        if polled is None or sent is None:
+            return F.lit(False)
+        return at < min(polled, sent) - DISORDER - self.reach
 
-    def _outcomes(self, events: DataFrame) -> DataFrame:
-        is_message = F.col("poll_id").isNull()
-        instants = events.groupBy(*_GROUP, "at").agg(
-            F.sum(F.when(is_message, F.col("count")).otherwise(0)).alias("sent")
+    def _outcomes(self, events: DataFrame, wanted: Column) -> DataFrame:
+        """The matches of the `wanted` records among the events."""
+        at, sent, group = F.unix_micros("at"), F.col("sent"), ["slot", *READING_KEY]
+        own_slot = clock.floor_div(at, _SLOT)
+        # A message also goes to the earlier slots whose records it may match.
+        first_slot = F.when(_is_message(), clock.floor_div(at - self.reach, _SLOT))
+        instants = (
+            events.withColumn("slot", F.explode(F.sequence(F.nvl(first_slot, own_slot), own_slot)))
+            .groupBy(*group, "at")
+            .agg(F.count_if(_is_message()).alias("sent"), F.count("poll_id").alias("polled"))
         )
-        sent, at, group = F.col("sent"), F.unix_micros("at"), Window.partitionBy(_GROUP)
-        until_deadline, until_now = (
-            F.sum(sent).over(group.orderBy(at).rangeBetween(Window.unboundedPreceding, end))
-            for end in (self.reach, 0)
+        # Going back in time, both frames only grow, and one sort serves all three sums.
+        backwards = Window.partitionBy(group).orderBy("countdown")
+        from_now, past_deadline = (
+            backwards.rangeBetween(Window.unboundedPreceding, end) for end in (0, -self.reach - 1)
         )
-        next_sent = F.min(F.when(sent > 0, F.col("at"))).over(group.orderBy(F.desc("at")))
-        answers = instants.withColumns(
-            {"matches": until_deadline - until_now + sent, "next_sent": next_sent}
+        matches = F.sum(sent).over(from_now) - F.zeroifnull(F.sum(sent).over(past_deadline))
+        next_sent = F.min(F.when(sent > 0, F.col("at"))).over(from_now)
+        answers = (
+            instants.withColumn("countdown", -at)
+            .withColumns({"matches": matches, "next_sent": next_sent})
+            .where(F.col("polled") > 0)
         )
         first_sent = F.when(F.col("matches") > 0, F.col("next_sent")).alias("first_sent")
         return (
-            events.where(~is_message)
-            .join(answers, [*_GROUP, "at"])
+            events.where(~_is_message() & wanted)
+            .join(answers, [*READING_KEY, "at"])
             .select("poll_id", "pos", *READING_KEY, "matches", first_sent)
         )

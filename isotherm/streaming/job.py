@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from isotherm.functions import clock
-from isotherm.session import settings_applied, task_count
+from isotherm.session import settings_applied, state_settings
 from isotherm.sources.files import FileSystem
 from isotherm.sources.parts import PartFolder, no_rows
 from isotherm.streaming import runner
@@ -21,9 +21,12 @@ TIMELY_LAG = 2 * clock.HOUR
 # Jobs that need their input in time order tolerate rows that arrive this much out of turn.
 DISORDER = 5 * clock.MINUTE
 
+# A query on a table that a job keeps rewriting has this long before its files may be removed.
+READER_GRACE_SECONDS = 600
+
 
 class StreamJob(ABC):
-    """A streaming job that keeps everything below `folder` and resumes from there when restarted."""
+    """A streaming job that keeps everything below `folder` and resumes from there on a restart."""
 
     # The streams that `writer` takes, in order, and the SQL settings that it needs.
     inputs: ClassVar[tuple[str, ...]] = ("messages",)
@@ -43,9 +46,8 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, pace: Pace = UNTIL_STOPPED) -> StreamingQuery:
         """Start in the background. The first start fixes the number of state partitions."""
-        partitions = {"spark.sql.shuffle.partitions": str(task_count(self.spark))}
-        with settings_applied(self.spark, partitions | self.settings):
-            return runner.start(self.writer(*streams), self.progress, pace)
+        with settings_applied(self.spark, state_settings(self.spark) | self.settings):
+            return runner.start(self.spark, self.writer(*streams), self.progress, pace)
 
     def run(self, *streams: DataFrame, pace: Pace = DRAIN) -> None:
         """Start, and wait until `pace` ends the run."""

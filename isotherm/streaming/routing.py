@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from isotherm import schemas
 from isotherm.functions import clock
-from isotherm.operators.messages import decode
+from isotherm.operators.messages import decode, null_fields
 from isotherm.schemas import POSITION_FIELDS, READING_FIELDS
 from isotherm.sources.parts import PartFolder
 from isotherm.sources.table import with_fresh_ids
@@ -81,11 +81,10 @@ class Quarantine(_Splitter):
         )
 
     def labelled(self, messages: DataFrame) -> DataFrame:
-        missing = F.concat_ws(",", *(F.when(F.isnull(name), name) for name in READING_FIELDS))
         reason = F.when(_value_bytes() == 0, "empty").when(~F.col("is_object"), "not_object")
         return (
             decode(messages, *POSITION_FIELDS, "value", "is_object")
-            .withColumns({"null_fields": missing, "reason": reason.otherwise("incomplete")})
+            .withColumns({"null_fields": null_fields(), "reason": reason.otherwise("incomplete")})
             .withColumn("good", F.col("null_fields") == "")
         )
 

@@ -3,10 +3,21 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from isotherm.session import settings_applied
+from isotherm.sources.files import FileSystem
+
+# On a mounted disk a plain rename is atomic and Hadoop keeps checksums of its own. Spark's defaults
+# would start dozens of shell commands there for every file of progress or state.
+_MOUNTED_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -14,7 +25,7 @@ class Pace:
     """How often a job looks for input, and when it ends.
 
     With `drain` it takes what is there and stops. Otherwise it looks every `pause_seconds`. Either
-    way it is stopped after `limit_seconds`; an unfinished batch is redone at the next start.
+    way it stops with the batch that is under way after `limit_seconds`.
     """
 
     pause_seconds: float = 0
@@ -58,18 +69,36 @@ def for_each_batch(
     return stream.writeStream.foreachBatch(identified)
 
 
-def start(writer: DataStreamWriter, progress: str, pace: Pace) -> StreamingQuery:
+def start(
+    spark: SparkSession, writer: DataStreamWriter, progress: str, pace: Pace
+) -> StreamingQuery:
     """Start a query that records its progress in, and resumes from, the folder `progress`."""
     if pace.drain:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{int(pace.pause_seconds * 1000)} milliseconds")
-    return writer.option("checkpointLocation", progress).start()
+    mounted = FileSystem(spark, progress).qualified(progress).startswith("file:")
+    with settings_applied(spark, _MOUNTED_DISK_SETTINGS if mounted else {}):
+        return writer.option("checkpointLocation", progress).start()
 
 
 def finish(query: StreamingQuery, pace: Pace) -> None:
     """Wait until the query has drained or its time is up. A failure of the query is raised."""
     try:
-        query.awaitTermination(pace.limit_seconds)
+        if not query.awaitTermination(pace.limit_seconds):
+            _await_end_of_batch(query)
     finally:
         query.stop()
+
+
+def _await_end_of_batch(query: StreamingQuery) -> None:
+    """Stopping in mid-batch would make an at-least-once sink repeat rows at the next start."""
+
+    def last_reported() -> str | None:
+        progress = query.lastProgress
+        return progress.timestamp if progress else None
+
+    before = last_reported()
+    while query.status["isTriggerActive"] and last_reported() == before:
+        if query.awaitTermination(0.02):
+            return

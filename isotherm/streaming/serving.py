@@ -13,14 +13,14 @@ from isotherm.operators.messages import decode
 from isotherm.operators.readings import readings, temperature_stats, usable
 from isotherm.schemas import POSITION_FIELDS, READING_FIELDS
 from isotherm.sources.versioned import VersionedTable, replacing
-from isotherm.streaming.job import StreamJob, cached
+from isotherm.streaming.job import READER_GRACE_SECONDS, StreamJob, cached
 from isotherm.streaming.runner import Batch, for_each_batch
 
 _STATION_DAY = ["station_id", "local_day"]
 
 
 class CurrentConditions(StreamJob):
-    """Each station's newest reading. A late, replayed or future-dated message cannot displace it."""
+    """Each station's newest reading. No late, replayed or future-dated message displaces it."""
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = 8):
         super().__init__(spark, folder)
@@ -38,7 +38,7 @@ class CurrentConditions(StreamJob):
         return self.table.read().select(*READING_FIELDS, "sent_at")
 
     def _upsert(self, rows: DataFrame, batch: Batch) -> None:
-        self.table.prune()
+        self.table.prune(READER_GRACE_SECONDS)
         with cached(_newest(rows)) as changes:
             self.table.upsert(changes, lambda held, new: _newest(new.unionByName(held)))
 
@@ -83,7 +83,7 @@ class DailySummary(StreamJob):
         return self.table.read()
 
     def _refresh(self, rows: DataFrame, batch: Batch) -> None:
-        self.table.prune()
+        self.table.prune(READER_GRACE_SECONDS)
         with cached(with_local_day(readings(rows))) as fresh:
             self._record(fresh, seeded=False)
             day = F.unix_date("local_day")

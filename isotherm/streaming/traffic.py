@@ -8,7 +8,7 @@ from isotherm.analytics.sketches import estimated_percentiles
 from isotherm.functions import clock
 from isotherm.operators.messages import decode
 from isotherm.sources.versioned import VersionedTable, replacing
-from isotherm.streaming.job import CarriedState, StreamJob, cached
+from isotherm.streaming.job import READER_GRACE_SECONDS, CarriedState, StreamJob, cached
 from isotherm.streaming.runner import Batch, for_each_batch
 
 
@@ -41,7 +41,7 @@ class DeliveryLag(StreamJob):
         return self.table.read()
 
     def _upsert(self, hours: DataFrame, batch: Batch) -> None:
-        self.table.prune()
+        self.table.prune(READER_GRACE_SECONDS)
         with cached(hours):
             self.table.upsert(hours, replacing("sent_hour"))
 
