@@ -1,8 +1,8 @@
 """A made-up dataset that sits on every boundary the jobs have.
 
 Times fall on or a microsecond beside quarter hours, so windows, gaps and deadlines are hit exactly.
-Stations lie at the date line, at a pole and on one shared spot, and one of them sends a third of all
-rows. Bodies and messages are corrupted on purpose.
+Stations lie at the date line, at a pole and on one shared spot, and one of them sends a third of
+all rows. Bodies and messages are corrupted on purpose.
 """
 
 import json
@@ -78,9 +78,10 @@ class AwkwardData:
     def _stored(self) -> list[dict]:
         rows = [self._record(-48, 80) for _ in range(2500)]
         rows += self.random.sample(rows, 800) + [dict.fromkeys(rows[0])] * 3
+        before_epoch = datetime(1969, 12, 31, 15, tzinfo=UTC)
         for hours in (4.5, 5.5, 7.5, 8.5, 30, 50):
             rows.append(record("stuck", at(hours), 28.0 if hours < 9 else 29.0))
-            rows.append(record("S1", datetime(1969, 12, 31, 15, tzinfo=UTC) + timedelta(hours=hours)))
+            rows.append(record("S1", before_epoch + timedelta(hours=hours)))
         rows += [record("flat", at(h), 0.3, latitude=0.02, longitude=120.0) for h in range(60)]
         rows.append(record("pole", at(3), 33.0, latitude=90.0, longitude=0.0))
         rows.append(record("near pole", at(3), 32.0, latitude=89.95, longitude=-135.0))
@@ -96,6 +97,9 @@ class AwkwardData:
                 body, feed_id = polls[-1]["body"], polls[-1]["feed_id"]
                 polled_at = polls[-1]["polled_at"] + timedelta(seconds=self.random.choice([0, 5]))
             polls.append(poll(poll_id, body, self._rarely(200, None, 201, 503), feed_id, polled_at))
+        frozen = snapshot([station("S1")], [reading("S1")], at(80).isoformat())
+        for poll_id, late in enumerate([0 * TICK, TICK, timedelta(hours=3)], start=1000):
+            polls.append(poll(poll_id, frozen, feed_id=4, polled_at=at(80, minutes=10) + late))
         return polls
 
     def _snapshot(self, polled_at: datetime) -> dict:

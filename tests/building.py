@@ -11,19 +11,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from isotherm import schemas
+from isotherm.sources.dataset import TABLE_SCHEMAS
 
 # Local midnight at the start of 19 March 2025.
 MIDNIGHT = datetime(2025, 3, 18, 16, tzinfo=UTC)
 MIDNIGHT_TEXT = "2025-03-19T00:00:00+08:00"
 TICK = timedelta(microseconds=1)
 
-TABLE_SCHEMAS = {
-    "api_responses": schemas.RESPONSE,
-    "topic_messages": schemas.MESSAGE,
-    "stored_readings": schemas.STORED,
-    "fault_labels": schemas.FAULT_LABEL,
-}
-
 
 def at(hours: float = 0, **more: float) -> datetime:
     """An instant after `MIDNIGHT`."""

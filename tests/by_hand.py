@@ -3,8 +3,11 @@
 import math
 import statistics
 from collections import defaultdict
+from collections.abc import Iterable
 from datetime import datetime
 
+from isotherm.functions.clock import LOCAL_ZONE
+
 
 def distance_km(a: tuple[float, float], b: tuple[float, float]) -> float:
     """Great-circle distance from the chord between two (latitude, longitude) pairs."""
@@ -23,10 +26,31 @@ def readings(rows: list[dict]) -> dict[tuple[str, datetime], float]:
 
 def hourly_means(rows: list[dict]) -> dict[tuple[str, datetime], float]:
     """The mean reading per station and start of the hour."""
-    hours = defaultdict(list)
-    for (station_id, time), degrees in readings(rows).items():
-        hours[station_id, time.replace(minute=0, second=0, microsecond=0)].append(degrees)
-    return {key: statistics.fmean(values) for key, values in hours.items()}
+    return means(
+        ((station_id, start_of_hour(time)), degrees)
+        for (station_id, time), degrees in readings(rows).items()
+    )
+
+
+def start_of_hour(time: datetime) -> datetime:
+    return time.replace(minute=0, second=0, microsecond=0)
+
+
+def local_hour(time: datetime) -> int:
+    return time.astimezone(LOCAL_ZONE).hour
+
+
+def grouped(pairs: Iterable[tuple]) -> dict:
+    """The values of (key, value) pairs, listed per key."""
+    groups = defaultdict(list)
+    for key, value in pairs:
+        groups[key].append(value)
+    return dict(groups)
+
+
+def means(pairs: Iterable[tuple]) -> dict:
+    """The mean value per key."""
+    return {key: statistics.fmean(values) for key, values in grouped(pairs).items()}
 
 
 def within_rank_error(estimate: float, values: list[float], fraction: float) -> bool:

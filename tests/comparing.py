@@ -3,6 +3,7 @@
 import math
 from datetime import UTC, datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -15,6 +16,12 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return _tuples(frame.toArrow())
 
 
+def records_of(frame: DataFrame) -> list[SimpleNamespace]:
+    """Like `rows_of`, with the values as attributes."""
+    names = frame.columns
+    return [SimpleNamespace(**dict(zip(names, row))) for row in rows_of(frame)]
+
+
 def sql_result(name: str, data_dir: Path) -> tuple[list[str], list[tuple]]:
     """Column names and rows of one of the library's SQL statements over a dataset."""
     with duckdb.connect() as database:

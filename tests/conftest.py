@@ -1,6 +1,7 @@
 """One Spark session for all tests, and the datasets that they share."""
 
 import os
+import sys
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,12 @@ from pyspark.sql import SparkSession
 from tests.awkward import AwkwardData
 from tests.building import write_dataset
 
+# Hundreds of tiny jobs spend their time on compiling and on starting processes, not on rows.
+JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC "
+    "-Djdk.lang.Process.launchMechanism=VFORK"
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,6 +24,8 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", JVM_OPTIONS if sys.platform == "linux" else "")
+        .config("spark.default.parallelism", "2")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.shuffle.partitions", "8")

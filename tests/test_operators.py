@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from isotherm.functions import geo, search
 from isotherm.operators import proximity
 from isotherm.operators.components import with_components
-from isotherm.operators.medians import large_group_medians
+from isotherm.operators.medians import LARGEST_PACKED_POOL, large_group_medians, neighbour_medians
 from isotherm.operators.series import Series, join_as_of
 from tests.building import at, table
 from tests.by_hand import distance_km
@@ -109,11 +109,12 @@ def test_medians_of_large_groups(spark, dice):
 @pytest.fixture
 def sites(dice):
     """A crowd of more than one lane, stations on one spot, and some at a pole and the date line."""
-    crowd = [(dice.gauss(1, 0.001), dice.gauss(100, 0.001)) for _ in range(proximity.LANE_ROWS + 40)]
+    crowd_size = max(proximity.LANE_ROWS, LARGEST_PACKED_POOL) + 40
+    crowd = [(dice.gauss(1, 0.001), dice.gauss(100, 0.001)) for _ in range(crowd_size)]
     spread = [(dice.uniform(0.7, 1.3), dice.uniform(99.7, 100.3)) for _ in range(40)]
     polar = [(dice.uniform(89.85, 90), dice.uniform(-180, 180)) for _ in range(10)]
     seam = [(-16.0, longitude) for longitude in (179.9, 179.99, 180.0, -180.0, -179.95)]
-    places = [*crowd, *spread, *polar, *seam, *[(1.05, 100.05)] * 9, (-40.0, 10.0)]
+    places = [*crowd, *spread, *polar, *seam, *[(1.05, 100.05), (5.0, 5.0)] * 9, (-40.0, 10.0)]
     return {f"S{number}": place for number, place in enumerate(places)}
 
 
@@ -157,7 +158,7 @@ def test_neighbour_medians_leave_the_station_itself_out(spark, sites, dice):
 
     rows = [(*key, value) for key, value in values.items()]
     located = table(spark, rows, "station_id STRING, hour BIGINT, mean DOUBLE")
-    compared = proximity.neighbour_medians(
+    compared = neighbour_medians(
         located.join(stations, "station_id"), proximity.site_links(stations, 15), "hour", "mean"
     )
     assert_rows(compared.drop("site"), expected)

@@ -1,4 +1,4 @@
-"""Validation and flattening of response bodies, all of which are made up or corrupted on purpose."""
+"""Validation and flattening of response bodies, which are all made up or corrupted on purpose."""
 
 import json
 
