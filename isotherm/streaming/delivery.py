@@ -102,3 +102,7 @@ class DeliveryMatch(StreamJob):
             .join(answers, [*READING_KEY, "at"])
             .select("poll_id", "pos", *READING_KEY, "matches", first_sent)
         )
+
+
+def _is_message() -> Column:
+    return F.col("poll_id").isNull()
