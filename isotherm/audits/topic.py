@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.functions import clock, jsontext
+from isotherm.operators.joins import join_as_of
 from isotherm.operators.messages import NUMBER_FIELDS, decode, message_text
-from isotherm.operators.series import Series, join_as_of
+from isotherm.operators.series import Series
 from isotherm.schemas import IDENTITY_FIELDS, POSITION_FIELDS, WIRE_FIELDS
 from isotherm.sources.workspace import materialize
 

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.maintenance.layout import with_local_day
+from isotherm.operators.joins import join_as_of, join_lookup
 from isotherm.operators.readings import READING_KEY, all_filled
-from isotherm.operators.series import join_as_of
 from isotherm.schemas import IDENTITY_FIELDS
 from isotherm.sources.versioned import VersionedTable
 from isotherm.sources.workspace import materialize
@@ -26,33 +26,33 @@ def borrowed_rows(stored: DataFrame) -> DataFrame:
     That is the identity of the station's latest strictly earlier row that is not borrowed, or all
     null if there is none.
     """
-    complete = stored.where(all_filled(*_SIGHTING))
-    borrowed = materialize(_borrowed_sightings(complete))
+    complete = stored.where(all_filled(*_SIGHTING)).select("id", *_SIGHTING)
+    borrowed = materialize(_with_owners(complete))
+    borrowers = borrowed.select("station_id").distinct()
     honest = (
-        complete.join(borrowed.select("station_id").distinct(), "station_id")
-        .join(borrowed, _SIGHTING, "left_anti")
+        join_lookup(complete, borrowers, ["station_id"])
+        .join(borrowed, "id", "left_anti")
         .groupBy(READING_KEY)
         .agg(F.min_by(F.struct(*_IDENTITY), "id").alias("repair"))
     )
     repairs = join_as_of(borrowed, honest, "station_id", "timestamp", "repair", strict=True)
-    return complete.join(materialize(repairs), _SIGHTING).select(
-        "id", *READING_KEY, "owner_id", "repair.*"
-    )
+    return repairs.select("id", *READING_KEY, "owner_id", "repair.*")
 
 
-def _borrowed_sightings(complete: DataFrame) -> DataFrame:
-    """Narrow the table down in steps, each of which is usually small enough to filter the scan."""
+def _with_owners(complete: DataFrame) -> DataFrame:
+    """Narrow the rows down to the borrowed ones, by lookups that are usually small."""
     shown = complete.groupBy("station_id", *_IDENTITY).count()
     owner = F.min_by("station_id", F.struct(-F.col("count"), "station_id")).alias("owner_id")
     foreign = shown.join(shown.groupBy(_IDENTITY).agg(owner), _IDENTITY).where(
         F.col("station_id") != F.col("owner_id")
     )
-    suspects = complete.join(materialize(foreign), ["station_id", *_IDENTITY])
-    suspects = materialize(suspects.select(*_SIGHTING, "owner_id").distinct())
+    suspects = materialize(join_lookup(complete, materialize(foreign), ["station_id", *_IDENTITY]))
 
     original = ["owner_id", "timestamp", *_IDENTITY]
-    originals = complete.withColumnRenamed("station_id", "owner_id").select(original)
-    return suspects.join(originals.join(suspects, original, "left_semi").distinct(), original)
+    as_owners = complete.withColumnRenamed("station_id", "owner_id")
+    found = join_lookup(as_owners, suspects.select(original).distinct(), original)
+    confirmed = join_lookup(suspects, materialize(found.select(original).distinct()), original)
+    return confirmed.select("id", *READING_KEY, "owner_id")
 
 
 def repair_identities(table: VersionedTable) -> DataFrame:

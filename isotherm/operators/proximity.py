@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotherm.functions import geo
+from isotherm.operators.joins import lane
 from isotherm.session import task_count
 from isotherm.sources.workspace import materialize
 
@@ -43,7 +44,7 @@ def join_nearby(
     keys, side_km = [*on, "cube"], 2 * radius_km
     right = right.withColumn("cube", geo.cube(F.col("neighbour_site"), side_km))
     lanes = right.groupBy(keys).agg(F.ceil(F.count("*") / LANE_ROWS).alias("lanes"))
-    dealt = F.pmod(F.xxhash64(*right.columns), F.col("lanes"))
+    dealt = lane(right.columns, F.col("lanes"))
     right = right.join(lanes, keys).withColumn("lane", dealt).drop("lanes")
     left = (
         with_cubes_in_reach(left, radius_km, side_km)

@@ -103,7 +103,8 @@ class Series:
             across.append(beyond.alias(f"{name}_across"))
             combined[name] = lookup.combine(F.col(name), F.col(f"{name}_across"))
         surroundings = rows.groupBy(cell).agg(*summaries).select(*cell, *across)
-        joined = rows.withColumns(inside).join(surroundings, cell)
+        # The summaries grow with the rows, which are sorted for a merge join already.
+        joined = rows.withColumns(inside).join(surroundings.hint("merge"), cell)
         return joined.withColumns(combined).drop(*(f"{name}_across" for name in lookups))
 
     def run_starts(self, rows: DataFrame, value: str, weight: Column) -> DataFrame:
@@ -153,26 +154,3 @@ def reading_series(*also_by: str) -> Series:
 def poll_series(by: str) -> Series:
     """The polls of each feed or station, in the order in which they were made."""
     return Series([by], ["polled_at", "poll_id"], clock.period("polled_at", EVENT_SPAN))
-
-
-def join_as_of(
-    probes: DataFrame, history: DataFrame, by: str, time: str, value: str, strict: bool = False
-) -> DataFrame:
-    """Give each probe the `value` of its key's latest history row at or before its `time`.
-
-    Both sides have non-null columns `by` and `time`. With `strict`, a history row of the same
-    instant does not count; among several of one instant the greatest value wins. Probes and history
-    are merged into one timeline, so no probe is ever compared with all history of its key.
-    `probes` is read twice.
-    """
-    timeline = (
-        history.select(by, time, value)
-        .unionByName(probes.select(by, time, F.lit(True).alias("asked")), allowMissingColumns=True)
-        .groupBy(by, time)
-        .agg(F.max(value).alias(value), F.max("asked").alias("asked"))
-    )
-    series = Series([by], [time], clock.period(time, EVENT_SPAN))
-    entry = F.when(F.col(value).isNotNull(), F.struct(time, value))
-    known = F.col("known") if strict else F.coalesce(entry, F.col("known"))
-    answers = series.annotate(timeline, known=series.earlier_max(entry)).where("asked")
-    return probes.join(answers.select(by, time, known[value].alias(value)), [by, time], "left")

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from isotherm.session import is_local
 from isotherm.sources.files import FileSystem
 
+_RUN_ID = uuid.uuid4().hex
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`.
@@ -25,18 +27,21 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """Path of a folder below the shared root that nothing has used yet."""
-    return f"{shared_root(spark)}/isotherm/{label}-{uuid.uuid4().hex}"
+    """Path of an unused folder below the shared root. It lasts until the application ends."""
+    own = f"{shared_root(spark)}/isotherm-{_RUN_ID}"
+    files = FileSystem(spark, own)
+    if not files.exists(own):
+        files.make_folder(own)
+        files.remove_at_exit(own)
+    return f"{own}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a shared table, which is removed when the application ends.
+    """Compute rows once into a table in a `new_folder`.
 
     This cuts lineage in a way that survives the loss of executors, and lets the planner choose
     later joins from the true size of the rows instead of an estimate.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "step")
+    folder = new_folder(rows.sparkSession, "step")
     rows.write.parquet(folder)
-    FileSystem(spark, folder).remove_at_exit(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from isotherm import schemas
 from isotherm.functions import clock
+from isotherm.operators.joins import join_lookup
 from isotherm.operators.messages import decode
 from isotherm.operators.readings import readings, usable
 from isotherm.operators.series import reading_series
@@ -113,19 +114,18 @@ class DepartureFromNormal(StreamJob):
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         if not self.normals.names():
             raise RuntimeError("seed the normals before the first start")
-        decoded = usable(decode(messages, *schemas.POSITION_FIELDS))
+        decoded = usable(decode(messages, *schemas.POSITION_FIELDS)).drop(*schemas.IDENTITY_FIELDS)
         return for_each_batch(_with_local_hour(decoded), self._report)
 
     def result(self) -> DataFrame:
         return self.table.read()
 
     def _report(self, live: DataFrame, batch: Batch) -> None:
-        # As a batch join, this broadcasts the normals only while their files are small, and
-        # otherwise has a busy station split by adaptive execution.
-        compared = live.join(self.normals.read(), ["station_id", "local_hour"])
         departure = F.abs(F.col("temperature") - F.col("normal")) / F.col("spread")
-        unusual = compared.where(F.round(departure, 6) > self.limit)
-        self.table.append(unusual.select(self.table.columns), batch.name)
+        with cached(live):
+            compared = join_lookup(live, self.normals.read(), ["station_id", "local_hour"])
+            unusual = compared.where(F.round(departure, 6) > self.limit)
+            self.table.append(unusual.select(self.table.columns), batch.name)
 
 
 def _with_local_hour(rows: DataFrame) -> DataFrame:

@@ -6,8 +6,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from isotherm.functions import clock
 from isotherm.operators import snapshots
+from isotherm.operators.joins import lane
 from isotherm.operators.messages import decode
 from isotherm.operators.readings import READING_KEY, keyed
+from isotherm.session import task_count
 from isotherm.streaming.job import DISORDER, CarriedState, StreamJob, cached
 from isotherm.streaming.runner import Batch, for_each_batch
 
@@ -76,13 +78,15 @@ class DeliveryMatch(StreamJob):
     def _outcomes(self, events: DataFrame, wanted: Column) -> DataFrame:
         """The matches of the `wanted` records among the events."""
         at, sent, group = F.unix_micros("at"), F.col("sent"), ["slot", *READING_KEY]
+        dealt = lane(["poll_id", "pos"], task_count(self.spark))
+        events = events.withColumn("lane", F.when(~_is_message(), dealt))
         own_slot = clock.floor_div(at, _SLOT)
         # A message also goes to the earlier slots whose records it may match.
         first_slot = F.when(_is_message(), clock.floor_div(at - self.reach, _SLOT))
         instants = (
             events.withColumn("slot", F.explode(F.sequence(F.nvl(first_slot, own_slot), own_slot)))
-            .groupBy(*group, "at")
-            .agg(F.count_if(_is_message()).alias("sent"), F.count("poll_id").alias("polled"))
+            .groupBy(*group, "at", "lane")
+            .agg(F.count_if(_is_message()).alias("sent"))
         )
         # Going back in time, both frames only grow, and one sort serves all three sums.
         backwards = Window.partitionBy(group).orderBy("countdown")
@@ -91,15 +95,13 @@ class DeliveryMatch(StreamJob):
         )
         matches = F.sum(sent).over(from_now) - F.zeroifnull(F.sum(sent).over(past_deadline))
         next_sent = F.min(F.when(sent > 0, F.col("at"))).over(from_now)
-        answers = (
-            instants.withColumn("countdown", -at)
-            .withColumns({"matches": matches, "next_sent": next_sent})
-            .where(F.col("polled") > 0)
+        answers = instants.withColumn("countdown", -at).withColumns(
+            {"matches": matches, "next_sent": next_sent}
         )
         first_sent = F.when(F.col("matches") > 0, F.col("next_sent")).alias("first_sent")
         return (
             events.where(~_is_message() & wanted)
-            .join(answers, [*READING_KEY, "at"])
+            .join(answers.hint("merge"), [*READING_KEY, "at", "lane"])
             .select("poll_id", "pos", *READING_KEY, "matches", first_sent)
         )
 

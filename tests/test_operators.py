@@ -1,5 +1,6 @@
 """The building blocks for crowded keys and places, each against a brute-force version."""
 
+import math
 import random
 import statistics
 from collections import defaultdict
@@ -9,10 +10,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from isotherm.functions import geo, search
-from isotherm.operators import proximity
+from isotherm.operators import joins, proximity
 from isotherm.operators.components import with_components
 from isotherm.operators.medians import LARGEST_PACKED_POOL, large_group_medians, neighbour_medians
-from isotherm.operators.series import Series, join_as_of
+from isotherm.operators.series import Series
+from isotherm.session import settings_applied
 from tests.building import at, table
 from tests.by_hand import distance_km
 from tests.comparing import assert_rows, rows_of
@@ -78,7 +80,7 @@ def test_join_as_of(spark, dice, strict):
         known = [(t, v) for k, t, v in history if k == key and (t < time if strict else t <= time)]
         return max(known)[1] if known else None
 
-    joined = join_as_of(
+    joined = joins.join_as_of(
         table(spark, probes, "key STRING, time TIMESTAMP"),
         table(spark, history, "key STRING, time TIMESTAMP, value INT"),
         "key",
@@ -90,6 +92,29 @@ def test_join_as_of(spark, dice, strict):
     assert_rows(joined.select("key", "time", "value"), expected)
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("broadcast_bytes", [0, joins.BROADCAST_BYTES])
+def test_a_lookup_equals_the_plain_join(spark, dice, monkeypatch, how, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(joins, "ROWS_PER_LANE", 5)
+    keys = [math.nan, 0.0, None, *map(float, range(1, 20))]
+    rows = [(n, dice.choice([math.nan, -0.0, 99.0, dice.choice(keys)])) for n in range(600)]
+    rows = table(spark, rows, "id INT, key DOUBLE")
+    lookup = table(spark, [(key, repr(key)) for key in keys], "key DOUBLE, text STRING")
+    expected = rows_of(rows.join(lookup, "key", how))
+    assert_rows(joins.join_lookup(rows, lookup, ["key"], how), expected)
+
+
+def test_a_large_lookup_spreads_a_hot_key_over_the_tasks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_LANE", 10)
+    rows = spark.range(1000).withColumn("key", F.lit("hot"))
+    with settings_applied(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = joins.join_lookup(rows, table(spark, [("hot",)], "key STRING"), ["key"])
+        loads = [load for _, load in rows_of(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(loads) == 1000 and max(loads) < 300
+
+
 def test_components_of_a_long_chain_a_hub_and_a_lone_node(spark, dice):
     chain = dice.sample(range(100), 100)
     edges = [*zip(chain, chain[1:]), *((150, spoke) for spoke in range(100, 200)), (200, 200)]
