@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.functions import clock
+from isotherm.functions import clock, geo
 from isotherm.operators import proximity
 from isotherm.operators.medians import neighbour_medians
 from isotherm.operators.readings import day_profiles, hourly_means, positions
@@ -11,6 +11,9 @@ from isotherm.sources.workspace import materialize
 
 NEIGHBOUR_KM = 15.0
 
+# The side of a patch, within which the models do not tell places apart.
+PATCH_KM = 3.0
+
 # Means that span less than this are taken as constant.
 _FLAT_DEGREES = 1e-6
 
@@ -69,6 +72,17 @@ def neighbour_correlation(
     )
 
 
+def patch_positions(stored: DataFrame) -> DataFrame:
+    """Like `positions`, but materialized and with each station at the centre of its patch.
+
+    Geometry limits the patches in reach of one another. Comparing a station with all its neighbours
+    then takes work in proportion to the stations, however densely they crowd.
+    """
+    patch = geo.cube(F.col("site"), PATCH_KM)
+    centre = geo.site_towards(*(patch[axis] + 0.5 for axis in geo.AXES))
+    return materialize(positions(stored).withColumn("site", centre))
+
+
 def paired_hours(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     """For each pair of stations, their means (`own`, `other`) in every hour that both have.
 

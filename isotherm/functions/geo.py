@@ -38,6 +38,11 @@ def cartesian(place: Column) -> dict[str, Column]:
     }
 
 
+def site_towards(x: Column, y: Column, z: Column) -> Column:
+    """The site that lies in this direction from the centre of the earth."""
+    return site(F.degrees(F.atan2(z, F.hypot(x, y))), F.degrees(F.atan2(y, x)))
+
+
 def cube(place: Column, side_km: Column | float) -> Column:
     """The cube of a three-dimensional grid that holds a site, as a struct of `AXES`."""
     return F.struct(*(F.floor(km / side_km).alias(axis) for axis, km in cartesian(place).items()))

@@ -7,11 +7,11 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from isotherm.analytics.neighbours import NEIGHBOUR_KM
+from isotherm.analytics.neighbours import NEIGHBOUR_KM, patch_positions
 from isotherm.functions import clock
 from isotherm.operators import proximity
 from isotherm.operators.medians import neighbour_medians
-from isotherm.operators.readings import hourly_means, keyed, plausible, positions, with_anomaly
+from isotherm.operators.readings import hourly_means, keyed, plausible, with_anomaly
 from isotherm.sources.workspace import materialize
 
 _STATION_DAY = ["station_id", "local_day"]
@@ -24,7 +24,7 @@ def symptoms(stored: DataFrame, radius_km: float = NEIGHBOUR_KM) -> DataFrame:
     weather which they share is not taken for a fault.
     """
     hourly = materialize(with_anomaly(hourly_means(stored)))
-    stations = materialize(positions(stored))
+    stations = patch_positions(stored)
     around = neighbour_medians(
         hourly.join(stations, "station_id"),
         proximity.site_links(stations, radius_km),

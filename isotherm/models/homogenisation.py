@@ -17,12 +17,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from isotherm.analytics.neighbours import NEIGHBOUR_KM
+from isotherm.analytics.neighbours import NEIGHBOUR_KM, patch_positions
 from isotherm.functions import clock
 from isotherm.functions.numeric import array_median, array_sum, clip
 from isotherm.operators import proximity
 from isotherm.operators.medians import neighbour_medians
-from isotherm.operators.readings import hourly_means, positions, with_anomaly
+from isotherm.operators.readings import hourly_means, with_anomaly
 from isotherm.sources.workspace import materialize
 
 _HOURS_PER_USABLE_DAY = 6
@@ -49,7 +49,7 @@ def homogenise(stored: DataFrame, rule: ShiftRule = ShiftRule()) -> DataFrame:
     `segment` numbers a station's stretches between shifts from 1.
     """
     hourly = materialize(with_anomaly(hourly_means(stored)))
-    shifts = _find_shifts(hourly, materialize(positions(stored)), rule)
+    shifts = _find_shifts(hourly, patch_positions(stored), rule)
     history = Window.partitionBy("station_id").orderBy("hour")
     adjustment = _later_shifts("hour")
     return hourly.join(shifts, ["station_id", "hour"], "left").select(
@@ -65,7 +65,7 @@ def homogenise(stored: DataFrame, rule: ShiftRule = ShiftRule()) -> DataFrame:
 def level_shifts(stored: DataFrame, rule: ShiftRule = ShiftRule()) -> DataFrame:
     """One row per shift: the first hour at the new level, its size and how clear it is."""
     hourly = materialize(with_anomaly(hourly_means(stored)))
-    return _find_shifts(hourly, materialize(positions(stored)), rule).select(
+    return _find_shifts(hourly, patch_positions(stored), rule).select(
         "station_id", clock.start_of_hour("hour").alias("shifted_at"), "shift", "score"
     )
 

@@ -5,12 +5,12 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from isotherm.analytics.neighbours import NEIGHBOUR_KM
+from isotherm.analytics.neighbours import NEIGHBOUR_KM, patch_positions
 from isotherm.functions import clock
 from isotherm.functions.numeric import clip
 from isotherm.operators import proximity
 from isotherm.operators.medians import neighbour_medians
-from isotherm.operators.readings import hourly_means, positions
+from isotherm.operators.readings import hourly_means
 from isotherm.sources.workspace import materialize
 
 # A station's response starts at 1 and moves away once the squared anomalies outweigh this.
@@ -41,7 +41,7 @@ def impute_from_neighbours(
         .where(F.col("baseline").isNotNull())
         .withColumn("anomaly", F.col("mean") - F.col("baseline"))
     )
-    stations = materialize(positions(stored.where(F.col("timestamp") < cutoff)))
+    stations = patch_positions(stored.where(F.col("timestamp") < cutoff))
     compared = neighbour_medians(
         hourly.join(stations, "station_id"),
         proximity.site_links(stations, radius_km),

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.analytics.maps import with_grid_points
-from isotherm.analytics.neighbours import NEIGHBOUR_KM, paired_hours
+from isotherm.analytics.neighbours import NEIGHBOUR_KM, PATCH_KM, paired_hours
 from isotherm.functions import clock, geo
 from isotherm.operators import proximity
 from isotherm.operators.readings import day_profiles, hourly_means, positions
@@ -27,7 +27,6 @@ from isotherm.sources.workspace import materialize
 # The solver travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-PATCH_KM = 3.0
 LAG_BIN_KM = 3.0
 
 # Readings come in tenths of a degree, and a nugget above zero keeps every system solvable.
@@ -112,8 +111,7 @@ def _patches(stored: DataFrame) -> tuple[DataFrame, DataFrame]:
             *(F.sum(km).alias(axis) for axis, km in axes.items()),
         )
     )
-    x, y, z = map(F.sum, geo.AXES)
-    centre = geo.site(F.degrees(F.atan2(z, F.hypot(x, y))), F.degrees(F.atan2(y, x)))
+    centre = geo.site_towards(*map(F.sum, geo.AXES))
     patches = hourly.groupBy("station_id").agg(
         centre.alias("site"), F.avg("stations").alias("stations")
     )

@@ -9,8 +9,8 @@ from isotherm.functions.numeric import collect_slots
 from isotherm.operators.proximity import as_neighbours
 from isotherm.session import task_count
 
-# The most stations whose values are gathered in one row, which then has about 50 KB.
-LARGEST_PACKED_POOL = 256
+# The most stations whose values are gathered in one row, which then has under a megabyte.
+LARGEST_PACKED_POOL = 2000
 
 # This many consecutive times of a station travel in one row.
 _SLOTS = 24

@@ -1,8 +1,8 @@
 """Runs of the consumer and of the whole flow. Each returns what it then finds in the table."""
 
-from dataclasses import astuple
 from datetime import UTC, datetime
 
+import pyarrow as pa
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -112,8 +112,15 @@ def batch_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     table, days, ledger = staging.new_table(spark), [*topic.waiting(), None], []
 
     def record(report: consumer.BatchReport) -> None:
-        batch_no, row_count, written = astuple(report)
-        ledger.append((batch_no, days[batch_no], row_count, written, table.read().count()))
+        ledger.append(
+            {
+                "batch_no": report.batch_id,
+                "sent_day": days[report.batch_id],
+                "row_count": report.row_count,
+                "written": report.written,
+                "table_rows": table.read().count(),
+            }
+        )
 
     progress = new_folder(spark, "progress")
     query = consumer.start_consumer(topic.stream(), table, progress, on_batch=record)
@@ -126,8 +133,8 @@ def batch_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
         query.processAllAvailable()
     finally:
         query.stop()
-    schema = "batch_no INT, sent_day STRING, row_count BIGINT, written BOOLEAN, table_rows BIGINT"
-    return spark.createDataFrame(ledger, schema).withColumn("sent_day", F.to_date("sent_day"))
+    schema = "batch_no INT, sent_day DATE, row_count BIGINT, written BOOLEAN, table_rows BIGINT"
+    return spark.createDataFrame(pa.Table.from_pylist(ledger), schema)
 
 
 def batch_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,9 +10,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from isotherm.functions import geo, search
-from isotherm.operators import joins, proximity
+from isotherm.operators import joins, medians, proximity
 from isotherm.operators.components import with_components
-from isotherm.operators.medians import LARGEST_PACKED_POOL, large_group_medians, neighbour_medians
 from isotherm.operators.series import Series
 from isotherm.session import settings_applied
 from tests.building import at, table
@@ -127,14 +126,15 @@ def test_medians_of_large_groups(spark, dice):
     groups = {size: [round(dice.gauss(0, 1), 2) for _ in range(size)] for size in (1, 2, 99, 400)}
     groups |= {4: [-9.0, -9.0, 7.0, 7.0], 5: [3.0] * 5}
     rows = [(key, value) for key, values in groups.items() for value in values]
-    medians = large_group_medians(table(spark, rows, "key INT, value DOUBLE"), "key", "value", 0.25)
-    assert_rows(medians, [(key, statistics.median(values)) for key, values in groups.items()])
+    rows = table(spark, rows, "key INT, value DOUBLE")
+    middles = medians.large_group_medians(rows, "key", "value", bin_width=0.25)
+    assert_rows(middles, [(key, statistics.median(values)) for key, values in groups.items()])
 
 
 @pytest.fixture
 def sites(dice):
     """A crowd of more than one lane, stations on one spot, and some at a pole and the date line."""
-    crowd_size = max(proximity.LANE_ROWS, LARGEST_PACKED_POOL) + 40
+    crowd_size = proximity.LANE_ROWS + 40
     crowd = [(dice.gauss(1, 0.001), dice.gauss(100, 0.001)) for _ in range(crowd_size)]
     spread = [(dice.uniform(0.7, 1.3), dice.uniform(99.7, 100.3)) for _ in range(40)]
     polar = [(dice.uniform(89.85, 90), dice.uniform(-180, 180)) for _ in range(10)]
@@ -168,7 +168,9 @@ def test_nearest_stations(spark, sites):
     assert_rows(proximity.nearest(stations_at(spark, sites), 5, 25), expected)
 
 
-def test_neighbour_medians_leave_the_station_itself_out(spark, sites, dice):
+@pytest.mark.parametrize("packed_pool", [0, 100, medians.LARGEST_PACKED_POOL])
+def test_neighbour_medians_leave_the_station_out(spark, sites, dice, monkeypatch, packed_pool):
+    monkeypatch.setattr(medians, "LARGEST_PACKED_POOL", packed_pool)
     values = {
         (station_id, hour): float(dice.randrange(40))
         for station_id in sites
@@ -183,7 +185,7 @@ def test_neighbour_medians_leave_the_station_itself_out(spark, sites, dice):
 
     rows = [(*key, value) for key, value in values.items()]
     located = table(spark, rows, "station_id STRING, hour BIGINT, mean DOUBLE")
-    compared = neighbour_medians(
+    compared = medians.neighbour_medians(
         located.join(stations, "station_id"), proximity.site_links(stations, 15), "hour", "mean"
     )
     assert_rows(compared.drop("site"), expected)
