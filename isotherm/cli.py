@@ -7,12 +7,13 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from isotherm.analytics import maps, neighbours, sketches, summaries, timeseries
 from isotherm.audits.table import id_variants, table_health
-from isotherm.functions.clock import LOCAL_ZONE
+from isotherm.functions.clock import LOCAL_ZONE, SECOND
 from isotherm.ingest import consumer, flow, producer
 from isotherm.maintenance import backfill, identities, layout, merge, retention, stations
 from isotherm.models import clusters, cycles, homogenisation, kriging
@@ -22,6 +23,7 @@ from isotherm.sources.responses import read_responses, stream_responses
 from isotherm.sources.table import NAMESPACE, TABLE_NAME, ReadingsTable, cassandra_table
 from isotherm.sources.topic import TOPIC_NAME, FolderTopic, KafkaTopic, Topic
 from isotherm.streaming import alerts, delivery, repeats, routing, serving, traffic, windows
+from isotherm.streaming.job import DISORDER
 from isotherm.streaming.runner import UNTIL_STOPPED, Pace
 
 STREAM_JOBS = {
@@ -132,9 +134,9 @@ def _table_options(parser: ArgumentParser) -> None:
 
 def _pace_options(default: Pace) -> Options:
     def add(parser: ArgumentParser) -> None:
-        seconds = {"type": float, "metavar": "SECONDS"}
-        parser.add_argument("--pause", default=default.pause_seconds, help="per batch", **seconds)
-        parser.add_argument("--limit", default=default.limit_seconds, help="of the run", **seconds)
+        seconds = partial(parser.add_argument, type=float, metavar="SECONDS")
+        seconds("--pause", default=default.pause_seconds, help="between looks for new input")
+        seconds("--limit", default=default.limit_seconds, help="after which the run ends")
         parser.add_argument("--drain", action="store_true", help="take what is there, then stop")
 
     return add
@@ -162,12 +164,17 @@ def _topic(spark: SparkSession, args: Namespace) -> Topic:
 
 def _table(spark: SparkSession, args: Namespace) -> ReadingsTable:
     if args.cassandra:
-        table = cassandra_table(spark, args.cassandra, args.table)
-    else:
-        table = ReadingsTable(spark, args.table, args.location)
+        return cassandra_table(spark, args.cassandra, args.table)
+    return ReadingsTable(spark, args.table, args.location)
+
+
+def _stored(spark: SparkSession, args: Namespace) -> DataFrame:
+    table = _table(spark, args)
+    if not table.exists():
+        raise SystemExit(f"there is no table at {table.location or table.name}")
     # Without a metastore, every new session has to register the table again.
     table.provision()
-    return table
+    return table.read()
 
 
 def _responses(spark: SparkSession, args: Namespace, read=read_responses) -> DataFrame:
@@ -227,13 +234,15 @@ def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("provision", _table_options, _result_options)
 def _provision(spark: SparkSession, args: Namespace) -> DataFrame:
     """Create the namespace and the table if absent, and describe the table."""
-    return _table(spark, args).describe()
+    table = _table(spark, args)
+    table.provision()
+    return table.describe()
 
 
 @_command("read", _table_options, _result_options)
 def _read(spark: SparkSession, args: Namespace) -> DataFrame:
     """Read every row and column of the table."""
-    return _table(spark, args).read()
+    return _stored(spark, args)
 
 
 @_command(
@@ -244,7 +253,7 @@ def _read(spark: SparkSession, args: Namespace) -> DataFrame:
 )
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Compute a report from the table."""
-    return TABLE_REPORTS[args.name](_table(spark, args).read())
+    return TABLE_REPORTS[args.name](_stored(spark, args))
 
 
 @_command("catch-up", _topic_options, _table_options)
@@ -262,7 +271,7 @@ def _load_files(spark: SparkSession, args: Namespace) -> None:
 @_command("republish", _table_options, _topic_options)
 def _republish(spark: SparkSession, args: Namespace) -> None:
     """Send the whole table to a topic."""
-    producer.republish(_table(spark, args).read(), _topic(spark, args))
+    producer.republish(_stored(spark, args), _topic(spark, args))
 
 
 @_command("backfill", *_RESPONSES, _table_options, _result_options)
@@ -274,14 +283,14 @@ def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("compact", _table_options, _TARGET)
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Write the table without copies and junk, partitioned by day."""
-    layout.compact(_table(spark, args).read(), args.target)
+    layout.compact(_stored(spark, args), args.target)
 
 
 @_command("merge", _table_options, _topic_options, _TARGET, _result_options)
 def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
     """Upsert the topic into a table keyed by station and time, seeding it on first use."""
     target = merge.keyed_table(spark, args.target)
-    merge.seed(target, _table(spark, args).read())
+    merge.seed(target, _stored(spark, args))
     version = merge.merge_messages(target, _topic(spark, args).read())
     return merge.merge_outcome(target, version).groupBy("action").count()
 
@@ -289,7 +298,7 @@ def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("copy", _table_options, _TARGET)
 def _copy(spark: SparkSession, args: Namespace) -> None:
     """Copy the table into a daily table, on which repair and retain work."""
-    layout.working_copy(_table(spark, args).read(), args.target)
+    layout.working_copy(_stored(spark, args), args.target)
 
 
 @_command("repair", _DAILY, _result_options)
@@ -328,12 +337,20 @@ _JOB = (_option("job", choices=STREAM_JOBS), _folder("--folder", "the job's stat
     _topic_options,
     _table_options,
     _pace_options(UNTIL_STOPPED),
+    _option(
+        "--disorder",
+        type=int,
+        default=DISORDER // SECOND,
+        metavar="SECONDS",
+        help="how far out of time order input may be; default: %(default)s",
+    ),
 )
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job. Those that start from history seed themselves from the table."""
     job = STREAM_JOBS[args.job](spark, args.folder)
+    job.disorder = args.disorder * SECOND
     if isinstance(job, alerts.DepartureFromNormal | serving.DailySummary):
-        job.seed(_table(spark, args).read())
+        job.seed(_stored(spark, args))
     streams = {
         "responses": lambda: _responses(spark, args, stream_responses),
         "messages": lambda: _topic(spark, args).subscribe(),

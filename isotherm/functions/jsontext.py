@@ -32,14 +32,26 @@ _STRING_CONTENT = r'"((?:[^"\\]++|\\.)*+)"'
 _MAX_EPOCH_SECONDS = 2**62 // 10**6
 
 
+def is_object(text: Column) -> Column:
+    """Whether the text is one complete, well-formed JSON object."""
+    # Any value fits a text field, so only a syntax error can fail this parse.
+    return parse_typed(text, "anything: STRING").isNotNull()
+
+
 def parse_object(text: Column, fields: str) -> Column:
-    """A struct of `fields` (DDL), or null unless the text is one complete JSON object."""
-    parsed = _sole_value(text, f"STRUCT<{fields}, {_END_KEY}: STRING>")
-    return bound(parsed, lambda value: value.dropFields(_END_KEY))
+    """A struct of `fields` (DDL), null where a value does not fit, for text that `is_object`.
+
+    On other text, Spark may skip a syntax error in the way that it skips an ill-typed value.
+    """
+    return F.from_json(text, f"STRUCT<{fields}>", _STRICT)
 
 
 def parse_typed(text: Column, fields: str) -> Column:
-    """Like `parse_object`, but also null if any value does not fit the type of its field."""
+    """A struct of `fields`, or null unless the text is one JSON object whose values all fit.
+
+    `from_json` stops after the first value and ignores what follows. So the text is parsed as the
+    first element of an array, and counts only if an end marker comes out as the second.
+    """
     framed = F.concat(F.lit('{"values":['), text, F.lit(f",{_END_MARKER}]}}"))
     schema = f"values ARRAY<STRUCT<{fields}, {_END_KEY}: STRING>>, defect STRING"
     return bound(
@@ -61,7 +73,7 @@ def is_flat_fit(text: Column, parsed: Column) -> Column:
 
 def members(text: Column) -> Column:
     """The top-level (`key`, `value`) pairs of a JSON object, as text; null for other text."""
-    return F.map_entries(_sole_value(text, "MAP<STRING, STRING>"))
+    return F.when(is_object(text), F.map_entries(F.from_json(text, "MAP<STRING, STRING>")))
 
 
 def key_types(text: Column) -> Column:
@@ -131,16 +143,6 @@ def iso_instant(text: Column) -> Column:
     return zoned.try_cast("timestamp_ltz")
 
 
-def _sole_value(text: Column, element_type: str) -> Column:
-    """Parse text that must hold exactly one JSON value of `element_type`, else give null.
-
-    `from_json` stops after the first value and ignores what follows. So the text is parsed as the
-    first element of an array, and counts only if an end marker comes out as the second.
-    """
-    framed = F.concat(F.lit("["), text, F.lit(f",{_END_MARKER}]"))
-    return bound(F.from_json(framed, f"ARRAY<{element_type}>", _STRICT), _before_end_marker)
-
-
 def _before_end_marker(values: Column) -> Column:
     ended = (F.size(values) == 2) & F.get(values, 1)[_END_KEY].isNotNull()
     return F.when(ended, F.get(values, 0))

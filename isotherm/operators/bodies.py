@@ -11,7 +11,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from isotherm.functions.evaluation import bound
-from isotherm.functions.jsontext import as_number, as_text, is_finite, parse_object, parse_typed
+from isotherm.functions.jsontext import (
+    as_number,
+    as_text,
+    is_finite,
+    is_object,
+    parse_object,
+    parse_typed,
+)
 from isotherm.schemas import SNAPSHOT
 
 _UNTYPED_SNAPSHOT = re.sub("STRING|DOUBLE", "VARIANT", SNAPSHOT)
@@ -32,7 +39,8 @@ def read_snapshot(column: str) -> Column:
         return F.when(filled & (F.size(items) > 0), _snapshot(stations, items, F.lit(None)))
 
     body = F.col(column)
-    return F.coalesce(bound(parse_typed(body, SNAPSHOT), quick), bound(_untyped(body), _inspected))
+    closely = F.when(is_object(body), bound(_untyped(body), _inspected))
+    return F.coalesce(bound(parse_typed(body, SNAPSHOT), quick), closely)
 
 
 def _snapshot(stations: Column, items: Column, absent: Column) -> Column:
@@ -77,7 +85,7 @@ def _inspected(untyped: Column) -> Column:
         F.transform(stations, _station_lacks_description).alias("description"),
     )
     typed = F.transform(stations, _typed_station), F.transform(items, _typed_item)
-    return F.when(untyped.isNotNull(), _snapshot(*typed, absent))
+    return _snapshot(*typed, absent)
 
 
 def _item_lacks_key(item: Column) -> Column:

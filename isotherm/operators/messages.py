@@ -67,8 +67,9 @@ def _decoded() -> Column:
         & jsontext.is_finite(sum(numbers))
         & jsontext.is_zoned_time(time)
     )
+    untyped = F.when(jsontext.is_object(text), jsontext.parse_object(text, _UNTYPED_MESSAGE))
     return F.when(ordinary, _fields(quick, numbers, time.try_cast("timestamp_ltz"))).otherwise(
-        bound(jsontext.parse_object(text, _UNTYPED_MESSAGE), _field_by_field)
+        bound(untyped, _field_by_field)
     )
 
 

@@ -44,9 +44,17 @@ class ReadingsTable:
         """
         if _trial_id(self.spark, self.name) not in (None, self.properties.get(_TRIAL_PROPERTY)):
             self.spark.sql(f"DROP TABLE {self.name}")
+        if self.location:
+            FileSystem(self.spark, self.location).make_folder(self.location)
         for statement in self.statements():
             self.spark.sql(statement)
 
+    def exists(self) -> bool:
+        """Whether the table has been provisioned, in this session or an earlier one."""
+        if self.location:
+            return FileSystem(self.spark, self.location).exists(self.location)
+        return self.spark.catalog.tableExists(self.name)
+
     def statements(self) -> list[str]:
         """The DDL that `provision` runs."""
         parts = [_identifier(part) for part in self.name.split(".")]

@@ -38,7 +38,7 @@ class HeatAlerts(StreamJob):
         self.active = CarriedState(self.output("progress/active_alerts", self._ALERT))
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
-        return for_each_batch(settled_readings(messages), self._advance)
+        return for_each_batch(settled_readings(messages, self.disorder), self._advance)
 
     def result(self) -> DataFrame:
         """All alerts, carried on through the readings that a message may still revise."""

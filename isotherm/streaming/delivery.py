@@ -10,7 +10,7 @@ from isotherm.operators.joins import lane
 from isotherm.operators.messages import decode
 from isotherm.operators.readings import READING_KEY, keyed
 from isotherm.session import task_count
-from isotherm.streaming.job import DISORDER, CarriedState, StreamJob, cached
+from isotherm.streaming.job import CarriedState, StreamJob, cached
 from isotherm.streaming.runner import Batch, for_each_batch
 
 # A record, or a message, which has no poll. `at` is when it was polled or sent.
@@ -73,7 +73,7 @@ class DeliveryMatch(StreamJob):
         ).first()
         if polled is None or sent is None:
             return F.lit(False)
-        return at < min(polled, sent) - DISORDER - self.reach
+        return at < min(polled, sent) - self.disorder - self.reach
 
     def _outcomes(self, events: DataFrame, wanted: Column) -> DataFrame:
         """The matches of the `wanted` records among the events."""

@@ -1,5 +1,6 @@
 """What the streaming jobs share: a folder for progress, state and output, and how to read it."""
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -15,10 +16,12 @@ from isotherm.sources.parts import PartFolder, no_rows
 from isotherm.streaming import runner
 from isotherm.streaming.runner import DRAIN, UNTIL_STOPPED, Batch, Pace
 
+log = logging.getLogger(__name__)
+
 # A message is timely if it is sent at most this long after the timestamp of its reading.
 TIMELY_LAG = 2 * clock.HOUR
 
-# Jobs that need their input in time order tolerate rows that arrive this much out of turn.
+# By default, a job that needs its input in time order tolerates rows this much out of turn.
 DISORDER = 5 * clock.MINUTE
 
 # A query on a table that a job keeps rewriting has this long before its files may be removed.
@@ -26,7 +29,11 @@ READER_GRACE_SECONDS = 600
 
 
 class StreamJob(ABC):
-    """A streaming job that keeps everything below `folder` and resumes from there on a restart."""
+    """A streaming job that keeps everything below `folder` and resumes from there on a restart.
+
+    Raise `disorder` before a start if the input may be further out of order, as when the partitions
+    of a backlog are read at different speeds. Results are then held back that much longer.
+    """
 
     # The streams that `writer` takes, in order, and the SQL settings that it needs.
     inputs: ClassVar[tuple[str, ...]] = ("messages",)
@@ -35,6 +42,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
         self.progress = f"{folder}/progress"
+        self.disorder = DISORDER
 
     @abstractmethod
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
@@ -51,7 +59,11 @@ class StreamJob(ABC):
 
     def run(self, *streams: DataFrame, pace: Pace = DRAIN) -> None:
         """Start, and wait until `pace` ends the run."""
-        runner.finish(self.start(*streams, pace=pace), pace)
+        query = self.start(*streams, pace=pace)
+        runner.finish(query, pace)
+        states = (state for batch in query.recentProgress for state in batch.stateOperators)
+        if any(state.numRowsDroppedByWatermark for state in states):
+            log.warning("%s left out rows that were too far out of order", type(self).__name__)
 
     def output(self, name: str, schema: str) -> PartFolder:
         """An append-only table of this job."""
@@ -82,6 +94,8 @@ class Commit:
         empty = no_rows(self.job.spark, schema)
         if self.number < 0:
             return empty
+        # Reading state needs a coordinator that only starts with the session's stream manager.
+        _ = self.job.spark.streams
         reader = self.job.spark.read.format("statestore")
         state = reader.options(batchId=self.number, operatorId=operator).load(self.job.progress)
         return state.select(*(fields or ("key.*", "value.*"))).toDF(*empty.columns)
@@ -114,19 +128,20 @@ def appended_to(table: PartFolder, stream: DataFrame) -> DataStreamWriter:
     return runner.for_each_batch(stream, lambda rows, batch: table.append(rows, batch.name))
 
 
-def with_watermark(stream: DataFrame, column: str, lateness: int = 0) -> DataFrame:
-    """Declare that `column` falls behind its maximum by at most `lateness` plus `DISORDER`."""
-    return stream.withWatermark(column, f"{(lateness + DISORDER) // clock.SECOND} seconds")
+def with_watermark(stream: DataFrame, column: str, lateness: int) -> DataFrame:
+    """Declare that `column` falls behind its maximum by at most `lateness` microseconds."""
+    # Spark also drops a row that lies exactly on the watermark.
+    return stream.withWatermark(column, f"{lateness // clock.SECOND + 1} seconds")
 
 
-def timely(decoded: DataFrame) -> DataFrame:
+def timely(decoded: DataFrame, disorder: int) -> DataFrame:
     """The timely messages of a stream in order of `sent_at`, with a watermark on `timestamp`.
 
     The filter comes first, so a future-dated reading cannot push the watermark ahead, and no
     timely message is ever behind it.
     """
     in_time = clock.micros_between("timestamp", "sent_at").between(0, TIMELY_LAG)
-    return with_watermark(decoded.where(in_time), "timestamp", TIMELY_LAG)
+    return with_watermark(decoded.where(in_time), "timestamp", TIMELY_LAG + disorder)
 
 
 @contextmanager

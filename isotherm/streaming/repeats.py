@@ -32,7 +32,7 @@ class DropRepeats(StreamJob):
         # merges copies first. In update mode it reports a reading in each batch that has a copy;
         # the reading is new if it has been seen at one batch time only.
         seen = (
-            timely(decode(messages, "sent_at").where(all_filled(*key)))
+            timely(decode(messages, "sent_at").where(all_filled(*key)), self.disorder)
             .withColumn("batch_time", F.current_timestamp())
             .groupBy(key)
             .agg((F.min("batch_time") == F.max("batch_time")).alias("new"))

@@ -16,13 +16,13 @@ from isotherm.streaming.job import StreamJob, appended_to, timely, with_watermar
 OPEN_READING = "station_id STRING, timestamp TIMESTAMP, temperature DOUBLE"
 
 
-def settled_readings(messages: DataFrame) -> DataFrame:
+def settled_readings(messages: DataFrame, disorder: int) -> DataFrame:
     """A stream of timely readings, each emitted once no timely message can revise it.
 
     Later batches hold only later readings. Those not yet emitted are in the state as
     `OPEN_READING`.
     """
-    return readings(timely(usable(decode(messages, "sent_at"))))
+    return readings(timely(usable(decode(messages, "sent_at")), disorder))
 
 
 class SlidingStats(StreamJob):
@@ -39,7 +39,8 @@ class SlidingStats(StreamJob):
         self.table = self.output("windows", f"{self._WINDOW}, mean_temperature DOUBLE")
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
-        return appended_to(self.table, _with_mean(self._windows(settled_readings(messages))))
+        points = settled_readings(messages, self.disorder)
+        return appended_to(self.table, _with_mean(self._windows(points)))
 
     def result(self) -> DataFrame:
         commit = self.last_commit()
@@ -102,7 +103,7 @@ class ReportingSessions(StreamJob):
         sent = decode(messages, "sent_at").where(F.col("station_id").isNotNull())
         session = F.session_window("sent_at", f"{self.longest_pause} microseconds")
         sessions = (
-            with_watermark(sent.select("station_id", "sent_at"), "sent_at")
+            with_watermark(sent.select("station_id", "sent_at"), "sent_at", self.disorder)
             .groupBy("station_id", session)
             .agg(
                 F.min("sent_at").alias("first_sent"),

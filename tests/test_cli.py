@@ -1,11 +1,16 @@
 """The command line, driven the way a scheduler would."""
 
+import subprocess
+import sys
 import uuid
+from pathlib import Path
 
 import pytest
 
 from isotherm import cli
 from isotherm.maintenance.retention import hourly_archive
+from isotherm.sources.dataset import Dataset
+from isotherm.streaming.windows import ReportingSessions
 from tests.building import MIDNIGHT, poll, reading, responses_frame, snapshot, station
 from tests.comparing import assert_matches_sql, assert_rows
 
@@ -66,3 +71,17 @@ def test_a_plan_runs_by_name(run, awkward_dir):
 def test_a_missing_topic_is_reported(run):
     with pytest.raises(SystemExit, match="--brokers or --topics"):
         run("publish --responses ~/landing")
+
+
+def test_a_mistyped_table_does_not_read_as_an_empty_one(run):
+    with pytest.raises(SystemExit, match="there is no table"):
+        run("report health TABLE")
+
+
+def test_another_process_can_read_the_state_of_a_job(spark, awkward_dir, tmp_path):
+    folder, output = str(tmp_path / "job"), str(tmp_path / "result")
+    ReportingSessions(spark, folder).run(Dataset(spark, awkward_dir).messages(streaming=True))
+    command = ["-m", "isotherm", "result", "sessions", "--folder", folder, "--output", output]
+    repository = Path(__file__).parents[1]
+    subprocess.run([sys.executable, *command], cwd=repository, check=True, timeout=300)
+    assert_matches_sql(spark.read.parquet(output), "stream_reporting_sessions", awkward_dir)

@@ -76,6 +76,7 @@ CASES = {
     "inside an array": (f"[{GOOD_TEXT}]", ALL_NULL),
     "two objects": (GOOD_TEXT * 2, ALL_NULL),
     "text after the object": (GOOD_TEXT + "x", ALL_NULL),
+    "syntax error inside a value": (with_member("timestamp", "[nul]"), ALL_NULL),
     "single quotes": (GOOD_TEXT.replace('"', "'"), ALL_NULL),
 }
 

@@ -28,6 +28,7 @@ CASES = {
     "two objects": (f"{GOOD_TEXT},{GOOD_TEXT}", "unreadable", []),
     "inside an array": ([GOOD], "unreadable", []),
     "single quotes": (GOOD_TEXT.replace('"', "'"), "unreadable", []),
+    "stray brace": (GOOD_TEXT.replace("29}", "29}}"), "unreadable", []),
     "empty object": ({}, "broken", []),
     "key in the wrong case": (GOOD_TEXT.replace("metadata", "Metadata"), "broken", []),
     "no items": ({**GOOD, "items": []}, "broken", []),

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from isotherm.functions import clock
 from isotherm.plans import staging
 from isotherm.session import ROCKSDB_SETTINGS, settings_applied
 from isotherm.sources.dataset import Dataset
@@ -19,7 +20,7 @@ from isotherm.streaming.routing import LateRouting, Quarantine
 from isotherm.streaming.serving import CurrentConditions, DailySummary
 from isotherm.streaming.traffic import ChattyStations, DeliveryLag
 from isotherm.streaming.windows import ReportingSessions, SlidingStats
-from tests.building import MIDNIGHT, message, messages_frame, record
+from tests.building import MIDNIGHT, at, message, messages_frame, record
 from tests.by_hand import grouped, start_of_hour, within_rank_error
 from tests.comparing import assert_matches_sql, records_of, rows_of, sql_result
 
@@ -183,6 +184,19 @@ def test_chatty_stations_are_found_among_more_stations_than_counters(spark, tmp_
     assert job.summary.after(job.last_commit().number).count() <= job.counters + 1
 
 
+@pytest.mark.parametrize("hours, stored", [(0, 1), (9, 2)])
+def test_rows_beyond_the_tolerated_disorder_are_reported(spark, tmp_path, caplog, hours, stored):
+    sent = [message(0, record("A", at(9))), message(1, record("B", at(-2)), sent_at=MIDNIGHT)]
+    replay = staging.message_replay(messages_frame(spark, sent), F.col("msg_offset"))
+    job = DropRepeats(spark, str(tmp_path))
+    job.disorder = hours * clock.HOUR
+    for offset in range(2):
+        replay.deliver(offset)
+        job.run(replay.stream())
+    assert job.result().count() == stored
+    assert ("out of order" in caplog.text) == (stored < len(sent))
+
+
 def test_a_job_that_has_not_run_has_an_empty_result(spark, tmp_path):
     assert HeatAlerts(spark, str(tmp_path)).result().isEmpty()
 
