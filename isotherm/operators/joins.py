@@ -30,7 +30,7 @@ def lane(columns: Sequence[str], lanes: Column | int) -> Column:
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows, which must differ in some column, to a flat table with one row per key.
+    """Join rows to a flat table with one row per key. Rows that are wholly equal stay together.
 
     A small `lookup` is broadcast. Otherwise `rows` is read once more to count its keys, and the
     lookup rows of the hot ones are repeated for each lane. `lookup` is read twice either way.

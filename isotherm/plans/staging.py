@@ -1,7 +1,6 @@
 """Standing up a table, a topic or a landing folder from a dataset, for the length of one plan."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from isotherm import schemas
 from isotherm.sources.dataset import Dataset

@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,9 @@ TABLE_NAME = "temperature_data"
 
 _TRIAL_PROPERTY = "isotherm.trial"
 
+# What the description of a table has if its files do not simply lie in one folder.
+_LAYOUT_FACTS = {"# Partition Information", "Num Buckets"}
+
 
 def with_fresh_ids(rows: DataFrame) -> DataFrame:
     """Put a random version-4 UUID in `id`.
@@ -76,7 +80,15 @@ class ReadingsTable:
 
     def load(self, rows: DataFrame) -> None:
         """Append rows under the ids they already have. Columns bind by name."""
-        rows.select(self.spark.table(self.name).columns).write.insertInto(self.name)
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
+        columns = takewhile(lambda line: line.col_name[:1] not in ("", "#"), described)
+        writer = rows.select(*(F.col(name).cast(kind) for name, kind, _ in columns)).write
+        facts = {line.col_name: line.data_type for line in described}
+        if facts.get("Provider") == "parquet" and not facts.keys() & _LAYOUT_FACTS:
+            # Inserting by name would list all files of the table again for every batch.
+            writer.parquet(facts["Location"], mode="append")
+        else:
+            writer.insertInto(self.name)
 
     def append(self, readings: DataFrame) -> None:
         """Append readings under fresh ids. Nothing is compared or replaced."""

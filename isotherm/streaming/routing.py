@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from isotherm import schemas
 from isotherm.functions import clock
 from isotherm.operators.messages import decode, null_fields
-from isotherm.schemas import POSITION_FIELDS, READING_FIELDS
+from isotherm.schemas import POSITION_FIELDS
 from isotherm.sources.parts import PartFolder
 from isotherm.sources.table import with_fresh_ids
 from isotherm.streaming.job import TIMELY_LAG, StreamJob, cached

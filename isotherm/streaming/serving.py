@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from isotherm import schemas
 from isotherm.maintenance.layout import daily_table, with_local_day
+from isotherm.operators.joins import join_lookup
 from isotherm.operators.messages import decode
 from isotherm.operators.readings import readings, temperature_stats, usable
 from isotherm.schemas import POSITION_FIELDS, READING_FIELDS
@@ -73,7 +74,7 @@ class DailySummary(StreamJob):
         """Write the starting summary from the stored rows, unless an earlier start did."""
         if not self.table.current().number:
             self._record(with_local_day(readings(stored)), seeded=True)
-            self.table.replace(_summarise(self._recorded()))
+            self.table.replace(_summarise(self._recorded(self._ledger)))
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         return for_each_batch(usable(decode(messages)), self._refresh)
@@ -85,11 +86,12 @@ class DailySummary(StreamJob):
     def _refresh(self, rows: DataFrame, batch: Batch) -> None:
         self.table.prune(READER_GRACE_SECONDS)
         with cached(with_local_day(readings(rows))) as fresh:
+            days = fresh.select(F.col("local_day").cast("string")).distinct().collect()
+            if not days:
+                return
             self._record(fresh, seeded=False)
-            day = F.unix_date("local_day")
-            days = [number for (number,) in fresh.select(day).distinct().collect()]
-            touched = fresh.select(_STATION_DAY).distinct()
-            entries = self._recorded().where(day.isin(days)).join(touched, _STATION_DAY)
+            recorded = self._recorded(*(f"{self._ledger}/local_day={day}" for (day,) in days))
+            entries = join_lookup(recorded, fresh.select(_STATION_DAY).distinct(), _STATION_DAY)
             with cached(_summarise(entries)) as changes:
                 self.table.upsert(changes, replacing(*_STATION_DAY))
 
@@ -98,8 +100,9 @@ class DailySummary(StreamJob):
         entries = points.withColumn("seeded", F.lit(seeded)).hint("rebalance", "local_day")
         entries.write.parquet(self._ledger, mode="append", partitionBy="local_day")
 
-    def _recorded(self) -> DataFrame:
-        return self.spark.read.schema(self._LEDGER).parquet(self._ledger)
+    def _recorded(self, *folders: str) -> DataFrame:
+        reader = self.spark.read.schema(self._LEDGER).option("basePath", self._ledger)
+        return reader.parquet(*folders)
 
 
 def _summarise(entries: DataFrame) -> DataFrame:

@@ -59,7 +59,7 @@ def area_under_curve(scored):
         (learning.impute_from_neighbours, "estimate", "baseline", 0.8),
     ],
 )
-def test_predictions_beat_the_naive_ones_on_the_sample(spark, sample_dir, plan, model, naive, share):
+def test_predictions_beat_naive_ones_on_the_sample(spark, sample_dir, plan, model, naive, share):
     assert error_ratio(records_of(plan(spark, str(sample_dir))), model, naive) <= share
 
 
@@ -87,9 +87,8 @@ def test_the_next_day_is_forecast_from_earlier_days_only(spark, rows, means):
         for variant in (rows, warmed(rows, 5, at(24), at(36)))
     )
     midnights = {(name, hour + (24 - by_hand.local_hour(hour)) * HOUR) for name, hour in means}
-    assert set(plain) == {
-        (name, start + n * HOUR) for name, start in midnights if start >= MIDNIGHT for n in range(24)
-    }
+    coming = {(name, start + hours * HOUR) for name, start in midnights for hours in range(24)}
+    assert set(plain) == {(name, hour) for name, hour in coming if hour >= MIDNIGHT}
     for (name, hour), row in plain.items():
         assert row.yesterday == pytest.approx(means.get((name, hour - DAY)))
         assert row.actual == pytest.approx(means.get((name, hour)))

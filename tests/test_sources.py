@@ -1,5 +1,6 @@
 """Tables, topics and scratch space: what is visible when, and what may be removed."""
 
+import uuid
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -96,14 +97,26 @@ def test_provisioning_again_keeps_rows_and_appends_get_new_ids(spark, tmp_path):
     assert readings.read().select("id").distinct().count() == 2
 
 
+@pytest.mark.parametrize("layout", ["parquet", "parquet PARTITIONED BY (name)", "orc"])
+def test_appends_follow_the_layout_of_a_table_that_exists_already(spark, layout):
+    name = f"default.readings_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE TABLE {name} ({schemas.READING}, id STRING) USING {layout}")
+    readings, rows = ReadingsTable(spark, name), stored_frame(spark, [record("A", MIDNIGHT)])
+    readings.provision()
+    readings.load(rows)
+    assert_rows(readings.read().select(rows.columns), rows_of(rows))
+
+
 def test_a_trial_leaves_a_real_table_of_the_standard_name_alone(spark, tmp_path):
-    name = trial_table(spark, str(tmp_path / "earlier")).name
+    earlier = trial_table(spark, str(tmp_path / "earlier"))
+    earlier.provision()
+    name = earlier.name
     real = ReadingsTable(spark, name, str(tmp_path / "real"))
     real.provision()
     try:
         real.load(stored_frame(spark, [record("A", MIDNIGHT)]))
         assert trial_table(spark, str(tmp_path / "trial")).name != name
-        assert real.read().count() == 1
+        assert real.read().count() == spark.read.parquet(real.location).count() == 1
     finally:
         spark.sql(f"DROP TABLE {name}")
 
