@@ -120,7 +120,8 @@ def heat_regions(
     node = F.struct("local_day", geo.cube(F.col("site"), side_km).alias("cube"))
     hot = materialize(hot_days.join(positions(stored), "station_id").withColumn("node", node))
 
-    sites = hot.select("node", "site").distinct()
+    # Few bytes here become many pairs, so the number of tasks is not left to adaptive execution.
+    sites = hot.select("node", "site").distinct().repartition(task_count(hot.sparkSession), "site")
     reached = with_cubes_in_reach(sites, link_km, side_km).select(
         F.col("node").alias("a"), F.struct("node.local_day", "cube").alias("b"), "site"
     )

@@ -7,6 +7,7 @@ from isotherm.functions import clock, geo
 from isotherm.operators import proximity
 from isotherm.operators.medians import neighbour_medians
 from isotherm.operators.readings import day_profiles, hourly_means, positions
+from isotherm.session import task_count
 from isotherm.sources.workspace import materialize
 
 NEIGHBOUR_KM = 15.0
@@ -91,6 +92,7 @@ def paired_hours(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     others = profiles.withColumnsRenamed({"station_id": "neighbour_id", "means": "other"})
     return (
         pairs.join(profiles.withColumnRenamed("means", "own"), "station_id")
+        .repartition(task_count(pairs.sparkSession), "neighbour_id", "day")
         .join(others, ["neighbour_id", "day"])
         .select(*pairs.columns, F.inline(F.arrays_zip("own", "other")))
         .where(F.col("own").isNotNull() & F.col("other").isNotNull())

@@ -10,6 +10,7 @@ from isotherm.operators.readings import READING_KEY, all_filled
 from isotherm.operators.series import poll_series
 from isotherm.operators.snapshots import POLL_FIELDS
 from isotherm.schemas import IDENTITY_FIELDS
+from isotherm.session import task_count
 from isotherm.sources.workspace import materialize
 
 
@@ -96,29 +97,31 @@ def catalogue_changes(responses: DataFrame) -> DataFrame:
     turns = series.annotate(digests, before=series.previous("poll_id", "digest")).where(
         ~F.col("digest").eqNullSafe(F.col("before.digest"))
     )
-    sides = F.posexplode(F.array("before.poll_id", "poll_id")).alias("is_new", "poll_id")
-    needed = turns.select(F.struct(*POLL_FIELDS).alias("turn"), sides)
-    needed = materialize(needed.where(F.col("poll_id").isNotNull()))
+    # A catalogue is the new side of its own turn, the old side of the next, or both.
+    sides = turns.select(F.struct(*POLL_FIELDS).alias("turn"), "poll_id", "before").withColumn(
+        "poll_id", F.explode(F.array_compact(F.array("before.poll_id", "poll_id")))
+    )
+    needed = materialize(sides.groupBy("poll_id").agg(F.collect_list("turn").alias("turns")))
 
-    changed = snapshots.catalogues(responses.join(needed, "poll_id"))
-    entries = snapshots.catalogue_entries(changed, "turn", "is_new")
+    # The changes of a restless feed lie in the same files, so they are spread before parsing.
+    changed = responses.join(needed, "poll_id")
+    changed = changed.repartition(task_count(responses.sparkSession), "poll_id")
+    entries = snapshots.catalogue_entries(snapshots.catalogues(changed), "turns", first_only=True)
     identity, old, new = F.struct(*IDENTITY_FIELDS), F.col("old"), F.col("new")
+    is_new = F.col("listed_in") == F.col("poll_id")
     compared = (
         entries.where(F.col("station_id").isNotNull())
-        .groupBy("turn", "station_id")
+        .withColumnRenamed("poll_id", "listed_in")
+        .select("listed_in", "station_id", *IDENTITY_FIELDS, F.inline("turns"))
+        .groupBy("poll_id", "station_id", "feed_id", "polled_at")
         .agg(
-            F.min_by(identity, F.when(F.col("is_new") == 0, F.col("pos"))).alias("old"),
-            F.min_by(identity, F.when(F.col("is_new") == 1, F.col("pos"))).alias("new"),
+            F.max(F.when(~is_new, identity)).alias("old"),
+            F.max(F.when(is_new, identity)).alias("new"),
         )
     )
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
     return compared.where(~old.eqNullSafe(new)).select(
-        "turn.poll_id",
-        "station_id",
-        "turn.feed_id",
-        "turn.polled_at",
-        change.alias("change_type"),
-        "new.*",
+        "poll_id", "station_id", "feed_id", "polled_at", change.alias("change_type"), "new.*"
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.operators import snapshots
-from isotherm.operators.readings import READING_KEY, all_filled
+from isotherm.operators.readings import SORTING_KEY, all_filled
 from isotherm.schemas import IDENTITY_FIELDS, READING_FIELDS
 from isotherm.sources.table import ReadingsTable
 from isotherm.sources.workspace import materialize
@@ -19,16 +19,16 @@ def missing_readings(responses: DataFrame, stored: DataFrame) -> DataFrame:
     order = F.struct("polled_at", "poll_id", "pos")
     first = F.min_by(F.struct(*IDENTITY_FIELDS, "temperature", "poll_id"), order)
     candidates = (
-        polled.where(all_filled(*READING_KEY, "temperature"))
-        .groupBy(READING_KEY)
+        polled.where(all_filled(*SORTING_KEY, "temperature"))
+        .groupBy(SORTING_KEY)
         .agg(first.alias("first"))
     )
     # Counting, unlike distinct(), is not optimized away under the join, so copies collapse early.
-    known = stored.groupBy(READING_KEY).count()
+    known = stored.groupBy(SORTING_KEY).count()
     return (
-        candidates.join(known, READING_KEY, "left")
+        candidates.join(known, SORTING_KEY, "left")
         .where(F.col("count").isNull())
-        .select(*READING_KEY, "first.*")
+        .select(*SORTING_KEY, "first.*")
         .select(*READING_FIELDS, "poll_id")
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from isotherm.maintenance.layout import with_local_day
 from isotherm.operators.joins import join_as_of, join_lookup
-from isotherm.operators.readings import READING_KEY, all_filled
+from isotherm.operators.readings import READING_KEY, SORTING_KEY, all_filled
 from isotherm.schemas import IDENTITY_FIELDS
 from isotherm.sources.versioned import VersionedTable
 from isotherm.sources.workspace import materialize
@@ -32,7 +32,7 @@ def borrowed_rows(stored: DataFrame) -> DataFrame:
     honest = (
         join_lookup(complete, borrowers, ["station_id"])
         .join(borrowed, "id", "left_anti")
-        .groupBy(READING_KEY)
+        .groupBy(SORTING_KEY)
         .agg(F.min_by(F.struct(*_IDENTITY), "id").alias("repair"))
     )
     repairs = join_as_of(borrowed, honest, "station_id", "timestamp", "repair", strict=True)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from isotherm import schemas
 from isotherm.functions import clock
+from isotherm.operators.readings import SORTING_KEY
 from isotherm.sources.versioned import VersionedTable
 
 COMPACTED = f"{schemas.STORED}, local_day DATE, copies BIGINT"
@@ -34,7 +35,7 @@ def compact(stored: DataFrame, path: str) -> VersionedTable:
 
     The source is only read, and an earlier result at `path` serves until this one is complete.
     """
-    fields = schemas.READING_FIELDS
+    fields = [*SORTING_KEY, "temperature", *schemas.IDENTITY_FIELDS]
     has_data = F.greatest(*(F.col(name).isNotNull() for name in fields))
     groups = stored.where(has_data).groupBy(*fields)
     table = daily_table(stored.sparkSession, path, COMPACTED)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from isotherm import schemas
 from isotherm.maintenance.layout import daily_table, with_local_day
 from isotherm.operators.messages import decode
-from isotherm.operators.readings import READING_KEY, usable
+from isotherm.operators.readings import READING_KEY, SORTING_KEY, usable
 from isotherm.sources.table import with_fresh_ids
 from isotherm.sources.versioned import VersionedTable
 from isotherm.sources.workspace import materialize
@@ -71,5 +71,5 @@ def merge_outcome(table: VersionedTable, version: int) -> DataFrame:
 
 
 def _one_per_key(rows: DataFrame, choice: Column) -> DataFrame:
-    chosen = usable(rows).groupBy(READING_KEY).agg(choice.alias("chosen"))
+    chosen = usable(rows).groupBy(SORTING_KEY).agg(choice.alias("chosen"))
     return with_local_day(chosen.select(*READING_KEY, "chosen.*"))

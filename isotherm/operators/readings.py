@@ -19,6 +19,10 @@ HIGHEST_PLAUSIBLE = 60.0
 
 READING_KEY = ["station_id", "timestamp"]
 
+# The key for aggregating text or structs, which Spark does by sorting. That is quickest if the
+# first column differs, and a busy station's id does not.
+SORTING_KEY = ["timestamp", "station_id"]
+
 
 def plausible() -> Column:
     """Whether `temperature` can be weather; null if it is null."""

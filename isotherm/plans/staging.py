@@ -5,7 +5,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from isotherm import schemas
 from isotherm.sources.dataset import Dataset
 from isotherm.sources.parts import PartFolder
-from isotherm.sources.replay import Replay, in_time_order
+from isotherm.sources.replay import Replay, TimeSpans
 from isotherm.sources.table import ReadingsTable, trial_table
 from isotherm.sources.topic import FolderTopic
 from isotherm.sources.workspace import new_folder
@@ -55,13 +55,10 @@ def replay_through(job: StreamJob, data: Dataset, deliveries: int = 2) -> DataFr
         "responses": (data.responses, "polled_at", response_replay),
         "messages": (data.messages, "sent_at", message_replay),
     }
-    replays, steps = [], deliveries
-    for read, time, replay in (sources[name] for name in job.inputs):
-        rows = read()
-        delivery, count = in_time_order(rows, time, deliveries)
-        replays.append(replay(rows, delivery))
-        steps = max(steps, count)
-    for step in range(steps):
+    inputs = [(read(), time, replay) for read, time, replay in map(sources.get, job.inputs)]
+    spans = TimeSpans.over([rows.select(time) for rows, time, _ in inputs], deliveries)
+    replays = [replay(rows, spans.number(time)) for rows, time, replay in inputs]
+    for step in range(spans.count):
         for replay in replays:
             replay.deliver(step)
         job.run(*(replay.stream() for replay in replays))

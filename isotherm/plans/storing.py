@@ -14,7 +14,7 @@ from isotherm.operators.messages import decode
 from isotherm.plans import staging
 from isotherm.schemas import POSITION_FIELDS, READING_FIELDS
 from isotherm.sources.dataset import Dataset
-from isotherm.sources.replay import in_time_order
+from isotherm.sources.replay import TimeSpans
 from isotherm.sources.responses import archive_responses
 from isotherm.sources.table import with_fresh_ids
 from isotherm.sources.workspace import materialize, new_folder
@@ -151,8 +151,9 @@ def empty_batch_guard(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_topic_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the topic in batches, crash between the second one's write and commit, and go on."""
     messages = Dataset(spark, data_dir).messages()
-    delivery, deliveries = in_time_order(messages, "sent_at", at_least=3)
-    topic, folder = staging.message_replay(messages, delivery), new_folder(spark, "exactly-once")
+    spans = TimeSpans.over([messages.select("sent_at")], at_least=3)
+    topic = staging.message_replay(messages, spans.number("sent_at"))
+    folder = new_folder(spark, "exactly-once")
 
     def crash(batch: Batch) -> None:
         raise PlannedCrash(f"after writing batch {batch.number}")
@@ -165,7 +166,7 @@ def store_topic_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame:
     except StreamingQueryException as failure:
         if PlannedCrash.__name__ not in str(failure):
             raise
-    for rest in range(2, deliveries):
+    for rest in range(2, spans.count):
         topic.deliver(rest)
     restarted = ExactlyOnceStore(spark, folder)
     restarted.run(topic.folder.stream())

@@ -47,10 +47,10 @@ class Dataset:
         """Read a table of JSON, spread over all cores if its files are too small to be split.
 
         JSON compresses so well that a file below one split can hold minutes of parsing. Tables
-        with a split for every other core are not shuffled.
+        with a split for every core are not shuffled.
         """
         rows, path = self._read(table, streaming), self._path(table)
         cores = self.spark.sparkContext.defaultParallelism
-        if FileSystem(self.spark, path).size(path) < cores * _SMALLEST_SPLIT // 2:
+        if FileSystem(self.spark, path).size(path) < cores * _SMALLEST_SPLIT:
             return rows.repartition(cores, *key)
         return rows

@@ -1,6 +1,9 @@
 """Feeding recorded polls or messages to a streaming job, one delivery at a time."""
 
 import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,14 +41,25 @@ class Replay:
         return self.folder.stream(batch_bytes=None)
 
 
-def in_time_order(rows: DataFrame, time: str, at_least: int) -> tuple[Column, int]:
-    """Cut rows into equal spans of `time`; return each row's span number and the count of spans.
+@dataclass(frozen=True)
+class TimeSpans:
+    """`count` equal spans of time from `start`, in microseconds, to cut a history in time order."""
 
-    Rows of the same instant stay together.
-    """
-    micros = F.unix_micros(time)
-    total, first, last = rows.agg(F.count("*"), F.min(micros), F.max(micros)).first()
-    if not total:
-        return F.lit(0), at_least
-    count = max(at_least, math.ceil(total / (ROWS_PER_TASK * task_count(rows.sparkSession))))
-    return floor_div(micros - first, (last - first) // count + 1), count
+    start: int
+    length: int
+    count: int
+
+    @classmethod
+    def over(cls, times: Sequence[DataFrame], at_least: int) -> "TimeSpans":
+        """Spans that cover the timestamps in the only column of these tables."""
+        merged = reduce(DataFrame.union, times).toDF("time")
+        micros = F.unix_micros("time")
+        total, first, last = merged.agg(F.count("*"), F.min(micros), F.max(micros)).first()
+        if not total:
+            return cls(0, 1, at_least)
+        count = max(at_least, math.ceil(total / ROWS_PER_TASK / task_count(merged.sparkSession)))
+        return cls(first, (last - first) // count + 1, count)
+
+    def number(self, time: str) -> Column:
+        """The span, from 0, in which a row's `time` lies."""
+        return floor_div(F.unix_micros(time) - self.start, self.length)

@@ -28,6 +28,11 @@ class Version:
     def file_name(self) -> str:
         return f"{self.number:010d}.json"
 
+    def only(self, partitions: set[str]) -> "Version":
+        """This version without its other partitions."""
+        writes = {name: write for name, write in self.writes.items() if name in partitions}
+        return Version(self.number, writes, self.notes)
+
 
 class VersionedTable:
     """A table whose changed partitions are written to a new folder and then switched to at once.
@@ -71,7 +76,7 @@ class VersionedTable:
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
         base = self.current()
-        self._commit(base, rows, set(base.writes), {})
+        self._commit(base, self._arranged(rows), set(base.writes))
 
     def upsert(
         self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]
@@ -80,14 +85,19 @@ class VersionedTable:
 
         `changes` is read twice, so materialize it first if it is costly.
         """
-        self._rewrite(self.current(), changes, lambda rows: merge(rows, changes), {})
+        base, touched = self.current(), self._partitions_of(changes)
+        if touched:
+            merged = merge(self.read(base.only(touched)), changes)
+            self._commit(base, self._arranged(merged, mixed=len(touched) > 1), touched)
 
     def delete(self, condition: Column, notes: Mapping[str, int] | None = None) -> None:
         """Drop the rows for which `condition` is true, and set `notes` in the same step."""
         base = self.current()
-        survives = ~condition.eqNullSafe(True)
-        doomed = self.read(base).where(condition)
-        self._rewrite(base, doomed, lambda rows: rows.where(survives), notes or {})
+        touched = self._partitions_of(self.read(base).where(condition))
+        if touched:
+            # The rows are read partition by partition, so they need no shuffle.
+            survivors = self.read(base.only(touched)).where(~condition.eqNullSafe(True))
+            self._commit(base, self._arranged(survivors, mixed=False), touched, notes)
 
     def prune(self, grace_seconds: float = 0) -> None:
         """Free what this object wrote and has since replaced. Files of earlier runs stay.
@@ -107,32 +117,29 @@ class VersionedTable:
         stored = {f"{write}/{name}" for write in writes for name in self._partitions_in(write)}
         return sorted(stored - self._folders(self.current()))
 
-    def _rewrite(
-        self,
-        base: Version,
-        touching: DataFrame,
-        rewrite: Callable[[DataFrame], DataFrame],
-        notes: Mapping[str, int],
-    ) -> None:
-        touched = self._partitions_of(touching)
-        if touched:
-            part = Version(writes={name: base.writes[name] for name in touched & set(base.writes)})
-            self._commit(base, rewrite(self.read(part)), touched, notes)
+    def _arranged(self, rows: DataFrame, mixed: bool = True) -> DataFrame:
+        """Rows in the order of writing. `mixed` says that a task may hold many partitions."""
+        rows = rows.select(self._empty.columns)
+        if not self.partition_by:
+            return rows
+        if mixed:
+            # Rebalancing gives few files per partition, yet splits a crowded one over many tasks.
+            rows = rows.hint("rebalance", self.partition_by)
+        return rows.sortWithinPartitions(self.partition_by, *self.sort_by)
 
     def _commit(
-        self, base: Version, rows: DataFrame, replaced: set[str], notes: Mapping[str, int]
+        self,
+        base: Version,
+        rows: DataFrame,
+        replaced: set[str],
+        notes: Mapping[str, int] | None = None,
     ) -> None:
         write = f"write={base.number + 1}-{uuid.uuid4().hex}"
         folder = f"{self.path}/data/{write}"
-        rows = rows.select(self._empty.columns)
-        if self.partition_by:
-            # Rebalancing gives few files per partition, yet splits a crowded one over many tasks.
-            rows = rows.hint("rebalance", self.partition_by)
-            rows = rows.sortWithinPartitions(self.partition_by, *self.sort_by)
         rows.write.parquet(folder, partitionBy=self.partition_by)
         fresh = dict.fromkeys(self._partitions_in(folder), write)
-        kept = {name: held_by for name, held_by in base.writes.items() if name not in replaced}
-        version = Version(base.number + 1, kept | fresh, {**base.notes, **notes})
+        kept = base.only(set(base.writes) - replaced).writes
+        version = Version(base.number + 1, kept | fresh, {**base.notes, **(notes or {})})
         self._files.create_text(
             f"{self.path}/versions", version.file_name, json.dumps(asdict(version))
         )

@@ -12,7 +12,7 @@ from isotherm.functions import clock
 from isotherm.plans import staging
 from isotherm.session import ROCKSDB_SETTINGS, settings_applied
 from isotherm.sources.dataset import Dataset
-from isotherm.sources.replay import in_time_order
+from isotherm.sources.replay import TimeSpans
 from isotherm.streaming.alerts import DepartureFromNormal, HeatAlerts
 from isotherm.streaming.delivery import DeliveryMatch
 from isotherm.streaming.repeats import ChangedSnapshots, DropRepeats
@@ -62,8 +62,12 @@ def run_roughly(job_type, folder, replay):
     return job
 
 
+def by_time(rows, time):
+    return TimeSpans.over([rows.select(time)], DELIVERIES).number(time)
+
+
 def in_order(messages):
-    return staging.message_replay(messages, in_time_order(messages, "sent_at", DELIVERIES)[0])
+    return staging.message_replay(messages, by_time(messages, "sent_at"))
 
 
 def shuffled(messages):
@@ -96,7 +100,7 @@ def test_heat_alerts_survive_a_crash_and_are_written_as_they_close(data, tmp_pat
 
 def test_changed_snapshots_survive_a_crash_and_keep_their_bodies(data, tmp_path):
     responses = data.responses()
-    delivery, _ = in_time_order(responses, "polled_at", DELIVERIES)
+    delivery = by_time(responses, "polled_at")
     job = run_roughly(ChangedSnapshots, tmp_path, staging.response_replay(responses, delivery))
     assert_matches_sql(job.result(), "stream_changed_snapshots", data.folder)
     assert set(rows_of(job.forwarded.read().select(responses.columns))) < set(rows_of(responses))
