@@ -16,7 +16,7 @@ from isotherm.sources.workspace import materialize
 
 def feed_outages(responses: DataFrame) -> DataFrame:
     """Each maximal run of a feed's polls that were not accepted, and when the feed recovered."""
-    series, good = poll_series("feed_id"), F.col("verdict") == "accepted"
+    series, good = poll_series("feed_id", responses), F.col("verdict") == "accepted"
     poll = F.struct("polled_at", "poll_id", "verdict")
     verdicts = snapshots.triage(responses).select(*POLL_FIELDS, "verdict")
     # The polls that follow the same accepted poll are one outage plus the poll that ends it.
@@ -91,7 +91,7 @@ def catalogue_changes(responses: DataFrame) -> DataFrame:
     Nearly every catalogue equals the one before. So only digests are put in order, and just the
     catalogues on either side of a differing digest are unnested and compared.
     """
-    series = poll_series("feed_id")
+    series = poll_series("feed_id", responses)
     digest = F.unhex(F.sha2(F.to_json("stations"), 256)).alias("digest")
     digests = snapshots.catalogues(responses).select(*POLL_FIELDS, digest)
     turns = series.annotate(digests, before=series.previous("poll_id", "digest")).where(

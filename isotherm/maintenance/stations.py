@@ -27,7 +27,7 @@ def station_versions(responses: DataFrame) -> DataFrame:
         .where(all_filled("station_id", *IDENTITY_FIELDS))
         .select("station_id", "polled_at", "poll_id", F.struct(*IDENTITY_FIELDS).alias("identity"))
     )
-    series = poll_series("station_id")
+    series = poll_series("station_id", responses)
     starts = materialize(series.run_starts(entries, "identity", weight=F.lit(1)))
     linked = series.annotate(
         starts, earlier=series.earlier_sum(F.lit(1)), after=series.following("polled_at", "offset")

@@ -10,8 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.functions import clock
-from isotherm.operators.series import EVENT_SPAN, Series
+from isotherm.operators.series import event_series
 from isotherm.session import task_count
 from isotherm.sources.workspace import materialize
 
@@ -62,7 +61,7 @@ def join_as_of(
     Both sides have non-null columns `by` and `time`. With `strict`, a history row of the same
     instant does not count; among several of one instant the greatest value wins. Probes and history
     are merged into one timeline, so no probe is ever compared with all history of its key.
-    `probes` is read twice.
+    `probes` is read several times, so materialize it first if it is costly.
     """
     lanes, question = task_count(probes.sparkSession), [by, time, "lane"]
     probes = probes.withColumn("lane", lane(probes.columns, lanes))
@@ -71,7 +70,7 @@ def join_as_of(
         F.max(value).alias(value), F.lit(lanes if strict else -1).alias("lane")
     )
     timeline = probes.select(question).distinct().unionByName(changes, allowMissingColumns=True)
-    series = Series([by], [time, "lane"], clock.period(time, EVENT_SPAN))
+    series = event_series(by, time, "lane", probes)
     entry = F.when(F.col(value).isNotNull(), F.struct(time, value))
     answers = series.annotate(timeline, known=series.earlier_max(entry))
     answers = answers.select(*question, f"known.{value}")

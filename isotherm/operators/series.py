@@ -11,6 +11,8 @@ partition can hold a third of a table. A `Series` cuts each key into blocks alon
 The rows are shuffled once. A task sees one block of a key, or one row for each of its blocks.
 """
 
+import json
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -18,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from isotherm.functions import clock
+from isotherm.functions.evaluation import bound
 
 BLOCK = "series_block"
 
@@ -26,6 +29,9 @@ BLOCK = "series_block"
 READING_SPAN = 6 * clock.HOUR
 EVENT_SPAN = 15 * clock.MINUTE
 
+# A span counts as crowded if this many of the events drawn as possible cuts fall into it.
+_DRAWS, _DRAWS_WHEN_CROWDED = 512, 8
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -151,6 +157,26 @@ def reading_series(*also_by: str) -> Series:
     return Series(["station_id", *also_by], ["timestamp"], clock.period("timestamp", READING_SPAN))
 
 
-def poll_series(by: str) -> Series:
+def poll_series(by: str, polls: DataFrame) -> Series:
     """The polls of each feed or station, in the order in which they were made."""
-    return Series([by], ["polled_at", "poll_id"], clock.period("polled_at", EVENT_SPAN))
+    return event_series(by, "polled_at", "poll_id", polls)
+
+
+def event_series(by: str, time: str, number: str, events: DataFrame) -> Series:
+    """Each key's events in order of `time`, and within an instant by the integer `number`.
+
+    A burst, or a crowd of copies, may put a large share of all events into one span. Such a span is
+    cut further at some of its own `events`, of which only those two columns are read. Where the
+    cuts fall has no effect on results.
+    """
+    span, place = clock.period(time, EVENT_SPAN), F.array(F.unix_micros(time), number)
+    drawn = events.orderBy(F.xxhash64(time, number)).limit(_DRAWS).select(span, place).collect()
+    crowded = [at for at, n in Counter(at for at, _ in drawn).items() if n >= _DRAWS_WHEN_CROWDED]
+    if not crowded:
+        return Series([by], [time, number], span)
+    # One literal is planned much faster than hundreds.
+    listed = F.lit(json.dumps([cut for at, cut in drawn if at in crowded]))
+    cuts = F.from_json(listed, "ARRAY<ARRAY<BIGINT>>")
+    passed = bound(place, lambda own: F.size(F.filter(cuts, lambda cut: cut <= own)))
+    piece = F.when(span.isin(crowded), passed).otherwise(0)
+    return Series([by], [time, number], span * (_DRAWS + 1) + piece)

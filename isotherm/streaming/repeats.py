@@ -71,7 +71,7 @@ class ChangedSnapshots(StreamJob):
         return self.forwarded.read().select(*POLL_FIELDS, "skipped_before")
 
     def _forward(self, polls: DataFrame, batch: Batch) -> None:
-        series = poll_series("feed_id")
+        series = poll_series("feed_id", polls)
         digests = polls.select(
             *POLL_FIELDS, F.unhex(F.sha2("body", 256)).alias("digest"), F.lit(1).alias("polls")
         ).unionByName(self._last_forwarded.before(batch))

@@ -1,4 +1,4 @@
-"""Documents that are corrupted on purpose, one character at a time, against Python's parser."""
+"""Made-up documents, corrupted on purpose one character at a time, against Python's parser."""
 
 import json
 

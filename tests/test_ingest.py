@@ -6,6 +6,7 @@ import uuid
 from datetime import date
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 
 from isotherm import schemas
@@ -125,6 +126,26 @@ def test_a_crash_before_the_commit_stores_the_batch_again(spark, topic, readings
     assert_fresh_ids(readings.read())
 
 
+def test_a_task_that_is_lost_half_way_stores_and_counts_nothing_twice(
+    spark, topic, readings, progress, tmp_path
+):
+    def lose_first_attempt(batches):
+        for number, batch in enumerate(batches):
+            if number == 2 and TaskContext.get().attemptNumber() == 0:
+                (tmp_path / "lost").touch()
+                raise RuntimeError("planned loss")
+            yield batch
+
+    sent = [message(offset, record(f"S{offset}", MIDNIGHT)) for offset in range(30_000)]
+    topic.folder.append(messages_frame(spark, sent).coalesce(1))
+    flaky, reports = topic.subscribe().mapInArrow(lose_first_attempt, schemas.MESSAGE), []
+    consumer.run_consumer(flaky, readings, progress, DRAIN, reports.append)
+    assert (tmp_path / "lost").exists() and reports == [BatchReport(0, len(sent), written=True)]
+    stored = readings.read()
+    assert stored.count() == stored.select("station_id").distinct().count() == len(sent)
+    assert_fresh_ids(stored)
+
+
 @pytest.mark.parametrize("plan", [storing.store_topic_stream, storing.row_id])
 def test_every_message_gets_one_row_and_a_fresh_id(spark, awkward_dir, plan):
     stored = plan(spark, str(awkward_dir))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from isotherm.functions import geo, search
 from isotherm.operators import joins, medians, proximity
 from isotherm.operators.components import with_components
-from isotherm.operators.series import Series
+from isotherm.operators.series import BLOCK, Series, poll_series
 from isotherm.session import settings_applied
 from tests.building import at, table
 from tests.by_hand import distance_km
@@ -67,6 +67,17 @@ def test_a_series_in_blocks_equals_the_unsplit_window(spark, dice, block_length)
     assert_rows(split.select(unsplit.columns), rows_of(unsplit))
 
 
+def test_a_crowd_of_polls_at_one_instant_is_cut_into_small_blocks(spark, dice):
+    times = [dice.choice([at(7), at(minutes=dice.randrange(9000))]) for _ in range(6000)]
+    rows = [(1, time, poll_id) for poll_id, time in enumerate(times, start=-3000)]
+    polls = table(spark, rows, "feed_id BIGINT, polled_at TIMESTAMP, poll_id BIGINT")
+    series = poll_series("feed_id", polls)
+    ranked = series.annotate(polls, rank=series.earlier_sum(F.lit(1)))
+    expected = [(*row, rank) for rank, row in enumerate(sorted(rows))]
+    assert_rows(ranked.select(*polls.columns, "rank"), expected)
+    assert max(size for _, size in rows_of(ranked.groupBy(BLOCK).count())) < len(rows) / 40
+
+
 @pytest.mark.parametrize("strict", [False, True])
 def test_join_as_of(spark, dice, strict):
     def moment():
