@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.functions import clock
-from isotherm.operators.readings import READING_KEY, keyed, plausible, positions
+from isotherm.operators.readings import READING_KEY, error_code, keyed, plausible, positions
 from isotherm.schemas import READING_FIELDS
 
 
@@ -19,7 +19,7 @@ def table_health(stored: DataFrame) -> DataFrame:
         "stored_rows": F.count("*"),
         "junk_rows": F.count_if(nulls == len(READING_FIELDS)),
         "incomplete_rows": F.count_if(nulls.between(1, len(READING_FIELDS) - 1)),
-        "implausible_rows": F.count_if(~plausible()),
+        "implausible_rows": F.count_if(error_code()),
     }
     per_key = stored.groupBy(READING_KEY).agg(
         *(count.alias(name) for name, count in counts.items()),

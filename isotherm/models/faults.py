@@ -11,7 +11,7 @@ from isotherm.analytics.neighbours import NEIGHBOUR_KM, patch_positions
 from isotherm.functions import clock
 from isotherm.operators import proximity
 from isotherm.operators.medians import neighbour_medians
-from isotherm.operators.readings import hourly_means, keyed, plausible, with_anomaly
+from isotherm.operators.readings import error_code, hourly_means, keyed, with_anomaly
 from isotherm.sources.workspace import materialize
 
 _STATION_DAY = ["station_id", "local_day"]
@@ -51,7 +51,7 @@ def symptoms(stored: DataFrame, radius_km: float = NEIGHBOUR_KM) -> DataFrame:
         )
     )
     errors = (
-        stored.where(keyed() & ~plausible())
+        stored.where(keyed() & error_code())
         .groupBy("station_id", clock.local_day("timestamp").alias("local_day"))
         .agg(F.count_distinct("timestamp").alias("error_codes"))
     )

@@ -29,6 +29,12 @@ def plausible() -> Column:
     return F.col("temperature").between(LOWEST_PLAUSIBLE, HIGHEST_PLAUSIBLE)
 
 
+def error_code() -> Column:
+    """Whether `temperature` is filled but cannot be weather."""
+    # Parquet statistics leave NaN out, so a filter on the range alone could skip it unread.
+    return F.isnan("temperature") | ~plausible()
+
+
 def all_filled(*names: str) -> Column:
     """Whether none of the columns is null. Unlike with `dropna`, NaN counts as filled."""
     return reduce(and_, (F.col(name).isNotNull() for name in names))

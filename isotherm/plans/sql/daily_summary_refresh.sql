@@ -7,6 +7,7 @@ WITH together AS (
         SELECT station_id, "timestamp", temperature, true FROM decoded
     )
     WHERE station_id IS NOT NULL AND "timestamp" IS NOT NULL AND temperature BETWEEN -50 AND 60
+      AND NOT isnan(temperature)
     GROUP BY ALL
 )
 SELECT station_id, CAST("timestamp" + INTERVAL 8 HOUR AS DATE) AS local_day,

@@ -3,6 +3,7 @@ WITH target AS (
     SELECT station_id, "timestamp", id, struct_pack(name, latitude, longitude, temperature) AS held
     FROM stored
     WHERE station_id IS NOT NULL AND "timestamp" IS NOT NULL AND temperature BETWEEN -50 AND 60
+      AND NOT isnan(temperature)
     QUALIFY row_number() OVER (
         PARTITION BY station_id, "timestamp" ORDER BY temperature DESC, id
     ) = 1

@@ -138,7 +138,8 @@ def cassandra_table(
 def trial_table(spark: SparkSession, location: str, schema: str = schemas.STORED) -> ReadingsTable:
     """A table for one self-contained run, not yet provisioned, with its files in `location`.
 
-    It gets the standard name, with a suffix if a real table has that name.
+    It gets the standard name, with a suffix if a real table has that name. A catalog therefore
+    takes one trial at a time.
     """
     name, trial_id = f"{NAMESPACE}.{TABLE_NAME}", uuid.uuid4().hex
     if spark.catalog.tableExists(name) and not _trial_id(spark, name):

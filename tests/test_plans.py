@@ -1,8 +1,11 @@
 """Every plan against the SQL statement of what it returns."""
 
+import math
+
 import pytest
 
 from isotherm.plans import all_plans, sql
+from tests.building import at, record, with_ids, write_dataset
 from tests.comparing import assert_matches_sql
 
 PLANS = all_plans()
@@ -55,3 +58,10 @@ def test_plan_matches_its_sql_on_empty_tables(spark, empty_dir, name):
 @pytest.mark.parametrize("name", sorted(PLANS.keys() - STATEMENTS.keys()))
 def test_plan_without_sql_gives_no_rows_for_empty_tables(spark, empty_dir, name):
     assert PLANS[name](spark, str(empty_dir)).isEmpty()
+
+
+@pytest.mark.parametrize("name", ["hourly_station_stats", "latest_conditions", "reporting_gaps"])
+def test_nan_is_noticed_in_a_file_whose_statistics_look_plausible(spark, tmp_path, name):
+    rows = [record("A", at(hour), math.nan if hour % 3 else 25.0) for hour in range(5)]
+    write_dataset(tmp_path, stored_readings=with_ids(rows))
+    assert assert_matches_sql(PLANS[name](spark, str(tmp_path)), name, tmp_path) > 0
