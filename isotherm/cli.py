@@ -8,20 +8,25 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from functools import partial
+from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 
 from isotherm.analytics import maps, neighbours, sketches, summaries, timeseries
+from isotherm.audits import feeds, reconciliation
 from isotherm.audits.table import id_variants, table_health
+from isotherm.audits.topic import offset_audit, schema_drift
 from isotherm.functions.clock import LOCAL_ZONE, SECOND
 from isotherm.ingest import consumer, flow, producer
 from isotherm.maintenance import backfill, identities, layout, merge, retention, stations
+from isotherm.maintenance.salvage import salvaged_readings
 from isotherm.models import clusters, cycles, homogenisation, kriging
 from isotherm.plans import all_plans
 from isotherm.session import build_session
 from isotherm.sources.responses import read_responses, stream_responses
 from isotherm.sources.table import NAMESPACE, TABLE_NAME, ReadingsTable, cassandra_table
 from isotherm.sources.topic import TOPIC_NAME, FolderTopic, KafkaTopic, Topic
+from isotherm.sources.versioned import VersionedTable
 from isotherm.streaming import alerts, delivery, repeats, routing, serving, traffic, windows
 from isotherm.streaming.job import DISORDER
 from isotherm.streaming.runner import UNTIL_STOPPED, Pace
@@ -43,7 +48,19 @@ STREAM_JOBS = {
     "chatty-stations": traffic.ChattyStations,
 }
 
-TABLE_REPORTS = {
+# A report gets what its parameters name: `responses`, `messages` or `stored`.
+REPORTS = {
+    "deliveries": producer.delivery_report,
+    "outages": feeds.feed_outages,
+    "stale-snapshots": feeds.stale_snapshots,
+    "revisions": feeds.reading_revisions,
+    "catalogue-changes": feeds.catalogue_changes,
+    "lineage": feeds.station_lineage,
+    "offsets": offset_audit,
+    "schema-drift": schema_drift,
+    "salvage": salvaged_readings,
+    "lost-messages": reconciliation.responses_against_topic,
+    "lost-rows": reconciliation.topic_against_table,
     "health": table_health,
     "id-variants": id_variants,
     "hourly-stats": summaries.hourly_station_stats,
@@ -149,6 +166,12 @@ def _result_options(parser: ArgumentParser) -> None:
 
 _FORMAT = _option("--format", default="parquet", choices=("parquet", "json"), help="of responses")
 _RESPONSES = (_folder("--responses", "where polled responses land"), _FORMAT)
+_ANY_INPUT = (
+    _folder("--responses", "where polled responses land", required=False),
+    _FORMAT,
+    _topic_options,
+    _table_options,
+)
 _PROGRESS = _folder("--progress", "where progress is recorded for a restart")
 _TARGET = _folder("--target", "the table to write")
 _DAILY = _folder("--daily", "a table made by copy")
@@ -162,6 +185,10 @@ def _topic(spark: SparkSession, args: Namespace) -> Topic:
     return FolderTopic(spark, args.topics, args.topic)
 
 
+def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
+    return _topic(spark, args).read()
+
+
 def _table(spark: SparkSession, args: Namespace) -> ReadingsTable:
     if args.cassandra:
         return cassandra_table(spark, args.cassandra, args.table)
@@ -177,6 +204,13 @@ def _stored(spark: SparkSession, args: Namespace) -> DataFrame:
     return table.read()
 
 
+def _daily(spark: SparkSession, args: Namespace) -> VersionedTable:
+    table = layout.daily_table(spark, args.daily)
+    if not table.current().number:
+        raise SystemExit(f"there is no table at {args.daily}")
+    return table
+
+
 def _responses(spark: SparkSession, args: Namespace, read=read_responses) -> DataFrame:
     if not args.responses:
         raise SystemExit("this job needs --responses")
@@ -247,19 +281,22 @@ def _read(spark: SparkSession, args: Namespace) -> DataFrame:
 
 @_command(
     "report",
-    _option("name", choices=TABLE_REPORTS, metavar="NAME", help="one of: %(choices)s"),
-    _table_options,
+    _option("name", choices=REPORTS, metavar="NAME", help="one of: %(choices)s"),
+    *_ANY_INPUT,
     _result_options,
 )
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Compute a report from the table."""
-    return TABLE_REPORTS[args.name](_stored(spark, args))
+    """Compute a report from the landed responses, the topic or the table."""
+    report = REPORTS[args.name]
+    readers = {"responses": _responses, "messages": _messages, "stored": _stored}
+    needed = readers.keys() & signature(report).parameters.keys()
+    return report(**{name: readers[name](spark, args) for name in needed})
 
 
 @_command("catch-up", _topic_options, _table_options)
 def _catch_up(spark: SparkSession, args: Namespace) -> None:
     """Append everything that is on the topic to the table in one batch."""
-    consumer.store_backlog(_topic(spark, args).read(), _table(spark, args))
+    consumer.store_backlog(_messages(spark, args), _table(spark, args))
 
 
 @_command("load-files", *_RESPONSES, _table_options)
@@ -291,7 +328,7 @@ def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
     """Upsert the topic into a table keyed by station and time, seeding it on first use."""
     target = merge.keyed_table(spark, args.target)
     merge.seed(target, _stored(spark, args))
-    version = merge.merge_messages(target, _topic(spark, args).read())
+    version = merge.merge_messages(target, _messages(spark, args))
     return merge.merge_outcome(target, version).groupBy("action").count()
 
 
@@ -304,7 +341,7 @@ def _copy(spark: SparkSession, args: Namespace) -> None:
 @_command("repair", _DAILY, _result_options)
 def _repair(spark: SparkSession, args: Namespace) -> DataFrame:
     """Correct the rows that carry another station's name and place."""
-    return identities.repair_identities(layout.daily_table(spark, args.daily))
+    return identities.repair_identities(_daily(spark, args))
 
 
 @_command(
@@ -315,7 +352,7 @@ def _repair(spark: SparkSession, args: Namespace) -> DataFrame:
 )
 def _retain(spark: SparkSession, args: Namespace) -> None:
     """Move old rows into an hourly archive, and print the folders that can now be cleared."""
-    raw = layout.daily_table(spark, args.daily)
+    raw = _daily(spark, args)
     retention.roll_up(raw, retention.hourly_archive(spark, args.archive), args.before)
     print(*raw.superseded(), sep="\n")
 
@@ -332,10 +369,7 @@ _JOB = (_option("job", choices=STREAM_JOBS), _folder("--folder", "the job's stat
 @_command(
     "stream",
     *_JOB,
-    _folder("--responses", "where polled responses land", required=False),
-    _FORMAT,
-    _topic_options,
-    _table_options,
+    *_ANY_INPUT,
     _pace_options(UNTIL_STOPPED),
     _option(
         "--disorder",
@@ -361,7 +395,10 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 @_command("result", *_JOB, _result_options)
 def _result(spark: SparkSession, args: Namespace) -> DataFrame:
     """Read what a streaming job has found so far."""
-    return STREAM_JOBS[args.job](spark, args.folder).result()
+    job = STREAM_JOBS[args.job](spark, args.folder)
+    if job.last_commit().number < 0:
+        raise SystemExit(f"no job has finished a batch in {args.folder}")
+    return job.result()
 
 
 @_command(

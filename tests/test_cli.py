@@ -3,6 +3,7 @@
 import subprocess
 import sys
 import uuid
+from inspect import signature
 from pathlib import Path
 
 import pytest
@@ -47,6 +48,8 @@ def test_producer_and_consumer_resume_and_the_table_can_be_queried(run, capsys):
 def test_upkeep_commands_work_on_one_table(run, spark, tmp_path):
     report = run("publish-days 2025-03-18 --responses ~/landing --topics ~/topics", result=True)
     assert_rows(report.select("polls", "failed", "messages"), [(3, 1, 4)])
+    losses = run("report lost-messages --responses ~/landing --topics ~/topics", result=True)
+    assert_rows(losses.select("station_id", "delivered", "missing"), [("A", 2, 0), ("B", 2, 0)])
     run("catch-up --topics ~/topics TABLE")
     assert run("backfill --responses ~/landing TABLE", result=True).isEmpty()
     assert_rows(run("merge TABLE --topics ~/topics --target ~/keyed", result=True), [("kept", 2)])
@@ -73,9 +76,19 @@ def test_a_missing_topic_is_reported(run):
         run("publish --responses ~/landing")
 
 
-def test_a_mistyped_table_does_not_read_as_an_empty_one(run):
-    with pytest.raises(SystemExit, match="there is no table"):
-        run("report health TABLE")
+@pytest.mark.parametrize(
+    "line", ["report health TABLE", "repair --daily ~/typo", "result sessions --folder ~/typo"]
+)
+def test_a_mistyped_folder_does_not_read_as_an_empty_one(run, line):
+    with pytest.raises(SystemExit, match="no table|no job"):
+        run(line)
+
+
+@pytest.mark.parametrize("name", cli.REPORTS)
+def test_a_report_needs_nothing_but_its_input(name):
+    parameters = signature(cli.REPORTS[name]).parameters.values()
+    required = {parameter.name for parameter in parameters if parameter.default is parameter.empty}
+    assert required <= {"responses", "messages", "stored"}
 
 
 def test_another_process_can_read_the_state_of_a_job(spark, awkward_dir, tmp_path):
