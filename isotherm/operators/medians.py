@@ -8,10 +8,14 @@ from isotherm.functions.evaluation import bound
 from isotherm.functions.numeric import collect_slots
 from isotherm.operators.proximity import as_neighbours
 from isotherm.session import task_count
+from isotherm.sources.workspace import materialize
 
 # The most stations whose values are gathered in one row, which then has under a megabyte.
 LARGEST_PACKED_POOL = 2000
 
+# Once a pool has more stations than this, it pays to look for sites that can share one.
+_WORTH_SHARING = 200
+
 # This many consecutive times of a station travel in one row.
 _SLOTS = 24
 
@@ -52,9 +56,14 @@ def neighbour_medians(values: DataFrame, links: DataFrame, time: str, value: str
     All stations of a site share one sorted pool. Leaving a station out of it shifts the middle by
     one place at most, so three values of the pool answer for all of them and no pairs are formed.
     """
+    (largest,) = links.agg(F.zeroifnull(F.max("pool"))).first()
+    if largest > _WORTH_SHARING:
+        links = _shared_pools(links)
+    else:
+        links = links.withColumn("own", F.col("site") == F.col("neighbour_site"))
     crowded = F.col("pool") > LARGEST_PACKED_POOL
     pooled = _pooled_in_arrays(values, links.where(~crowded), time, value)
-    if not links.where(crowded).isEmpty():
+    if largest > LARGEST_PACKED_POOL:
         pooled = pooled.unionByName(_pooled_in_rows(values, links.where(crowded), time, value))
 
     def among_others(place: Column) -> Column:
@@ -66,6 +75,19 @@ def neighbour_medians(values: DataFrame, links: DataFrame, time: str, value: str
     return pooled.withColumn("neighbour_median", median).drop("middle")
 
 
+def _shared_pools(links: DataFrame) -> DataFrame:
+    """Of the sites that reach the very same sites, as most in a tight cluster do, keep only one.
+
+    `own` marks the links to the sites that it answers for. Sets are compared by 128-bit digests.
+    """
+    digests = (F.bit_xor(F.xxhash64(F.lit(seed), "neighbour_site")) for seed in range(2))
+    reaches = links.groupBy("site").agg(F.array(*digests).alias("reach"))
+    heads = reaches.groupBy("reach").agg(F.min("site").alias("site"))
+    own = as_neighbours(reaches).join(heads, "reach").withColumn("own", F.lit(True))
+    kept = links.join(heads, "site", "left_semi")
+    return materialize(kept.join(own.drop("reach"), ["site", "neighbour_site"], "left"))
+
+
 def _middle_start(neighbours: Column) -> Column:
     """Where in a sorted pool the three `middle` values begin, counted from 0."""
     return F.greatest(F.shiftright(neighbours - 1, 1), F.lit(0))
@@ -77,14 +99,18 @@ def _pooled_in_arrays(values: DataFrame, links: DataFrame, time: str, value: str
     packed = values.groupBy("station_id", "site", first.alias("first")).agg(
         collect_slots(F.pmod(time, F.lit(_SLOTS)), value, _SLOTS).alias("values")
     )
-    member = F.struct(F.col("neighbour_id").alias("station_id"), F.col("values").alias(value))
+    member = F.struct(
+        F.col("neighbour_id").alias("station_id"),
+        F.col("neighbour_site").alias("site"),
+        F.col("values").alias(value),
+    )
     pools = (
         links.join(as_neighbours(packed), "neighbour_site")
         .repartition(task_count(values.sparkSession), "site", "first")
         .groupBy("site", "first")
         .agg(
             F.collect_list("values").alias("pool"),
-            F.collect_list(F.when(F.col("site") == F.col("neighbour_site"), member)).alias("own"),
+            F.collect_list(F.when(F.col("own"), member)).alias("own"),
         )
     )
 
@@ -100,7 +126,7 @@ def _pooled_in_arrays(values: DataFrame, links: DataFrame, time: str, value: str
     summaries = F.transform(F.sequence(F.lit(0), F.lit(_SLOTS - 1)), summary_at)
     return (
         pools.withColumn("summary", summaries)
-        .select("site", "first", "summary", F.inline("own"))
+        .select("first", "summary", F.inline("own"))
         .select("*", F.posexplode(F.arrays_zip(value, "summary")).alias("slot", "entry"))
         .withColumn(time, F.col("first") + F.col("slot"))
         .select("station_id", "site", time, f"entry.{value}", "entry.summary.*")
@@ -110,21 +136,18 @@ def _pooled_in_arrays(values: DataFrame, links: DataFrame, time: str, value: str
 
 def _pooled_in_rows(values: DataFrame, links: DataFrame, time: str, value: str) -> DataFrame:
     """Add `neighbours` and `middle` for pools of any size, by a sort that can spill to disk."""
-    station_id = F.when(F.col("site") == F.col("neighbour_site"), F.col("neighbour_id"))
-    pool = links.join(as_neighbours(values), "neighbour_site").select(
-        station_id.alias("station_id"), "site", time, value
-    )
+    pool = links.join(as_neighbours(values), "neighbour_site")
     ordered = Window.partitionBy(time, "site").orderBy(value)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     place = F.col("rank") - _middle_start(F.col("neighbours"))
     middle = (F.max(F.when(place == step, F.col(value))).over(whole) for step in range(3))
-    own = F.col("station_id").isNotNull()
     return (
         pool.withColumns(
             {"rank": F.row_number().over(ordered) - 1, "neighbours": F.count("*").over(whole) - 1}
         )
-        .where(own | place.between(0, 2))
+        .where(F.col("own") | place.between(0, 2))
         .withColumn("middle", F.array(*middle))
-        .where(own)
-        .drop("rank")
+        .where("own")
+        .select("neighbour_id", "neighbour_site", time, value, "neighbours", "middle")
+        .withColumnsRenamed({"neighbour_id": "station_id", "neighbour_site": "site"})
     )

@@ -199,4 +199,5 @@ def test_neighbour_medians_leave_the_station_out(spark, sites, dice, monkeypatch
     compared = medians.neighbour_medians(
         located.join(stations, "station_id"), proximity.site_links(stations, 15), "hour", "mean"
     )
-    assert_rows(compared.drop("site"), expected)
+    placed = compared.select("*", "site.*").drop("site")
+    assert_rows(placed, [(*row, *sites[row[0]]) for row in expected])
