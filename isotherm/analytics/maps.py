@@ -11,7 +11,7 @@ from isotherm.analytics.summaries import HOT_DEGREES
 from isotherm.functions import clock, geo
 from isotherm.functions.evaluation import with_pinned
 from isotherm.operators.components import with_components
-from isotherm.operators.proximity import with_cubes_in_reach
+from isotherm.operators.crowds import close_cube, linked_cubes
 from isotherm.operators.readings import (
     daily_highs,
     hourly_means,
@@ -115,21 +115,15 @@ def heat_regions(
     The grid is so fine that all stations of a cube are linked anyway. The graph therefore has a
     node per cube and day, and two cubes need only one pair in reach, however crowded they are.
     """
-    side_km = 0.99 * link_km / math.sqrt(3)
-    hot_days = daily_highs(stored.where(F.col("temperature") >= degrees))
-    node = F.struct("local_day", geo.cube(F.col("site"), side_km).alias("cube"))
-    hot = materialize(hot_days.join(positions(stored), "station_id").withColumn("node", node))
 
-    # Few bytes here become many pairs, so the number of tasks is not left to adaptive execution.
-    sites = hot.select("node", "site").distinct().repartition(task_count(hot.sparkSession), "site")
-    reached = with_cubes_in_reach(sites, link_km, side_km).select(
-        F.col("node").alias("a"), F.struct("node.local_day", "cube").alias("b"), "site"
-    )
-    occupants = sites.select(F.col("node").alias("occupied"), F.col("site").alias("occupant"))
-    in_reach = geo.distance_km(F.col("site"), F.col("occupant")) <= link_km
-    edges = reached.where(F.col("a") < F.col("b")).join(
-        occupants, (F.col("b") == F.col("occupied")) & in_reach, "left_semi"
-    )
+    def node(cube: Column) -> Column:
+        return F.struct("local_day", cube.alias("cube"))
+
+    hot_days = daily_highs(stored.where(F.col("temperature") >= degrees))
+    hot = materialize(hot_days.join(positions(stored), "station_id"))
+    hot = hot.withColumn("node", node(close_cube(F.col("site"), link_km)))
+    links = linked_cubes(hot.select("local_day", "site").distinct(), link_km, "local_day")
+    edges = links.select(*(node(F.col(end)).alias(end) for end in ("a", "b")))
 
     members = with_components(hot, "node", edges)
     regions = members.groupBy("component").agg(

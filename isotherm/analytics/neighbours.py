@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from isotherm.functions import clock, geo
 from isotherm.operators import proximity
+from isotherm.operators.crowds import pool_links
 from isotherm.operators.medians import neighbour_medians
 from isotherm.operators.readings import day_profiles, hourly_means, positions
 from isotherm.session import task_count
@@ -33,7 +34,7 @@ def neighbour_check(
     """Mark the station hours whose mean is more than `tolerance` off their neighbours' median."""
     stations = materialize(positions(stored))
     located = hourly_means(stored).join(stations, "station_id")
-    compared = neighbour_medians(located, proximity.site_links(stations, radius_km), "hour", "mean")
+    compared = neighbour_medians(located, pool_links(stations, radius_km), "hour", "mean")
     difference = F.round(F.abs(F.col("mean") - F.col("neighbour_median")), 6)
     return compared.where(F.col("neighbours") >= min_neighbours).select(
         "station_id",

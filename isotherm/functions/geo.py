@@ -24,6 +24,11 @@ def distance_km(a: Column, b: Column) -> Column:
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(haversine, F.lit(1.0))))
 
 
+def chord_km(surface_km: float) -> float:
+    """The straight line between two sites that are this far apart over the surface."""
+    return 2 * EARTH_RADIUS_KM * math.sin(min(surface_km / EARTH_RADIUS_KM, math.pi) / 2)
+
+
 def cartesian(place: Column) -> dict[str, Column]:
     """A site's coordinates in km from the centre of the earth, by axis.
 

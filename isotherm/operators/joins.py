@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from isotherm.operators.series import event_series
 from isotherm.session import task_count
@@ -29,7 +30,7 @@ def lane(columns: Sequence[str], lanes: Column | int) -> Column:
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows to a flat table with one row per key. Rows that are wholly equal stay together.
+    """Join rows to a table without hot keys of its own. Rows that are wholly equal stay together.
 
     A small `lookup` is broadcast. Otherwise `rows` is read once more to count its keys, and the
     lookup rows of the hot ones are repeated for each lane. `lookup` is read twice either way.
@@ -78,7 +79,17 @@ def join_as_of(
 
 
 def _size_in_bytes(table: DataFrame) -> int:
-    fixed = F.lit(8 * (len(table.columns) + 1)).cast("long")
-    texts = (F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind == "string")
-    (size,) = table.agg(F.zeroifnull(F.sum(sum(texts, fixed)))).first()
+    (size,) = table.agg(F.zeroifnull(F.sum(_bytes_of(F.struct("*"), table.schema)))).first()
     return size
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """A word for every value, and the length of every text, however deeply they are nested."""
+    word = F.lit(8).cast("long")
+    if isinstance(kind, StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), word)
+    if isinstance(kind, StringType | BinaryType):
+        return word + F.zeroifnull(F.octet_length(value))
+    if isinstance(kind, ArrayType | MapType):
+        raise TypeError(f"cannot measure a lookup column of type {kind.simpleString()}")
+    return word

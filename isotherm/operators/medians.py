@@ -13,9 +13,6 @@ from isotherm.sources.workspace import materialize
 # The most stations whose values are gathered in one row, which then has under a megabyte.
 LARGEST_PACKED_POOL = 2000
 
-# Once a pool has more stations than this, it pays to look for sites that can share one.
-_WORTH_SHARING = 200
-
 # This many consecutive times of a station travel in one row.
 _SLOTS = 24
 
@@ -50,17 +47,13 @@ def neighbour_medians(values: DataFrame, links: DataFrame, time: str, value: str
     """Beside each station's `value`, the exact median of the other stations in reach at that time.
 
     `values` has `station_id`, `site`, an integer `time` and a non-null `value`; `links` comes from
-    `proximity.site_links`. Returns those columns with `neighbours` and `neighbour_median`, which is
-    null without neighbours.
+    `proximity.site_links` or `crowds.pool_links`. Returns those columns with `neighbours` and
+    `neighbour_median`, which is null without neighbours.
 
     All stations of a site share one sorted pool. Leaving a station out of it shifts the middle by
     one place at most, so three values of the pool answer for all of them and no pairs are formed.
     """
     (largest,) = links.agg(F.zeroifnull(F.max("pool"))).first()
-    if largest > _WORTH_SHARING:
-        links = _shared_pools(links)
-    else:
-        links = links.withColumn("own", F.col("site") == F.col("neighbour_site"))
     crowded = F.col("pool") > LARGEST_PACKED_POOL
     pooled = _pooled_in_arrays(values, links.where(~crowded), time, value)
     if largest > LARGEST_PACKED_POOL:
@@ -75,19 +68,6 @@ def neighbour_medians(values: DataFrame, links: DataFrame, time: str, value: str
     return pooled.withColumn("neighbour_median", median).drop("middle")
 
 
-def _shared_pools(links: DataFrame) -> DataFrame:
-    """Of the sites that reach the very same sites, as most in a tight cluster do, keep only one.
-
-    `own` marks the links to the sites that it answers for. Sets are compared by 128-bit digests.
-    """
-    digests = (F.bit_xor(F.xxhash64(F.lit(seed), "neighbour_site")) for seed in range(2))
-    reaches = links.groupBy("site").agg(F.array(*digests).alias("reach"))
-    heads = reaches.groupBy("reach").agg(F.min("site").alias("site"))
-    own = as_neighbours(reaches).join(heads, "reach").withColumn("own", F.lit(True))
-    kept = links.join(heads, "site", "left_semi")
-    return materialize(kept.join(own.drop("reach"), ["site", "neighbour_site"], "left"))
-
-
 def _middle_start(neighbours: Column) -> Column:
     """Where in a sorted pool the three `middle` values begin, counted from 0."""
     return F.greatest(F.shiftright(neighbours - 1, 1), F.lit(0))

@@ -64,12 +64,14 @@ def site_links(stations: DataFrame, radius_km: float) -> DataFrame:
     """Each distinct `site` with every `neighbour_site` in reach, itself included.
 
     Stations that share coordinates share a site, so a crowd on one spot adds no links. `pool` is
-    the number of stations in reach of the site. The links are materialized.
+    the number of stations in reach of the site, and `own` marks its link to itself. The links are
+    materialized. Where distinct sites may crowd, use `crowds.pool_links`.
     """
     sites = stations.groupBy("site").count()
     pool = F.sum("count").over(Window.partitionBy("site")).alias("pool")
     links = join_nearby(sites.select("site"), as_neighbours(sites), radius_km)
-    return materialize(links.select("site", "neighbour_site", pool))
+    own = (F.col("site") == F.col("neighbour_site")).alias("own")
+    return materialize(links.select("site", "neighbour_site", pool, own))
 
 
 def nearest(stations: DataFrame, count: int, radius_km: float) -> DataFrame:

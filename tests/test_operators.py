@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from isotherm.functions import geo, search
-from isotherm.operators import joins, medians, proximity
+from isotherm.operators import crowds, joins, medians, proximity
 from isotherm.operators.components import with_components
 from isotherm.operators.series import BLOCK, Series, poll_series
 from isotherm.session import settings_applied
@@ -125,6 +125,14 @@ def test_a_large_lookup_spreads_a_hot_key_over_the_tasks(spark, monkeypatch):
     assert sum(loads) == 1000 and max(loads) < 300
 
 
+def test_nested_text_counts_towards_the_size_of_a_broadcast(spark, monkeypatch, capsys):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
+    for length, broadcast in [(10, True), (2000, False)]:
+        lookup = spark.range(1).withColumn("nested", F.struct(F.lit("x" * length).alias("text")))
+        joins.join_lookup(spark.range(5), lookup, ["id"]).explain()
+        assert ("SortMergeJoin" not in capsys.readouterr().out) == broadcast
+
+
 def test_components_of_a_long_chain_a_hub_and_a_lone_node(spark, dice):
     chain = dice.sample(range(100), 100)
     edges = [*zip(chain, chain[1:]), *((150, spoke) for spoke in range(100, 200)), (200, 200)]
@@ -180,7 +188,10 @@ def test_nearest_stations(spark, sites):
 
 
 @pytest.mark.parametrize("packed_pool", [0, 100, medians.LARGEST_PACKED_POOL])
-def test_neighbour_medians_leave_the_station_out(spark, sites, dice, monkeypatch, packed_pool):
+@pytest.mark.parametrize("linked", [proximity.site_links, crowds.pool_links])
+def test_neighbour_medians_leave_the_station_out(
+    spark, sites, dice, monkeypatch, linked, packed_pool
+):
     monkeypatch.setattr(medians, "LARGEST_PACKED_POOL", packed_pool)
     values = {
         (station_id, hour): float(dice.randrange(40))
@@ -197,7 +208,50 @@ def test_neighbour_medians_leave_the_station_out(spark, sites, dice, monkeypatch
     rows = [(*key, value) for key, value in values.items()]
     located = table(spark, rows, "station_id STRING, hour BIGINT, mean DOUBLE")
     compared = medians.neighbour_medians(
-        located.join(stations, "station_id"), proximity.site_links(stations, 15), "hour", "mean"
+        located.join(stations, "station_id"), linked(stations, 15), "hour", "mean"
     )
     placed = compared.select("*", "site.*").drop("site")
     assert_rows(placed, [(*row, *sites[row[0]]) for row in expected])
+
+
+def test_the_links_of_a_tight_crowd_grow_with_its_size_not_with_its_pairs(spark, dice):
+    crowd = {f"S{n}": (dice.gauss(1, 0.002), dice.gauss(100, 0.002)) for n in range(3000)}
+    # The rim of this station's reach runs through the middle of the crowd.
+    stations = stations_at(spark, {**crowd, "outsider": (1 + 15 / geo.KM_PER_DEGREE, 100.0)})
+    links = crowds.pool_links(stations, 15)
+    assert links.count() < 3 * len(crowd)
+    assert links.where("own").count() == len(crowd) + 1
+
+
+@pytest.mark.parametrize(
+    "crowd, broadcast_bytes",
+    [(10**6, joins.BROADCAST_BYTES), (crowds.CROWD, joins.BROADCAST_BYTES), (crowds.CROWD, 0)],
+    ids=["pairs", "cells", "cells without broadcasts"],
+)
+def test_linked_cubes(spark, sites, dice, monkeypatch, crowd, broadcast_bytes):
+    monkeypatch.setattr(crowds, "CROWD", crowd)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+
+    def row_of_sites(km_north):
+        return [(30 + km_north / geo.KM_PER_DEGREE, dice.uniform(50, 50.01)) for _ in range(150)]
+
+    days = [
+        set(sites.values()),
+        row_of_sites(0) + row_of_sites(15.001),
+        row_of_sites(0) + row_of_sites(15.001) + row_of_sites(14.999)[:1],
+    ]
+    rows = [(day, *place) for day, places in enumerate(days) for place in places]
+    placed = table(spark, rows, "day INT, latitude DOUBLE, longitude DOUBLE").select(
+        "day", geo.site(F.col("latitude"), F.col("longitude")).alias("site")
+    )
+    homes = placed.withColumn("cube", crowds.close_cube(F.col("site"), 15))
+    cube = {row[:2]: row[2:] for row in rows_of(homes.select("site.*", "cube.*"))}
+    expected = {
+        (day, *cube[here], *cube[there])
+        for day, places in enumerate(days)
+        for here in places
+        for there in places
+        if cube[here] < cube[there] and distance_km(here, there) <= 15
+    }
+    links = crowds.linked_cubes(placed, 15, "day")
+    assert_rows(links.select("day", "a.*", "b.*").distinct(), list(expected))
