@@ -1 +1 @@
-"""The main flow: polled responses to topic messages to the readings table."""
+"""The main flow: feeds to landed responses to topic messages to the readings table."""

@@ -1,5 +1,8 @@
 """The declared shape of the data at every stage. Nothing is ever inferred."""
 
+# An endpoint to poll.
+FEED = "feed_id BIGINT, url STRING"
+
 # One poll of a feed. A null status stands for a network failure.
 RESPONSE = "poll_id BIGINT, feed_id BIGINT, polled_at TIMESTAMP, status_code INT, body STRING"
 
