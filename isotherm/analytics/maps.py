@@ -25,7 +25,7 @@ from isotherm.sources.workspace import materialize
 POINTS_PER_DEGREE = 20
 
 # A station on top of a grid point counts as this far away, so that its weight stays finite.
-_CLOSEST_KM = 0.1
+CLOSEST_KM = 0.1
 
 # Stations of one tile are interpolated in the same task, which so finishes most of its points.
 _TILE_KM = 200.0
@@ -72,7 +72,7 @@ def temperature_map(stored: DataFrame, radius_km: float = NEIGHBOUR_KM) -> DataF
     tiled = located.repartition(
         task_count(stored.sparkSession), "hour", geo.cube(F.col("site"), _TILE_KM)
     )
-    weight = 1 / F.pow(F.greatest("distance_km", F.lit(_CLOSEST_KM)), 2)
+    weight = 1 / F.pow(F.greatest("distance_km", F.lit(CLOSEST_KM)), 2)
     return (
         with_grid_points(tiled, radius_km)
         .groupBy(clock.start_of_hour("hour").alias("hour_start"), "grid_y", "grid_x")

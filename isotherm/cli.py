@@ -10,19 +10,22 @@ from datetime import date, datetime
 from functools import partial
 from inspect import signature
 
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
+from isotherm import schemas
 from isotherm.analytics import maps, neighbours, sketches, summaries, timeseries
 from isotherm.audits import feeds, reconciliation
 from isotherm.audits.table import id_variants, table_health
-from isotherm.audits.topic import offset_audit, schema_drift
+from isotherm.audits.topic import offset_audit, schema_drift, station_claims
 from isotherm.functions.clock import LOCAL_ZONE, SECOND
-from isotherm.ingest import consumer, flow, producer
+from isotherm.ingest import consumer, flow, poller, producer
 from isotherm.maintenance import backfill, identities, layout, merge, retention, stations
 from isotherm.maintenance.salvage import salvaged_readings
-from isotherm.models import clusters, cycles, homogenisation, kriging
+from isotherm.models import clusters, cycles, faults, forecasts, homogenisation, imputation, kriging
 from isotherm.plans import all_plans
 from isotherm.session import build_session
+from isotherm.sources.parts import PartFolder
 from isotherm.sources.responses import read_responses, stream_responses
 from isotherm.sources.table import NAMESPACE, TABLE_NAME, ReadingsTable, cassandra_table
 from isotherm.sources.topic import TOPIC_NAME, FolderTopic, KafkaTopic, Topic
@@ -48,7 +51,7 @@ STREAM_JOBS = {
     "chatty-stations": traffic.ChattyStations,
 }
 
-# A report gets what its parameters name: `responses`, `messages` or `stored`.
+# A report gets the `REPORT_INPUTS` that its parameters name.
 REPORTS = {
     "deliveries": producer.delivery_report,
     "outages": feeds.feed_outages,
@@ -58,11 +61,13 @@ REPORTS = {
     "lineage": feeds.station_lineage,
     "offsets": offset_audit,
     "schema-drift": schema_drift,
+    "station-claims": station_claims,
     "salvage": salvaged_readings,
     "lost-messages": reconciliation.responses_against_topic,
     "lost-rows": reconciliation.topic_against_table,
     "health": table_health,
     "id-variants": id_variants,
+    "latest": summaries.latest_conditions,
     "hourly-stats": summaries.hourly_station_stats,
     "daily-extremes": summaries.daily_station_extremes,
     "normals": summaries.diurnal_normals,
@@ -80,6 +85,8 @@ REPORTS = {
     "neighbour-correlation": neighbours.neighbour_correlation,
     "map": maps.temperature_map,
     "kriged-map": kriging.kriged_map,
+    "variogram": kriging.variogram_report,
+    "map-validation": kriging.cross_validation,
     "areas": maps.area_rollup,
     "heat-regions": maps.heat_regions,
     "levels": cycles.station_levels,
@@ -87,6 +94,10 @@ REPORTS = {
     "microclimates": clusters.climate_clusters,
     "level-shifts": homogenisation.level_shifts,
     "homogenised": homogenisation.homogenise,
+    "next-hour": forecasts.forecast_next_hour,
+    "day-ahead": forecasts.forecast_day_ahead,
+    "imputation": imputation.impute_from_neighbours,
+    "fault-backtest": faults.score_labels,
 }
 
 Options = Callable[[ArgumentParser], object]
@@ -226,6 +237,44 @@ def _instant(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=LOCAL_ZONE)
 
 
+def _moment(spark: SparkSession, args: Namespace) -> datetime:
+    if not args.at:
+        raise SystemExit("this job needs --at")
+    return args.at
+
+
+def _labels(spark: SparkSession, args: Namespace) -> DataFrame:
+    if not args.labels:
+        raise SystemExit("this job needs --labels")
+    return spark.read.schema(schemas.FAULT_LABEL).parquet(args.labels)
+
+
+REPORT_INPUTS = {
+    "responses": _responses,
+    "messages": _messages,
+    "stored": _stored,
+    "labels": _labels,
+    "versions": lambda spark, args: stations.station_versions(_responses(spark, args)),
+    "moment": _moment,
+    "cutoff": _moment,
+    "first_day": lambda spark, args: _moment(spark, args).astimezone(LOCAL_ZONE).date(),
+}
+
+
+@_command(
+    "poll",
+    _option("--feeds", required=True, metavar="CSV", help="with the header feed_id,url"),
+    _folder("--responses", "where polled responses land"),
+    _PROGRESS,
+    _pace_options(producer.PRODUCER_PACE),
+)
+def _poll(spark: SparkSession, args: Namespace) -> None:
+    """Request every feed again and again, and land the responses."""
+    listed = spark.read.csv(args.feeds, schemas.FEED, header=True, enforceSchema=False)
+    landing = PartFolder(spark, args.responses, schemas.RESPONSE)
+    poller.run_poller(listed, landing, args.progress, _pace(args))
+
+
 @_command("publish", *_RESPONSES, _topic_options)
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Publish all landed responses in one batch."""
@@ -283,14 +332,37 @@ def _read(spark: SparkSession, args: Namespace) -> DataFrame:
     "report",
     _option("name", choices=REPORTS, metavar="NAME", help="one of: %(choices)s"),
     *_ANY_INPUT,
+    _folder("--labels", "verdicts on station days, as Parquet", required=False),
+    _option("--at", type=_instant, help="the moment of a report, or from which a model predicts"),
     _result_options,
 )
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Compute a report from the landed responses, the topic or the table."""
     report = REPORTS[args.name]
-    readers = {"responses": _responses, "messages": _messages, "stored": _stored}
-    needed = readers.keys() & signature(report).parameters.keys()
-    return report(**{name: readers[name](spark, args) for name in needed})
+    needed = [name for name in signature(report).parameters if name in REPORT_INPUTS]
+    return report(**{name: REPORT_INPUTS[name](spark, args) for name in needed})
+
+
+@_command(
+    "train-faults",
+    _table_options,
+    _folder("--labels", "verdicts on station days, as Parquet"),
+    _folder("--model", "a new folder for the model"),
+)
+def _train_faults(spark: SparkSession, args: Namespace) -> None:
+    """Learn from labelled station days to recognise faulty sensors, and save the model."""
+    model = faults.train(_stored(spark, args), _labels(spark, args))
+    if model is None:
+        raise SystemExit("the labels must hold both faulty and sound days")
+    model.save(args.model)
+
+
+@_command(
+    "score-faults", _table_options, _folder("--model", "made by train-faults"), _result_options
+)
+def _score_faults(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Give every station day a fault score, and name its main symptom."""
+    return faults.watchlist(_stored(spark, args), LogisticRegressionModel.load(args.model))
 
 
 @_command("catch-up", _topic_options, _table_options)

@@ -1,10 +1,14 @@
-"""Recognising the days on which a sensor was faulty, from labelled examples."""
+"""Recognising the days on which a sensor was faulty, from labelled examples.
+
+`score_labels` is the backtest. In daily use, `train` fits a model that is saved like any of Spark
+ML, and `watchlist` applies it to all station days, labelled or not.
+"""
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotherm.analytics.neighbours import NEIGHBOUR_KM, patch_positions
@@ -14,6 +18,18 @@ from isotherm.operators.medians import neighbour_medians
 from isotherm.operators.readings import error_code, hourly_means, keyed, with_anomaly
 from isotherm.sources.workspace import materialize
 
+# The columns of `symptoms`, in the order of a model's coefficients.
+SYMPTOMS = (
+    "mean_residual",
+    "warmest_residual",
+    "coldest_residual",
+    "residual_spread",
+    "hours_off",
+    "roughness",
+    "hours_frozen",
+    "error_codes",
+)
+
 _STATION_DAY = ["station_id", "local_day"]
 
 
@@ -58,23 +74,65 @@ def symptoms(stored: DataFrame, radius_km: float = NEIGHBOUR_KM) -> DataFrame:
     return measured.join(errors, _STATION_DAY, "full").fillna(0)
 
 
-def score_labels(stored: DataFrame, labels: DataFrame, first_day: date) -> DataFrame:
-    """Train on the labels before `first_day`, and give the others a `score` between 0 and 1.
+def train(stored: DataFrame, labels: DataFrame) -> LogisticRegressionModel | None:
+    """Fit a model to the labels; None if they do not hold both verdicts."""
+    return _fit(_examples(symptoms(stored), labels))
 
-    Logistic regression has one optimum, so scores do not depend on partitioning. If the training
-    labels do not hold both verdicts, the score just grows with the symptoms.
+
+def watchlist(stored: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
+    """Every station day's `score`, and the `main_symptom`, which raises it most; null if none does.
+
+    Without a model, the score just grows with the symptoms.
     """
-    measured = symptoms(stored)
-    scaled = [F.log1p(F.zeroifnull(name)) for name in measured.columns if name not in _STATION_DAY]
-    examples = materialize(labels.join(measured, _STATION_DAY, "left"))
-    examples = examples.withColumn("features", array_to_vector(F.array(*scaled)))
-    training = examples.where(F.col("local_day") < first_day)
-    scored = examples.where(F.col("local_day") >= first_day)
-
-    if training.select("faulty").distinct().count() == 2:
-        learner = LogisticRegression(regParam=0.02, tol=1e-9)
-        model = learner.fit(training.withColumn("label", F.col("faulty").cast("double")))
-        scored, score = model.transform(scored), vector_to_array(F.col("probability"))[1]
-    else:
-        score = 1 - F.exp(-sum(scaled) / len(scaled))
-    return scored.select("label_id", *_STATION_DAY, "faulty", score.alias("score"))
+    return _explained(symptoms(stored), model)
+
+
+def train_and_watch(stored: DataFrame, labels: DataFrame) -> DataFrame:
+    """The `watchlist` of a model that is trained on the spot. Symptoms are measured only once."""
+    measured = materialize(symptoms(stored))
+    return _explained(measured, _fit(_examples(measured, labels)))
+
+
+def score_labels(stored: DataFrame, labels: DataFrame, first_day: date) -> DataFrame:
+    """Train on the labels before `first_day`, and give the others a `score` between 0 and 1."""
+    examples, held_out = _examples(symptoms(stored), labels), F.col("local_day") >= first_day
+    scored = _scored(examples.where(held_out), _fit(examples.where(~held_out)))
+    return scored.select("label_id", *_STATION_DAY, "faulty", "score")
+
+
+def _examples(measured: DataFrame, labels: DataFrame) -> DataFrame:
+    return materialize(labels.join(measured, _STATION_DAY, "left"))
+
+
+def _severities() -> list[Column]:
+    return [F.log1p(F.zeroifnull(name)) for name in SYMPTOMS]
+
+
+def _with_features(days: DataFrame) -> DataFrame:
+    return days.withColumn("features", array_to_vector(F.array(*_severities())))
+
+
+def _fit(examples: DataFrame) -> LogisticRegressionModel | None:
+    """Logistic regression has one optimum, so the model does not depend on partitioning."""
+    if examples.select("faulty").distinct().count() < 2:
+        return None
+    labelled = _with_features(examples).withColumn("label", F.col("faulty").cast("double"))
+    return LogisticRegression(regParam=0.02, tol=1e-9).fit(labelled)
+
+
+def _scored(days: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
+    if model is None:
+        return days.withColumn("score", 1 - F.exp(-sum(_severities()) / len(SYMPTOMS)))
+    scored = model.transform(_with_features(days))
+    return scored.withColumn("score", vector_to_array(F.col("probability"))[1])
+
+
+def _explained(days: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
+    weights = model.coefficients.toArray().tolist() if model else [1.0] * len(SYMPTOMS)
+    effects = (
+        F.struct((weight * severity).alias("effect"), F.lit(name).alias("name"))
+        for name, weight, severity in zip(SYMPTOMS, weights, _severities(), strict=True)
+    )
+    strongest = F.greatest(*effects)
+    main_symptom = F.when(strongest["effect"] > 0, strongest["name"]).alias("main_symptom")
+    return _scored(days, model).select(*_STATION_DAY, "score", main_symptom)

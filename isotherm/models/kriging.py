@@ -13,10 +13,10 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.analytics.maps import with_grid_points
+from isotherm.analytics.maps import CLOSEST_KM, with_grid_points
 from isotherm.analytics.neighbours import NEIGHBOUR_KM, PATCH_KM, paired_hours
 from isotherm.functions import clock, geo
 from isotherm.operators import proximity
@@ -32,6 +32,17 @@ LAG_BIN_KM = 3.0
 # Readings come in tenths of a degree, and a nugget above zero keeps every system solvable.
 _LEAST_NUGGET = 0.001
 
+# A normal error is within this many standard deviations 95 times in 100.
+_BAND = 1.96
+
+_SOLVED = {
+    "hour_of_day": "BIGINT",
+    "patches": "BIGINT",
+    "temperature": "DOUBLE",
+    "uncertainty": "DOUBLE",
+    "inverse_distance": "DOUBLE",
+}
+
 
 @dataclass(frozen=True)
 class Variogram:
@@ -55,22 +66,40 @@ def kriged_map(stored: DataFrame, radius_km: float = NEIGHBOUR_KM) -> DataFrame:
     """
     patches, profiles = _patches(stored)
     model = fit_variogram(_lag_bins(patches, profiles, 2 * radius_km))
-    position = F.array(*geo.cartesian(F.col("site")).values()).alias("position")
-    source = F.struct(position, "distance_km", "stations", "means")
-    sources = (
-        with_grid_points(profiles.join(patches, "station_id"), radius_km)
-        .repartition(task_count(stored.sparkSession), "grid_y", "grid_x", "day")
-        .groupBy("grid_y", "grid_x", "day")
-        .agg(F.collect_list(source).alias("sources"))
+    reached = with_grid_points(profiles.join(patches, "station_id"), radius_km)
+    return _kriged(reached, ["grid_y", "grid_x"], model).select(
+        _hour_start(), "grid_y", "grid_x", "patches", "temperature", "uncertainty"
     )
-    solved = sources.mapInArrow(
-        partial(_krige_batches, model),
-        "grid_y INT, grid_x INT, day INT, hour_of_day BIGINT, "
-        "patches BIGINT, temperature DOUBLE, uncertainty DOUBLE",
+
+
+def cross_validation(stored: DataFrame, radius_km: float = NEIGHBOUR_KM) -> DataFrame:
+    """Per local day, how well each patch's hours are estimated from the other patches in reach.
+
+    `covered` is the share of those hours within the 95% band of the uncertainty, and so should be
+    near 0.95. `inverse_distance_error` is the mean error of that simpler rule on the same hours.
+    """
+    patches, profiles = _patches(stored)
+    model = fit_variogram(_lag_bins(patches, profiles, 2 * radius_km))
+    others = proximity.as_neighbours(patches.drop("stations"))
+    reached = (
+        proximity.join_nearby(patches, others, radius_km)
+        .where(F.col("station_id") != F.col("neighbour_id"))
+        .join(profiles, "station_id")
     )
-    hour_start = clock.start_of_hour(clock.first_hour("day") + F.col("hour_of_day"))
-    return solved.select(
-        hour_start.alias("hour_start"), "grid_y", "grid_x", "patches", "temperature", "uncertainty"
+    actual = F.get("means", F.col("hour_of_day").cast("int"))
+    error = F.col("temperature") - actual
+    return (
+        _kriged(reached, ["neighbour_id"], model)
+        .join(proximity.as_neighbours(profiles), ["neighbour_id", "day"])
+        .where(actual.isNotNull())
+        .groupBy(F.date_from_unix_date("day").alias("local_day"))
+        .agg(
+            F.count("*").alias("patch_hours"),
+            F.avg(error).alias("bias"),
+            F.avg(F.abs(error)).alias("mean_error"),
+            F.avg(F.abs(F.col("inverse_distance") - actual)).alias("inverse_distance_error"),
+            F.avg((F.abs(error) <= _BAND * F.col("uncertainty")).cast("int")).alias("covered"),
+        )
     )
 
 
@@ -100,6 +129,24 @@ def fit_variogram(bins: DataFrame) -> Variogram:
     return Variogram(max(nugget, _LEAST_NUGGET), best - nugget, float(range_km.flat[row]))
 
 
+def _hour_start() -> Column:
+    return clock.start_of_hour(clock.first_hour("day") + F.col("hour_of_day")).alias("hour_start")
+
+
+def _kriged(reached: DataFrame, target: list[str], model: Variogram) -> DataFrame:
+    """Estimate each target's hours from the day profiles that have `reached` it."""
+    key = [*target, "day"]
+    position = F.array(*geo.cartesian(F.col("site")).values()).alias("position")
+    source = F.struct(position, "distance_km", "stations", "means")
+    sources = (
+        reached.repartition(task_count(reached.sparkSession), *key)
+        .groupBy(key)
+        .agg(F.collect_list(source).alias("sources"))
+    )
+    solved = (F.lit(None).cast(kind).alias(name) for name, kind in _SOLVED.items())
+    return sources.mapInArrow(partial(_krige_batches, model), sources.select(*key, *solved).schema)
+
+
 def _patches(stored: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Patches as stand-in stations: their sites and usual station counts, and day profiles."""
     located = hourly_means(stored).join(positions(stored), "station_id")
@@ -166,6 +213,11 @@ def krige_day(
     return hours, present.sum(axis=1), (weights * values).sum(axis=1), np.sqrt(variance)
 
 
+def _inverse_distance(distance_km: np.ndarray, means: np.ndarray) -> np.ndarray:
+    weights = np.maximum(distance_km, CLOSEST_KM) ** -2
+    return weights @ np.nan_to_num(means) / (weights @ ~np.isnan(means))
+
+
 def _krige_batches(model: Variogram, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
         sources = batch["sources"].flatten()
@@ -176,10 +228,12 @@ def _krige_batches(model: Variogram, batches: Iterator[pa.RecordBatch]) -> Itera
             sources.field("means").flatten().to_numpy(zero_copy_only=False).reshape(-1, 24),
         )
         cuts = np.cumsum(batch["sources"].value_lengths())[:-1]
-        days = [krige_day(model, *point) for point in zip(*(np.split(f, cuts) for f in fields))]
+        days = []
+        for position, distance_km, stations, means in zip(*(np.split(f, cuts) for f in fields)):
+            hours, *solved = krige_day(model, position, distance_km, stations, means)
+            days.append((hours, *solved, _inverse_distance(distance_km, means[:, hours])))
         owners = np.repeat(np.arange(len(days)), [len(day[0]) for day in days])
         result = batch.drop_columns("sources").take(owners)
-        names = ("hour_of_day", "patches", "temperature", "uncertainty")
-        for name, parts in zip(names, zip(*days)):
+        for name, parts in zip(_SOLVED, zip(*days)):
             result = result.append_column(name, pa.array(np.concatenate(parts)))
         yield result

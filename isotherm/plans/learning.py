@@ -61,7 +61,18 @@ def temperature_variogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return kriging.variogram_report(Dataset(spark, data_dir).stored())
 
 
+def kriging_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the error and calibration of the kriged map at places that it was not shown."""
+    return kriging.cross_validation(Dataset(spark, data_dir).stored())
+
+
 def sensor_fault_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fault score for each held-out label, learnt from the earlier ones."""
     data = Dataset(spark, data_dir)
     return faults.score_labels(data.stored(), data.fault_labels(), HOLDOUT.date())
+
+
+def sensor_fault_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A fault score and its main symptom for every station day, learnt from all labels."""
+    data = Dataset(spark, data_dir)
+    return faults.train_and_watch(data.stored(), data.fault_labels())

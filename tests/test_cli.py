@@ -1,19 +1,34 @@
 """The command line, driven the way a scheduler would."""
 
+import json
 import subprocess
 import sys
 import uuid
+from datetime import date
+from functools import partial
 from inspect import signature
 from pathlib import Path
 
 import pytest
 
-from isotherm import cli
+from isotherm import cli, schemas
+from isotherm.ingest import poller
 from isotherm.maintenance.retention import hourly_archive
 from isotherm.sources.dataset import Dataset
 from isotherm.streaming.windows import ReportingSessions
-from tests.building import MIDNIGHT, poll, reading, responses_frame, snapshot, station
+from tests.building import (
+    MIDNIGHT,
+    at,
+    poll,
+    reading,
+    responses_frame,
+    snapshot,
+    station,
+    stored_frame,
+    table,
+)
 from tests.comparing import assert_matches_sql, assert_rows
+from tests.weather import SITES, warmed, weather_rows
 
 BODY = snapshot([station("A"), station("B")], [reading("A", 33.0), reading("B")])
 
@@ -21,11 +36,11 @@ BODY = snapshot([station("A"), station("B")], [reading("A", 33.0), reading("B")]
 @pytest.fixture
 def run(spark, tmp_path):
     """Runs a command line in which `~` is the test's folder, and returns its result if asked."""
-    table = f"--table cli.readings_{uuid.uuid4().hex} --location ~/table"
+    place = f"--table cli.readings_{uuid.uuid4().hex} --location ~/table"
 
     def run_line(line, result=False):
         output = f"{tmp_path}/{uuid.uuid4().hex}"
-        words = [word.replace("~", str(tmp_path)) for word in line.replace("TABLE", table).split()]
+        words = [word.replace("~", str(tmp_path)) for word in line.replace("TABLE", place).split()]
         cli.main(words + ["--output", output] * result, spark)
         return spark.read.parquet(output) if result else None
 
@@ -66,6 +81,34 @@ def test_a_streaming_job_can_be_run_and_read(run):
     assert_rows(conditions.select("station_id", "temperature"), [("A", 33.0), ("B", 25.0)])
 
 
+def test_polled_feeds_reach_the_table_and_the_dated_reports(run, tmp_path, monkeypatch):
+    answers = {"https://feed.example/now": (200, json.dumps(BODY))}
+    monkeypatch.setattr(poller, "run_poller", partial(poller.run_poller, client=answers.get))
+    (tmp_path / "feeds.csv").write_text("feed_id,url\n7,https://feed.example/now\n")
+    run("poll --feeds ~/feeds.csv --responses ~/polled --progress ~/poller --drain")
+    run("ingest --responses ~/polled --topics ~/topics TABLE --progress ~/progress")
+    latest = run("report latest TABLE --at 2025-03-19T03:00", result=True)
+    assert_rows(latest.select("temperature", "stale"), [(33.0, True), (25.0, True)])
+    assert run("report day-ahead TABLE --at 2025-03-19T16:00Z", result=True).count() == 2 * 24
+    claims = run("report station-claims --responses ~/polled --topics ~/topics", result=True)
+    assert_rows(claims.select("station_id", "status"), [("A", "same"), ("B", "same")])
+    with pytest.raises(SystemExit, match="--at"):
+        run("report latest TABLE")
+
+
+def test_a_saved_fault_model_finds_a_day_that_nobody_labelled(run, spark, tmp_path):
+    rows, faulty = warmed(weather_rows(), 4, at(30), at(42), "S9"), ("S2", "S7", "S12")
+    for name in faulty:
+        rows = warmed(rows, 4, at(6), at(18), name)
+    labels = [(n, name, date(2025, 3, 19), name in faulty) for n, name in enumerate(SITES)]
+    stored_frame(spark, rows).write.parquet(str(tmp_path / "table"))
+    table(spark, labels, schemas.FAULT_LABEL).write.parquet(str(tmp_path / "labels"))
+    run("train-faults TABLE --labels ~/labels --model ~/model")
+    suspects = run("score-faults TABLE --model ~/model", result=True).where("score > 0.5")
+    expected = [("S9", date(2025, 3, 20)), *((name, date(2025, 3, 19)) for name in faulty)]
+    assert_rows(suspects.select("station_id", "local_day"), expected)
+
+
 def test_a_plan_runs_by_name(run, awkward_dir):
     health = run(f"plan table_health {awkward_dir}", result=True)
     assert_matches_sql(health, "table_health", awkward_dir)
@@ -88,7 +131,7 @@ def test_a_mistyped_folder_does_not_read_as_an_empty_one(run, line):
 def test_a_report_needs_nothing_but_its_input(name):
     parameters = signature(cli.REPORTS[name]).parameters.values()
     required = {parameter.name for parameter in parameters if parameter.default is parameter.empty}
-    assert required <= {"responses", "messages", "stored"}
+    assert required <= cli.REPORT_INPUTS.keys()
 
 
 def test_another_process_can_read_the_state_of_a_job(spark, awkward_dir, tmp_path):

@@ -132,6 +132,19 @@ def test_fault_scores_rank_biased_days_first_and_ignore_their_own_verdicts(spark
     assert scores == pytest.approx([row.score for row in scored(flipped)], abs=1e-6)
 
 
+def test_the_watchlist_covers_every_station_day_and_names_what_is_wrong(spark, rows, means):
+    stuck = [
+        {**row, "temperature": 27.0} if row["station_id"] == "S3" else row
+        for row in rows + [record("coded", at(hour), -999.0) for hour in range(5)]
+    ]
+    days = records_of(faults.watchlist(stored_frame(spark, stuck), model=None))
+    measured = {(name, (hour + 8 * HOUR).date()) for name, hour in means}
+    keys = [(day.station_id, day.local_day) for day in days]
+    assert sorted(keys) == sorted({*measured, ("coded", FIRST_DAY)})
+    named = by_hand.grouped((day.station_id, day.main_symptom) for day in days)
+    assert set(named["S3"]) == {"hours_frozen"} and named["coded"] == ["error_codes"]
+
+
 def test_the_daily_cycle_is_the_least_squares_fit(spark, awkward_dir, awkward_tables):
     hourly = by_hand.hourly_means(awkward_tables["stored_readings"])
     series = by_hand.grouped(
@@ -263,6 +276,27 @@ def test_the_kriged_map_recovers_a_smooth_field_and_is_less_sure_far_from_statio
     assert 0 < fmean(inside) < 0.7 * fmean(outside)
 
 
+def test_cross_validation_estimates_each_place_from_the_others_only(spark, rows, means):
+    def by_inverse_distance(name, hour):
+        reach = {other: by_hand.distance_km(SITES[name], SITES[other]) for other in SITES}
+        others = [other for other, km in reach.items() if 0 < km <= 15 and (other, hour) in means]
+        return fmean([means[o, hour] for o in others], [reach[o] ** -2 for o in others])
+
+    errors = by_hand.grouped(
+        ((hour + 8 * HOUR).date(), abs(by_inverse_distance(name, hour) - mean))
+        for (name, hour), mean in means.items()
+        if name in SITES
+    )
+    days = records_of(kriging.cross_validation(stored_frame(spark, rows)))
+    assert sorted(day.local_day for day in days) == sorted(errors)
+    for day in days:
+        assert day.patch_hours == len(errors[day.local_day])
+        assert day.inverse_distance_error == pytest.approx(fmean(errors[day.local_day]))
+        # The stations' levels are random, so no estimate from the others can come closer.
+        assert 0.5 < day.mean_error <= day.inverse_distance_error
+        assert abs(day.bias) < 0.2 and day.covered > 0.9
+
+
 def test_the_variogram_is_half_the_mean_squared_difference_per_distance(spark, rows, means):
     squares = by_hand.grouped(
         (
