@@ -27,6 +27,9 @@ from isotherm.sources.workspace import materialize
 
 _HOURS_PER_USABLE_DAY = 6
 
+# Daily medians may put a shift a day off, so its hour is sought this far from the day's midnight.
+_TIMING_HOURS = 48
+
 # No station follows its neighbours more closely than this many degrees from day to day.
 _LEAST_NOISE = 0.1
 
@@ -79,7 +82,7 @@ def _find_shifts(hourly: DataFrame, stations: DataFrame, rule: ShiftRule) -> Dat
         .agg(F.median("anomaly").alias("adjusted"), F.count("*").alias("hours"))
         .where(F.col("hours") >= _HOURS_PER_USABLE_DAY)
         .join(stations, "station_id")
-        .withColumns({"shift": unset, "score": unset, "new_level": unset})
+        .withColumns({"shift": unset, "score": unset})
     )
     # A station day can start only one shift, so the passes come to an end.
     while not (steps := materialize(_clearest_steps(days, links, rule))).isEmpty():
@@ -87,7 +90,7 @@ def _find_shifts(hourly: DataFrame, stations: DataFrame, rule: ShiftRule) -> Dat
         step, day = F.col("step"), F.col("day")
         noted = {
             name: F.coalesce(name, F.when(day == step["day"], step[name]))
-            for name in ("shift", "score", "new_level")
+            for name in ("shift", "score")
         }
         lifted = F.col("adjusted") + F.when(day < step["day"], step["shift"]).otherwise(0.0)
         days = days.join(blamed, "station_id", "left")
@@ -123,7 +126,7 @@ def _clearest_steps(days: DataFrame, links: DataFrame, rule: ShiftRule) -> DataF
         .withColumn("shift", new - old)
         .where(F.abs(shift) >= rule.min_degrees)
         .join(days.where(shift.isNotNull()), ["station_id", "day"], "left_anti")
-        .select("station_id", "site", "day", "shift", new, (F.abs(shift) / error).alias("score"))
+        .select("station_id", "site", "day", "shift", (F.abs(shift) / error).alias("score"))
     )
     best = F.max_by(F.struct(*steps.columns), F.struct("score", "day")).alias("best")
     clearest = steps.groupBy("station_id").agg(best).select("best.*")
@@ -144,17 +147,19 @@ def _blamed(steps: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _timed(shifts: DataFrame, located: DataFrame, links: DataFrame) -> DataFrame:
-    """Place each shift at the hour of its day or the day before that best parts old from new."""
+    """Place each shift at the hour near its day that best parts the old level from the new."""
     compared = neighbour_medians(
         located, links.join(shifts, "site", "left_semi"), "hour", "anomaly"
     )
-    midnight, shift = clock.first_hour("day"), F.col("shift")
-    nearby = compared.join(shifts, "station_id").where(
-        F.col("hour").between(midnight - 24, midnight + 23)
+    midnight, shift, residual = clock.first_hour("day"), F.col("shift"), F.col("residual")
+    nearby = _hourly_residuals(compared).join(shifts, "station_id")
+    nearby = nearby.where(F.abs(F.col("hour") - midnight) <= _TIMING_HOURS)
+    unshifted = residual - F.when(F.col("hour") >= midnight, shift).otherwise(0.0)
+    nearby = nearby.withColumn(
+        "old_level", F.median(unshifted).over(Window.partitionBy("station_id", "day"))
     )
-    residual = F.col("anomaly") - F.col("neighbour_median")
     # From a half at the old level to minus a half at the new one.
-    looks_old = F.zeroifnull(clip((F.col("new_level") - residual) / shift - 0.5, 0.5))
+    looks_old = F.zeroifnull(clip(0.5 - (residual - F.col("old_level")) / shift, 0.5))
     hours = Window.partitionBy("station_id", "day").orderBy("hour")
     return (
         nearby.withColumn("fit", F.sum(looks_old).over(hours) - looks_old)
@@ -165,6 +170,20 @@ def _timed(shifts: DataFrame, located: DataFrame, links: DataFrame) -> DataFrame
     )
 
 
+def _hourly_residuals(compared: DataFrame) -> DataFrame:
+    """How much more unusual a station is than its neighbours, without any daily pattern.
+
+    A shift leaves such a pattern, as it pulls the station's median for each hour of the day to one
+    level or the other. Swings around each day's own median are free of the shift and reveal it.
+    """
+    residual = F.col("anomaly") - F.col("neighbour_median")
+    day = Window.partitionBy("station_id", clock.day_number("hour"))
+    time_of_day = Window.partitionBy("station_id", clock.hour_of_day("hour"))
+    return compared.withColumn("swing", residual - F.median(residual).over(day)).select(
+        "station_id", "hour", (residual - F.median("swing").over(time_of_day)).alias("residual")
+    )
+
+
 def _later_shifts(time: str) -> Column:
     later = Window.partitionBy("station_id").orderBy(F.desc(time))
     return F.zeroifnull(F.sum("shift").over(later.rowsBetween(Window.unboundedPreceding, -1)))

@@ -219,6 +219,17 @@ def test_lasting_shifts_are_blamed_on_their_own_stations(spark, rows):
         assert row.shift == pytest.approx(degrees, abs=0.2)
 
 
+def test_two_shifts_of_one_station_are_each_timed_to_the_hour(spark, rows):
+    planted = [(at(-155), 1.5), (at(-13), 4.0)]
+    for start, degrees in planted:
+        rows = warmed(rows, degrees, start, only="S5")
+    found = sorted(rows_of(homogenisation.level_shifts(stored_frame(spark, rows))))
+    assert [name for name, *_ in found] == ["S5", "S5"]
+    for (_, shifted_at, shift, _), (start, degrees) in zip(found, planted):
+        assert abs(shifted_at - start) <= 2 * HOUR
+        assert shift == pytest.approx(degrees, abs=0.3)
+
+
 def test_homogenising_lifts_the_past_to_the_present_level(spark, rows, means):
     shifted = stored_frame(spark, warmed(rows, 2, at(-100), only="S5"))
     results = by_hour(homogenisation.homogenise(shifted))
