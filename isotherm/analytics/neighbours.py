@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.functions import clock, geo
+from isotherm.functions.numeric import array_count
 from isotherm.operators import proximity
 from isotherm.operators.crowds import pool_links
 from isotherm.operators.medians import neighbour_medians
@@ -50,7 +51,11 @@ def neighbour_correlation(
     stored: DataFrame, radius_km: float = NEIGHBOUR_KM, min_hours: int = 24
 ) -> DataFrame:
     """Pearson correlation of the hourly means of nearby stations; null if either is constant."""
-    stations = materialize(positions(stored))
+    profiles = materialize(day_profiles(hourly_means(stored)))
+    # A crowd of short-lived ids is left out before it can form pairs that would all be dropped.
+    coverage = profiles.groupBy("station_id").agg(F.sum(array_count(F.col("means"))).alias("hours"))
+    eligible = coverage.where(F.col("hours") >= min_hours)
+    stations = materialize(positions(stored).join(eligible, "station_id", "left_semi"))
     pairs = proximity.join_nearby(stations, proximity.as_neighbours(stations), radius_km)
     pairs = pairs.where(F.col("station_id") < F.col("neighbour_id"))
 
@@ -60,7 +65,7 @@ def neighbour_correlation(
     spread = F.stddev_pop("own") * F.stddev_pop("other")
     correlation = F.try_divide(F.covar_pop("own", "other"), spread)
     return (
-        paired_hours(pairs, day_profiles(hourly_means(stored)))
+        paired_hours(pairs, profiles)
         .groupBy(
             F.col("station_id").alias("station_a"),
             F.col("neighbour_id").alias("station_b"),

@@ -59,6 +59,32 @@ def stale_snapshots(responses: DataFrame, older_than: int = 10 * clock.MINUTE) -
     )
 
 
+def station_availability(responses: DataFrame) -> DataFrame:
+    """Per feed, station and local day, the accepted polls in which it had a temperature or not.
+
+    A listed station is 'reporting' if the first item has a number for it, and else 'silent'. One
+    that has a number but is 'unlisted' goes out under a borrowed identity or costs the whole poll.
+    """
+    listed, measured = F.col("listed"), F.col("measured")
+    numbers = F.filter("readings", lambda reading: reading["value"].isNotNull())
+    # Comparing the sets inside each poll spares a shuffle of one row per poll and station.
+    states = {
+        "reporting_polls": F.array_intersect(listed, measured),
+        "silent_polls": F.array_except(listed, measured),
+        "unlisted_polls": F.array_except(measured, listed),
+    }
+    day = clock.local_day("polled_at").alias("local_day")
+    return (
+        snapshots.accepted(responses)
+        .withColumns({"listed": F.col("stations.id"), "measured": numbers["station_id"]})
+        .select("feed_id", day, F.posexplode(F.array(*states.values())).alias("state", "ids"))
+        .select("feed_id", F.explode("ids").alias("station_id"), "local_day", "state")
+        .where(F.col("station_id").isNotNull())
+        .groupBy("feed_id", "station_id", "local_day")
+        .agg(*(F.count_if(F.col("state") == at).alias(name) for at, name in enumerate(states)))
+    )
+
+
 def reading_revisions(responses: DataFrame) -> DataFrame:
     """The readings for which a feed gave several values, in any item of its accepted polls.
 

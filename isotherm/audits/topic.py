@@ -1,6 +1,6 @@
 """Checks on the topic itself: its offsets, the shape of its messages and what they claim."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.functions import clock, jsontext
@@ -69,6 +69,35 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     )
 
 
+def clock_errors(
+    messages: DataFrame, oldest: int = 30 * clock.DAY, usual_lag: int = 2 * clock.HOUR
+) -> DataFrame:
+    """The messages dated after their sending or over `oldest` before it, with the likely `cause`.
+
+    It is 'zone' if local time was labelled as UTC, 'date' if only the day or year is wrong, and
+    else 'unexplained'. A cause counts if undoing it gives a `corrected` timestamp that is at most
+    `usual_lag` before the sending. Both durations are in microseconds.
+    """
+    lag = clock.micros_between("timestamp", "sent_at")
+    true_lags = {
+        "zone": lag + clock.LOCAL_OFFSET_HOURS * clock.HOUR,
+        "date": F.pmod(lag, F.lit(clock.DAY)),
+    }
+
+    def explanation(cause: str) -> Column:
+        corrected = F.timestamp_micros(F.unix_micros("sent_at") - true_lags[cause])
+        found = F.struct(F.lit(cause).alias("cause"), corrected.alias("corrected"))
+        return F.when(true_lags[cause].between(0, usual_lag), found)
+
+    cause = F.coalesce("found.cause", F.lit("unexplained")).alias("cause")
+    return (
+        decode(messages, *POSITION_FIELDS, "sent_at")
+        .where(~lag.between(0, oldest))
+        .withColumn("found", F.coalesce(*map(explanation, true_lags)))
+        .select(*POSITION_FIELDS, "station_id", "timestamp", cause, "found.corrected")
+    )
+
+
 def station_claims(messages: DataFrame, versions: DataFrame) -> DataFrame:
     """Compare each message's name and place with its station's version when it was sent.
 

@@ -17,12 +17,22 @@ from isotherm import schemas
 from isotherm.analytics import maps, neighbours, sketches, summaries, timeseries
 from isotherm.audits import feeds, reconciliation
 from isotherm.audits.table import id_variants, table_health
-from isotherm.audits.topic import offset_audit, schema_drift, station_claims
+from isotherm.audits.topic import clock_errors, offset_audit, schema_drift, station_claims
 from isotherm.functions.clock import LOCAL_ZONE, SECOND
 from isotherm.ingest import consumer, flow, poller, producer
 from isotherm.maintenance import backfill, identities, layout, merge, retention, stations
+from isotherm.maintenance.coordinates import repair_coordinates
 from isotherm.maintenance.salvage import salvaged_readings
-from isotherm.models import clusters, cycles, faults, forecasts, homogenisation, imputation, kriging
+from isotherm.models import (
+    clusters,
+    cycles,
+    faults,
+    forecasts,
+    gaps,
+    homogenisation,
+    imputation,
+    kriging,
+)
 from isotherm.plans import all_plans
 from isotherm.session import build_session
 from isotherm.sources.parts import PartFolder
@@ -56,11 +66,13 @@ REPORTS = {
     "deliveries": producer.delivery_report,
     "outages": feeds.feed_outages,
     "stale-snapshots": feeds.stale_snapshots,
+    "availability": feeds.station_availability,
     "revisions": feeds.reading_revisions,
     "catalogue-changes": feeds.catalogue_changes,
     "lineage": feeds.station_lineage,
     "offsets": offset_audit,
     "schema-drift": schema_drift,
+    "clock-errors": clock_errors,
     "station-claims": station_claims,
     "salvage": salvaged_readings,
     "lost-messages": reconciliation.responses_against_topic,
@@ -97,6 +109,7 @@ REPORTS = {
     "next-hour": forecasts.forecast_next_hour,
     "day-ahead": forecasts.forecast_day_ahead,
     "imputation": imputation.impute_from_neighbours,
+    "gap-filled": gaps.gap_filled_hours,
     "fault-backtest": faults.score_labels,
 }
 
@@ -416,6 +429,12 @@ def _repair(spark: SparkSession, args: Namespace) -> DataFrame:
     return identities.repair_identities(_daily(spark, args))
 
 
+@_command("repair-coordinates", _DAILY, _result_options)
+def _repair_coordinates(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Correct missing, swapped, zero and impossible coordinates."""
+    return repair_coordinates(_daily(spark, args))
+
+
 @_command(
     "retain",
     _DAILY,

@@ -15,6 +15,11 @@ def site(latitude: Column, longitude: Column) -> Column:
     return F.struct(latitude.alias("latitude"), longitude.alias("longitude"))
 
 
+def is_on_globe(latitude: Column, longitude: Column) -> Column:
+    """Whether both coordinates are in their range, which NaN is not."""
+    return latitude.between(-90, 90) & longitude.between(-180, 180)
+
+
 def distance_km(a: Column, b: Column) -> Column:
     """Great-circle distance between two sites, exactly 0 for equal ones."""
     north = F.sin(F.radians(b["latitude"] - a["latitude"]) / 2)

@@ -11,7 +11,7 @@ from isotherm.maintenance.layout import with_local_day
 from isotherm.operators.joins import join_as_of, join_lookup
 from isotherm.operators.readings import READING_KEY, SORTING_KEY, all_filled
 from isotherm.schemas import IDENTITY_FIELDS
-from isotherm.sources.versioned import VersionedTable
+from isotherm.sources.versioned import VersionedTable, updating
 from isotherm.sources.workspace import materialize
 
 _IDENTITY = list(IDENTITY_FIELDS)
@@ -58,16 +58,5 @@ def _with_owners(complete: DataFrame) -> DataFrame:
 def repair_identities(table: VersionedTable) -> DataFrame:
     """Correct the `borrowed_rows` of a daily table by id, and return them."""
     repairs = materialize(with_local_day(borrowed_rows(table.read())))
-
-    def repaired(rows: DataFrame, changes: DataFrame) -> DataFrame:
-        repair = F.col("repair")
-        changes = changes.select("id", F.struct(*IDENTITY_FIELDS).alias("repair"))
-        return rows.join(changes, "id", "left").withColumns(
-            {
-                name: F.when(repair.isNull(), F.col(name)).otherwise(repair[name])
-                for name in IDENTITY_FIELDS
-            }
-        )
-
-    table.upsert(repairs, repaired)
+    table.upsert(repairs, updating("id", IDENTITY_FIELDS))
     return repairs.drop("timestamp", "local_day")

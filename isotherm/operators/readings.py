@@ -92,9 +92,8 @@ def daily_highs(stored: DataFrame) -> DataFrame:
 def positions(stored: DataFrame) -> DataFrame:
     """Each station's `site`: its most frequent valid coordinates, the lowest on ties."""
     latitude, longitude = F.col("latitude"), F.col("longitude")
-    valid = latitude.between(-90, 90) & longitude.between(-180, 180)
     votes = (
-        stored.where(F.col("station_id").isNotNull() & valid)
+        stored.where(F.col("station_id").isNotNull() & geo.is_on_globe(latitude, longitude))
         .groupBy("station_id", "latitude", "longitude")
         .count()
     )

@@ -17,6 +17,11 @@ def stale_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.stale_snapshots(Dataset(spark, data_dir).responses())
 
 
+def station_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day by day, how often each station of a feed reported, was silent or was not listed."""
+    return feeds.station_availability(Dataset(spark, data_dir).responses())
+
+
 def reading_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings whose value a feed changed after it had first served them."""
     return feeds.reading_revisions(Dataset(spark, data_dir).responses())
@@ -42,6 +47,11 @@ def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic.schema_drift(Dataset(spark, data_dir).messages())
 
 
+def message_clock_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages with an impossible timestamp, and what it probably should have been."""
+    return topic.clock_errors(Dataset(spark, data_dir).messages())
+
+
 def message_station_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's name and place against the catalogue as it stood when it was sent."""
     versions = station_history(spark, data_dir)

@@ -5,7 +5,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from isotherm.functions.clock import LOCAL_ZONE
-from isotherm.models import clusters, cycles, faults, forecasts, homogenisation, imputation, kriging
+from isotherm.models import (
+    clusters,
+    cycles,
+    faults,
+    forecasts,
+    gaps,
+    homogenisation,
+    imputation,
+    kriging,
+)
 from isotherm.sources.dataset import Dataset
 
 HOLDOUT = datetime(2025, 3, 19, tzinfo=LOCAL_ZONE)
@@ -36,6 +45,11 @@ def impute_from_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return imputation.impute_from_neighbours(Dataset(spark, data_dir).stored(), HOLDOUT)
 
 
+def gap_filled_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's hourly means, with gaps of up to three days filled from its surroundings."""
+    return gaps.gap_filled_hours(Dataset(spark, data_dir).stored())
+
+
 def station_climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stations in four microclimates."""
     return clusters.climate_clusters(Dataset(spark, data_dir).stored())

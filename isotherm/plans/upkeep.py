@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from isotherm.functions.clock import LOCAL_ZONE
 from isotherm.maintenance import backfill, identities, layout, merge, retention, salvage, stations
+from isotherm.maintenance.coordinates import repair_coordinates
 from isotherm.plans import staging
 from isotherm.sources.dataset import Dataset
 from isotherm.sources.workspace import new_folder
@@ -46,6 +47,12 @@ def borrowed_identity_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return identities.repair_identities(table)
 
 
+def coordinate_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correct missing, swapped, zero and impossible coordinates, and return the repairs."""
+    table = layout.working_copy(Dataset(spark, data_dir).stored(), new_folder(spark, "raw"))
+    return repair_coordinates(table)
+
+
 def station_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the versioned station dimension and read it back."""
     responses = Dataset(spark, data_dir).responses()

@@ -3,7 +3,7 @@
 import json
 import time
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -167,3 +167,14 @@ class VersionedTable:
 def replacing(*key: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
     """A merge for `upsert` in which changes take the place of the rows with their key."""
     return lambda rows, changes: rows.join(changes, list(key), "left_anti").unionByName(changes)
+
+
+def updating(key: str, columns: Sequence[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """A merge for `upsert` that sets these columns, to null too, in the rows with a change."""
+
+    def merge(rows: DataFrame, changes: DataFrame) -> DataFrame:
+        changes = changes.select(key, F.struct(*columns).alias("change"))
+        values = F.coalesce("change", F.struct(*columns))
+        return rows.join(changes, key, "left").withColumns({name: values[name] for name in columns})
+
+    return merge

@@ -1,13 +1,14 @@
 """What the maintenance jobs leave behind, also when they are repeated or stopped half-way."""
 
 import json
+import math
 from datetime import date
 from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from isotherm.maintenance import backfill, identities, layout, merge, retention, salvage
+from isotherm.maintenance import backfill, coordinates, identities, layout, merge, retention, salvage
 from isotherm.schemas import READING_FIELDS
 from isotherm.sources.table import ReadingsTable
 from tests.building import (
@@ -88,6 +89,24 @@ def test_a_repair_changes_only_the_identity_of_borrowed_rows(spark, tmp_path):
     assert_rows(table.read().drop("local_day"), rows_of(expected))
 
 
+def test_coordinates_are_repaired_from_their_own_day_and_a_move_is_left_alone(spark, tmp_path):
+    defects = {
+        "swapped": (101.0, 2.0),
+        "zero": (0.0, -0.0),
+        "missing": (2.0, None),
+        "impossible": (math.nan, 101.0),
+    }
+    moved = record("A", at(1), latitude=2.0, longitude=101.0)
+    sound = [*[record("A", at(-1))] * 9, record("A", MIDNIGHT), moved, moved]
+    sound += [record("adrift", at(1), latitude=95.0), record("A", None, latitude=None)]
+    bad = [{**moved, "latitude": north, "longitude": east} for north, east in defects.values()]
+    table = layout.working_copy(stored_frame(spark, sound + bad * 3), str(tmp_path))
+    repairs = coordinates.repair_coordinates(table)
+    assert_rows(repairs.select("defect"), [(defect,) for defect in defects] * 3)
+    assert_rows(table.read().drop("local_day"), rows_of(stored_frame(spark, sound + [moved] * 12)))
+    assert coordinates.repair_coordinates(table).isEmpty()
+
+
 def test_salvage_undoes_slips_of_spelling_and_invents_nothing(spark):
     # The messages are corrupted on purpose.
     good = record("A", MIDNIGHT, 27.5)

@@ -10,6 +10,7 @@ import pytest
 
 from isotherm import schemas
 from isotherm.models import clusters, cycles, faults, forecasts, homogenisation, imputation, kriging
+from isotherm.models.gaps import gap_filled_hours
 from isotherm.plans import learning
 from isotherm.sources.dataset import Dataset
 from tests import by_hand
@@ -110,6 +111,31 @@ def test_a_station_is_imputed_without_its_own_later_readings(spark, rows, means)
     assert error_ratio(plain.values(), "estimate", "baseline") < 0.5
 
 
+def test_gaps_are_filled_close_to_the_hours_that_were_held_out(spark, rows, means):
+    holes = {"S5": (at(-50), at(-10)), "S10": (at(10), at(13)), "S0": (at(-200), at(-120))}
+
+    def hidden(name, time):
+        return name in holes and time is not None and holes[name][0] <= time < holes[name][1]
+
+    shown = [row for row in rows if not hidden(row["station_id"], row["timestamp"])]
+    filled = by_hour(gap_filled_hours(stored_frame(spark, shown)))
+    observed = {key: row.temperature for key, row in filled.items() if row.source == "observed"}
+    assert observed == pytest.approx(by_hand.hourly_means(shown))
+    assert set(filled) == set(observed) | {
+        (name, start + step * HOUR)
+        for name, hours in by_hand.grouped(sorted(observed)).items()
+        for start, end in zip(hours, hours[1:])
+        if end - start <= 73 * HOUR
+        for step in range((end - start) // HOUR)
+    }
+    held_out = [key for key in filled if hidden(*key) and key in means]
+    assert {filled[key].source for key in held_out} == {"neighbours"}
+    # The noise of the made-up sensors alone accounts for an error of about 0.11 degrees.
+    assert fmean(abs(filled[key].temperature - means[key]) for key in held_out) < 0.25
+    alone = {(row.source, row.temperature) for key, row in filled.items() if key[0] == "nowhere"}
+    assert alone == {("observed", 25), ("daily_cycle", 25), ("line", 25)}
+
+
 def test_fault_scores_rank_biased_days_first_and_ignore_their_own_verdicts(spark, rows):
     dice, labels = random.Random(2), [("unseen", FIRST_DAY, False)] * 2
     for name in SITES:

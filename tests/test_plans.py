@@ -5,8 +5,8 @@ import math
 import pytest
 
 from isotherm.plans import all_plans, sql
-from tests.building import at, record, with_ids, write_dataset
-from tests.comparing import assert_matches_sql
+from tests.building import TICK, at, message, record, with_ids, write_dataset
+from tests.comparing import assert_matches_sql, assert_rows
 
 PLANS = all_plans()
 
@@ -65,3 +65,19 @@ def test_nan_is_noticed_in_a_file_whose_statistics_look_plausible(spark, tmp_pat
     rows = [record("A", at(hour), math.nan if hour % 3 else 25.0) for hour in range(5)]
     write_dataset(tmp_path, stored_readings=with_ids(rows))
     assert assert_matches_sql(PLANS[name](spark, str(tmp_path)), name, tmp_path) > 0
+
+
+def test_clock_errors_are_explained_only_within_the_usual_lag(spark, tmp_path):
+    cases = [
+        (at(8), "zone", at(0)),
+        (at(6), "zone", at(-2)),
+        (at(6) - TICK, "unexplained", None),
+        (at(71), "date", at(-1)),
+        (at(-2, days=-365), "date", at(-2)),
+        (at(days=-365) + TICK, "unexplained", None),
+    ]
+    stamps = [stamp for stamp, *_ in cases] + [at(0), at(days=-30), None]
+    sent = [message(offset, record("A", stamp), at(0)) for offset, stamp in enumerate(stamps)]
+    errors = PLANS["message_clock_errors"](spark, write_dataset(tmp_path, topic_messages=sent))
+    assert_rows(errors.select("timestamp", "cause", "corrected"), cases)
+    assert_matches_sql(errors, "message_clock_errors", tmp_path)
