@@ -1,5 +1,8 @@
 """Starting, pacing and stopping streaming queries."""
 
+import logging
+import math
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -9,6 +12,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from isotherm.session import settings_applied
 from isotherm.sources.files import FileSystem
 
+log = logging.getLogger(__name__)
+
+# How often a running query is checked for dropped rows, and for the end of its last batch.
+WATCH_SECONDS = 10.0
+_GLANCE_SECONDS = 0.02
+
 # On a mounted disk a plain rename is atomic and Hadoop keeps checksums of its own. Spark's defaults
 # would start dozens of shell commands there for every file of progress or state.
 _MOUNTED_DISK_SETTINGS = {
@@ -83,14 +92,35 @@ def start(
 
 
 def finish(query: StreamingQuery, pace: Pace) -> None:
-    """Wait until the query has drained or its time is up. A failure of the query is raised."""
+    """Wait until the query has drained or its time is up. A failure of the query is raised.
+
+    Rows that a watermark drops are warned of on the way, since some runs never end.
+    """
+    deadline = time.monotonic() + (math.inf if pace.limit_seconds is None else pace.limit_seconds)
+    ended, checked = False, -1
     try:
-        if not query.awaitTermination(pace.limit_seconds):
-            _await_end_of_batch(query)
+        while not ended:
+            left = deadline - time.monotonic()
+            if left > _GLANCE_SECONDS:
+                ended = query.awaitTermination(min(left, WATCH_SECONDS))
+            else:
+                _await_end_of_batch(query)
+                ended = True
+            checked = _warn_of_dropped_rows(query, after_batch=checked)
     finally:
         query.stop()
 
 
+def _warn_of_dropped_rows(query: StreamingQuery, after_batch: int) -> int:
+    """Warn once for each later batch that dropped rows, and return the last one warned of."""
+    for batch in query.recentProgress:
+        dropped = sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
+        if dropped and batch.batchId > after_batch:
+            log.warning("batch %d left out rows that were too far out of order", batch.batchId)
+            after_batch = batch.batchId
+    return after_batch
+
+
 def _await_end_of_batch(query: StreamingQuery) -> None:
     """Stopping in mid-batch would make an at-least-once sink repeat rows at the next start."""
 
@@ -100,5 +130,5 @@ def _await_end_of_batch(query: StreamingQuery) -> None:
 
     before = last_reported()
     while query.status["isTriggerActive"] and last_reported() == before:
-        if query.awaitTermination(0.02):
+        if query.awaitTermination(_GLANCE_SECONDS):
             return

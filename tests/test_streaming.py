@@ -13,6 +13,7 @@ from isotherm.plans import staging
 from isotherm.session import ROCKSDB_SETTINGS, settings_applied
 from isotherm.sources.dataset import Dataset
 from isotherm.sources.replay import TimeSpans
+from isotherm.streaming import runner
 from isotherm.streaming.alerts import DepartureFromNormal, HeatAlerts
 from isotherm.streaming.delivery import DeliveryMatch
 from isotherm.streaming.repeats import ChangedSnapshots, DropRepeats
@@ -201,6 +202,25 @@ def test_rows_beyond_the_tolerated_disorder_are_reported(spark, tmp_path, caplog
     assert ("out of order" in caplog.text) == (stored < len(sent))
 
 
+def test_dropped_rows_are_reported_while_the_job_is_still_running(spark, tmp_path, monkeypatch):
+    sent = [message(0, record("A", at(9))), message(1, record("B", at(-2)), sent_at=MIDNIGHT)]
+    replay = staging.message_replay(messages_frame(spark, sent), F.col("msg_offset"))
+    job, running_when_warned = DropRepeats(spark, str(tmp_path)), []
+    replay.deliver(0)
+    job.run(replay.stream())
+    replay.deliver(1)
+    query = job.start(replay.stream())
+
+    def stop_on_warning(*_):
+        running_when_warned.append(query.isActive)
+        query.stop()
+
+    monkeypatch.setattr(runner, "WATCH_SECONDS", 0.1)
+    monkeypatch.setattr(runner.log, "warning", stop_on_warning)
+    runner.finish(query, runner.Pace(limit_seconds=60))
+    assert running_when_warned == [True]
+
+
 def test_a_job_that_has_not_run_has_an_empty_result(spark, tmp_path):
     assert HeatAlerts(spark, str(tmp_path)).result().isEmpty()
 
