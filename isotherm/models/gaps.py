@@ -25,12 +25,13 @@ def gap_filled_hours(
     """
     hourly, series = materialize(hourly_means(stored)), Window.partitionBy("station_id")
     hour, mean, guide = F.col("hour"), F.col("mean"), F.col("guide")
-    following = F.lead(hour).over(series.orderBy(hour))
+    previous, following = (shift(hour).over(series.orderBy(hour)) for shift in (F.lag, F.lead))
+    at_gap = (F.greatest(hour - previous, following - hour) > 1).alias("at_gap")
     last = F.when(following - hour - 1 <= longest_gap_hours, following - 1).otherwise(hour)
     time_of_day = Window.partitionBy("station_id", clock.hour_of_day(hour))
     hours = materialize(
-        hourly.select("station_id", "mean", F.sequence(hour, last).alias("hours"))
-        .select("station_id", "mean", F.posexplode("hours").alias("into_gap", "hour"))
+        hourly.select("station_id", "mean", at_gap, F.sequence(hour, last).alias("hours"))
+        .select("station_id", "mean", "at_gap", F.posexplode("hours").alias("into_gap", "hour"))
         .withColumn("mean", F.when(F.col("into_gap") == 0, mean))
         .withColumn("normal", F.median(mean).over(time_of_day))
         .join(patch_positions(stored), "station_id", "left")
@@ -68,13 +69,17 @@ def gap_filled_hours(
 
 
 def _anomalies_around(hours: DataFrame, radius_km: float) -> DataFrame:
-    """Per patch and hour, the median over the patches in reach, whose number geometry bounds."""
+    """The median anomaly of the patches in reach, for each patch and hour in or beside a gap.
+
+    Geometry bounds the number of those patches, however many stations they hold.
+    """
     placed = hours.where(F.col("site").isNotNull() & F.col("mean").isNotNull())
     anomaly = F.avg(F.col("mean") - F.col("normal")).alias("anomaly")
     patches = proximity.as_neighbours(placed.groupBy("site", "hour").agg(anomaly))
+    wanted = hours.where("at_gap").select("site", "hour").distinct()
     return (
-        proximity.site_links(placed, radius_km)
-        .join(patches, "neighbour_site")
+        wanted.join(proximity.site_links(placed, radius_km), "site")
+        .join(patches, ["neighbour_site", "hour"])
         .groupBy("site", "hour")
         .agg(F.median("anomaly").alias("around"))
     )

@@ -35,6 +35,9 @@ _LEAST_NUGGET = 0.001
 # A normal error is within this many standard deviations 95 times in 100.
 _BAND = 1.96
 
+# Points are solved together until their matrices have this many cells: 10 MB for 24 hours.
+_STACK_CELLS = 50_000
+
 _SOLVED = {
     "hour_of_day": "BIGINT",
     "patches": "BIGINT",
@@ -66,7 +69,9 @@ def kriged_map(stored: DataFrame, radius_km: float = NEIGHBOUR_KM) -> DataFrame:
     """
     patches, profiles = _patches(stored)
     model = fit_variogram(_lag_bins(patches, profiles, 2 * radius_km))
-    reached = with_grid_points(profiles.join(patches, "station_id"), radius_km)
+    # Few bytes here become many rows, so the number of tasks is not left to adaptive execution.
+    spread = patches.repartition(task_count(stored.sparkSession), "station_id")
+    reached = with_grid_points(spread, radius_km).join(profiles, "station_id")
     return _kriged(reached, ["grid_y", "grid_x"], model).select(
         _hour_start(), "grid_y", "grid_x", "patches", "temperature", "uncertainty"
     )
@@ -197,43 +202,56 @@ def krige_day(
     """Solve one grid point for the hours of a day in which any of its sources has a mean.
 
     Each array has a row per source. Returns the hours, their source counts, the estimates and
-    their standard deviations.
+    their standard deviations. Points with equally many sources may be stacked along a first axis;
+    the result then begins with the number of the point.
     """
-    hours = np.flatnonzero(~np.isnan(means).all(axis=0))
-    present, values = ~np.isnan(means.T[hours]), np.nan_to_num(means.T[hours])
-    between = model.covariance(np.linalg.norm(position[:, None] - position, axis=2))
+    by_hour = np.swapaxes(means, -1, -2)
+    cases = np.nonzero(~np.isnan(by_hour).all(axis=-1))
+    point = cases[:-1]
+    present, values = ~np.isnan(by_hour[cases]), np.nan_to_num(by_hour[cases])
+    apart = np.linalg.norm(position[..., :, None, :] - position[..., None, :, :], axis=-1)
     # An absent source keeps only its diagonal, and so gets a weight of exactly 0.
-    systems = between * (present[:, :, None] & present[:, None]) + np.diag(model.nugget / stations)
-    to_point = model.covariance(distance_km) * present
+    systems = model.covariance(apart)[point] * (present[:, :, None] & present[:, None])
+    diagonal = np.arange(present.shape[1])
+    systems[:, diagonal, diagonal] += model.nugget / stations[point]
+    to_point = model.covariance(distance_km)[point] * present
     solutions = np.linalg.solve(systems, np.stack([to_point, present], axis=2))
     direct, even = solutions[..., 0], solutions[..., 1]
     lacking = (1 - direct.sum(axis=1)) / even.sum(axis=1)
     weights = direct + lacking[:, None] * even
     variance = model.nugget + model.sill - (weights * to_point).sum(axis=1) + lacking
-    return hours, present.sum(axis=1), (weights * values).sum(axis=1), np.sqrt(variance)
+    return *cases, present.sum(axis=1), (weights * values).sum(axis=1), np.sqrt(variance)
 
 
 def _inverse_distance(distance_km: np.ndarray, means: np.ndarray) -> np.ndarray:
-    weights = np.maximum(distance_km, CLOSEST_KM) ** -2
-    return weights @ np.nan_to_num(means) / (weights @ ~np.isnan(means))
+    weights = ~np.isnan(means) / np.maximum(distance_km, CLOSEST_KM) ** 2
+    return (weights * np.nan_to_num(means)).sum(axis=1) / weights.sum(axis=1)
+
+
+def _stacks(sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Groups of points with equally many sources: their numbers, and those of their sources."""
+    starts = np.cumsum(sizes) - sizes
+    for size in np.unique(sizes).tolist():
+        points = np.flatnonzero(sizes == size)
+        step = max(_STACK_CELLS // size**2, 1)
+        for stack in np.split(points, range(step, len(points), step)):
+            yield stack, starts[stack, None] + np.arange(size)
 
 
 def _krige_batches(model: Variogram, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
-        sources = batch["sources"].flatten()
+        sources, targets = batch["sources"].flatten(), batch.drop_columns("sources")
         fields = (
             sources.field("position").flatten().to_numpy().reshape(-1, 3),
             sources.field("distance_km").to_numpy(),
             sources.field("stations").to_numpy(),
             sources.field("means").flatten().to_numpy(zero_copy_only=False).reshape(-1, 24),
         )
-        cuts = np.cumsum(batch["sources"].value_lengths())[:-1]
-        days = []
-        for position, distance_km, stations, means in zip(*(np.split(f, cuts) for f in fields)):
-            hours, *solved = krige_day(model, position, distance_km, stations, means)
-            days.append((hours, *solved, _inverse_distance(distance_km, means[:, hours])))
-        owners = np.repeat(np.arange(len(days)), [len(day[0]) for day in days])
-        result = batch.drop_columns("sources").take(owners)
-        for name, parts in zip(_SOLVED, zip(*days)):
-            result = result.append_column(name, pa.array(np.concatenate(parts)))
-        yield result
+        for stack, members in _stacks(batch["sources"].value_lengths().to_numpy()):
+            position, distance_km, stations, means = (field[members] for field in fields)
+            point, hour, *solved = krige_day(model, position, distance_km, stations, means)
+            simple = _inverse_distance(distance_km[point], means[point, :, hour])
+            result = targets.take(stack[point])
+            for name, values in zip(_SOLVED, (hour, *solved, simple)):
+                result = result.append_column(name, pa.array(values))
+            yield result

@@ -16,6 +16,9 @@ LANE_ROWS = 256
 # `nearest` halves its radius up to this many times, from kilometres down to centimetres.
 _HALVINGS = 20
 
+# From the centre of a unit cube to its corners, rounded up.
+_HALF_DIAGONAL = 0.87
+
 
 def as_neighbours(stations: DataFrame) -> DataFrame:
     """Rename `station_id` and `site` for use as the right side of `join_nearby`."""
@@ -30,7 +33,10 @@ def with_cubes_in_reach(
         low, high = (F.floor((km + sign * radius_km) / side_km) for sign in (-1, 1))
         rows = rows.withColumn(f"cube_{axis}", F.explode(F.sequence(low, high)))
     cube = F.struct(*(F.col(f"cube_{axis}").alias(axis) for axis in geo.AXES))
-    return rows.withColumn("cube", cube).drop(*(f"cube_{axis}" for axis in geo.AXES))
+    # Most cubes lie wholly above or below the ground, where no site can be.
+    centre_km = side_km * F.sqrt(sum((cube[axis] + 0.5) ** 2 for axis in geo.AXES))
+    grounded = rows.where(F.abs(centre_km - geo.EARTH_RADIUS_KM) <= _HALF_DIAGONAL * side_km)
+    return grounded.withColumn("cube", cube).drop(*(f"cube_{axis}" for axis in geo.AXES))
 
 
 def join_nearby(
