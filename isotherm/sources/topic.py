@@ -18,6 +18,12 @@ TOPIC_NAME = "air_temperature"
 # The longest time that a send may wait for the broker.
 MAX_BLOCK_MS = 5000
 
+# A partition of a folder is numbered by the millisecond of its send and this many bits of task.
+_TASK_BITS = 20
+
+# The low bits of `monotonically_increasing_id`, which count the rows of a task.
+_ROW_BITS = 33
+
 
 class Topic(Protocol):
     """What the ingest jobs need of a topic."""
@@ -38,8 +44,9 @@ class Topic(Protocol):
 class FolderTopic:
     """A topic kept as Parquet files in `root/name`.
 
-    A replayed micro-batch or a repeated scheduled run adds nothing. A folder assigns no
-    partitions or offsets, so these are null for messages published through this class.
+    A replayed micro-batch or a repeated scheduled run adds nothing. What one task sends is a
+    partition of its own, with offsets from 0. Every message so has a position by which later jobs
+    can name it, and no shuffle or coordination is needed to assign it.
     """
 
     def __init__(self, spark: SparkSession, root: str, name: str = TOPIC_NAME):
@@ -56,7 +63,7 @@ class FolderTopic:
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         return for_each_batch(
-            self._enveloped(messages), lambda rows, batch: self.folder.append(rows, batch.name)
+            messages, lambda rows, batch: self.folder.append(self._enveloped(rows), batch.name)
         )
 
     def read(self) -> DataFrame:
@@ -66,7 +73,10 @@ class FolderTopic:
         return self.folder.stream()
 
     def _enveloped(self, messages: DataFrame, *extra: Column) -> DataFrame:
+        send = F.shiftleft(F.unix_millis(F.current_timestamp()), _TASK_BITS)
         return messages.select(
+            (send + F.spark_partition_id()).alias("partition_id"),
+            F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1).alias("msg_offset"),
             F.lit(self.name).alias("topic"),
             F.lit(None).cast("binary").alias("msg_key"),
             "value",

@@ -74,6 +74,17 @@ def test_upkeep_commands_work_on_one_table(run, spark, tmp_path):
     assert_rows(hours.select("station_id", "hour_start"), [("A", MIDNIGHT), ("B", MIDNIGHT)])
 
 
+def test_published_messages_have_positions_without_gaps_or_repeats(run):
+    run("publish --responses ~/landing --topics ~/topics")
+    run("publish-days 2025-03-18 --responses ~/landing --topics ~/topics")
+    run("produce --responses ~/landing --topics ~/topics --progress ~/producer --drain")
+    partitions = run("report offsets --topics ~/topics", result=True).collect()
+    assert sum(partition.messages for partition in partitions) == 3 * 4
+    for partition in partitions:
+        assert (partition.first_offset, partition.gaps) == (0, 0)
+        assert partition.last_offset == partition.messages - 1
+
+
 def test_a_streaming_job_can_be_run_and_read(run):
     run("publish --responses ~/landing --topics ~/topics")
     run("stream current-conditions --folder ~/job --topics ~/topics --drain")
