@@ -7,6 +7,7 @@ from isotherm.analytics.neighbours import NEIGHBOUR_KM, patch_positions
 from isotherm.functions import clock
 from isotherm.operators import proximity
 from isotherm.operators.readings import hourly_means
+from isotherm.session import task_count
 from isotherm.sources.workspace import materialize
 
 # How a station differed from its guide at the edge of a gap fades over this many hours into it.
@@ -77,6 +78,7 @@ def _anomalies_around(hours: DataFrame, radius_km: float) -> DataFrame:
     anomaly = F.avg(F.col("mean") - F.col("normal")).alias("anomaly")
     patches = proximity.as_neighbours(placed.groupBy("site", "hour").agg(anomaly))
     wanted = hours.where("at_gap").select("site", "hour").distinct()
+    wanted = wanted.repartition(task_count(hours.sparkSession), "site", "hour")
     return (
         wanted.join(proximity.site_links(placed, radius_km), "site")
         .join(patches, ["neighbour_site", "hour"])

@@ -56,8 +56,10 @@ def join_nearby(
         with_cubes_in_reach(left, radius_km, side_km)
         .join(lanes, keys)
         .withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
-        .repartition(task_count(left.sparkSession), *keys, "lane")
     )
+    # Either side may be the one that Spark broadcasts, and the other must not lie in one task.
+    tasks = task_count(left.sparkSession)
+    left, right = (side.repartition(tasks, *keys, "lane") for side in (left, right))
     return (
         left.join(right, [*keys, "lane"])
         .withColumn("distance_km", geo.distance_km(F.col("site"), F.col("neighbour_site")))

@@ -5,7 +5,8 @@ WITH suspects AS (
     FROM decoded
     WHERE "timestamp" NOT BETWEEN sent_at - INTERVAL 30 DAY AND sent_at
 ), moved AS (
-    SELECT *, CASE WHEN same_day > sent_at THEN same_day - INTERVAL 1 DAY ELSE same_day END AS redated
+    SELECT *,
+           CASE WHEN same_day > sent_at THEN same_day - INTERVAL 1 DAY ELSE same_day END AS redated
     FROM suspects
 )
 SELECT partition_id, msg_offset, station_id, "timestamp",

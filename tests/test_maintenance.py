@@ -8,7 +8,8 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
-from isotherm.maintenance import backfill, coordinates, identities, layout, merge, retention, salvage
+from isotherm.maintenance import backfill, identities, layout, merge, retention, salvage
+from isotherm.maintenance.coordinates import repair_coordinates
 from isotherm.schemas import READING_FIELDS
 from isotherm.sources.table import ReadingsTable
 from tests.building import (
@@ -101,10 +102,10 @@ def test_coordinates_are_repaired_from_their_own_day_and_a_move_is_left_alone(sp
     sound += [record("adrift", at(1), latitude=95.0), record("A", None, latitude=None)]
     bad = [{**moved, "latitude": north, "longitude": east} for north, east in defects.values()]
     table = layout.working_copy(stored_frame(spark, sound + bad * 3), str(tmp_path))
-    repairs = coordinates.repair_coordinates(table)
+    repairs = repair_coordinates(table)
     assert_rows(repairs.select("defect"), [(defect,) for defect in defects] * 3)
     assert_rows(table.read().drop("local_day"), rows_of(stored_frame(spark, sound + [moved] * 12)))
-    assert coordinates.repair_coordinates(table).isEmpty()
+    assert repair_coordinates(table).isEmpty()
 
 
 def test_salvage_undoes_slips_of_spelling_and_invents_nothing(spark):
