@@ -54,6 +54,8 @@ def neighbour_medians(values: DataFrame, links: DataFrame, time: str, value: str
     one place at most, so three values of the pool answer for all of them and no pairs are formed.
     """
     (largest,) = links.agg(F.zeroifnull(F.max("pool"))).first()
+    # Each value is copied to many pools, so the number of tasks is not left to adaptive execution.
+    values = values.repartition(task_count(values.sparkSession), "station_id")
     crowded = F.col("pool") > LARGEST_PACKED_POOL
     pooled = _pooled_in_arrays(values, links.where(~crowded), time, value)
     if largest > LARGEST_PACKED_POOL:
