@@ -2,12 +2,14 @@
 
 After Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). The number of
 edges never grows, and the number of passes follows the logarithm of a component's size rather than
-the length of its chains. Each step is a minimum per node and a join, so a hub is not collected.
+the length of its chains. Each step is a minimum per node and a lookup that splits hot keys, so
+neither a hub nor a giant component lands in one task.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from isotherm.operators.joins import join_lookup
 from isotherm.sources.workspace import materialize
 
 
@@ -18,19 +20,20 @@ def with_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     )
     links = materialize(links.distinct())
     while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = materialize(_small_star(materialize(_large_star(links))))
     roots = links.select(F.col("child").alias(node), F.col("parent").alias("component"))
-    return rows.join(roots, node, "left").withColumn("component", F.coalesce("component", node))
+    labelled = join_lookup(rows, roots, [node], "left")
+    return labelled.withColumn("component", F.coalesce("component", node))
 
 
 def _least_parents(links: DataFrame) -> DataFrame:
-    return links.groupBy("child").agg(F.min("parent").alias("least"))
+    return materialize(links.groupBy("child").agg(F.min("parent").alias("least")))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Every node hands its children to its own least parent, if it has one."""
     above = _least_parents(links).withColumnRenamed("child", "parent")
-    return links.join(above, "parent", "left").select(
+    return join_lookup(links, above, ["parent"], "left").select(
         "child", F.coalesce("least", "parent").alias("parent")
     )
 
@@ -39,7 +42,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Every node keeps its least parent and hands its other parents to that one."""
     handed = F.when(F.col("parent") == F.col("least"), F.col("child")).otherwise(F.col("parent"))
     return (
-        links.join(_least_parents(links), "child")
+        join_lookup(links, _least_parents(links), ["child"])
         .select(handed.alias("child"), F.col("least").alias("parent"))
         .distinct()
     )
