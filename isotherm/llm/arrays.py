@@ -85,3 +85,16 @@ def least_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         apart = least[a] != least[b]
         a, b = least[a[apart]], least[b[apart]]
     return least
+
+
+def dictionary_coded(lists: pa.ListArray) -> tuple[pa.Array, pa.ListArray]:
+    """The different values of some lists, and each list as indices into them."""
+    coded = lists.flatten().dictionary_encode()
+    return coded.dictionary, as_lists(coded.indices, lists.value_lengths().to_numpy())
+
+
+def concatenated(parts: pa.ListArray, choices: pa.ListArray) -> pa.ListArray:
+    """For each list of indices, those parts joined into one list."""
+    chosen = parts.take(choices.flatten())
+    bounds = chosen.offsets.take(offsets_of(choices.value_lengths().to_numpy()))
+    return pa.ListArray.from_arrays(bounds, chosen.values)

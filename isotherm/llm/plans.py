@@ -7,7 +7,19 @@ of `(spark, data_dir)`, and reports digests and counts where its operator return
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isotherm.llm import language, lines, mixing, packing, simhash, tokens, topics
+from isotherm.llm import (
+    embeddings,
+    language,
+    lines,
+    mixing,
+    neighbours,
+    packing,
+    simhash,
+    substrings,
+    tokens,
+    topics,
+    toxicity,
+)
 from isotherm.llm.documents import key_columns, utf8
 from isotherm.sources.workspace import materialize
 
@@ -73,3 +85,36 @@ def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document's tokens in as few training sequences as can be found."""
     return packing_layout(read_table(spark, data_dir, "documents"))
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's bytes, how many of them an earlier one has, and a digest of the rest."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    n_bytes = F.length(utf8()).cast("long")
+    return substrings.remove_spans(docs, substrings.repeated_spans(docs)).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept")).alias("n_removed"),
+        "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model that never saw the labels of the fifth `held_out`."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    held_out = in_fold(5, 0)
+    scored = toxicity.score(docs, toxicity.train(docs, labels.where(~held_out)))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's links to near copies with its label, its group, and whether it stays."""
+    return embeddings.near_duplicates(read_table(spark, data_dir, "embeddings"))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth id, the 20 other vectors with the largest inner product."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return neighbours.search(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)

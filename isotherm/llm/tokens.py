@@ -11,7 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from isotherm.llm.arrays import as_lists, byte_lengths, offsets_of, ranges, slices
+from isotherm.llm.arrays import (
+    as_lists,
+    byte_lengths,
+    concatenated,
+    dictionary_coded,
+    offsets_of,
+    ranges,
+    slices,
+)
 
 _PIECE = "doc_id LONG, piece INT, start LONG, length LONG, ids BINARY"
 _IDS = pa.list_(pa.uint32())
@@ -77,15 +85,16 @@ class TextEncoder:
         return pa.array([encoding.ids for encoding in encoded], _IDS)
 
     def _word_by_word(self, texts: pa.Array) -> Iterator[pa.ListArray]:
-        forms, forms_of_text = _split(texts)
+        forms, forms_of_text = dictionary_coded(pc.ascii_split_whitespace(texts))
         # "Rain", "rain," and "rain." are one word, followed by a mark that is encoded apart.
         detached = pc.replace_substring(pc.ascii_lower(forms), ".", " .")
         detached = pc.replace_substring(detached, ",", " ,")
         plain = pc.match_substring_regex(forms, _PLAIN_WORD)
-        words, words_of_form = _split(pc.if_else(plain, detached, forms))
-        form_ids = _concatenated(self._encode_words(words), words_of_form)
+        parts = pc.ascii_split_whitespace(pc.if_else(plain, detached, forms))
+        words, words_of_form = dictionary_coded(parts)
+        form_ids = concatenated(self._encode_words(words), words_of_form)
         for part in slices(byte_lengths(texts), _OUTPUT_BYTES):
-            yield _concatenated(form_ids, forms_of_text[part])
+            yield concatenated(form_ids, forms_of_text[part])
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         order = pc.array_sort_indices(pc.utf8_is_alpha(words)).to_numpy()
@@ -103,20 +112,6 @@ class TextEncoder:
         return self._one_by_one(words)
 
 
-def _split(texts: pa.Array) -> tuple[pa.Array, pa.ListArray]:
-    """The different words of some texts, and each text as a list of indices into them."""
-    split = pc.ascii_split_whitespace(texts)
-    coded = split.flatten().dictionary_encode()
-    return coded.dictionary, as_lists(coded.indices, split.value_lengths().to_numpy())
-
-
-def _concatenated(parts: pa.ListArray, choices: pa.ListArray) -> pa.ListArray:
-    """For each list of indices, those parts joined into one list."""
-    chosen = parts.take(choices.flatten())
-    bounds = chosen.offsets.take(offsets_of(choices.value_lengths().to_numpy()))
-    return pa.ListArray.from_arrays(bounds, chosen.values)
-
-
 def _pieces(
     definition: str, max_length: int, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
