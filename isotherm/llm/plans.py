@@ -32,6 +32,28 @@ TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 
+# What `line_dedup` returns, in DuckDB's SQL and with no regard for scale.
+LINE_DEDUP_SQL = r"""
+WITH split AS (
+    SELECT row_number() OVER () AS row_id, doc_id, string_split(coalesce(text, ''), chr(10)) AS parts
+    FROM documents
+), keyed AS (
+    SELECT *, translate(
+        trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)),
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
+    ) AS line_key
+    FROM (SELECT row_id, doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS pos FROM split)
+), repeated AS (
+    SELECT line_key, max(doc_id) AS keeper FROM keyed WHERE length(line_key) >= 20
+    GROUP BY line_key HAVING count(DISTINCT doc_id) >= 3
+), judged AS (
+    SELECT *, coalesce(doc_id < keeper, false) AS dropped FROM keyed LEFT JOIN repeated USING (line_key)
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
+    sha256(coalesce(string_agg(line, chr(10) ORDER BY pos) FILTER (NOT dropped), '')) AS kept_sha256
+FROM judged GROUP BY row_id, doc_id
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a dataset folder."""
