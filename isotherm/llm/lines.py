@@ -11,7 +11,6 @@ they are equal after stripping ASCII white space and lower-casing A to Z.
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -62,12 +61,15 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame, with_counts: bool = False
 
     `with_counts` adds `n_lines`, the number of lines before, and `n_dropped`.
     """
-    kept = F.arrow_udf(_cut_lines, "BINARY")(F.col("doc.text").cast("binary"), "keep")
-    doc = F.col("doc").withField("text", kept.cast("string"))
+    decoded = bitmaps.withColumn("keep", F.arrow_udf(_decode_bitmaps, "ARRAY<BOOLEAN>")("keep"))
+    lines = F.split(F.coalesce("doc.text", F.lit("")), "\n")
+    kept = F.filter(lines, lambda _, position: F.coalesce(F.get("keep", position), F.lit(True)))
+    text = F.when(F.isnull("keep"), F.col("doc.text")).otherwise(F.array_join(kept, "\n"))
+    doc = F.col("doc").withField("text", text)
     if with_counts:
-        n_lines = F.size(F.split(F.coalesce("doc.text", F.lit("")), "\n")).cast("long")
+        n_lines = F.size(lines).cast("long")
         doc = doc.withField("n_lines", n_lines).withField("n_dropped", F.zeroifnull("n_dropped"))
-    return with_notes(docs, bitmaps).select(doc.alias("doc")).select("doc.*")
+    return with_notes(docs, decoded).select(doc.alias("doc")).select("doc.*")
 
 
 def encode_bitmap(dropped: list[int]) -> bytes:
@@ -87,8 +89,8 @@ def encode_bitmap(dropped: list[int]) -> bytes:
     return bytes(encoded)
 
 
-def decode_bitmap(bitmap: bytes, n_lines: int) -> list[bool]:
-    """Whether each line stays.
+def decode_bitmap(bitmap: bytes) -> list[bool]:
+    """Whether each line stays, up to the last one that is dropped.
 
     A bitmap lists, as LEB128 numbers, the lengths of the runs of kept and dropped lines in turn,
     starting with kept ones. Lines after the last run stay.
@@ -99,7 +101,7 @@ def decode_bitmap(bitmap: bytes, n_lines: int) -> list[bool]:
         if byte < 0x80:
             flags += [keep] * length
             keep, length, shift = not keep, 0, 0
-    return flags + [True] * (n_lines - len(flags))
+    return flags
 
 
 def _hash_lines(min_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,11 +150,5 @@ def _encode_bitmaps(dropped: pa.Array) -> pa.Array:
     return pa.array(map(encode_bitmap, dropped.to_pylist()), pa.binary())
 
 
-def _cut_lines(texts: pa.Array, bitmaps: pa.Array) -> pa.Array:
-    def cut(text: pa.Scalar, bitmap: pa.Scalar) -> bytes | None:
-        if not (text.is_valid and bitmap.is_valid):
-            return text.as_py()
-        lines = text.as_py().split(b"\n")
-        return b"\n".join(compress(lines, decode_bitmap(bitmap.as_py(), len(lines))))
-
-    return pa.array(map(cut, texts, bitmaps), pa.binary(), size=len(texts))
+def _decode_bitmaps(bitmaps: pa.Array) -> pa.Array:
+    return pa.array(map(decode_bitmap, bitmaps.to_pylist()), pa.list_(pa.bool_()))

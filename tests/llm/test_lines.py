@@ -70,8 +70,8 @@ def test_keys_ignore_only_ascii_case_and_outer_space(spark):
 
 @given(st.sets(st.integers(0, 399)))
 def test_bitmaps_decode_to_what_was_encoded(dropped):
-    flags = lines.decode_bitmap(lines.encode_bitmap(sorted(dropped)), 400)
-    assert flags == [position not in dropped for position in range(400)]
+    flags = lines.decode_bitmap(lines.encode_bitmap(sorted(dropped)))
+    assert flags == [position not in dropped for position in range(max(dropped, default=-1) + 1)]
 
 
 @pytest.mark.parametrize("dropped, size", [([0], 2), (range(50_000, 90_000), 6)])
