@@ -2,14 +2,14 @@
 
 Every word is looked up in a `Lexicon`. A hit is abusive with a probability that depends on the
 term, on the edits it needed, and on the words around it: a term that is quoted or reported weighs
-little, and one aimed at the reader counts twice. A text's score is the chance that at least one of
-its hits is abusive. Terms and probabilities are learned from labelled documents.
+little, and one aimed at the reader counts twice. A logistic curve turns the summed evidence of a
+text's hits into its score. Terms, probabilities and the curve are learned from labelled documents.
 """
 
 import math
 import zlib
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +26,14 @@ PLAIN, ADDRESSED, REPORTED, QUOTED = range(4)
 # Words and quotation marks that count as a hit's context, on either side.
 WINDOW = 8
 
-# What is believed before the labels say otherwise: a hit's weight by context, and by edits.
+# What is believed before the labels say otherwise: a hit's weight by context and by edits, and a
+# curve that passes one half where the hits together are as likely abusive as not.
 CONTEXT_PRIOR = (1.0, 1.0, 0.4, 0.15)
 SPELLING_PRIOR = (0.9, 0.45, 0.3)
+CURVE_PRIOR = (1.1, 3.0)
+
+# About this share of the learned terms may be there by chance.
+_FALSE_TERMS = 0.05
 
 # Cues in English, German, French and Spanish: talk about words, and address to the reader.
 REPORTING = frozenset(
@@ -43,19 +48,22 @@ _OPENS, _CLOSES = "\x02", "\x03"
 _QUOTE = "[\"'“”„‘’«»]"
 _SEPARATORS = r"[^\pL\pM\pN@$*\x02\x03]+"
 _BYTES_AT_ONCE = 2**23
+_HIT = "word STRING, term STRING, edits LONG, context LONG, before LONG, after LONG, toxic BOOLEAN"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """`spelling[term, edits]` times `context[kind]` is the chance that a hit is abusive.
 
-    `lookalikes` are ordinary words that only happen to lie near a term.
+    `lookalikes` are ordinary words that only happen to lie near a term. `curve` is the intercept
+    and the slope of the score's log-odds over the logarithm of the evidence.
     """
 
     lexicon: Lexicon
     spelling: np.ndarray
     context: np.ndarray
     lookalikes: tuple[str, ...]
+    curve: tuple[float, float] = CURVE_PRIOR
 
 
 def train(
@@ -83,18 +91,23 @@ def train(
     counts = sample.mapInArrow(_count_words, "term STRING, toxic LONG, total LONG").groupBy("term")
     counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total"))
     counts = materialize(counts.where((F.col("toxic") > 1) & (F.length("term") <= MAX_TERM_CHARS)))
-    # The more words are tested, the more evidence each needs.
-    telling = _evidence(base) >= math.log(1 + counts.count()) + 1
-    best = counts.where(telling).orderBy(_evidence(base).desc(), "term").limit(max_terms)
+    best = counts.select("term", _support(base).alias("support"))
+    best = best.orderBy(F.desc("support"), "term").limit(max_terms).collect()
+    needed = _needed_support([row.support for row in best], counts.count())
+    telling = _support(base) >= needed
     known = [term.lower() for term in known_terms]
-    candidates = Lexicon(list(dict.fromkeys([*known, *(row.term for row in best.collect())])))
+    learned = [row.term for row in best if row.support >= needed]
+    candidates = Lexicon(list(dict.fromkeys(known + learned)))
 
-    schema = "word STRING, term STRING, edits LONG, context LONG, neighbours LONG, toxic BOOLEAN"
-    hits = materialize(sample.mapInArrow(lambda rows: _labelled_hits(candidates, rows), schema))
-    confirmed = _tally(hits.where("edits = 0"), "term").where(telling).collect()
-    kept = {*known, *(row.term for row in confirmed)}
+    hits = materialize(sample.mapInArrow(lambda rows: _labelled_hits(candidates, rows), _HIT))
+    left, right = (
+        _tally(hits.where("edits = 0").withColumn(side, F.lit(0)), "term").where(telling)
+        for side in ("after", "before")
+    )
+    kept = {*known, *(row.term for row in left.join(right, "term", "left_semi").collect())}
     lexicon = Lexicon([term for term in candidates.terms if term in kept])
-    return _weigh(lexicon, hits.where(F.col("term").isin(*kept, "")), base, max_lookalikes)
+    model = _weigh(lexicon, hits.where(F.col("term").isin(*kept, "")), base, max_lookalikes)
+    return replace(model, curve=_fit_curve(model, sample))
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -105,18 +118,9 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def score_texts(model: ToxicityModel, texts: pa.Array) -> np.ndarray:
     """The scores of texts that are not null."""
-    harmless, lookalikes = np.ones(len(texts)), pa.array(model.lookalikes, pa.string())
-    for part in slices(byte_lengths(texts), _BYTES_AT_ONCE):
-        words, coded = _words(texts[part])
-        term, edits = model.lexicon.match(words)
-        hit = (term >= 0) & ~np.asarray(pc.is_in(words, lookalikes))
-        weight = np.zeros(len(words))
-        weight[hit] = model.spelling[term[hit], edits[hit]]
-        for row, word, before, after in _occurrences(words, coded, weight > 0):
-            kind = context_of(before, after)
-            chance = weight[word] * model.context[kind]
-            harmless[part.start + row] *= (1 - chance) ** (2 if kind == ADDRESSED else 1)
-    return 1 - harmless
+    intercept, slope = model.curve
+    odds = math.exp(intercept) * _abuse(model, texts) ** slope
+    return 1 - 1 / (1 + odds)
 
 
 def context_of(before: list[str], after: list[str]) -> int:
@@ -134,7 +138,7 @@ def _text() -> Column:
     return F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")
 
 
-def _evidence(base: float) -> Column:
+def _support(base: float) -> Column:
     """Log-likelihood ratio of a word's own toxic share against `base`; 0 unless it is mostly so."""
     toxic, total = F.col("toxic"), F.col("total")
     clean = total - toxic
@@ -144,9 +148,15 @@ def _evidence(base: float) -> Column:
     return F.when(toxic / total >= (1 + base) / 2, ratio).otherwise(0.0)
 
 
+def _needed_support(descending: list[float], tested: int) -> float:
+    """Benjamini and Hochberg's bar: it rises with the words tested and falls with those found."""
+    bars = [math.log(tested / rank / _FALSE_TERMS) for rank in range(1, len(descending) + 1)]
+    return min((bar for bar, found in zip(bars, descending) if found >= bar), default=math.inf)
+
+
 def _tally(hits: DataFrame, *keys: str) -> DataFrame:
     """Hits between different neighbours: those in toxic documents, and all."""
-    distinct = hits.select(*keys, "neighbours", "toxic").distinct().groupBy(*keys)
+    distinct = hits.select(*keys, "before", "after", "toxic").distinct().groupBy(*keys)
     return distinct.agg(F.count_if("toxic").alias("toxic"), F.count("*").alias("total"))
 
 
@@ -170,6 +180,38 @@ def _weigh(lexicon: Lexicon, hits: DataFrame, base: float, max_lookalikes: int)
     return ToxicityModel(lexicon, spelling, context, lookalikes)
 
 
+def _fit_curve(model: ToxicityModel, sample: DataFrame) -> tuple[float, float]:
+    """Logistic regression on the texts that have hits, pulled towards `CURVE_PRIOR`."""
+    abuse = F.arrow_udf(lambda texts: pa.array(_abuse(model, texts)), "DOUBLE")("text")
+    levels = sample.select(F.round(F.log(abuse), 1).alias("level"), "toxic").groupBy("level")
+    rows = levels.agg(F.count_if("toxic"), F.count("*")).collect()
+    level, toxic, total = np.reshape(sorted(r for r in rows if r.level is not None), (-1, 3)).T
+    design, curve = np.column_stack([np.ones_like(level), level]), np.array(CURVE_PRIOR)
+    # With this bound on the curvature no step overshoots, even if the labels separate perfectly.
+    inverse = np.linalg.inv(design.T * total @ design / 4 + np.eye(2))
+    while True:
+        missed = toxic - total * (1 + np.tanh(design @ curve / 2)) / 2
+        curve += (step := inverse @ (design.T @ missed - (curve - CURVE_PRIOR)))
+        if np.abs(step).max() < 1e-6:
+            return float(curve[0]), max(float(curve[1]), 0.1)
+
+
+def _abuse(model: ToxicityModel, texts: pa.Array) -> np.ndarray:
+    """Each text's evidence: minus the logarithm of the chance that all its hits are harmless."""
+    evidence, lookalikes = np.zeros(len(texts)), pa.array(model.lookalikes, pa.string())
+    for part in slices(byte_lengths(texts), _BYTES_AT_ONCE):
+        words, coded = _words(texts[part])
+        term, edits = model.lexicon.match(words)
+        hit = (term >= 0) & ~np.asarray(pc.is_in(words, lookalikes))
+        weight = np.zeros(len(words))
+        weight[hit] = model.spelling[term[hit], edits[hit]]
+        for row, word, before, after in _occurrences(words, coded, weight > 0):
+            kind = context_of(before, after)
+            chance = weight[word] * model.context[kind]
+            evidence[part.start + row] -= math.log1p(-chance) * (2 if kind == ADDRESSED else 1)
+    return evidence
+
+
 def _words(texts: pa.Array) -> tuple[pa.Array, pa.ListArray]:
     """The different lower-cased words and quotation marks, and each text as indices into them."""
     forms, forms_of_text = dictionary_coded(pc.utf8_split_whitespace(texts))
@@ -215,14 +257,14 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _labelled_hits(lexicon: Lexicon, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["word", "term", "edits", "context", "neighbours", "toxic"]
+    names = ["word", "term", "edits", "context", "before", "after", "toxic"]
     for batch in batches:
         for part in slices(byte_lengths(batch["text"]), _BYTES_AT_ONCE):
             words, coded = _words(batch["text"][part])
             (term, edits), toxic, hits = lexicon.match(words), batch["toxic"][part].to_pylist(), []
             for row, n, before, after in _occurrences(words, coded, term >= 0):
                 word, kind = words[n].as_py(), context_of(before, after)
-                neighbours = zlib.crc32(f"{before[-1]} {word} {after[0]}".encode())
-                hits.append((word, lexicon.terms[term[n]], edits[n], kind, neighbours, toxic[row]))
+                sides = (zlib.crc32(f"{word} {other}".encode()) for other in (before[-1], after[0]))
+                hits.append((word, lexicon.terms[term[n]], edits[n], kind, *sides, toxic[row]))
             if hits:
                 yield pa.record_batch(list(map(list, zip(*hits))), names=names)

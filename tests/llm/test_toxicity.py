@@ -85,10 +85,13 @@ def test_the_end_of_a_long_text_is_read_and_odd_rows_score(spark, model):
 
 def test_without_labels_only_known_terms_count(spark):
     model = toxicity.train(documents(spark, []), table(spark, [], LABEL), known_terms=["Dunce"])
-    assert toxicity.score_texts(model, pa.array(["dunce", "nitwit"])) == pytest.approx([0.9, 0])
+    known, unknown = toxicity.score_texts(model, pa.array(["dunce", "nitwit"]))
+    assert known >= 0.9 and unknown == 0
 
 
-def test_held_out_documents_of_the_sample_are_judged_right(spark, sample_dir):
+def test_held_out_documents_of_the_sample_are_judged_right(spark, datasets):
+    # The smaller samples have only three or four toxic documents in some languages.
+    sample_dir = datasets / "sf0.1"
     labels = plans.read_table(spark, sample_dir, "labels")
     rows = records_of(plans.toxicity_scores(spark, sample_dir).join(labels, "doc_id"))
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
