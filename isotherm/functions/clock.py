@@ -45,8 +45,10 @@ def period_start(instant: Column | str, length: int) -> Column:
 
 
 def micros_between(start: Column | str, end: Column | str) -> Column:
-    """Microseconds from `start` to `end`; negative if `end` is earlier."""
-    return F.unix_micros(end) - F.unix_micros(start)
+    """Microseconds from `start` to `end`; negative if `end` is earlier, and at most a full long."""
+    start, end = F.unix_micros(start), F.unix_micros(end)
+    longest = F.when(end > start, 2**63 - 1).when(end < start, 1 - 2**63)
+    return F.coalesce(F.try_subtract(end, start), longest)
 
 
 def hour_number(instant: Column | str) -> Column:

@@ -6,6 +6,7 @@ rest, `parse_object` with VARIANT leaves keeps two facts that a typed parse eras
 """
 
 import math
+import secrets
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,8 +20,9 @@ NON_FINITE = ("NaN", "Infinity", "-Infinity")
 STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 
-_END_KEY = "end_of_document"
-_END_MARKER = f'{{"{_END_KEY}":"yes"}}'
+# Feeds are not trusted, so a document must not be able to guess what marks its end.
+_END_KEY, _END_VALUE = "end_of_document", secrets.token_hex(16)
+_END_MARKER = f'{{"{_END_KEY}":"{_END_VALUE}"}}'
 _STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "defect"}
 
 _DATE_AND_TIME = r"\A(?:\d{4}|[+-]\d{4,6})-\d\d-\d\d[T ]\d\d:\d\d"
@@ -28,8 +30,16 @@ _SECONDS = r":\d\d(?:\.\d+)?"
 _OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 _STRING_CONTENT = r'"((?:[^"\\]++|\\.)*+)"'
 
-# Half the range of a timestamp, so that the difference of any two still fits in a long.
-_MAX_EPOCH_SECONDS = 2**62 // 10**6
+# Other ISO 8601 spellings, and how to write them in the usual one: without separators, and with
+# a decimal comma.
+_RESPELLINGS = {
+    r"\A(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)": "$1-$2-$3T$4:$5:$6",
+    r"\A(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)": "$1-$2-$3T$4:$5",
+    ",": ".",
+}
+
+# The range of a timestamp, less the days at either end in which rounding to a day would overflow.
+_MAX_EPOCH_SECONDS = 2**63 // 10**6 - 7 * 86_400
 
 
 def is_object(text: Column) -> Column:
@@ -55,7 +65,7 @@ def parse_typed(text: Column, fields: str) -> Column:
     framed = F.concat(F.lit('{"values":['), text, F.lit(f",{_END_MARKER}]}}"))
     schema = f"values ARRAY<STRUCT<{fields}, {_END_KEY}: STRING>>, defect STRING"
     return bound(
-        F.from_json(framed, schema, _STRICT),
+        F.when(~_has_odd_infinity(text), F.from_json(framed, schema, _STRICT)),
         lambda parsed: F.when(parsed["defect"].isNull(), _before_end_marker(parsed["values"])),
     )
 
@@ -68,7 +78,8 @@ def parse_flat(text: Column, fields: str) -> Column:
 def is_flat_fit(text: Column, parsed: Column) -> Column:
     """Whether all values fit their fields, and the object's only closing brace ends the text."""
     to_brace = F.octet_length(F.substring_index(text, "}", 1))
-    return parsed["defect"].isNull() & (to_brace + 1 == F.octet_length(text))
+    whole = to_brace + 1 == F.octet_length(text)
+    return parsed["defect"].isNull() & whole & ~_has_odd_infinity(text)
 
 
 def members(text: Column) -> Column:
@@ -104,16 +115,11 @@ def is_finite(number: Column) -> Column:
     return (F.abs(number) < math.inf).eqNullSafe(True)
 
 
-def as_text(leaf: Column) -> Column:
-    """A string leaf unchanged, any other as its JSON text; null for a JSON null."""
-    return leaf.cast("string")
-
-
 def as_number(leaf: Column, quoted: tuple[str, ...] = ()) -> Column:
     """A number leaf as a double. Of all strings, only those listed in `quoted` count."""
     numeric = ~F.schema_of_variant(leaf).isin("STRING", "BOOLEAN")
     if quoted:
-        numeric = numeric | as_text(leaf).isin(*quoted)
+        numeric = numeric | leaf.cast("string").isin(*quoted)
     return F.when(numeric, leaf.try_cast("double"))
 
 
@@ -123,7 +129,7 @@ def as_instant(leaf: Column) -> Column:
     in_range = seconds.between(-_MAX_EPOCH_SECONDS, _MAX_EPOCH_SECONDS)
     return F.when(
         F.schema_of_variant(leaf) == "BIGINT", F.when(in_range, F.timestamp_seconds(seconds))
-    ).otherwise(iso_instant(as_text(leaf)))
+    ).otherwise(iso_instant(leaf.cast("string")))
 
 
 def is_zoned_time(text: Column) -> Column:
@@ -133,16 +139,29 @@ def is_zoned_time(text: Column) -> Column:
 
 def iso_instant(text: Column) -> Column:
     """The instant of an ISO 8601 date and time, in UTC if it has no offset; else null."""
+    respelled = text
+    for pattern, usual in _RESPELLINGS.items():
+        respelled = F.regexp_replace(respelled, pattern, usual)
+    zoned = F.when(is_zoned_time(text), text).otherwise(bound(respelled, _with_seconds_and_zone))
+    return zoned.try_cast("timestamp_ltz")
+
+
+def _with_seconds_and_zone(text: Column) -> Column:
     to_the_minute = rf"({_DATE_AND_TIME})({_OFFSET})\z"
-    zoned = (
+    return (
         F.when(is_zoned_time(text), text)
         .when(text.rlike(rf"{_DATE_AND_TIME}{_SECONDS}\z"), F.concat(text, F.lit("Z")))
         .when(text.rlike(rf"{_DATE_AND_TIME}\z"), F.concat(text, F.lit(":00Z")))
         .when(text.rlike(to_the_minute), F.regexp_replace(text, to_the_minute, "$1:00$2"))
     )
-    return zoned.try_cast("timestamp_ltz")
+
+
+def _has_odd_infinity(text: Column) -> Column:
+    """Whether the text has a bare +INF, -INF or +Infinity, which Spark would take for a number."""
+    suspect = text.contains("INF") | text.contains("+Inf")
+    return suspect & F.regexp_replace(text, STRING, '""').rlike(r"INF|\+Inf")
 
 
 def _before_end_marker(values: Column) -> Column:
-    ended = (F.size(values) == 2) & F.get(values, 1)[_END_KEY].isNotNull()
+    ended = (F.size(values) == 2) & (F.get(values, 1)[_END_KEY] == _END_VALUE)
     return F.when(ended, F.get(values, 0))

@@ -11,18 +11,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from isotherm.functions.evaluation import bound
-from isotherm.functions.jsontext import (
-    as_number,
-    as_text,
-    is_finite,
-    is_object,
-    parse_object,
-    parse_typed,
-)
+from isotherm.functions.jsontext import as_number, is_finite, is_object, parse_object, parse_typed
 from isotherm.schemas import SNAPSHOT
 
 _UNTYPED_SNAPSHOT = re.sub("STRING|DOUBLE", "VARIANT", SNAPSHOT)
 
+# A VARIANT respells numbers, so that 100.0 becomes 100. Text leaves are therefore read as text here
+# too, as in the typed parse, and element by element so that an ill-typed one spoils no other.
+_ELEMENTS = "metadata: STRUCT<stations: ARRAY<STRING>>, items: ARRAY<STRING>"
+
 
 @cache
 def read_snapshot(column: str) -> Column:
@@ -39,7 +36,8 @@ def read_snapshot(column: str) -> Column:
         return F.when(filled & (F.size(items) > 0), _snapshot(stations, items, F.lit(None)))
 
     body = F.col(column)
-    closely = F.when(is_object(body), bound(_untyped(body), _inspected))
+    views = F.struct(_untyped(body).alias("untyped"), parse_object(body, _ELEMENTS).alias("texts"))
+    closely = F.when(is_object(body), bound(views, _inspected))
     return F.coalesce(bound(parse_typed(body, SNAPSHOT), quick), closely)
 
 
@@ -77,15 +75,16 @@ def _untyped(body: Column) -> Column:
     return bound(parse_object(body, _UNTYPED_SNAPSHOT), checked)
 
 
-def _inspected(untyped: Column) -> Column:
+def _inspected(views: Column) -> Column:
+    untyped, texts = views["untyped"], views["texts"]
     stations, items = untyped["metadata"]["stations"], untyped["items"]
     absent = F.struct(
         _item_lacks_key(F.get(items, 0)).alias("first_item"),
         F.transform(stations, lambda station: station["id"].isNull()).alias("id"),
         F.transform(stations, _station_lacks_description).alias("description"),
     )
-    typed = F.transform(stations, _typed_station), F.transform(items, _typed_item)
-    return _snapshot(*typed, absent)
+    typed_stations = F.zip_with(stations, texts["metadata"]["stations"], _typed_station)
+    return _snapshot(typed_stations, F.zip_with(items, texts["items"], _typed_item), absent)
 
 
 def _item_lacks_key(item: Column) -> Column:
@@ -99,23 +98,28 @@ def _station_lacks_description(station: Column) -> Column:
     return station["name"].isNull() | place["latitude"].isNull() | place["longitude"].isNull()
 
 
-def _typed_station(station: Column) -> Column:
-    place = (as_number(station["location"][axis]).alias(axis) for axis in ("latitude", "longitude"))
-    return F.struct(
-        as_text(station["id"]).alias("id"),
-        as_text(station["name"]).alias("name"),
-        F.struct(*place).alias("location"),
-    )
+def _text_leaf(untyped: Column, texts: Column, key: str) -> Column:
+    return F.when(untyped[key].isNotNull(), texts[key]).alias(key)
 
 
-def _typed_item(item: Column) -> Column:
-    def typed(reading: Column) -> Column:
-        return F.struct(
-            as_text(reading["station_id"]).alias("station_id"),
-            as_number(reading["value"]).alias("value"),
-        )
+def _typed_station(station: Column, text: Column) -> Column:
+    place = [as_number(station["location"][axis]).alias(axis) for axis in ("latitude", "longitude")]
 
-    return F.struct(
-        as_text(item["timestamp"]).alias("timestamp"),
-        F.transform(item["readings"], typed).alias("readings"),
-    )
+    def typed(texts: Column) -> Column:
+        leaves = (_text_leaf(station, texts, key) for key in ("id", "name"))
+        return F.struct(*leaves, F.struct(*place).alias("location"))
+
+    return bound(parse_object(text, "id: STRING, name: STRING"), typed)
+
+
+def _typed_reading(reading: Column, text: Column) -> Column:
+    station_id = _text_leaf(reading, parse_object(text, "station_id: STRING"), "station_id")
+    return F.struct(station_id, as_number(reading["value"]).alias("value"))
+
+
+def _typed_item(item: Column, text: Column) -> Column:
+    def typed(texts: Column) -> Column:
+        readings = F.zip_with(item["readings"], texts["readings"], _typed_reading)
+        return F.struct(_text_leaf(item, texts, "timestamp"), readings.alias("readings"))
+
+    return bound(parse_object(text, "timestamp: STRING, readings: ARRAY<STRING>"), typed)

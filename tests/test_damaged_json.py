@@ -2,6 +2,9 @@
 
 import json
 
+from hypothesis import example, given, settings
+from hypothesis import strategies as st
+
 from isotherm.operators import snapshots
 from isotherm.operators.messages import decode
 from tests.building import (
@@ -43,6 +46,7 @@ def test_a_body_is_readable_exactly_if_it_is_well_formed(spark):
     later = {"timestamp": None, "readings": [reading("A", "n/a"), 7]}
     texts = damaged(snapshot([station("A")], [reading("A")]))
     texts += damaged(snapshot([station("A")], [reading("A")], later_items=[later]))
+    texts += [texts[-12] + ',{"end_of_document":"x"}]} junk', texts[-12].replace("25.0", "+INF")]
     responses = responses_frame(spark, [poll(number, text) for number, text in enumerate(texts)])
     assert not misjudged(texts, rows_of(snapshots.parse(responses).select("poll_id", "readable")))
 
@@ -53,3 +57,36 @@ def test_a_message_is_an_object_exactly_if_it_is_well_formed(spark):
     messages = messages_frame(spark, [message(number, text) for number, text in enumerate(texts)])
     decoded = decode(messages, "msg_offset", "is_object").select("msg_offset", "is_object")
     assert not misjudged(texts, rows_of(decoded))
+
+
+def records_on_each_path(spark, leaves: list[tuple[str, str]]) -> list[list[tuple]]:
+    """Records for pairs of raw station and reading ids: parsed quickly, closely, and shapelessly."""
+    polls = []
+    for later_items in ([], [{"timestamp": None, "readings": []}], [7]):
+        body = json.dumps(snapshot([station("?", "?")], [reading("!")], "?", later_items))
+        template = body.replace('"?"', "%(listed)s").replace('"!"', "%(read)s")
+        polls += [template % {"listed": listed, "read": read} for listed, read in leaves]
+    responses = responses_frame(spark, [poll(number, body) for number, body in enumerate(polls)])
+    found = snapshots.records(snapshots.accepted(responses))
+    rows = sorted(rows_of(found.select("poll_id", "station_id", "name", "timestamp", "matched")))
+    return [[row[1:] for row in rows if row[0] // len(leaves) == path] for path in range(3)]
+
+
+def test_a_numeric_id_has_the_same_text_whatever_else_the_body_holds(spark):
+    found = records_on_each_path(spark, [("100.0", '"100.0"'), ("100.0", "100")])
+    assert found == [[("100.0", "100.0", "100.0", True), ("100", None, "100.0", False)]] * 3
+
+
+SCALARS = st.booleans() | st.integers() | st.floats(allow_nan=False) | st.text(max_size=4)
+LEAVES = st.one_of(
+    st.one_of(SCALARS, st.lists(SCALARS), st.dictionaries(st.text("ba"), SCALARS)).map(json.dumps),
+    st.from_regex(r"-?[1-9]\.[0-9]0{0,2}(e[0-9])?", fullmatch=True),
+)
+
+
+@settings(max_examples=3, deadline=None)
+@given(st.lists(LEAVES, min_size=30, max_size=30))
+@example(["1e2", "1.50", "-0", '{"b": 1.0, "a": [2.0]}', '"{\\"id\\": 1}"'])
+def test_the_quick_and_the_close_parse_agree(spark, leaves):
+    quick, close, _ = records_on_each_path(spark, [(leaf, leaf) for leaf in leaves])
+    assert quick == close and len(quick) == len(leaves)

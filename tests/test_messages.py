@@ -7,9 +7,11 @@ from datetime import UTC, datetime
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from isotherm import schemas
 from isotherm.audits.topic import schema_drift
+from isotherm.functions import clock
 from isotherm.operators.messages import decode, encode
 from isotherm.schemas import READING_FIELDS, WIRE_FIELDS
 from tests.building import MIDNIGHT, MIDNIGHT_TEXT, TICK, frame, message, messages_frame, record
@@ -60,6 +62,12 @@ CASES = {
         with_member("timestamp", '"2025-03-18T16:00:00.000001Z"'),
         {"timestamp": MIDNIGHT + TICK},
     ),
+    "time without separators": (with_member("timestamp", '"20250318T160000Z"'), {}),
+    "short time without separators": (with_member("timestamp", '"20250319T0000+0800"'), {}),
+    "decimal comma": (
+        with_member("timestamp", '"2025-03-19T00:00:00,5+08:00"'),
+        {"timestamp": MIDNIGHT + 500_000 * TICK},
+    ),
     "epoch seconds": (with_member("timestamp", "1742313600"), {}),
     "quoted epoch seconds": (with_member("timestamp", '"1742313600"'), {"timestamp": None}),
     "endless epoch seconds": (with_member("timestamp", "9" * 18), {"timestamp": None}),
@@ -74,6 +82,9 @@ CASES = {
     "cut off": (GOOD_TEXT[:-1], ALL_NULL),
     "cut off after a nested object": (GOOD_TEXT[:-1] + ', "extra": {}', ALL_NULL),
     "inside an array": (f"[{GOOD_TEXT}]", ALL_NULL),
+    "forged end marker": (GOOD_TEXT + ',{"end_of_document":"x"}]} junk', ALL_NULL),
+    "bare +INF": (with_member("temperature", "+INF"), ALL_NULL),
+    "bare +Infinity in an unknown key": (with_member("unit", "+Infinity"), ALL_NULL),
     "two objects": (GOOD_TEXT * 2, ALL_NULL),
     "text after the object": (GOOD_TEXT + "x", ALL_NULL),
     "syntax error inside a value": (with_member("timestamp", "[nul]"), ALL_NULL),
@@ -94,6 +105,16 @@ def test_decoded_fields(decoded, case):
     assert repr(decoded[case]) == repr(tuple(expected[name] for name in READING_FIELDS))
 
 
+def test_far_epoch_seconds_are_instants_whose_distance_does_not_overflow(spark):
+    seconds = [5 * 10**12, -9 * 10**12]
+    sent = [message(n, with_member("timestamp", str(value))) for n, value in enumerate(seconds)]
+    far = F.timestamp_seconds(F.lit(5 * 10**12))
+    found = decode(messages_frame(spark, sent)).select(
+        F.unix_seconds("timestamp").alias("seconds"), clock.micros_between("timestamp", far)
+    )
+    assert_rows(found, list(zip(seconds, [0, 2**63 - 1])))
+
+
 def test_a_message_has_every_key_in_wire_order_and_local_time(spark):
     records = frame(spark, [{**GOOD, "name": None}], schemas.READING)
     ((value,),) = rows_of(encode(records))
