@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from isotherm.llm.arrays import GOLDEN, byte_lengths, scramble, slices
 from isotherm.llm.documents import draw, utf8
+from isotherm.session import task_count
 
 UNDETERMINED = "und"
 ORDERS = (1, 3, 5)
@@ -108,16 +109,16 @@ def _sample(labelled: DataFrame, size: int) -> DataFrame:
         F.col("lang").isNotNull() & (F.length("text") > 0)
     )
     texts = texts.withColumn("lot", draw("text", seed=0))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("lot"))
-    # Only lots are ranked, and each task sends no more than `size` of a language.
-    drawn = texts.select("lang", "lot").distinct().withColumn("rank", rank)
-    cutoffs = drawn.where(F.col("rank") <= size).groupBy("lang").agg(F.max("lot"))
-    cutoffs = cutoffs.limit(MAX_LANGUAGES + 1).collect()
-    if len(cutoffs) > MAX_LANGUAGES:
+    supply = texts.groupBy("lang").agg(F.approx_count_distinct("lot"))
+    supply = supply.limit(MAX_LANGUAGES + 1).collect()
+    if len(supply) > MAX_LANGUAGES:
         raise ValueError(f"cannot learn more than {MAX_LANGUAGES} languages")
-    cutoff = F.create_map(*(F.lit(value) for row in cutoffs for value in row))
-    chosen = texts.where(F.col("lot") <= cutoff.cast("MAP<STRING, DOUBLE>")[F.col("lang")])
-    return chosen.select("lang", "text").distinct()
+    # Thinning first keeps a large language from being ranked whole in one task.
+    rates = F.create_map(*(F.lit(x) for lang, n in supply for x in (lang, 1.25 * size / n)))
+    thinned = texts.where(F.col("lot") < rates.cast("MAP<STRING, DOUBLE>")[F.col("lang")])
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("lot"))
+    drawn = thinned.distinct().withColumn("rank", rank).where(F.col("rank") <= size)
+    return drawn.repartition(task_count(labelled.sparkSession), "lot").select("lang", "text")
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
