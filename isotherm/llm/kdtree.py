@@ -21,7 +21,7 @@ class KdTree:
         self.points = np.ascontiguousarray(points[self.rows].transpose(0, 2, 1))
 
     def nearest_first(self, query: np.ndarray) -> Iterator[tuple[np.ndarray, float]]:
-        """All rows in growing portions, each with the least squared distance of those still to come.
+        """All rows in growing portions, each with the squared distance that it reaches out to.
 
         Leaves are opened in order of their boxes' distance, and only once they may hold a point of
         the next portion.
@@ -31,14 +31,13 @@ class KdTree:
         leaves, opened, portion = bounds.argsort(), 0, LEAF_POINTS
         rows, distances = np.empty(0, int), np.empty(0, self.points.dtype)
         while opened < len(leaves) or len(rows):
-            settled = len(rows) >= portion and opened < len(leaves)
-            if opened == len(leaves) or settled and distances[portion - 1] <= bounds[leaves[opened]]:
+            reach = distances[portion - 1] if len(rows) >= portion else None
+            if opened == len(leaves) or (reach is not None and reach <= bounds[leaves[opened]]):
                 yield rows[:portion], distances[:portion][-1]
                 rows, distances = rows[portion:], distances[portion:]
                 portion = min(2 * portion, _LARGEST_PORTION)
                 continue
-            reach = distances[portion - 1] if settled else bounds[leaves[opened]]
-            more = leaves[opened : max(2 * opened + 4, np.count_nonzero(bounds <= reach))]
+            more = leaves[opened : max(2 * opened + 4, np.count_nonzero(bounds <= (reach or 0)))]
             opened += len(more)
             apart, real = self.points[more] - query[:, None], self.rows[more] >= 0
             rows = np.concatenate([rows, self.rows[more][real]])

@@ -23,10 +23,12 @@ from pyspark.sql import functions as F
 from isotherm.llm.kdtree import KdTree
 from isotherm.llm.vectors import as_matrix, unit_rows, usable_vectors
 from isotherm.operators.joins import lane
+from isotherm.session import task_count
 from isotherm.sources.workspace import materialize
 
 SHARD_ROWS = 32_768
 BLOCK_QUERIES = 8_192
+_TILE = ("shard", "block", "width")
 
 # Takes a shard's ids and vectors and a block's; gives the rows found for each query in turn.
 Finder = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], Iterator[np.ndarray]]
@@ -53,7 +55,7 @@ def search(
 def audit_recall(
     found: DataFrame, queries: DataFrame, corpus: DataFrame, k: int, probes: int = 1_000
 ) -> float:
-    """The share of the true `k` best that is in `found`, by brute force for up to `probes` queries."""
+    """The share of the true `k` best that is in `found`, by brute force for `probes` queries."""
     probed = usable_vectors(queries).orderBy(F.xxhash64("vec_id")).limit(probes)
     truth = _best_of_all_shards(probed, corpus, k, partial(_exhaustively, k), SHARD_ROWS)
     marked = truth.select("query_id", "vec_id").join(found, ["query_id", "vec_id"], "left")
@@ -78,7 +80,9 @@ def _best_of_all_shards(
     def tiled(vectors: DataFrame, own: str, parts: int, other: str, others: int):
         columns = {own: lane(["vec_id"], parts), "width": F.size("embedding")}
         every = F.explode(F.sequence(F.lit(0), F.lit(others - 1).cast("long")))
-        return vectors.withColumns(columns).withColumn(other, every).groupBy("shard", "block", "width")
+        spread = vectors.withColumns(columns).withColumn(other, every)
+        # Few bytes are much work here, so the number of tasks is not left to adaptive execution.
+        return spread.repartition(task_count(vectors.sparkSession), *_TILE).groupBy(*_TILE)
 
     tiles = tiled(corpus, "shard", shards, "block", blocks).cogroup(
         tiled(queries, "block", blocks, "shard", shards)
