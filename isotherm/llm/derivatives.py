@@ -35,6 +35,7 @@ _DERIVED = pa.schema(
         "record": pa.binary(),
     }
 )
+_PLAIN_TEXT = "text/plain; charset=utf-8"
 _HTML_TYPES = ("text/html", "application/xhtml+xml", "")
 _CHARSET = re.compile(rb"charset\s*=\s*[\"']?([\w:.-]+)", re.IGNORECASE)
 _CHUNK_SIZE = re.compile(rb"\s*([0-9a-fA-F]+)[^\n]*\n")
@@ -102,7 +103,7 @@ def _derivatives(raw: bytes | None, created: str | None) -> Iterator[dict]:
         values = kind, record_id, source_id, uri, source_digest, problem, record
         return dict(zip(_DERIVED.names, values))
 
-    text = page and row("conversion", "text/plain; charset=utf-8", page.text.encode(errors="replace"))
+    text = page and row("conversion", _PLAIN_TEXT, page.text.encode(errors="replace"))
     envelope = _envelope(source, http, page, source_digest, problem)
     yield row("metadata", "application/json", envelope, text and text["record_id"])
     if text:
@@ -110,7 +111,11 @@ def _derivatives(raw: bytes | None, created: str | None) -> Iterator[dict]:
 
 
 def _envelope(
-    source: Message, http: Message | None, page: Page | None, payload_digest: str, problem: str | None
+    source: Message,
+    http: Message | None,
+    page: Page | None,
+    payload_digest: str,
+    problem: str | None,
 ) -> bytes:
     """The block of a metadata record. Headers are lists of pairs, as names may repeat."""
     envelope = {"Format": source.first_line, "WARC-Headers": source.fields}
@@ -140,7 +145,7 @@ def _page(http: Message) -> Page | None:
 
 
 def _unchunked(body: bytes) -> bytes:
-    """Join the chunks. Some crawlers store them joined but leave the header; then nothing changes."""
+    """Join the chunks, unless the crawler stored them joined and only left the header."""
     chunks, at = [], 0
     while (line := _CHUNK_SIZE.match(body, at)) and (size := int(line[1], 16)):
         at = min(line.end() + size, len(body))

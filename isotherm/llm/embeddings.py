@@ -53,7 +53,8 @@ def near_duplicates(
     shard = F.xxhash64("label", F.size("embedding")).alias("shard")
     vectors = materialize(vectors.select("vec_id", "embedding", content, shard))
     distinct = vectors.groupBy("content", "shard", "embedding")
-    distinct = materialize(distinct.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
+    distinct = distinct.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
+    distinct = materialize(distinct)
     nodes = distinct.drop("content")
 
     truth = _true_link_counts(nodes, min_cosine, audit_probes)
@@ -66,7 +67,7 @@ def near_duplicates(
         log.warning("recall is %.3f with %d shards a vector and beam %d", recall, overlap, beam)
 
     linked = join_lookup(
-        vectors.select("vec_id", "content"), distinct.select("content", "node", "copies"), ["content"]
+        vectors["vec_id", "content"], distinct["content", "node", "copies"], ["content"]
     )
     linked = join_lookup(materialize(linked.drop("content")), counts, ["node"], "left")
     linked = with_components(linked, "node", found.selectExpr("node AS a", "least AS b"))
@@ -86,7 +87,8 @@ def _united_graph(members: DataFrame, degree: int, beam: int) -> DataFrame:
 
     def build(rows: pa.Table) -> pa.Table:
         rows = _shuffled(rows)
-        edges = graph.build(unit_rows(as_matrix(rows["embedding"])).astype(np.float32), degree, beam)
+        points = unit_rows(as_matrix(rows["embedding"])).astype(np.float32)
+        edges = graph.build(points, degree, beam)
         real = edges != np.arange(len(rows))[:, None]
         neighbours = as_lists(rows["node"].to_numpy()[edges[real]], real.sum(axis=1))
         return rows.append_column("neighbours", neighbours)
@@ -101,7 +103,7 @@ def _united_graph(members: DataFrame, degree: int, beam: int) -> DataFrame:
 
 
 def _search(united: DataFrame, min_cosine: float, beam: int) -> DataFrame:
-    """For each tile (a shard's part, or two of them) and linked node: `links` and the `least` node."""
+    """Per tile (one or two parts of a shard) and linked node: `links` and the `least` node."""
     placed = united.select("*", F.inline("places"))
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     tiles = placed.withColumns(
@@ -171,7 +173,7 @@ def _met_before(rows: pa.Table) -> np.ndarray:
 
 
 def _true_link_counts(nodes: DataFrame, min_cosine: float, n_probes: int) -> dict[int, int]:
-    """By brute force, the links to other nodes of a sample of `n_probes` nodes, where they have any."""
+    """By brute force, the links to other nodes of `n_probes` nodes, where they have any."""
     sample, probes = nodes.orderBy(F.xxhash64("node")).limit(n_probes).toArrow(), {}
     for shard in pc.unique(sample["shard"]).to_pylist():
         own = sample.filter(pc.field("shard") == shard)

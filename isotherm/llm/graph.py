@@ -44,7 +44,9 @@ def from_edges(size: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarra
     return graph
 
 
-def robust_prune(points: np.ndarray, candidates: np.ndarray, degree: int, alpha: float) -> np.ndarray:
+def robust_prune(
+    points: np.ndarray, candidates: np.ndarray, degree: int, alpha: float
+) -> np.ndarray:
     """Take each point's candidates nearest first, dropping those that a taken one is close to."""
     own, candidates = np.arange(len(points))[:, None], np.sort(candidates, axis=1)
     distance = 1 - np.einsum("ncd,nd->nc", points[candidates], points)
@@ -64,7 +66,7 @@ def robust_prune(points: np.ndarray, candidates: np.ndarray, degree: int, alpha:
 def greedy_search(
     points: np.ndarray, graph: np.ndarray, queries: np.ndarray, starts: np.ndarray, beam: int
 ) -> np.ndarray:
-    """For each query, the points it expands until all of the `beam` best it has seen are expanded."""
+    """For each query, the points it expands until none of the `beam` best it has seen is left."""
     seen, active = np.zeros((len(queries), len(points)), bool), np.arange(len(queries))
     nodes = np.zeros((len(queries), beam), int)
     likeness, waiting = np.full(nodes.shape, -np.inf, np.float32), np.zeros(nodes.shape, bool)

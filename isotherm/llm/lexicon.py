@@ -2,7 +2,7 @@
 
 The automaton of a word is bit-parallel, after Wu and Manber (CACM 1992): bit `i` of its `e`-th
 state says that the word's first `i` characters are within `e` edits of the path walked so far. A
-branch of the trie is left as soon as no state survives. Many words descend together, level by level.
+branch of the trie is left as soon as no state survives. Many words descend it together.
 """
 
 from collections.abc import Sequence
@@ -70,7 +70,8 @@ class Lexicon:
     def _descend(self, words: list[str], lengths: np.ndarray):
         """Yield word, term and edits wherever an automaton accepts at the end of a term."""
         masks = self._character_masks(words, lengths)
-        accepting, all_bits = (1 << lengths).astype(np.uint32), ((2 << lengths) - 1).astype(np.uint32)
+        accepting = (1 << lengths).astype(np.uint32)
+        all_bits = accepting | (accepting - 1)
         word, node = np.arange(len(words)), np.zeros(len(words), int)
         initial = (2 << np.arange(MAX_EDITS + 1, dtype=np.uint32)) - 1
         states = np.repeat(initial[:, None], len(words), axis=1)

@@ -59,7 +59,8 @@ def read_page(html: str) -> Page:
         elif closing:
             if name == "a" and anchor:
                 link, first_piece = anchor
-                link["text"], anchor = _plain("".join(pieces[first_piece:]).replace("\0", " ")), None
+                link["text"] = _plain("".join(pieces[first_piece:]).replace("\0", " "))
+                anchor = None
         elif name in LINKS:
             if url := _attributes(attributes or hidden_attributes).get(LINKS[name]):
                 page.links.append({"path": f"{name.upper()}@/{LINKS[name]}", "url": url})

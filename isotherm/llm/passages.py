@@ -102,7 +102,8 @@ class _Stretches:
 
     def _scan(self) -> tuple[np.ndarray, np.ndarray]:
         """Start and anchor of every stretch, with those that cross from one text into the next."""
-        text, n_windows = np.frombuffer(self.text, np.uint8), np.diff(self.offsets) - self.window + 1
+        text = np.frombuffer(self.text, np.uint8)
+        n_windows = np.diff(self.offsets) - self.window + 1
         cut, blocks = np.zeros(len(text), bool), (n_windows - 1) // BLOCK + 1
         cut[self.offsets[:-1].repeat(blocks) + BLOCK * ranges(np.zeros_like(blocks), blocks)] = True
         cut[self.offsets[:-1] + n_windows] = True

@@ -35,19 +35,22 @@ END_ID = 1
 # What `line_dedup` returns, in DuckDB's SQL and with no regard for scale.
 LINE_DEDUP_SQL = r"""
 WITH split AS (
-    SELECT row_number() OVER () AS row_id, doc_id, string_split(coalesce(text, ''), chr(10)) AS parts
+    SELECT row_number() OVER () AS row_id, doc_id, split(coalesce(text, ''), chr(10)) AS parts
     FROM documents
+), lines AS (
+    SELECT row_id, doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS pos FROM split
 ), keyed AS (
     SELECT *, translate(
         trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)),
         'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
     ) AS line_key
-    FROM (SELECT row_id, doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS pos FROM split)
+    FROM lines
 ), repeated AS (
     SELECT line_key, max(doc_id) AS keeper FROM keyed WHERE length(line_key) >= 20
     GROUP BY line_key HAVING count(DISTINCT doc_id) >= 3
 ), judged AS (
-    SELECT *, coalesce(doc_id < keeper, false) AS dropped FROM keyed LEFT JOIN repeated USING (line_key)
+    SELECT *, coalesce(doc_id < keeper, false) AS dropped
+    FROM keyed LEFT JOIN repeated USING (line_key)
 )
 SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
     sha256(coalesce(string_agg(line, chr(10) ORDER BY pos) FILTER (NOT dropped), '')) AS kept_sha256
@@ -127,8 +130,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     held_out = in_fold(5, 0)
     scored = toxicity.score(docs, toxicity.train(docs, labels.where(~held_out)))
-    predicted = (F.col("score") >= 0.5).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

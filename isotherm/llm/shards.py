@@ -37,11 +37,12 @@ def overlapping_shards(nodes: DataFrame, shard_rows: int, overlap: int, radius:
     while True:
         sizes = members.groupBy("shard", "parent_size").agg(F.count("*").alias("size"))
         large = materialize(sizes.where(F.col("size") > shard_rows))
-        divisible = large.where(F.col("size") <= _STALLED * F.col("parent_size")).drop("parent_size")
+        divisible = large.where(F.col("size") <= _STALLED * F.col("parent_size"))["shard", "size"]
         if divisible.isEmpty():
             break
         marked = join_lookup(members, divisible, ["shard"], "left")
-        moved = _split(marked.where(F.col("size").isNotNull()), members, shard_rows, overlap, radius)
+        crowded = marked.where(F.col("size").isNotNull())
+        moved = _split(crowded, members, shard_rows, overlap, radius)
         rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("likeness"), "shard"))
         members = moved.unionByName(marked.where(F.col("size").isNull()).drop("size"))
         members = members.withColumn("rank", rank).where(F.col("rank") <= overlap).drop("rank")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.llm.arrays import byte_lengths, concatenated, dictionary_coded, runs, slices
-from isotherm.llm.lexicon import MAX_EDITS, MAX_TERM_CHARS, Lexicon
+from isotherm.llm.lexicon import MAX_TERM_CHARS, Lexicon
 from isotherm.sources.workspace import materialize
 
 PLAIN, ADDRESSED, REPORTED, QUOTED = range(4)
@@ -248,7 +248,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(byte_lengths(batch["text"]), _BYTES_AT_ONCE):
             words, coded = _words(batch["text"][part])
-            pairs = np.sort(pc.list_parent_indices(coded).to_numpy() << 32 | coded.values.to_numpy())
+            rows = pc.list_parent_indices(coded).to_numpy()
+            pairs = np.sort(rows << 32 | coded.values.to_numpy())
             pairs = pairs[runs(pairs)[0]]
             word, toxic = pairs & 0xFFFFFFFF, np.asarray(batch["toxic"][part])[pairs >> 32]
             counts = [np.bincount(held, minlength=len(words)) for held in (word[toxic], word)]

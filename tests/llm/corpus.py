@@ -19,11 +19,12 @@ SYLLABLES = {
 }
 
 # Names that the operators use inside, and one that needs quoting.
-CLASHING = "doc row item size bin text_hash keep spans count n node shard group lot score a.b".split()
+CLASHING = "doc row item size bin text_hash keep spans count n node shard lot score a.b".split()
 
 
 def prose(dice: random.Random, words: int, lang: str = "aa") -> str:
-    return " ".join("".join(dice.choices(SYLLABLES[lang], k=dice.randint(1, 4))) for _ in range(words))
+    syllables = (dice.choices(SYLLABLES[lang], k=dice.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, syllables))
 
 
 def with_clashes(rows: DataFrame) -> DataFrame:

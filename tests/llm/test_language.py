@@ -33,7 +33,8 @@ def test_whole_texts_decide_and_odd_ones_are_undetermined(spark, filters):
     dice = random.Random(2)
     texts = [prose(dice, 8, lang) for lang in SYLLABLES]
     texts += [prose(dice, 20_000, "aa") + " " + prose(dice, 60_000, "bb"), "ωμέγα άλφα"]
-    docs = documents(spark, [*enumerate([*texts, None, "", "12 !? ²"]), (0, texts[0]), (None, None)])
+    texts += [None, "", "12 !? ²"]
+    docs = documents(spark, [*enumerate(texts), (0, texts[0]), (None, None)])
     found = records_of(language.identify(docs, filters))
     assert filters.languages == ("aa", "bb", "cc")
     assert [row.lang_pred for row in found[:4]] == ["aa", "bb", "cc", "bb"]

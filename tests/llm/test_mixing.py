@@ -75,7 +75,8 @@ def test_tempering_flattens_shares_and_pools_the_small_levels(spark):
 
 def test_topics_follow_subjects_across_languages(spark):
     dice, subjects = random.Random(2), ["rain wind cloud " * 15, "goal match team " * 15]
-    rows = [(n, subjects[n % 2] + prose(dice, 150, lang), lang) for n, lang in enumerate("aa bb cc".split() * 20)]
+    langs = enumerate(["aa", "bb", "cc"] * 20)
+    rows = [(n, subjects[n % 2] + prose(dice, 150, lang), lang) for n, lang in langs]
     docs = documents(spark, [*rows, (60, None, None)])
     found = records_of(topics.with_topics(docs, topics.fit(docs, n_topics=2)))
     assert len({(row.doc_id % 2, row.topic) for row in found[:60]}) == 2

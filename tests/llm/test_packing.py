@@ -43,7 +43,7 @@ def sequence_count(pieces: list, capacity: int) -> int:
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from(AWKWARD), max_size=12).map("".join), min_size=1, max_size=4))
+@given(st.lists(st.lists(st.sampled_from(AWKWARD), max_size=12).map("".join), min_size=1))
 def test_encoding_word_by_word_changes_no_id(tokenizer, encoder, texts):
     assert encoder.wordwise
     found = [ids for part in encoder.encode(pa.array(texts)) for ids in part.to_pylist()]

@@ -43,5 +43,6 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     [corpus_pipeline.run, plans.substring_dedup, plans.embedding_dedup, plans.nearest_neighbours],
 )
 def test_empty_tables_give_no_rows(spark, tmp_path, plan):
-    folder = dataset(tmp_path, documents=documents(spark, []), embeddings=table(spark, [], EMBEDDING))
+    vectors = table(spark, [], EMBEDDING)
+    folder = dataset(tmp_path, documents=documents(spark, []), embeddings=vectors)
     assert plan(spark, folder).collect() == []

@@ -48,7 +48,8 @@ def test_the_sample_loses_exactly_its_repeats(spark, datasets):
 
 def test_hot_passages_and_odd_rows_are_exact_in_tiny_shards(spark):
     dice = random.Random(1)
-    common, long, fifty = prose(dice, 25, "cc"), prose(dice, 12_000), "0123456789" * 4 + "abcdefghij"
+    common, long = prose(dice, 25, "cc"), prose(dice, 12_000)
+    fifty = "0123456789" * 4 + "abcdefghij"
     texts = [f"{prose(dice, 9)} {common} {prose(dice, 9)}" for _ in range(80)]
     texts += [long, long[:30_000] + "#" + long[30_000:], "z" * 9_000, "z" * 70, "ab" * 400]
     texts += [fifty, fifty, f"<{fifty[:49]}>", fifty[:25], fifty[25:], fifty * 2, None, ""]

@@ -14,7 +14,8 @@ from tests.comparing import assert_rows, records_of
 from tests.llm.corpus import EMBEDDING, dataset, least_reachable, with_clashes
 
 WIDTH = 24
-UNUSABLE = [None, [], [0.0] * WIDTH] + [[bad] + [1.0] * (WIDTH - 1) for bad in (None, math.nan, -math.inf)]
+UNUSABLE = [None, [], [0.0] * WIDTH]
+UNUSABLE += [[bad] + [1.0] * (WIDTH - 1) for bad in (None, math.nan, -math.inf)]
 
 
 def as_frame(spark, vectors: np.ndarray, labels, more=()):
@@ -76,7 +77,8 @@ def test_neighbours_have_exact_scores_and_high_recall(spark, tmp_path):
     vectors = random.normal(size=(2_000, WIDTH)) * random.uniform(0.5, 1, size=(2_000, 1))
     vectors[1_400:] = 2 * vectors[0]
     vectors = vectors.astype(np.float32).astype(float)
-    corpus = as_frame(spark, vectors, [None] * 2_000, [(5, vectors[5].tolist(), 1), (None, [1.0], 1)])
+    more = [(5, vectors[5].tolist(), 1), (None, [1.0], 1)]
+    corpus = as_frame(spark, vectors, [None] * 2_000, more)
     result = plans.nearest_neighbours(spark, dataset(tmp_path, embeddings=corpus))
     found = grouped((row.query_id, (row.rank, row.vec_id, row.score)) for row in records_of(result))
     assert sorted(found) == list(range(0, 2_000, 20))

@@ -46,20 +46,23 @@ def as_frame(spark, records):
 def test_derivatives_link_to_their_response_and_keep_its_headers(spark):
     source = response("a", PAGE.encode(), "Set-Cookie: a", "Set-Cookie: b", "X-Long: c", " d")
     rows = records_of(derive(as_frame(spark, [source, source])))
-    assert rows[:2] == rows[2:] and [row.warc_type for row in rows[:2]] == ["metadata", "conversion"]
+    assert rows[:2] == rows[2:]
+    assert [row.warc_type for row in rows[:2]] == ["metadata", "conversion"]
     metadata, conversion = (warc.Message(row.record) for row in rows[:2])
     for record in (metadata, conversion):
         assert record.get("WARC-Refers-To") == "<urn:a>"
         assert record.get("WARC-Target-URI") == "https://example.org/a"
         assert record.get("WARC-Block-Digest") == sha1_label(record.body)
         assert record.declared_length() == len(record.body)
-    assert metadata.get("WARC-Concurrent-To") == conversion.get("WARC-Record-ID") != rows[0].record_id
+    assert metadata.get("WARC-Concurrent-To") == conversion.get("WARC-Record-ID")
+    assert metadata.get("WARC-Record-ID") == rows[0].record_id != rows[1].record_id
     assert conversion.body.decode() == TEXT
 
     envelope = json.loads(metadata.body)["Envelope"]
     assert list(map(tuple, envelope["WARC-Headers"])) == warc.Message(source).fields
     assert envelope["Payload-Digest"] == rows[0].source_digest == sha1_label(PAGE.encode())
-    assert envelope["HTTP"]["Headers"] == [["Set-Cookie", "a"], ["Set-Cookie", "b"], ["X-Long", "c d"]]
+    headers = [["Set-Cookie", "a"], ["Set-Cookie", "b"], ["X-Long", "c d"]]
+    assert envelope["HTTP"]["Headers"] == headers
     assert envelope["HTML"] == {
         "Title": "Café",
         "Metas": [{"name": "robots", "content": "a > b"}],
@@ -72,11 +75,11 @@ def test_derivatives_link_to_their_response_and_keep_its_headers(spark):
 
 def test_encodings_are_undone_and_damage_is_reported(spark):
     zipped, long = gzip.compress(b"<p>zipped"), "word " * 400_000 + "end"
-    chunked = b"4\r\n" + zipped[:4] + b"\r\n%x\r\n" % len(zipped[4:]) + zipped[4:] + b"\r\n0\r\n\r\n"
+    chunked = b"".join(b"%x\r\n%b\r\n" % (len(c), c) for c in (zipped[:4], zipped[4:], b""))
     records = [
         response("chunked", chunked, "Transfer-Encoding: chunked", "Content-Encoding: gzip"),
         response("latin", b"caf\xe9 <b>", "Content-Type: text/plain; charset=ISO-8859-1"),
-        response("declared", b'<meta charset="cp1251">\xe4\xe0', "Content-Type: text/html; charset=no"),
+        response("declared", b"<meta charset=cp1251>\xe4\xe0", "Content-Type: text/html;charset=x"),
         response("empty", b""),
         response("long", long.encode()),
         response("image", b"GIF89a", "Content-Type: image/gif"),
