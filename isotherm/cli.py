@@ -41,7 +41,7 @@ from isotherm.sources.table import NAMESPACE, TABLE_NAME, ReadingsTable, cassand
 from isotherm.sources.topic import TOPIC_NAME, FolderTopic, KafkaTopic, Topic
 from isotherm.sources.versioned import VersionedTable
 from isotherm.streaming import alerts, delivery, repeats, routing, serving, traffic, windows
-from isotherm.streaming.job import DISORDER
+from isotherm.streaming.ordering import DISORDER, OrderedJob
 from isotherm.streaming.runner import UNTIL_STOPPED, Pace
 
 STREAM_JOBS = {
@@ -299,11 +299,13 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
     _option("days", nargs="+", type=date.fromisoformat, metavar="YYYY-MM-DD"),
     *_RESPONSES,
     _topic_options,
+    _PROGRESS,
     _result_options,
 )
 def _publish_days(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Publish the polls of the given UTC days, and report what each feed delivered."""
-    return producer.publish_days(_responses(spark, args), _topic(spark, args), args.days)
+    """Publish the unsent polls of the given UTC days, and report what each feed delivered."""
+    responses, topic = _responses(spark, args), _topic(spark, args)
+    return producer.publish_days(responses, topic, args.days, args.progress)
 
 
 @_command("produce", *_RESPONSES, _topic_options, _PROGRESS, _pace_options(producer.PRODUCER_PACE))
@@ -467,13 +469,15 @@ _JOB = (_option("job", choices=STREAM_JOBS), _folder("--folder", "the job's stat
         type=int,
         default=DISORDER // SECOND,
         metavar="SECONDS",
-        help="how far out of time order input may be; default: %(default)s",
+        help="how far behind processed input new rows may be; default: %(default)s",
     ),
+    _option("--batch-rows", type=int, metavar="ROWS", help="of a backlog that is cut by time"),
 )
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job. Those that start from history seed themselves from the table."""
     job = STREAM_JOBS[args.job](spark, args.folder)
-    job.disorder = args.disorder * SECOND
+    if isinstance(job, OrderedJob):
+        job.disorder, job.batch_rows = args.disorder * SECOND, args.batch_rows or job.batch_rows
     if isinstance(job, alerts.DepartureFromNormal | serving.DailySummary):
         job.seed(_stored(spark, args))
     streams = {
@@ -483,13 +487,20 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     job.run(*(streams[name]() for name in job.inputs), pace=_pace(args))
 
 
-@_command("result", *_JOB, _result_options)
+@_command(
+    "result",
+    *_JOB,
+    _option("--too-late", action="store_true", help="read the rows that it had to set aside"),
+    _result_options,
+)
 def _result(spark: SparkSession, args: Namespace) -> DataFrame:
     """Read what a streaming job has found so far."""
     job = STREAM_JOBS[args.job](spark, args.folder)
     if job.last_commit().number < 0:
         raise SystemExit(f"no job has finished a batch in {args.folder}")
-    return job.result()
+    if args.too_late and not isinstance(job, OrderedJob):
+        raise SystemExit(f"no row is ever too late for {args.job}")
+    return job.too_late.read() if args.too_late else job.result()
 
 
 @_command(

@@ -4,16 +4,18 @@ Failed polls and broken snapshots are dropped whole and hold up nothing. Repeate
 published again.
 """
 
+import uuid
 from collections.abc import Iterable
 from datetime import UTC, date, datetime, time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from isotherm.functions import clock
 from isotherm.operators import snapshots
-from isotherm.operators.messages import encode
+from isotherm.operators.messages import encode, encoded
+from isotherm.sources.parts import PartFolder
 from isotherm.sources.topic import Topic
 from isotherm.streaming import runner
 from isotherm.streaming.runner import Pace
@@ -21,6 +23,8 @@ from isotherm.streaming.runner import Pace
 # A producer run looks for new responses every five seconds, for an hour.
 PRODUCER_PACE = Pace(pause_seconds=5, limit_seconds=3600)
 
+_LEDGER = "poll_id BIGINT, run_day DATE, feed_id BIGINT, verdict STRING, messages INT"
+
 
 def publish(responses: DataFrame, topic: Topic) -> None:
     """Publish a batch of responses."""
@@ -42,33 +46,59 @@ def run_producer(
     runner.finish(start_producer(responses, topic, progress, pace), pace)
 
 
-def publish_days(responses: DataFrame, topic: Topic, days: Iterable[date]) -> DataFrame:
-    """Publish the polls of the given UTC days and no others; return their `delivery_report`."""
-    days = sorted(set(days))
-    run_day = clock.utc_day("polled_at")
-    polls = responses.where(run_day.isin(days))
+def publish_days(
+    responses: DataFrame, topic: Topic, days: Iterable[date], progress: str
+) -> DataFrame:
+    """Publish the polls of the given UTC days that no earlier run has, and report on those days.
+
+    A run parses its polls once into an outbox below `progress`, sends that, and then enters the
+    polls in a ledger. The next run first finishes an outbox that was left unsent. The report, as
+    in `delivery_report`, is counted from the ledger and so covers all runs of the days.
+    """
+    spark, days = responses.sparkSession, sorted(set(days))
+    outbox = PartFolder(spark, f"{progress}/outbox", f"{_LEDGER}, payloads ARRAY<BINARY>")
+    ledger, labels = PartFolder(spark, f"{progress}/ledger", _LEDGER), set(map(str, days))
+
+    def sent_polls() -> DataFrame:
+        for name in set(outbox.names()) - set(ledger.names()):
+            parsed = outbox.read([name])
+            topic.publish(parsed.select(F.explode("payloads").alias("value")), name)
+            ledger.append(parsed.drop("payloads"), name, outbox.note(name))
+            outbox.retire(name)
+        runs = [name for name in ledger.names() if labels & set(ledger.note(name)["days"])]
+        return ledger.read(runs).where(F.col("run_day").isin(days))
+
+    polls = responses.where(clock.utc_day("polled_at").isin(days))
     if days:
         # Says nothing new, but a plain range lets the scan skip the files of other days.
         start = datetime.combine(days[0], time(), UTC)
         end = datetime.combine(days[-1], time.max, UTC)
         polls = polls.where(F.col("polled_at").between(start, end))
-    topic.publish(encode(snapshots.published_records(polls), "polled_at"), run=run_day)
-    return delivery_report(polls)
+    fresh = snapshots.triage(polls.join(sent_polls(), "poll_id", "left_anti"))
+    payloads = F.transform(snapshots.records_to_publish(), encoded).alias("payloads")
+    note = {"days": sorted(labels)}
+    outbox.append(fresh.select(*_ledger_entry(), payloads), f"run-{uuid.uuid4().hex}", note)
+    return _totals(sent_polls())
 
 
 def delivery_report(responses: DataFrame) -> DataFrame:
-    """Per UTC day and feed: polls made, failed and rejected, and messages published."""
+    """Per UTC day and feed: polls made, failed and rejected, and the messages that they give."""
+    return _totals(snapshots.triage(responses).select(_ledger_entry()))
+
+
+def _ledger_entry() -> list[Column | str]:
+    sends = (F.col("verdict") == "accepted") & snapshots.starts_matched()
+    messages = F.when(sends, F.size("matches")).otherwise(0).alias("messages")
+    return ["poll_id", clock.utc_day("polled_at").alias("run_day"), "feed_id", "verdict", messages]
+
+
+def _totals(entries: DataFrame) -> DataFrame:
     verdict = F.col("verdict")
-    published = F.when((verdict == "accepted") & snapshots.starts_matched(), F.size("matches"))
-    return (
-        snapshots.triage(responses)
-        .groupBy(clock.utc_day("polled_at").alias("run_day"), "feed_id")
-        .agg(
-            F.count("*").alias("polls"),
-            F.count_if(verdict.isin("network", "http")).alias("failed"),
-            F.count_if(verdict.isin("unreadable", "broken")).alias("rejected"),
-            F.sum(published.otherwise(0)).alias("messages"),
-        )
+    return entries.groupBy("run_day", "feed_id").agg(
+        F.count("*").alias("polls"),
+        F.count_if(verdict.isin("network", "http")).alias("failed"),
+        F.count_if(verdict.isin("unreadable", "broken")).alias("rejected"),
+        F.sum("messages").alias("messages"),
     )
 
 

@@ -54,6 +54,17 @@ def join_lookup(
     return dealt.join(repeated.hint("merge"), [*keys, "lane"], how).drop("lane")
 
 
+def join_in_lanes(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner `join_lookup` that measures and writes nothing, for use in every micro-batch.
+
+    Each lane asks for the lookup rows of the keys that it holds. `rows` is read twice.
+    """
+    dealt = rows.withColumn("lane", lane(rows.columns, task_count(rows.sparkSession)))
+    answers = dealt.select(*keys, "lane").distinct().join(lookup, list(keys))
+    # Sides that are already partitioned by the keys alone would be joined that way.
+    return dealt.join(answers.repartition(*keys, "lane"), [*keys, "lane"]).drop("lane")
+
+
 def join_as_of(
     probes: DataFrame, history: DataFrame, by: str, time: str, value: str, strict: bool = False
 ) -> DataFrame:

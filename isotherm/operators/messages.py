@@ -31,8 +31,12 @@ def encode(records: DataFrame, *keep: Column | str) -> DataFrame:
 
     A timestamp that is still text is sent unchanged; an instant is sent in local time.
     """
-    value = F.to_json(F.struct(*WIRE_FIELDS), _WIRE_FORMAT).cast("binary")
-    return records.select(*keep, value.alias("value"))
+    return records.select(*keep, encoded(F.struct(*WIRE_FIELDS)).alias("value"))
+
+
+def encoded(record: Column) -> Column:
+    """The message for a struct of the `WIRE_FIELDS`."""
+    return F.to_json(record, _WIRE_FORMAT).cast("binary")
 
 
 def decode(messages: DataFrame, *keep: Column | str) -> DataFrame:

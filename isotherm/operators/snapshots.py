@@ -87,7 +87,8 @@ def records(polls: DataFrame, on_missing: Literal["null", "carry"] = "null") ->
         flat = _unnest(polls.where(starts_matched()), _carried_matches())
     else:
         raise ValueError(f"on_missing must be 'null' or 'carry', not {on_missing!r}")
-    return flat.select(*POLL_FIELDS, "pos", *_record_fields(), "timestamp", "matched")
+    fields = _record_fields(F.col("reading"), F.col("station"))
+    return flat.select(*POLL_FIELDS, "pos", *fields, "timestamp", "matched")
 
 
 def published_records(responses: DataFrame) -> DataFrame:
@@ -95,6 +96,16 @@ def published_records(responses: DataFrame) -> DataFrame:
     return records(accepted(responses), on_missing="carry")
 
 
+def records_to_publish() -> Column:
+    """The `published_records` of one triaged poll, as an array. It is null if there are none."""
+
+    def record(reading: Column, station: Column) -> Column:
+        return F.struct(*_record_fields(reading, station), "timestamp")
+
+    sends = (F.col("verdict") == "accepted") & starts_matched()
+    return F.when(sends, F.zip_with("readings", _stations_at(_carried_matches()), record))
+
+
 def published_readings(responses: DataFrame) -> DataFrame:
     """The `published_records` as a consumer would decode them, without encoding them first."""
     return records(with_instants(accepted(responses)), on_missing="carry")
@@ -133,10 +144,11 @@ def readings_of_all_items(polls: DataFrame) -> DataFrame:
         _stations_at(_matches()).alias("station"),
         F.col("stamps").alias("timestamp"),
     )
+    fields = _record_fields(F.col("reading"), F.col("station"))
     return (
         merged.select(*POLL_FIELDS, F.posexplode(entries).alias("pos", "entry"))
         .select(*POLL_FIELDS, "pos", "entry.*")
-        .select(*POLL_FIELDS, "pos", *_record_fields(), "timestamp")
+        .select(*POLL_FIELDS, "pos", *fields, "timestamp")
     )
 
 
@@ -210,11 +222,11 @@ def _unnest(polls: DataFrame, sources: Column) -> DataFrame:
     )
 
 
-def _record_fields() -> list[Column]:
+def _record_fields(reading: Column, station: Column) -> list[Column]:
     return [
-        F.col("reading.station_id"),
-        F.col("reading.value").alias("temperature"),
-        *_identity_fields(F.col("station")),
+        reading["station_id"].alias("station_id"),
+        reading["value"].alias("temperature"),
+        *_identity_fields(station),
     ]
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from isotherm.plans.staging import replay_through
+from isotherm.plans.staging import drain_through, replay_through
 from isotherm.sources.dataset import Dataset
 from isotherm.sources.workspace import new_folder
 from isotherm.streaming.alerts import DepartureFromNormal, HeatAlerts
@@ -17,25 +17,25 @@ from isotherm.streaming.windows import ReportingSessions, SlidingStats
 def stream_drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each timely reading once, however often it was sent."""
     job = DropRepeats(spark, new_folder(spark, "drop-repeats"))
-    return replay_through(job, Dataset(spark, data_dir))
+    return drain_through(job, Dataset(spark, data_dir))
 
 
 def stream_changed_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The polls that are forwarded because their feed's snapshot changed."""
     job = ChangedSnapshots(spark, new_folder(spark, "changed-snapshots"))
-    return replay_through(job, Dataset(spark, data_dir))
+    return drain_through(job, Dataset(spark, data_dir))
 
 
 def stream_sliding_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics per station over one-hour windows that start every quarter hour."""
     job = SlidingStats(spark, new_folder(spark, "sliding-stats"))
-    return replay_through(job, Dataset(spark, data_dir))
+    return drain_through(job, Dataset(spark, data_dir))
 
 
 def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's unbroken periods of sending, and whether they have ended."""
     job = ReportingSessions(spark, new_folder(spark, "sessions"))
-    return replay_through(job, Dataset(spark, data_dir))
+    return drain_through(job, Dataset(spark, data_dir))
 
 
 def stream_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def stream_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_heat_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heat alerts that open at 32 degrees and close at 30."""
     job = HeatAlerts(spark, new_folder(spark, "heat-alerts"))
-    return replay_through(job, Dataset(spark, data_dir))
+    return drain_through(job, Dataset(spark, data_dir))
 
 
 def stream_late_routing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def stream_departure_from_normal(spark: SparkSession, data_dir: str) -> DataFram
 def stream_delivery_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every published record, the messages that reached the topic within a minute."""
     data, job = Dataset(spark, data_dir), DeliveryMatch(spark, new_folder(spark, "delivery"))
-    return replay_through(job, data)
+    return drain_through(job, data)
 
 
 def daily_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,7 +76,8 @@ def publish_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Do the daily run for every day that has polls, and report on each day and feed."""
     responses = Dataset(spark, data_dir).responses()
     days = [day for (day,) in responses.select(clock.utc_day("polled_at")).distinct().collect()]
-    return producer.publish_days(responses, staging.new_topic(spark), days)
+    topic, progress = staging.new_topic(spark), new_folder(spark, "daily-runs")
+    return producer.publish_days(responses, topic, days, progress)
 
 
 def table_republish(spark: SparkSession, data_dir: str) -> DataFrame:

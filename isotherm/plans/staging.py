@@ -10,6 +10,8 @@ from isotherm.sources.table import ReadingsTable, trial_table
 from isotherm.sources.topic import FolderTopic
 from isotherm.sources.workspace import new_folder
 from isotherm.streaming.job import StreamJob
+from isotherm.streaming.ordering import OrderedJob
+from isotherm.streaming.runner import Pace
 
 
 def new_table(spark: SparkSession, schema: str = schemas.STORED) -> ReadingsTable:
@@ -50,16 +52,22 @@ def response_replay(responses: DataFrame, delivery: Column) -> Replay:
 
 
 def replay_through(job: StreamJob, data: Dataset, deliveries: int = 2) -> DataFrame:
-    """Feed a dataset to a job in time order, restarting it for each delivery; give its result."""
-    sources = {
-        "responses": (data.responses, "polled_at", response_replay),
-        "messages": (data.messages, "sent_at", message_replay),
-    }
-    inputs = [(read(), time, replay) for read, time, replay in map(sources.get, job.inputs)]
-    spans = TimeSpans.over([rows.select(time) for rows, time, _ in inputs], deliveries)
-    replays = [replay(rows, spans.number(time)) for rows, time, replay in inputs]
-    for step in range(spans.count):
-        for replay in replays:
+    """Feed a dataset's messages to a job span by span, with one restart; give its result."""
+    messages = data.messages()
+    spans = TimeSpans.over([messages.select("sent_at")], deliveries)
+    replay = message_replay(messages, spans.number("sent_at"))
+    for steps in (range(1), range(1, spans.count)):
+        for step in steps:
             replay.deliver(step)
-        job.run(*(replay.stream() for replay in replays))
+        job.run(replay.folder.stream())
+    return job.result()
+
+
+def drain_through(job: OrderedJob, data: Dataset) -> DataFrame:
+    """Give a job a dataset as its backlog, restarting it after one delivery; give its result."""
+    tables = [{"responses": data.responses, "messages": data.messages}[name] for name in job.inputs]
+    job.batch_rows = min(job.batch_rows, sum(read().count() for read in tables) // 2 + 1)
+    for limit_seconds in (0, None):
+        streams = (read(streaming=True) for read in tables)
+        job.run(*streams, pace=Pace(limit_seconds=limit_seconds, drain=True))
     return job.result()

@@ -1,7 +1,8 @@
 """An append-only Parquet folder in which every append shows up whole and at most once."""
 
+import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -11,6 +12,8 @@ from isotherm.sources.files import FileSystem
 # Upper bound on the compressed input of one micro-batch, so that a backlog is taken in steps.
 DEFAULT_BATCH_BYTES = 64 * 2**30
 
+_NOTE = "_note.json"
+
 
 class PartFolder:
     """A folder of named parts, each written aside and then renamed into place.
@@ -31,9 +34,27 @@ class PartFolder:
     def names(self) -> list[str]:
         return self._files.names(self.path)
 
-    def append(self, rows: DataFrame, name: str | None = None) -> bool:
+    def append(self, rows: DataFrame, name: str | None = None, note: Mapping | None = None) -> bool:
         """Add the rows as one part, and say whether the name was still free."""
-        return self.commit(self.stage(rows), name or uuid.uuid4().hex)
+        return self.commit(self.stage(rows), name or uuid.uuid4().hex, note)
+
+    def append_by(
+        self, rows: DataFrame, label: Column, name: str, note: Mapping | None = None
+    ) -> bool:
+        """Like `append`, but the part has one of its `pieces` for each value of `label`."""
+        draft = self._new_draft()
+        rows.withColumn("label", label).write.partitionBy("label").parquet(draft)
+        self._written.add(draft)
+        return self.commit(draft, name, note)
+
+    def pieces(self, name: str) -> dict[str, str]:
+        """By label, sorted as text, the names under which a part's pieces can be `read`."""
+        found = self._files.names(f"{self.path}/{name}")
+        return {piece.removeprefix("label="): f"{name}/{piece}" for piece in found}
+
+    def note(self, name: str) -> dict:
+        """The few facts that were committed along with a part."""
+        return json.loads(self._files.read_text(f"{self.path}/{name}/{_NOTE}"))
 
     def stage(self, rows: DataFrame) -> str:
         """Write a draft that readers do not see until it is committed."""
@@ -51,17 +72,23 @@ class PartFolder:
         self._written.update(drafts.values())
         return drafts
 
-    def commit(self, draft: str, name: str) -> bool:
+    def commit(self, draft: str, name: str, note: Mapping | None = None) -> bool:
         """Show a draft under `name`, or discard it if that part exists already."""
         target = f"{self.path}/{name}"
         if self._files.exists(target):
             self._remove_own(draft)
             return False
+        if note is not None:
+            self._files.create_text(draft, _NOTE, json.dumps(note))
         self._files.rename(draft, target)
         self._written.discard(draft)
         self._written.add(target)
         return True
 
+    def wrote(self, name: str) -> bool:
+        """Whether a part comes from this object rather than from an earlier run."""
+        return f"{self.path}/{name}" in self._written
+
     def retire(self, name: str) -> None:
         """Remove a part if this object wrote it. Parts of earlier runs stay."""
         self._remove_own(f"{self.path}/{name}")
@@ -73,10 +100,16 @@ class PartFolder:
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
-    def stream(self, batch_bytes: int | None = DEFAULT_BATCH_BYTES) -> DataFrame:
-        """The parts as a stream, starting with those that are already there."""
+    def stream(
+        self, batch_bytes: int | None = DEFAULT_BATCH_BYTES, retiring: bool = False
+    ) -> DataFrame:
+        """The parts as a stream, starting with those that are already there.
+
+        With `retiring`, parts that the stream is done with may vanish while it looks for new ones.
+        """
         self._files.make_folder(self.path)
-        return stream_files(self.spark, self.path, self.schema, batch_bytes)
+        options = {"ignoreMissingFiles": "true"} if retiring else {}
+        return stream_files(self.spark, self.path, self.schema, batch_bytes, **options)
 
     def _new_draft(self) -> str:
         return f"{self.path}/_drafts/{uuid.uuid4().hex}"
@@ -93,9 +126,10 @@ def stream_files(
     schema: str,
     batch_bytes: int | None = DEFAULT_BATCH_BYTES,
     file_format: str = "parquet",
+    **options: str,
 ) -> DataFrame:
     """Every file that is or will be below `path`, oldest first."""
-    reader = spark.readStream.schema(schema).format(file_format)
+    reader = spark.readStream.schema(schema).format(file_format).options(**options)
     if batch_bytes:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
     return reader.option("recursiveFileLookup", True).load(path)

@@ -5,7 +5,7 @@ Both take rows with a binary `value` and hand back rows in the shape of `schemas
 
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -28,8 +28,8 @@ _ROW_BITS = 33
 class Topic(Protocol):
     """What the ingest jobs need of a topic."""
 
-    def publish(self, messages: DataFrame, run: Column | None = None) -> None:
-        """Append keyless messages; a failed write raises. `run` labels the scheduled run."""
+    def publish(self, messages: DataFrame, name: str | None = None) -> None:
+        """Append keyless messages; a failed write raises. A retry gives the same `name`."""
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         """A writer that appends a stream of keyless messages."""
@@ -44,7 +44,7 @@ class Topic(Protocol):
 class FolderTopic:
     """A topic kept as Parquet files in `root/name`.
 
-    A replayed micro-batch or a repeated scheduled run adds nothing. What one task sends is a
+    A replayed micro-batch or a retried send adds nothing. What one task sends is a
     partition of its own, with offsets from 0. Every message so has a position by which later jobs
     can name it, and no shuffle or coordination is needed to assign it.
     """
@@ -53,13 +53,8 @@ class FolderTopic:
         self.name = name
         self.folder = PartFolder(spark, f"{root}/{name}", schemas.MESSAGE)
 
-    def publish(self, messages: DataFrame, run: Column | None = None) -> None:
-        if run is None:
-            self.folder.append(self._enveloped(messages))
-            return
-        labelled = self._enveloped(messages, run.alias("label"))
-        for label, draft in self.folder.stage_by(labelled, F.col("label")).items():
-            self.folder.commit(draft, f"run-{label}")
+    def publish(self, messages: DataFrame, name: str | None = None) -> None:
+        self.folder.append(self._enveloped(messages), name)
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         return for_each_batch(
@@ -72,7 +67,7 @@ class FolderTopic:
     def subscribe(self) -> DataFrame:
         return self.folder.stream()
 
-    def _enveloped(self, messages: DataFrame, *extra: Column) -> DataFrame:
+    def _enveloped(self, messages: DataFrame) -> DataFrame:
         send = F.shiftleft(F.unix_millis(F.current_timestamp()), _TASK_BITS)
         return messages.select(
             (send + F.spark_partition_id()).alias("partition_id"),
@@ -82,7 +77,6 @@ class FolderTopic:
             "value",
             F.current_timestamp().alias("sent_at"),
             F.lit(0).alias("timestamp_type"),
-            *extra,
         )
 
 
@@ -112,7 +106,7 @@ class KafkaTopic:
             "maxRecordsPerPartition": str(task_messages),
         }
 
-    def publish(self, messages: DataFrame, run: Column | None = None) -> None:
+    def publish(self, messages: DataFrame, name: str | None = None) -> None:
         messages.select("value").write.format("kafka").options(**self.write_options).save(
             mode="append"
         )

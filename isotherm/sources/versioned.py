@@ -3,7 +3,7 @@
 import json
 import time
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -73,6 +73,10 @@ class VersionedTable:
         rows = reader.option("basePath", f"{self.path}/data").parquet(*folders)
         return rows.select(self._empty.columns)
 
+    def read_partitions(self, values: Iterable[object]) -> DataFrame:
+        """The current rows with these partition values. No other folder is even listed."""
+        return self.read(self.current().only({f"{self.partition_by}={value}" for value in values}))
+
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
         base = self.current()

@@ -6,20 +6,20 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from isotherm import schemas
 from isotherm.functions import clock
-from isotherm.operators.joins import join_lookup
+from isotherm.operators.joins import join_in_lanes
 from isotherm.operators.messages import decode
 from isotherm.operators.readings import readings, usable
 from isotherm.operators.series import reading_series
 from isotherm.streaming.job import CarriedState, StreamJob, cached
+from isotherm.streaming.ordering import TimelyJob
 from isotherm.streaming.runner import Batch, for_each_batch
-from isotherm.streaming.windows import OPEN_READING, settled_readings
+from isotherm.streaming.windows import OPEN_READING
 
 
-class HeatAlerts(StreamJob):
+class HeatAlerts(TimelyJob):
     """Opens an alert at `open_at` degrees and closes it only at `close_at`, so alerts don't flap.
 
-    Messages must come in order of `sent_at`; their readings need not. The `closed` table grows, and
-    `active` holds the alerts that are open after each batch.
+    The `closed` table grows, and `active` holds the alerts that are open after each batch.
     """
 
     _ALERT = (
@@ -37,8 +37,11 @@ class HeatAlerts(StreamJob):
         self.closed = self.output("alerts", self._ALERT)
         self.active = CarriedState(self.output("progress/active_alerts", self._ALERT))
 
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
-        return for_each_batch(settled_readings(messages, self.disorder), self._advance)
+    def events(self, messages: DataFrame) -> DataFrame:
+        return self.timely(usable(decode(messages, "sent_at")))
+
+    def writer(self, events: DataFrame) -> DataStreamWriter:
+        return for_each_batch(readings(self.with_watermark(events)), self._advance)
 
     def result(self) -> DataFrame:
         """All alerts, carried on through the readings that a message may still revise."""
@@ -84,7 +87,10 @@ class HeatAlerts(StreamJob):
 
 
 class DepartureFromNormal(StreamJob):
-    """Reports messages more than `limit` spreads away from their station's normal for the hour."""
+    """Reports messages more than `limit` spreads away from their station's normal for the hour.
+
+    The normals are stored by hour of the day, and a batch reads only those of its own hours.
+    """
 
     _NORMAL = "station_id STRING, local_hour INT, normal DOUBLE, spread DOUBLE"
 
@@ -109,7 +115,8 @@ class DepartureFromNormal(StreamJob):
                 F.greatest(F.stddev_samp("temperature"), F.lit(min_spread)).alias("spread"),
             )
         )
-        self.normals.append(normals.where(F.col("readings") >= min_readings), "history")
+        known = normals.where(F.col("readings") >= min_readings).hint("rebalance", "local_hour")
+        self.normals.append_by(known, F.col("local_hour"), "history")
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         if not self.normals.names():
@@ -123,7 +130,10 @@ class DepartureFromNormal(StreamJob):
     def _report(self, live: DataFrame, batch: Batch) -> None:
         departure = F.abs(F.col("temperature") - F.col("normal")) / F.col("spread")
         with cached(live):
-            compared = join_lookup(live, self.normals.read(), ["station_id", "local_hour"])
+            hours = {str(hour) for (hour,) in live.select("local_hour").distinct().collect()}
+            pieces = self.normals.pieces("history")
+            normals = self.normals.read([pieces[hour] for hour in hours & pieces.keys()])
+            compared = join_in_lanes(live, normals, ["station_id", "local_hour"])
             unusual = compared.where(F.round(departure, 6) > self.limit)
             self.table.append(unusual.select(self.table.columns), batch.name)
 

@@ -10,7 +10,7 @@ from isotherm.operators.joins import lane
 from isotherm.operators.messages import decode
 from isotherm.operators.readings import READING_KEY, keyed
 from isotherm.session import task_count
-from isotherm.streaming.job import CarriedState, StreamJob, cached
+from isotherm.streaming.ordering import OrderedJob
 from isotherm.streaming.runner import Batch, for_each_batch
 
 # A record, or a message, which has no poll. `at` is when it was polled or sent.
@@ -19,61 +19,90 @@ _EVENT = "station_id STRING, timestamp TIMESTAMP, at TIMESTAMP, poll_id BIGINT,
 # The events of one reading are counted in slots of time, so that no task gets all its copies.
 _SLOT = 5 * clock.MINUTE
 
+# Microseconds before and after any poll or send.
+_DAWN, _DUSK = -(2**62), 2**62
 
-class DeliveryMatch(StreamJob):
+
+class DeliveryMatch(OrderedJob):
     """Counts, for every record, the messages like it that were sent within `reach` of its poll.
 
-    Each stream must come in its own time order; either may run ahead. Events are `waiting` until
-    both streams have passed them, and are then settled and forgotten.
+    Either stream may run ahead. Each batch adds its events to `waiting` as one part, with a note of
+    the times that it spans. When both streams have passed a stretch of time, only the parts that
+    touch it are read to settle its records. While one stream stalls, nothing is read again.
 
     A stream-stream join would pair every record of a reading with every message of it, and a
     station that all feeds report has many of both. Running sums give the same counts without pairs.
     """
 
     inputs = ("responses", "messages")
+    event_schema = _EVENT
+    event_time = "at"
 
     def __init__(self, spark: SparkSession, folder: str, reach: int = clock.MINUTE):
         super().__init__(spark, folder)
         self.reach = reach
-        self.waiting = CarriedState(self.output("progress/waiting", _EVENT))
+        self.waiting = self.output("progress/waiting", _EVENT)
         self.table = self.output(
             "outcomes",
             "poll_id BIGINT, pos INT, station_id STRING, timestamp TIMESTAMP, "
             "matches BIGINT, first_sent TIMESTAMP",
         )
 
-    def writer(self, responses: DataFrame, messages: DataFrame) -> DataStreamWriter:
+    def events(self, responses: DataFrame, messages: DataFrame) -> DataFrame:
         polled = snapshots.published_readings(responses).select(
             *READING_KEY, F.col("polled_at").alias("at"), "poll_id", "pos"
         )
         sent = decode(messages, F.col("sent_at").alias("at")).select(*READING_KEY, "at")
-        events = polled.unionByName(sent, allowMissingColumns=True)
-        return for_each_batch(events.where(keyed()), self._settle)
+        return polled.unionByName(sent, allowMissingColumns=True).where(keyed())
+
+    def origin(self) -> Column:
+        return F.when(_is_message(), "messages").otherwise("responses")
+
+    def writer(self, events: DataFrame) -> DataStreamWriter:
+        return for_each_batch(events, self._settle)
 
     def result(self) -> DataFrame:
         """All records, those still waiting with the messages that have come so far."""
         commit = self.last_commit()
-        provisional = self._outcomes(self.waiting.after(commit.number), F.lit(True))
+        provisional = self._between(self._note(commit.number)["settled"], _DUSK, commit.number)
         return commit.written(self.table).unionByName(provisional)
 
-    def _settle(self, arrived: DataFrame, batch: Batch) -> None:
-        with cached(arrived.unionByName(self.waiting.before(batch))) as events:
-            passed = self._passed_by_both(events)
-            self.table.append(self._outcomes(events, passed), batch.name)
-            self.waiting.save(batch, events.where(~passed))
-
-    def _passed_by_both(self, events: DataFrame) -> Column:
-        """Whether nothing that is still to come can match an event, or a record that it matches.
+    def _note(self, number: int) -> dict[str, int]:
+        """After a batch: each stream's newest event, and the time before which all is `settled`."""
+        if number < 0:
+            return dict.fromkeys([*self.inputs, "settled"], _DAWN)
+        return self.waiting.note(f"{number:010d}")
 
-        Each stream's newest event always waits. Unlike its watermark, it so outlasts a restart.
-        """
+    def _settle(self, arrived: DataFrame, batch: Batch) -> None:
+        before, at = self._note(batch.number - 1), F.unix_micros("at")
+        note = before | {"first": _DUSK, "last": _DAWN}
+        spans = arrived.groupBy(self.origin()).agg(F.min(at), F.max(at))
+        for origin, first, last in spans.collect():
+            note[origin] = max(note[origin], last)
+            note["first"], note["last"] = min(note["first"], first), max(note["last"], last)
+        passed = min(note[origin] for origin in self.inputs) - self.disorder - self.reach
+        note["settled"] = max(before["settled"], passed)
+        self.waiting.append(arrived, f"{batch.number:010d}", note)
+
+        # A replayed batch keeps to what its first attempt noted.
+        settled = self._note(batch.number)["settled"]
+        if settled > before["settled"]:
+            self.table.append(self._between(before["settled"], settled, batch.number), batch.name)
+            for name in self.waiting.names()[:-2]:
+                if self.waiting.note(name)["last"] < before["settled"]:
+                    self.waiting.retire(name)
+
+    def _between(self, start: int, end: int, last_batch: int) -> DataFrame:
+        """The outcomes of the records polled from `start` until before `end`."""
+        notes = {n: self.waiting.note(n) for n in self.waiting.names() if int(n) <= last_batch}
+        touching = [
+            name
+            for name, note in notes.items()
+            if note["last"] >= start and note["first"] < end + self.reach
+        ]
         at = F.unix_micros("at")
-        polled, sent = events.agg(
-            F.max(F.when(~_is_message(), at)), F.max(F.when(_is_message(), at))
-        ).first()
-        if polled is None or sent is None:
-            return F.lit(False)
-        return at < min(polled, sent) - self.disorder - self.reach
+        events = self.waiting.read(touching).where(at.between(start, end + self.reach))
+        return self._outcomes(events, at < end)
 
     def _outcomes(self, events: DataFrame, wanted: Column) -> DataFrame:
         """The matches of the `wanted` records among the events."""

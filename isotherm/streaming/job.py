@@ -18,28 +18,20 @@ from isotherm.streaming.runner import DRAIN, UNTIL_STOPPED, Batch, Pace
 # A message is timely if it is sent at most this long after the timestamp of its reading.
 TIMELY_LAG = 2 * clock.HOUR
 
-# By default, a job that needs its input in time order tolerates rows this much out of turn.
-DISORDER = 5 * clock.MINUTE
-
 # A query on a table that a job keeps rewriting has this long before its files may be removed.
 READER_GRACE_SECONDS = 600
 
 
 class StreamJob(ABC):
-    """A streaming job that keeps everything below `folder` and resumes from there on a restart.
-
-    Raise `disorder` before a start if the input may be further out of order, as when the partitions
-    of a backlog are read at different speeds. Results are then held back that much longer.
-    """
+    """A streaming job that keeps everything below `folder` and resumes from there on a restart."""
 
-    # The streams that `writer` takes, in order, and the SQL settings that it needs.
+    # The streams that `run` takes, in order, and the SQL settings that it needs.
     inputs: ClassVar[tuple[str, ...]] = ("messages",)
     settings: ClassVar[dict[str, str]] = {}
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
         self.progress = f"{folder}/progress"
-        self.disorder = DISORDER
 
     @abstractmethod
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
@@ -121,22 +113,6 @@ def appended_to(table: PartFolder, stream: DataFrame) -> DataStreamWriter:
     return runner.for_each_batch(stream, lambda rows, batch: table.append(rows, batch.name))
 
 
-def with_watermark(stream: DataFrame, column: str, lateness: int) -> DataFrame:
-    """Declare that `column` falls behind its maximum by at most `lateness` microseconds."""
-    # Spark also drops a row that lies exactly on the watermark.
-    return stream.withWatermark(column, f"{lateness // clock.SECOND + 1} seconds")
-
-
-def timely(decoded: DataFrame, disorder: int) -> DataFrame:
-    """The timely messages of a stream in order of `sent_at`, with a watermark on `timestamp`.
-
-    The filter comes first, so a future-dated reading cannot push the watermark ahead, and no
-    timely message is ever behind it.
-    """
-    in_time = clock.micros_between("timestamp", "sent_at").between(0, TIMELY_LAG)
-    return with_watermark(decoded.where(in_time), "timestamp", TIMELY_LAG + disorder)
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep a micro-batch for several actions, so that its source and state are read once."""

@@ -1,20 +1,24 @@
-"""Jobs that hold back what has been seen before. Both need their input in time order."""
+"""Jobs that hold back what has been seen before."""
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from isotherm import schemas
 from isotherm.operators import snapshots
+from isotherm.operators.joins import join_in_lanes
 from isotherm.operators.messages import decode
-from isotherm.operators.readings import READING_KEY, all_filled
+from isotherm.operators.readings import all_filled
 from isotherm.operators.series import poll_series
 from isotherm.operators.snapshots import POLL_FIELDS
-from isotherm.streaming.job import CarriedState, StreamJob, appended_to, cached, timely
+from isotherm.streaming.job import CarriedState, appended_to, cached
+from isotherm.streaming.ordering import OrderedJob, TimelyJob
 from isotherm.streaming.runner import Batch, for_each_batch
 
 
-class DropRepeats(StreamJob):
+class DropRepeats(TimelyJob):
     """Appends each timely (station, timestamp, temperature) once, as soon as it is first seen.
 
     A reading is forgotten when no timely message can repeat it any more.
@@ -22,17 +26,18 @@ class DropRepeats(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = self.output(
-            "readings", "station_id STRING, timestamp TIMESTAMP, temperature DOUBLE"
-        )
+        self.table = self.output("readings", self.event_schema)
 
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
-        key = [*READING_KEY, "temperature"]
+    def events(self, messages: DataFrame) -> DataFrame:
+        return self.timely(decode(messages, "sent_at").where(all_filled(*self.table.columns)))
+
+    def writer(self, events: DataFrame) -> DataStreamWriter:
+        key = events.columns
         # dropDuplicates would shuffle every copy of a reading to one task, while an aggregation
         # merges copies first. In update mode it reports a reading in each batch that has a copy;
         # the reading is new if it has been seen at one batch time only.
         seen = (
-            timely(decode(messages, "sent_at").where(all_filled(*key)), self.disorder)
+            self.with_watermark(events)
             .withColumn("batch_time", F.current_timestamp())
             .groupBy(key)
             .agg((F.min("batch_time") == F.max("batch_time")).alias("new"))
@@ -43,14 +48,17 @@ class DropRepeats(StreamJob):
         return self.table.read()
 
 
-class ChangedSnapshots(StreamJob):
+class ChangedSnapshots(OrderedJob):
     """Forwards an answered poll only if its body differs from its feed's previous one.
 
     The forwarded folder holds whole responses, so a producer can read it in place of the landed
     ones. Per feed, only a digest of the last body and the number of polls that had it are carried.
+    Feeds do not hold each other up: a poll is `too_late` only if its own feed has moved past it.
     """
 
     inputs = ("responses",)
+    event_schema = schemas.RESPONSE
+    event_time = "polled_at"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -58,23 +66,41 @@ class ChangedSnapshots(StreamJob):
         self._last_forwarded = CarriedState(
             self.output(
                 "progress/last_forwarded",
-                "poll_id BIGINT, feed_id BIGINT, polled_at TIMESTAMP, digest BINARY, polls BIGINT",
+                "poll_id BIGINT, feed_id BIGINT, polled_at TIMESTAMP, digest BINARY, "
+                "polls BIGINT, newest STRUCT<polled_at: TIMESTAMP, poll_id: BIGINT>",
             )
         )
 
-    def writer(self, responses: DataFrame) -> DataStreamWriter:
-        usable = snapshots.answered(responses).where(F.col("body").isNotNull())
-        return for_each_batch(usable, self._forward)
+    def events(self, responses: DataFrame) -> DataFrame:
+        return snapshots.answered(responses).where(F.col("body").isNotNull())
+
+    def lateness(self) -> float:
+        return math.inf
+
+    def writer(self, events: DataFrame) -> DataStreamWriter:
+        return for_each_batch(events, self._sort_out)
 
     def result(self) -> DataFrame:
         """The forwarded polls, each with the number of polls held back since the one before."""
         return self.forwarded.read().select(*POLL_FIELDS, "skipped_before")
 
-    def _forward(self, polls: DataFrame, batch: Batch) -> None:
+    def _sort_out(self, polls: DataFrame, batch: Batch) -> None:
+        carried = self._last_forwarded.before(batch)
+        with cached(polls):
+            turns = polls.select(*POLL_FIELDS)
+            behind = join_in_lanes(turns, carried["feed_id", "newest"], ["feed_id"])
+            behind = behind.where(_turn() < F.col("newest")).select("poll_id")
+            if behind.isEmpty():
+                self._forward(polls, carried, batch)
+            else:
+                self.too_late.append(polls.join(behind, "poll_id", "left_semi"), batch.name)
+                self._forward(polls.join(behind, "poll_id", "left_anti"), carried, batch)
+
+    def _forward(self, polls: DataFrame, carried: DataFrame, batch: Batch) -> None:
         series = poll_series("feed_id", polls)
         digests = polls.select(
             *POLL_FIELDS, F.unhex(F.sha2("body", 256)).alias("digest"), F.lit(1).alias("polls")
-        ).unionByName(self._last_forwarded.before(batch))
+        ).unionByName(carried.drop("newest"))
         with cached(series.run_starts(digests, "digest", weight=F.col("polls"))) as changes:
             held_back = F.zeroifnull(F.col("offset") - F.col("before.offset") - 1)
             skipped = series.annotate(changes, before=series.previous("offset")).select(
@@ -84,4 +110,11 @@ class ChangedSnapshots(StreamJob):
 
             since = (F.col("total") - F.col("offset")).alias("polls")
             last = F.max_by(F.struct(*POLL_FIELDS, "digest", since), "offset").alias("last")
-            self._last_forwarded.save(batch, changes.groupBy("feed_id").agg(last).select("last.*"))
+            turns = polls.select("feed_id", _turn()).union(carried["feed_id", "newest"])
+            newest = turns.groupBy("feed_id").agg(F.max("turn").alias("newest"))
+            latest = changes.groupBy("feed_id").agg(last).select("last.*")
+            self._last_forwarded.save(batch, latest.join(newest, "feed_id"))
+
+
+def _turn() -> Column:
+    return F.struct("polled_at", "poll_id").alias("turn")

@@ -1,6 +1,5 @@
 """Starting, pacing and stopping streaming queries."""
 
-import logging
 import math
 import time
 from collections.abc import Callable
@@ -12,10 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from isotherm.session import settings_applied
 from isotherm.sources.files import FileSystem
 
-log = logging.getLogger(__name__)
-
-# How often a running query is checked for dropped rows, and for the end of its last batch.
-WATCH_SECONDS = 10.0
+# How often a query whose time is up is checked for the end of its last batch.
 _GLANCE_SECONDS = 0.02
 
 # On a mounted disk a plain rename is atomic and Hadoop keeps checksums of its own. Spark's defaults
@@ -41,6 +37,10 @@ class Pace:
     limit_seconds: float | None = None
     drain: bool = False
 
+    def deadline(self) -> float:
+        """When a run that starts now is to end, on the clock of `time.monotonic`."""
+        return time.monotonic() + (math.inf if self.limit_seconds is None else self.limit_seconds)
+
 
 DRAIN = Pace(drain=True)
 UNTIL_STOPPED = Pace()
@@ -92,33 +92,24 @@ def start(
 
 
 def finish(query: StreamingQuery, pace: Pace) -> None:
-    """Wait until the query has drained or its time is up. A failure of the query is raised.
-
-    Rows that a watermark drops are warned of on the way, since some runs never end.
-    """
-    deadline = time.monotonic() + (math.inf if pace.limit_seconds is None else pace.limit_seconds)
-    ended, checked = False, -1
+    """Wait until the query has drained or its time is up. A failure of the query is raised."""
     try:
-        while not ended:
-            left = deadline - time.monotonic()
-            if left > _GLANCE_SECONDS:
-                ended = query.awaitTermination(min(left, WATCH_SECONDS))
-            else:
-                _await_end_of_batch(query)
-                ended = True
-            checked = _warn_of_dropped_rows(query, after_batch=checked)
+        if pace.limit_seconds is None:
+            query.awaitTermination()
+        elif not query.awaitTermination(max(pace.limit_seconds, _GLANCE_SECONDS)):
+            _await_end_of_batch(query)
     finally:
         query.stop()
 
 
-def _warn_of_dropped_rows(query: StreamingQuery, after_batch: int) -> int:
-    """Warn once for each later batch that dropped rows, and return the last one warned of."""
-    for batch in query.recentProgress:
-        dropped = sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
-        if dropped and batch.batchId > after_batch:
-            log.warning("batch %d left out rows that were too far out of order", batch.batchId)
-            after_batch = batch.batchId
-    return after_batch
+def catch_up(query: StreamingQuery) -> None:
+    """Wait until a running query has taken all input that is there now. Raise if it dropped any."""
+    # The first wait may end with a look at the source that began before the input was there.
+    query.processAllAvailable()
+    query.processAllAvailable()
+    states = (state for batch in query.recentProgress for state in batch.stateOperators)
+    if dropped := sum(state.numRowsDroppedByWatermark for state in states):
+        raise RuntimeError(f"the watermark dropped {dropped} rows that were out of time order")
 
 
 def _await_end_of_batch(query: StreamingQuery) -> None:

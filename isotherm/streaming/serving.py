@@ -3,13 +3,13 @@
 Both merges take a maximum, so neither the order of messages nor a replayed batch matters.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from isotherm import schemas
-from isotherm.maintenance.layout import daily_table, with_local_day
-from isotherm.operators.joins import join_lookup
+from isotherm.functions import clock
+from isotherm.maintenance.layout import daily_table
 from isotherm.operators.messages import decode
 from isotherm.operators.readings import readings, temperature_stats, usable
 from isotherm.schemas import POSITION_FIELDS, READING_FIELDS
@@ -52,14 +52,13 @@ def _newest(rows: DataFrame) -> DataFrame:
 class DailySummary(StreamJob):
     """A summary per station and local day, corrected however late a reading or revision comes.
 
-    A mean of deduplicated readings cannot be updated from its old value, so the job keeps a narrow
-    ledger of readings by day. A batch reads only the days it touches, and recomputes only its
-    stations in them.
+    A mean of deduplicated readings cannot be updated from its old value. So the job keeps a narrow
+    `ledger` of the topic's readings by hour, and sums for each station and hour. A batch recomputes
+    the sums of the hours that it touches, and then adds up no more than 24 for a station day. Its
+    work does not grow with the batches before it.
     """
 
-    _LEDGER = (
-        "station_id STRING, timestamp TIMESTAMP, temperature DOUBLE, seeded BOOLEAN, local_day DATE"
-    )
+    _LEDGER = "station_id STRING, timestamp TIMESTAMP, temperature DOUBLE, hour BIGINT"
     _SUMMARY = (
         "station_id STRING, local_day DATE, readings BIGINT, new_readings BIGINT, "
         "min_temperature DOUBLE, mean_temperature DOUBLE, max_temperature DOUBLE"
@@ -68,13 +67,18 @@ class DailySummary(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.table = daily_table(spark, f"{folder}/summary", self._SUMMARY)
-        self._ledger = f"{folder}/ledger"
+        self.ledger = VersionedTable(spark, f"{folder}/ledger", self._LEDGER, "hour")
+        self._hours = daily_table(spark, f"{folder}/hours", f"{self._SUMMARY}, hour BIGINT")
+        self._seeded = VersionedTable(
+            spark, f"{folder}/seeded", f"{self._LEDGER}, day INT", "day", sort_by=("hour",)
+        )
 
     def seed(self, stored: DataFrame) -> None:
         """Write the starting summary from the stored rows, unless an earlier start did."""
         if not self.table.current().number:
-            self._record(with_local_day(readings(stored)), seeded=True)
-            self.table.replace(_summarise(self._recorded(self._ledger)))
+            self._seeded.replace(_by_hour(stored).withColumn("day", clock.day_number("hour")))
+            self._hours.replace(_hour_sums(self._seeded.read().withColumn("seeded", F.lit(True))))
+            self.table.replace(_day_sums(self._hours.read()))
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         return for_each_batch(usable(decode(messages)), self._refresh)
@@ -85,30 +89,48 @@ class DailySummary(StreamJob):
 
     def _refresh(self, rows: DataFrame, batch: Batch) -> None:
         self.table.prune(READER_GRACE_SECONDS)
-        with cached(with_local_day(readings(rows))) as fresh:
-            days = fresh.select(F.col("local_day").cast("string")).distinct().collect()
-            if not days:
+        self.ledger.prune()
+        self._hours.prune()
+        with cached(_by_hour(rows)) as fresh:
+            touched = fresh.select("hour", clock.day_number("hour"), _day()).distinct().collect()
+            if not touched:
                 return
-            self._record(fresh, seeded=False)
-            recorded = self._recorded(*(f"{self._ledger}/local_day={day}" for (day,) in days))
-            entries = join_lookup(recorded, fresh.select(_STATION_DAY).distinct(), _STATION_DAY)
-            with cached(_summarise(entries)) as changes:
+            hours, day_numbers, days = map(set, zip(*touched))
+            self.ledger.upsert(fresh, lambda held, new: _by_hour(new.unionByName(held)))
+            seeded = self._seeded.read_partitions(day_numbers).where(F.col("hour").isin(hours))
+            entries = self.ledger.read_partitions(hours).withColumn("seeded", F.lit(False))
+            entries = entries.unionByName(seeded.drop("day").withColumn("seeded", F.lit(True)))
+            with cached(_hour_sums(entries)) as changes:
+                self._hours.upsert(changes, replacing("station_id", "hour"))
+            sums = _day_sums(self._hours.read_partitions(days))
+            station_days = fresh.select("station_id", _day()).distinct()
+            with cached(sums.join(station_days, _STATION_DAY)) as changes:
                 self.table.upsert(changes, replacing(*_STATION_DAY))
 
-    def _record(self, points: DataFrame, seeded: bool) -> None:
-        """Append to the ledger. Doing so twice is harmless, as repeats collapse on reading."""
-        entries = points.withColumn("seeded", F.lit(seeded)).hint("rebalance", "local_day")
-        entries.write.parquet(self._ledger, mode="append", partitionBy="local_day")
 
-    def _recorded(self, *folders: str) -> DataFrame:
-        reader = self.spark.read.schema(self._LEDGER).option("basePath", self._ledger)
-        return reader.parquet(*folders)
+def _by_hour(rows: DataFrame) -> DataFrame:
+    return readings(rows).withColumn("hour", clock.hour_number("timestamp"))
+
+
+def _day() -> Column:
+    return clock.local_day(clock.start_of_hour("hour")).alias("local_day")
 
 
-def _summarise(entries: DataFrame) -> DataFrame:
-    points = entries.groupBy(*_STATION_DAY, "timestamp").agg(
+def _hour_sums(entries: DataFrame) -> DataFrame:
+    points = entries.groupBy("station_id", "hour", "timestamp").agg(
         F.max("temperature").alias("temperature"), F.max("seeded").alias("seeded")
     )
-    return points.groupBy(_STATION_DAY).agg(
+    return points.groupBy("station_id", _day(), "hour").agg(
         *temperature_stats(), F.count_if(~F.col("seeded")).alias("new_readings")
     )
+
+
+def _day_sums(hours: DataFrame) -> DataFrame:
+    degrees = F.sum(F.col("mean_temperature") * F.col("readings"))
+    return hours.groupBy(_STATION_DAY).agg(
+        F.sum("readings").alias("readings"),
+        F.sum("new_readings").alias("new_readings"),
+        F.min("min_temperature").alias("min_temperature"),
+        (degrees / F.sum("readings")).alias("mean_temperature"),
+        F.max("max_temperature").alias("max_temperature"),
+    )

@@ -1,4 +1,4 @@
-"""Event-time windows per station. Both jobs need their messages in order of `sent_at`.
+"""Event-time windows per station.
 
 A window is written, and dropped from the state, once nothing can change it. `result` adds the
 windows that are still open, so it is complete without having to end the stream.
@@ -10,22 +10,16 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from isotherm.functions import clock
 from isotherm.operators.messages import decode
-from isotherm.operators.readings import readings, usable
-from isotherm.streaming.job import StreamJob, appended_to, timely, with_watermark
+from isotherm.operators.readings import all_filled, readings, usable
+from isotherm.streaming.job import appended_to
+from isotherm.streaming.ordering import OrderedJob, TimelyJob
 
-OPEN_READING = "station_id STRING, timestamp TIMESTAMP, temperature DOUBLE"
+# The `readings` of a stream are emitted once no timely message can revise them, so later batches
+# hold only later ones. Until then they are in the state, in this shape.
+OPEN_READING = TimelyJob.event_schema
 
 
-def settled_readings(messages: DataFrame, disorder: int) -> DataFrame:
-    """A stream of timely readings, each emitted once no timely message can revise it.
-
-    Later batches hold only later readings. Those not yet emitted are in the state as
-    `OPEN_READING`.
-    """
-    return readings(timely(usable(decode(messages, "sent_at")), disorder))
-
-
-class SlidingStats(StreamJob):
+class SlidingStats(TimelyJob):
     """Statistics of each station's timely readings over an hour, renewed every 15 minutes."""
 
     _TOTALS = "readings BIGINT, min_temperature DOUBLE, degrees DOUBLE, max_temperature DOUBLE"
@@ -38,8 +32,11 @@ class SlidingStats(StreamJob):
         self.length, self.step = length, step
         self.table = self.output("windows", f"{self._WINDOW}, mean_temperature DOUBLE")
 
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
-        points = settled_readings(messages, self.disorder)
+    def events(self, messages: DataFrame) -> DataFrame:
+        return self.timely(usable(decode(messages, "sent_at")))
+
+    def writer(self, events: DataFrame) -> DataStreamWriter:
+        points = readings(self.with_watermark(events))
         return appended_to(self.table, _with_mean(self._windows(points)))
 
     def result(self) -> DataFrame:
@@ -86,11 +83,13 @@ def _with_mean(windows: DataFrame) -> DataFrame:
     return windows.withColumn("mean_temperature", F.col("degrees") / F.col("readings"))
 
 
-class ReportingSessions(StreamJob):
+class ReportingSessions(OrderedJob):
     """Each station's unbroken periods of sending. Other stations' traffic ends a silent one's."""
 
     # Sessions are shuffled by station alone, so a busy station's messages are merged before that.
     settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+    event_schema = "station_id STRING, sent_at TIMESTAMP"
+    event_time = "sent_at"
 
     _SESSION = "station_id STRING, first_sent TIMESTAMP, last_sent TIMESTAMP, messages BIGINT"
 
@@ -99,11 +98,13 @@ class ReportingSessions(StreamJob):
         self.longest_pause = longest_pause
         self.table = self.output("sessions", self._SESSION)
 
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
-        sent = decode(messages, "sent_at").where(F.col("station_id").isNotNull())
+    def events(self, messages: DataFrame) -> DataFrame:
+        return decode(messages, "sent_at").where(all_filled("station_id", "sent_at"))
+
+    def writer(self, events: DataFrame) -> DataStreamWriter:
         session = F.session_window("sent_at", f"{self.longest_pause} microseconds")
         sessions = (
-            with_watermark(sent.select("station_id", "sent_at"), "sent_at", self.disorder)
+            self.with_watermark(events)
             .groupBy("station_id", session)
             .agg(
                 F.min("sent_at").alias("first_sent"),

@@ -14,6 +14,7 @@ import pytest
 from isotherm import cli, schemas
 from isotherm.ingest import poller
 from isotherm.maintenance.retention import hourly_archive
+from isotherm.sources import parts, responses
 from isotherm.sources.dataset import Dataset
 from isotherm.streaming.windows import ReportingSessions
 from tests.building import (
@@ -31,6 +32,7 @@ from tests.comparing import assert_matches_sql, assert_rows
 from tests.weather import SITES, warmed, weather_rows
 
 BODY = snapshot([station("A"), station("B")], [reading("A", 33.0), reading("B")])
+PUBLISH_DAY = "publish-days 2025-03-18 --responses ~/landing --topics ~/topics --progress ~/runs"
 
 
 @pytest.fixture
@@ -61,7 +63,7 @@ def test_producer_and_consumer_resume_and_the_table_can_be_queried(run, capsys):
 
 
 def test_upkeep_commands_work_on_one_table(run, spark, tmp_path):
-    report = run("publish-days 2025-03-18 --responses ~/landing --topics ~/topics", result=True)
+    report = run(PUBLISH_DAY, result=True)
     assert_rows(report.select("polls", "failed", "messages"), [(3, 1, 4)])
     losses = run("report lost-messages --responses ~/landing --topics ~/topics", result=True)
     assert_rows(losses.select("station_id", "delivered", "missing"), [("A", 2, 0), ("B", 2, 0)])
@@ -76,7 +78,7 @@ def test_upkeep_commands_work_on_one_table(run, spark, tmp_path):
 
 def test_published_messages_have_positions_without_gaps_or_repeats(run):
     run("publish --responses ~/landing --topics ~/topics")
-    run("publish-days 2025-03-18 --responses ~/landing --topics ~/topics")
+    run(PUBLISH_DAY)
     run("produce --responses ~/landing --topics ~/topics --progress ~/producer --drain")
     partitions = run("report offsets --topics ~/topics", result=True).collect()
     assert sum(partition.messages for partition in partitions) == 3 * 4
@@ -152,3 +154,36 @@ def test_another_process_can_read_the_state_of_a_job(spark, awkward_dir, tmp_pat
     repository = Path(__file__).parents[1]
     subprocess.run([sys.executable, *command], cwd=repository, check=True, timeout=300)
     assert_matches_sql(spark.read.parquet(output), "stream_reporting_sessions", awkward_dir)
+
+
+@pytest.mark.parametrize(
+    "job, statement",
+    [
+        ("drop-repeats", "stream_drop_repeats"),
+        ("sliding-stats", "stream_sliding_stats"),
+        ("sessions", "stream_reporting_sessions"),
+        ("heat-alerts", "stream_heat_alerts"),
+        ("changed-snapshots", "stream_changed_snapshots"),
+        ("delivery-match", "stream_delivery_match"),
+    ],
+)
+def test_a_backlog_of_files_that_overlap_in_time_loses_nothing_in_small_batches(
+    run, spark, tmp_path, awkward_dir, monkeypatch, job, statement
+):
+    data, stream_files = Dataset(spark, awkward_dir), parts.stream_files
+    data.responses().repartition(3).write.parquet(str(tmp_path / "backlog"))
+    data.messages().repartition(3).write.parquet(str(tmp_path / "topics" / "air_temperature"))
+
+    def file_by_file(spark, path, schema, batch_bytes=1, **options):
+        return stream_files(spark, path, schema, batch_bytes and 1, **options)
+
+    for module in (parts, responses):
+        monkeypatch.setattr(module, "stream_files", file_by_file)
+    finished = cli.STREAM_JOBS[job](spark, str(tmp_path / "job"))
+    events = finished.events(*(getattr(data, name)() for name in finished.inputs)).count()
+    inputs = "--responses ~/backlog --topics ~/topics"
+    run(f"stream {job} {inputs} --folder ~/job --drain --batch-rows {events // 4 + 1}")
+    assert (tmp_path / "job/intake/progress/commits/2").exists()
+    assert finished.last_commit().number >= 3
+    assert_matches_sql(run(f"result {job} --folder ~/job", result=True), statement, awkward_dir)
+    assert run(f"result {job} --folder ~/job --too-late", result=True).isEmpty()

@@ -12,6 +12,8 @@ from pyspark.errors import StreamingQueryException
 from isotherm import schemas
 from isotherm.ingest import consumer, flow, producer
 from isotherm.ingest.consumer import BatchReport
+from isotherm.operators.messages import encode
+from isotherm.operators.snapshots import published_records
 from isotherm.plans import publishing, storing
 from isotherm.schemas import READING_FIELDS, WIRE_FIELDS
 from isotherm.sources.parts import PartFolder
@@ -84,16 +86,39 @@ def test_a_producer_run_ends_at_its_time_limit(spark, landing, topic, progress):
     assert topic.read().count() == 2
 
 
-def test_a_daily_run_publishes_its_own_day_and_only_once(spark, topic):
+def test_a_daily_run_publishes_its_own_day_and_only_once(spark, topic, progress):
     utc_midnight = at(8)
     times = [utc_midnight - TICK, utc_midnight, at(32) - TICK, at(32)]
     responses = responses_frame(spark, [poll(n, BODY, polled_at=t) for n, t in enumerate(times)])
     for _ in range(2):
-        report = producer.publish_days(responses, topic, [date(2025, 3, 19)])
+        report = producer.publish_days(responses, topic, [date(2025, 3, 19)], progress)
         assert_rows(report, [(date(2025, 3, 19), 1, 2, 0, 0, 4)])
         assert topic.read().count() == 4
 
 
+def test_a_second_run_of_a_day_publishes_the_polls_that_landed_since(spark, topic, progress):
+    day = date(2025, 3, 18)
+    for polls in (1, 3, 3):
+        responses = responses_frame(spark, [poll(n, BODY) for n in range(polls)])
+        report = producer.publish_days(responses, topic, [day], progress)
+        assert_rows(report, [(day, 1, polls, 0, 0, 2 * polls)])
+        assert topic.read().count() == 2 * polls
+    assert_rows(topic.read().select("value"), rows_of(encode(published_records(responses))))
+
+
+def test_a_run_that_dies_after_sending_is_finished_without_repeats(spark, topic, progress):
+    class Dying:
+        def publish(self, messages, name):
+            topic.publish(messages, name)
+            raise ConnectionError
+
+    responses, day = responses_frame(spark, [poll(1, BODY)]), date(2025, 3, 18)
+    with pytest.raises(ConnectionError):
+        producer.publish_days(responses, Dying(), [day], progress)
+    assert_rows(producer.publish_days(responses, topic, [day], progress), [(day, 1, 1, 0, 0, 2)])
+    assert topic.read().count() == 2
+
+
 def test_a_failed_publish_raises(spark, tmp_path):
     (tmp_path / "taken").write_text("a file where the topic's folder should be")
     topic = FolderTopic(spark, str(tmp_path / "taken"))

@@ -1,10 +1,13 @@
 """The streaming jobs under restarts, crashes and other cuts of their input."""
 
 from contextlib import contextmanager
+from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -13,17 +16,30 @@ from isotherm.plans import staging
 from isotherm.session import ROCKSDB_SETTINGS, settings_applied
 from isotherm.sources.dataset import Dataset
 from isotherm.sources.replay import TimeSpans
-from isotherm.streaming import runner
+from isotherm.sources.workspace import shared_root
 from isotherm.streaming.alerts import DepartureFromNormal, HeatAlerts
 from isotherm.streaming.delivery import DeliveryMatch
 from isotherm.streaming.repeats import ChangedSnapshots, DropRepeats
 from isotherm.streaming.routing import LateRouting, Quarantine
+from isotherm.streaming.runner import Pace
 from isotherm.streaming.serving import CurrentConditions, DailySummary
 from isotherm.streaming.traffic import ChattyStations, DeliveryLag
 from isotherm.streaming.windows import ReportingSessions, SlidingStats
-from tests.building import MIDNIGHT, at, message, messages_frame, record
+from tests.building import (
+    MIDNIGHT,
+    at,
+    message,
+    messages_frame,
+    poll,
+    reading,
+    record,
+    responses_frame,
+    snapshot,
+    station,
+    stored_frame,
+)
 from tests.by_hand import grouped, start_of_hour, within_rank_error
-from tests.comparing import assert_matches_sql, records_of, rows_of, sql_result
+from tests.comparing import assert_matches_sql, assert_rows, records_of, rows_of, sql_result
 
 DELIVERIES = 4
 
@@ -156,7 +172,7 @@ def test_deliveries_match_whichever_stream_runs_ahead(data, tmp_path, leader):
 def test_the_state_store_of_a_cluster_gives_the_same_windows(data, tmp_path):
     job = SlidingStats(data.spark, str(tmp_path))
     with settings_applied(data.spark, ROCKSDB_SETTINGS):
-        staging.replay_through(job, data)
+        staging.drain_through(job, data)
     assert list(tmp_path.glob("progress/state/0/0/*.changelog"))
     assert_matches_sql(job.result(), "stream_sliding_stats", data.folder)
 
@@ -189,8 +205,8 @@ def test_chatty_stations_are_found_among_more_stations_than_counters(spark, tmp_
     assert job.summary.after(job.last_commit().number).count() <= job.counters + 1
 
 
-@pytest.mark.parametrize("hours, stored", [(0, 1), (9, 2)])
-def test_rows_beyond_the_tolerated_disorder_are_reported(spark, tmp_path, caplog, hours, stored):
+@pytest.mark.parametrize("hours, stored, set_aside", [(0, "A", "B"), (9, "AB", "")])
+def test_rows_beyond_the_disorder_are_set_aside(spark, tmp_path, hours, stored, set_aside):
     sent = [message(0, record("A", at(9))), message(1, record("B", at(-2)), sent_at=MIDNIGHT)]
     replay = staging.message_replay(messages_frame(spark, sent), F.col("msg_offset"))
     job = DropRepeats(spark, str(tmp_path))
@@ -198,27 +214,76 @@ def test_rows_beyond_the_tolerated_disorder_are_reported(spark, tmp_path, caplog
     for offset in range(2):
         replay.deliver(offset)
         job.run(replay.stream())
-    assert job.result().count() == stored
-    assert ("out of order" in caplog.text) == (stored < len(sent))
+    assert_rows(job.result().select("station_id"), list(zip(stored)))
+    assert_rows(job.too_late.read().select("station_id"), list(zip(set_aside)))
 
 
-def test_dropped_rows_are_reported_while_the_job_is_still_running(spark, tmp_path, monkeypatch):
-    sent = [message(0, record("A", at(9))), message(1, record("B", at(-2)), sent_at=MIDNIGHT)]
+def test_a_poll_is_too_late_only_behind_its_own_feed(spark, tmp_path):
+    polls = [*map(poll, range(900, 904), "abad"), poll(1, "c", feed_id=2)]
+    replay = staging.response_replay(responses_frame(spark, polls), F.col("poll_id") % 2)
+    job = ChangedSnapshots(spark, str(tmp_path))
+    for parity in range(2):
+        replay.deliver(parity)
+        job.run(replay.stream())
+    assert_rows(job.result().select("poll_id", "skipped_before"), [(900, 0), (1, 0), (903, 1)])
+    assert_rows(job.too_late.read().select("poll_id", "body"), [(901, "b")])
+
+
+def test_a_running_job_takes_new_input_and_clears_what_it_has_used(spark, tmp_path):
+    sent = [message(hour, record("A", at(hour))) for hour in range(2)]
+    replay = staging.message_replay(messages_frame(spark, sent), F.col("msg_offset"))
+
+    class Fed(DropRepeats):
+        def _cut(self):
+            if self.result().count() == len(sent):
+                raise KeyboardInterrupt
+            super()._cut()
+            for label in replay.waiting()[:1]:
+                replay.deliver(label)
+
+    with pytest.raises(KeyboardInterrupt):
+        Fed(spark, str(tmp_path)).run(replay.stream(), pace=Pace(limit_seconds=300))
+    assert not spark.streams.active and not list(tmp_path.glob("intake/**/*.parquet"))
+
+
+@contextmanager
+def rows_read_below(folder):
+    """Collects the number of rows in all Parquet files below `folder` that are opened by name."""
+    read, counts = DataFrameReader.parquet, []
+
+    def counting(reader, *paths, **options):
+        own = (Path(path) for path in paths if path.startswith(str(folder)))
+        files = (file for path in own for file in path.rglob("*.parquet"))
+        counts.extend(pq.read_metadata(file).num_rows for file in files)
+        return read(reader, *paths, **options)
+
+    with patch.object(DataFrameReader, "parquet", counting):
+        yield counts
+
+
+@pytest.mark.parametrize("job_type", [DailySummary, DepartureFromNormal, DeliveryMatch])
+def test_the_work_of_a_batch_does_not_grow_with_the_batches_before_it(spark, tmp_path, job_type):
+    hours, job = range(6), job_type(spark, str(tmp_path))
+    sent = [message(hour, record(name, at(hour))) for hour in hours for name in "ABC"]
     replay = staging.message_replay(messages_frame(spark, sent), F.col("msg_offset"))
-    job, running_when_warned = DropRepeats(spark, str(tmp_path)), []
-    replay.deliver(0)
-    job.run(replay.stream())
-    replay.deliver(1)
-    query = job.start(replay.stream())
-
-    def stop_on_warning(*_):
-        running_when_warned.append(query.isActive)
-        query.stop()
-
-    monkeypatch.setattr(runner, "WATCH_SECONDS", 0.1)
-    monkeypatch.setattr(runner.log, "warning", stop_on_warning)
-    runner.finish(query, runner.Pace(limit_seconds=60))
-    assert running_when_warned == [True]
+    streams = [replay]
+    if job_type is DeliveryMatch:
+        only_poll = poll(0, snapshot([station("A")], [reading("A")]), polled_at=MIDNIGHT)
+        streams.insert(0, staging.response_replay(responses_frame(spark, [only_poll]), F.lit(0)))
+        streams[0].deliver(0)
+    else:
+        job.seed(stored_frame(spark, [record("A", at(-hour)) for hour in range(1, 121)]))
+
+    scratch, work = Path(shared_root(spark).removeprefix("file:")), set()
+    for hour in hours:
+        replay.deliver(hour)
+        with rows_read_below(tmp_path) as counts:
+            job.run(*(source.stream() for source in streams))
+        if hour:
+            work.add((sum(counts), len(list(scratch.glob("*/*")))))
+    ((rows, _),) = work if job_type is not DailySummary else [max(work)]
+    # Only the sums that a day is made of add up, to 24 a station at most.
+    assert 0 < rows <= 3 * (1 + len(hours)) and len({folders for _, folders in work}) == 1
 
 
 def test_a_job_that_has_not_run_has_an_empty_result(spark, tmp_path):
