@@ -12,6 +12,7 @@ from isotherm.functions import clock, geo
 from isotherm.functions.evaluation import with_pinned
 from isotherm.operators.components import with_components
 from isotherm.operators.crowds import close_cube, linked_cubes
+from isotherm.operators.joins import join_lookup
 from isotherm.operators.readings import (
     daily_highs,
     hourly_means,
@@ -125,12 +126,12 @@ def heat_regions(
     links = linked_cubes(hot.select("local_day", "site").distinct(), link_km, "local_day")
     edges = links.select(*(node(F.col(end)).alias(end) for end in ("a", "b")))
 
-    members = with_components(hot, "node", edges)
+    members = materialize(with_components(hot, "node", edges))
     regions = members.groupBy("component").agg(
         F.min("station_id").alias("region_id"),
         F.count("*").alias("region_size"),
         F.max("high").alias("region_peak"),
     )
-    return members.join(regions, "component").select(
+    return join_lookup(members, regions, ["component"]).select(
         "local_day", "station_id", "region_id", "region_size", "region_peak"
     )

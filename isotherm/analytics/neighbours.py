@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from isotherm.functions import clock, geo
 from isotherm.functions.numeric import array_count
 from isotherm.operators import proximity
-from isotherm.operators.crowds import pool_links
-from isotherm.operators.medians import neighbour_medians
+from isotherm.operators.crowds import has_crowd
+from isotherm.operators.medians import crowd_medians, neighbour_medians
 from isotherm.operators.readings import day_profiles, hourly_means, positions
 from isotherm.session import task_count
 from isotherm.sources.workspace import materialize
@@ -35,7 +35,11 @@ def neighbour_check(
     """Mark the station hours whose mean is more than `tolerance` off their neighbours' median."""
     stations = materialize(positions(stored))
     located = hourly_means(stored).join(stations, "station_id")
-    compared = neighbour_medians(located, pool_links(stations, radius_km), "hour", "mean")
+    if has_crowd(stations.select("site").distinct(), radius_km):
+        compared = crowd_medians(located, radius_km, "hour", "mean")
+    else:
+        links = proximity.site_links(stations, radius_km)
+        compared = neighbour_medians(located, links, "hour", "mean")
     difference = F.round(F.abs(F.col("mean") - F.col("neighbour_median")), 6)
     return compared.where(F.col("neighbours") >= min_neighbours).select(
         "station_id",

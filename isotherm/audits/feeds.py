@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from isotherm.functions import clock
 from isotherm.operators import snapshots
 from isotherm.operators.components import with_components
+from isotherm.operators.joins import join_lookup
 from isotherm.operators.readings import READING_KEY, all_filled
 from isotherm.operators.series import poll_series
 from isotherm.operators.snapshots import POLL_FIELDS
@@ -162,11 +163,11 @@ def station_lineage(responses: DataFrame) -> DataFrame:
     )
     # Linking each id to the smallest id on its spot connects as much as linking all pairs would.
     anchors = listings.groupBy(spot).agg(F.min("station_id").alias("b"))
-    edges = listings.join(anchors, spot).select(F.col("station_id").alias("a"), "b")
+    edges = join_lookup(listings, anchors, spot).select(F.col("station_id").alias("a"), "b")
     stations = listings.groupBy("station_id").agg(F.min("first_listed").alias("first_listed"))
-    members = with_components(stations, "station_id", edges)
+    members = materialize(with_components(stations, "station_id", edges))
     lineages = members.groupBy("component").agg(
         F.min_by("station_id", F.struct("first_listed", "station_id")).alias("lineage_id"),
         F.count("*").alias("lineage_size"),
     )
-    return members.join(lineages, "component").drop("component")
+    return join_lookup(members, lineages, ["component"]).drop("component")

@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from isotherm.functions import geo
 from isotherm.operators.joins import join_lookup
-from isotherm.operators.proximity import as_neighbours, site_links, with_cubes_in_reach
+from isotherm.operators.proximity import as_neighbours, with_cubes_in_reach
 from isotherm.session import task_count
 from isotherm.sources.workspace import materialize
 
 # While no `close_cube` has more sites than this, geometry bounds the comparisons per site.
-CROWD = 100
+CROWD = 32
 
 # Each level of cells is this many times finer than the one above. Below the last are single sites.
 _SPLIT = 4
@@ -29,9 +29,6 @@ _LEVELS = 7
 # A cell that comes this near the rim is opened, so that rounding never decides a distance.
 _SLACK_KM = 1e-6
 
-# Sets of sites are compared by a digest of 128 bits, which adds up over the cells of a set.
-_DIGEST = ["digest_high", "digest_low"]
-
 
 def close_cube(site: Column, radius_km: float) -> Column:
     """The site's cube in a grid so fine that all sites of a cube are within reach of each other."""
@@ -51,7 +48,7 @@ def linked_cubes(sites: DataFrame, radius_km: float, by: str) -> DataFrame:
         .withColumn("b", F.col("cube"))
         .where(F.col("a") < F.col("b"))
     )
-    if _has_crowd(sites, radius_km, [by]):
+    if has_crowd(sites, radius_km, [by]):
         members = _cell_members(sites, side_km, [by])
         return _cells_in_reach(probes, members, radius_km, [by], one_per=[by, "a", "b"]).select(
             by, "a", "b"
@@ -62,43 +59,29 @@ def linked_cubes(sites: DataFrame, radius_km: float, by: str) -> DataFrame:
     return hits.select(by, "a", "b")
 
 
-def pool_links(stations: DataFrame, radius_km: float) -> DataFrame:
-    """Like `proximity.site_links`, but in a crowd one site stands for all with the same reach.
+def covers(sites: DataFrame, radius_km: float) -> tuple[DataFrame, DataFrame]:
+    """For distinct sites, the `cell`s that each `site` reaches, and the sites in those cells.
 
-    `own` marks the links to the sites that it stands for.
+    A site's cells hold every site in its reach exactly once. Their number follows the length of
+    the rim, which is about the square root of the number of sites that they hold.
     """
-    sites = stations.groupBy("site").agg(F.count("*").alias("pool"))
-    if not _has_crowd(sites, radius_km):
-        return site_links(stations, radius_km)
-
-    side_km, tasks = 2 * radius_km, task_count(stations.sparkSession)
-    digests = {name: F.xxhash64(F.lit(name), "site") for name in _DIGEST}
-    members = _cell_members(sites.withColumns(digests), side_km)
-    probes = with_cubes_in_reach(sites.select("site"), radius_km, side_km)
-    covers = _cells_in_reach(probes, members, radius_km)
-
-    totals = [F.sum("pool").alias("pool"), *(F.bit_xor(name).alias(name) for name in _DIGEST)]
-    cells = materialize(members.groupBy("cell").agg(*totals))
-    reaches = join_lookup(covers, cells, ["cell"]).groupBy("site").agg(*totals)
-    reaches = materialize(reaches.select("site", "pool", F.struct(*_DIGEST).alias("reach")))
-    heads = reaches.groupBy("reach", "pool").agg(F.min("site").alias("site"))
-    neighbours = as_neighbours(_cell_members(reaches.repartition(tasks, "site"), side_km)).select(
-        "cell", "neighbour_site", F.col("reach").alias("neighbour_reach")
-    )
-    links = join_lookup(neighbours, materialize(covers.join(heads, "site")), ["cell"])
-    own = (F.col("reach") == F.col("neighbour_reach")).alias("own")
-    return materialize(links.select("site", "neighbour_site", "pool", own))
-
-
-def _close_side(radius_km: float) -> float:
-    return 0.99 * radius_km / math.sqrt(3)
+    side_km = 2 * radius_km
+    members = _cell_members(sites, side_km)
+    reached = _cells_in_reach(with_cubes_in_reach(sites, radius_km, side_km), members, radius_km)
+    used = materialize(reached.select("cell").distinct())
+    return reached, materialize(join_lookup(members.select("site", "cell"), used, ["cell"]))
 
 
-def _has_crowd(sites: DataFrame, radius_km: float, by: Sequence[str] = ()) -> bool:
+def has_crowd(sites: DataFrame, radius_km: float, by: Sequence[str] = ()) -> bool:
+    """Whether some `close_cube` has more than `CROWD` of these distinct sites."""
     cubes = sites.groupBy(*by, close_cube(F.col("site"), radius_km)).count()
     return cubes.where(F.col("count") > CROWD).count() > 0
 
 
+def _close_side(radius_km: float) -> float:
+    return 0.99 * radius_km / math.sqrt(3)
+
+
 def _cell_name(by: Sequence[str], level: int, *coordinates: Column) -> Column:
     return F.concat_ws("/", *by, F.lit(level), *coordinates)
 

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from isotherm.functions import clock
 from isotherm.functions.evaluation import bound
 from isotherm.functions.numeric import collect_slots
+from isotherm.operators.crowds import covers
+from isotherm.operators.joins import join_lookup
 from isotherm.operators.proximity import as_neighbours
 from isotherm.session import task_count
 from isotherm.sources.workspace import materialize
@@ -16,6 +18,9 @@ LARGEST_PACKED_POOL = 2000
 # This many consecutive times of a station travel in one row.
 _SLOTS = 24
 
+# Each pass of `crowd_medians` narrows the search to one of this many bins.
+_BINS = 16
+
 
 def large_group_medians(rows: DataFrame, by: str, value: str, bin_width: float) -> DataFrame:
     """The `median` of `value` per group, averaging the middle two if needed.
@@ -47,8 +52,8 @@ def neighbour_medians(values: DataFrame, links: DataFrame, time: str, value: str
     """Beside each station's `value`, the exact median of the other stations in reach at that time.
 
     `values` has `station_id`, `site`, an integer `time` and a non-null `value`; `links` comes from
-    `proximity.site_links` or `crowds.pool_links`. Returns those columns with `neighbours` and
-    `neighbour_median`, which is null without neighbours.
+    `proximity.site_links`. Returns those columns with `neighbours` and `neighbour_median`, which
+    is null without neighbours.
 
     All stations of a site share one sorted pool. Leaving a station out of it shifts the middle by
     one place at most, so three values of the pool answer for all of them and no pairs are formed.
@@ -70,6 +75,69 @@ def neighbour_medians(values: DataFrame, links: DataFrame, time: str, value: str
     return pooled.withColumn("neighbour_median", median).drop("middle")
 
 
+def crowd_medians(values: DataFrame, radius_km: float, time: str, value: str) -> DataFrame:
+    """Like `neighbour_medians`, but without links between sites, which grow with density squared.
+
+    The different values of each time are numbered in order. Every cell keeps a histogram of those
+    numbers, and a site adds up the histograms of the cells that it `covers`. A station takes itself
+    out of that sum and sees in which bin the middle lies. The next pass opens only that bin.
+    """
+    values = materialize(values)
+    reached, members = covers(materialize(values.select("site").distinct()), radius_km)
+    number = F.row_number().over(Window.partitionBy(time).orderBy(value)).cast("long") - 1
+    numbers = materialize(values.select(time, value).distinct().withColumn("number", number))
+    numbered = materialize(join_lookup(values, numbers, [time, value]))
+    (highest,) = numbers.agg(F.zeroifnull(F.max("number"))).first()
+    widths = [_BINS**power for power in range(16) if not power or _BINS**power <= highest]
+
+    # One search each for the lower and the upper middle. `skip` is its rank within `found`.
+    searches = numbered.select(
+        "*",
+        F.explode(F.lit([0, 1])).alias("upper"),
+        F.lit(0).cast("long").alias("found"),
+        *(F.lit(None).cast("long").alias(name) for name in ("neighbours", "skip")),
+    )
+    in_cells = join_lookup(numbered, members, ["site"])
+    for width in reversed(widths):
+        searches = materialize(_narrowed(searches, in_cells, reached, time, width))
+    middles = numbers.select(time, F.col("number").alias("found"), F.col(value).alias("middle"))
+    return (
+        join_lookup(searches, middles, [time, "found"], "left")
+        .groupBy("station_id", "site", time, value, "neighbours")
+        .agg(F.avg(F.when(F.col("neighbours") > 0, F.col("middle"))).alias("neighbour_median"))
+    )
+
+
+def _narrowed(
+    searches: DataFrame, in_cells: DataFrame, reached: DataFrame, time: str, width: int
+) -> DataFrame:
+    """Move each search from the bin that it has `found` to one of `width` numbers within it."""
+    outer = clock.floor_div(F.col("number"), width * _BINS)
+    inner, bins = clock.floor_div(F.col("number"), width) % _BINS, range(_BINS)
+    histograms = in_cells.groupBy("cell", time, outer.alias("found")).agg(
+        *(F.count_if(inner <= n).alias(f"up_to_{n}") for n in bins)
+    )
+    question = ["site", time, "found"]
+    asked = searches.select(question).distinct()
+    asked = asked.repartition(task_count(searches.sparkSession), "site").join(reached, "site")
+    sums = join_lookup(asked, materialize(histograms), ["cell", time, "found"]).groupBy(question)
+    sums = materialize(sums.agg(*(F.sum(f"up_to_{n}").alias(f"up_to_{n}") for n in bins)))
+
+    own = (((outer == F.col("found")) & (inner <= n)).cast("long") for n in bins)
+    others = F.array(*(F.col(f"up_to_{n}") - itself for n, itself in enumerate(own)))
+    middle_rank = F.shiftright(F.col("neighbours") - 1 + F.col("upper"), 1)
+    return (
+        join_lookup(searches, sums, question, "left")
+        .withColumn("others", others)
+        .withColumn("neighbours", F.coalesce("neighbours", F.get("others", _BINS - 1)))
+        .withColumn("skip", F.coalesce("skip", middle_rank))
+        .withColumn("passed", F.filter("others", lambda count: count <= F.col("skip")))
+        .withColumn("found", F.col("found") * _BINS + F.size("passed"))
+        .withColumn("skip", F.col("skip") - F.zeroifnull(F.array_max("passed")))
+        .select(searches.columns)
+    )
+
+
 def _middle_start(neighbours: Column) -> Column:
     """Where in a sorted pool the three `middle` values begin, counted from 0."""
     return F.greatest(F.shiftright(neighbours - 1, 1), F.lit(0))

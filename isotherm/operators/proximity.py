@@ -73,7 +73,7 @@ def site_links(stations: DataFrame, radius_km: float) -> DataFrame:
 
     Stations that share coordinates share a site, so a crowd on one spot adds no links. `pool` is
     the number of stations in reach of the site, and `own` marks its link to itself. The links are
-    materialized. Where distinct sites may crowd, use `crowds.pool_links`.
+    materialized. Where distinct sites may crowd, use `crowds.covers`.
     """
     sites = stations.groupBy("site").count()
     pool = F.sum("count").over(Window.partitionBy("site")).alias("pool")

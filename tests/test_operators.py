@@ -187,11 +187,8 @@ def test_nearest_stations(spark, sites):
     assert_rows(proximity.nearest(stations_at(spark, sites), 5, 25), expected)
 
 
-@pytest.mark.parametrize("packed_pool", [0, 100, medians.LARGEST_PACKED_POOL])
-@pytest.mark.parametrize("linked", [proximity.site_links, crowds.pool_links])
-def test_neighbour_medians_leave_the_station_out(
-    spark, sites, dice, monkeypatch, linked, packed_pool
-):
+@pytest.mark.parametrize("packed_pool", [0, 100, medians.LARGEST_PACKED_POOL, "histograms"])
+def test_neighbour_medians_leave_the_station_out(spark, sites, dice, monkeypatch, packed_pool):
     monkeypatch.setattr(medians, "LARGEST_PACKED_POOL", packed_pool)
     values = {
         (station_id, hour): float(dice.randrange(40))
@@ -207,20 +204,32 @@ def test_neighbour_medians_leave_the_station_out(
 
     rows = [(*key, value) for key, value in values.items()]
     located = table(spark, rows, "station_id STRING, hour BIGINT, mean DOUBLE")
-    compared = medians.neighbour_medians(
-        located.join(stations, "station_id"), linked(stations, 15), "hour", "mean"
-    )
+    located = located.join(stations, "station_id")
+    if packed_pool == "histograms":
+        compared = medians.crowd_medians(located, 15, "hour", "mean")
+    else:
+        links = proximity.site_links(stations, 15)
+        compared = medians.neighbour_medians(located, links, "hour", "mean")
     placed = compared.select("*", "site.*").drop("site")
     assert_rows(placed, [(*row, *sites[row[0]]) for row in expected])
 
 
-def test_the_links_of_a_tight_crowd_grow_with_its_size_not_with_its_pairs(spark, dice):
+def test_the_covers_of_a_tight_crowd_grow_with_its_size_not_with_its_pairs(spark, dice):
     crowd = {f"S{n}": (dice.gauss(1, 0.002), dice.gauss(100, 0.002)) for n in range(3000)}
     # The rim of this station's reach runs through the middle of the crowd.
     stations = stations_at(spark, {**crowd, "outsider": (1 + 15 / geo.KM_PER_DEGREE, 100.0)})
-    links = crowds.pool_links(stations, 15)
-    assert links.count() < 3 * len(crowd)
-    assert links.where("own").count() == len(crowd) + 1
+    reached, _ = crowds.covers(stations.select("site"), 15)
+    assert reached.count() < 3 * len(crowd)
+    assert reached.select("site").distinct().count() == len(crowd) + 1
+
+
+def test_a_giant_component_is_found_without_broadcasts(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_LANE", 100)
+    nodes = spark.range(3000).toDF("node")
+    spokes = nodes.where("node >= 10").select(F.col("node").alias("a"), F.lit(1500).alias("b"))
+    with settings_applied(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_rows(with_components(nodes, "node", spokes), [(n, min(n, 10)) for n in range(3000)])
 
 
 @pytest.mark.parametrize(
