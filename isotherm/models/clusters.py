@@ -3,10 +3,11 @@
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.functions import clock
+from isotherm.functions.evaluation import bound
 from isotherm.functions.numeric import array_sum
 from isotherm.operators.readings import readings
 from isotherm.sources.workspace import materialize
@@ -14,6 +15,9 @@ from isotherm.sources.workspace import materialize
 _FINE_PER_CLUSTER = 16
 _RESTARTS = 40
 
+# Iterations end when no centre moves by more than this many degrees, and not by their number.
+_TOLERANCE = 1e-3
+
 
 def station_profiles(stored: DataFrame) -> DataFrame:
     """The mean reading for each local hour of the day, for the stations that have all 24."""
@@ -30,6 +34,7 @@ def climate_clusters(stored: DataFrame, count: int = 4, seed: int = 1) -> DataFr
 
     One k-means run often ends in a poor optimum, and every restart costs passes over all stations.
     So Spark runs it once with many more clusters, and only the merging of those is restarted.
+    The best merger then starts a last run over the stations themselves.
     """
     profiles = materialize(station_profiles(stored))
     if profiles.isEmpty():
@@ -37,26 +42,49 @@ def climate_clusters(stored: DataFrame, count: int = 4, seed: int = 1) -> DataFr
     else:
         vectors = profiles.withColumn("features", array_to_vector("profile"))
         # The block solver fails when there are fewer distinct profiles than clusters asked for.
-        learner = KMeans(k=count * _FINE_PER_CLUSTER, initSteps=count, maxIter=6, solver="row")
-        fine = learner.setSeed(seed).fit(vectors)
+        learner = KMeans(k=count * _FINE_PER_CLUSTER, initSteps=count, solver="row", seed=seed)
+        fine = learner.setTol(_TOLERANCE).setMaxIter(2**31 - 1).fit(vectors)
         centres, sizes = np.array(fine.clusterCenters()), np.array(fine.summary.clusterSizes)
         merged = F.lit(_merge(centres, sizes[: len(centres)], count, seed))
         members = fine.transform(vectors).withColumn("cluster", F.get(merged, "prediction"))
+        members = _refined(profiles, members)
 
-    clusters = members.groupBy("cluster").agg(
-        F.min("station_id").alias("cluster_id"),
-        F.array(*(F.avg(F.col("profile")[hour]) for hour in range(24))).alias("centre"),
-    )
-    squares = F.zip_with("profile", "centre", lambda own, centre: F.pow(own - centre, 2))
+    clusters = members.groupBy("cluster").agg(F.min("station_id").alias("cluster_id"), _centre())
     # `clusters` has at most `count` rows.
     return members.join(F.broadcast(clusters), "cluster").select(
         "station_id",
         (array_sum(F.col("profile")) / 24).alias("profile_mean"),
         "cluster_id",
-        F.sqrt(array_sum(squares)).alias("distance"),
+        F.sqrt(_squared_distance(F.col("centre"))).alias("distance"),
     )
 
 
+def _centre() -> Column:
+    return F.array(*(F.avg(F.col("profile")[hour]) for hour in range(24))).alias("centre")
+
+
+def _squared_distance(centre: Column) -> Column:
+    return array_sum(F.zip_with("profile", centre, lambda own, other: F.pow(own - other, 2)))
+
+
+def _refined(profiles: DataFrame, members: DataFrame) -> DataFrame:
+    """Move stations to their nearest centre until the centres rest, or one would be left empty."""
+
+    def centres_of(assigned: DataFrame) -> np.ndarray:
+        rows = sorted(assigned.groupBy("cluster").agg(_centre()).collect())
+        return np.array([row.centre for row in rows])
+
+    centres, moved = centres_of(members), np.inf
+    while moved > _TOLERANCE:
+        distances = F.transform(F.lit(centres.tolist()), _squared_distance)
+        nearest = bound(distances, lambda found: F.array_position(found, F.array_min(found)))
+        reassigned = profiles.withColumn("cluster", nearest)
+        if len(updated := centres_of(reassigned)) < len(centres):
+            break
+        members, centres, moved = reassigned, updated, np.abs(updated - centres).max()
+    return members
+
+
 def _merge(points: np.ndarray, sizes: np.ndarray, count: int, seed: int) -> list[int]:
     """Label the fine clusters by the best of several weighted k-means runs over their centres."""
     random, filled = np.random.default_rng(seed), np.flatnonzero(sizes)

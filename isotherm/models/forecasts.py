@@ -82,6 +82,7 @@ def _next_hour_examples(hourly: DataFrame, history: DataFrame) -> DataFrame:
         (F.col("mean") - F.avg("mean").over(station_day)).alias("swing"),
         F.count("*").over(station_day).alias("hours"),
     ).where(F.col("hours") >= _WELL_COVERED)
+    swings = materialize(swings)
     by_hour = dict(swings.groupBy(now).agg(F.avg("swing")).collect())
     spectrum = np.fft.rfft([by_hour.get(hour, 0.0) for hour in range(24)])
     shape = F.lit(np.fft.irfft(spectrum[: _SHAPE_HARMONICS + 1], 24).tolist())

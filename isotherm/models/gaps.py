@@ -13,12 +13,21 @@ from isotherm.sources.workspace import materialize
 # How a station differed from its guide at the edge of a gap fades over this many hours into it.
 _FADE_HOURS = 6.0
 
+# A mean with no other this many hours from it may well be misdated, and cannot anchor a gap.
+_COMPANY_HOURS = 2
+
+# The network is reporting while it has this share of the stations that a station is used to.
+_QUORUM = 0.25
+
 
 def gap_filled_hours(
     stored: DataFrame, longest_gap_hours: int = 72, radius_km: float = NEIGHBOUR_KM
 ) -> DataFrame:
     """Every hourly mean, and an estimate for each hour of a gap of up to `longest_gap_hours`.
 
+    Only hours in which the network was reporting are filled, and only between means that are not
+    isolated, so a misdated reading does not stretch a series.
+
     The *guide* for an hour is the station's median for that time of day plus the median anomaly of
     the patches in reach. An estimate is the guide, bent to meet the means at both ends of the gap.
     `source` says what a temperature rests on: 'observed', 'neighbours', only the station's
@@ -28,12 +37,23 @@ def gap_filled_hours(
     hour, mean, guide = F.col("hour"), F.col("mean"), F.col("guide")
     previous, following = (shift(hour).over(series.orderBy(hour)) for shift in (F.lag, F.lead))
     at_gap = (F.greatest(hour - previous, following - hour) > 1).alias("at_gap")
-    last = F.when(following - hour - 1 <= longest_gap_hours, following - 1).otherwise(hour)
+    reporting = materialize(hourly.groupBy("hour").agg(F.count("*").alias("reporting")))
+    quorate = F.col("reporting") >= F.col("quorum")
+    anchor = F.when((F.least(hour - previous, following - hour) <= _COMPANY_HOURS) & quorate, hour)
+    anchored = hour.between(F.min("anchor").over(series), F.max("anchor").over(series) - 1)
+    fillable = anchored & (following - hour - 1 <= longest_gap_hours)
+    last = F.when(fillable, following - 1).otherwise(hour)
     time_of_day = Window.partitionBy("station_id", clock.hour_of_day(hour))
     hours = materialize(
-        hourly.select("station_id", "mean", at_gap, F.sequence(hour, last).alias("hours"))
-        .select("station_id", "mean", "at_gap", F.posexplode("hours").alias("into_gap", "hour"))
+        hourly.join(reporting, "hour")
+        .withColumn("quorum", _QUORUM * F.median("reporting").over(series))
+        .withColumn("anchor", anchor)
+        .select("station_id", "mean", "quorum", at_gap, F.sequence(hour, last).alias("hours"))
+        .select("*", F.posexplode("hours").alias("into_gap", "hour"))
         .withColumn("mean", F.when(F.col("into_gap") == 0, mean))
+        .drop("hours")
+        .join(reporting, "hour")
+        .where(mean.isNotNull() | quorate)
         .withColumn("normal", F.median(mean).over(time_of_day))
         .join(patch_positions(stored), "station_id", "left")
     )

@@ -9,7 +9,8 @@ in the difference between them belongs to a sensor. One pass
    station also pulls on its neighbours' medians;
 4. moves the blamed station's earlier days to its later level.
 
-Passes repeat on the adjusted series until one finds nothing. Each shift is then timed to the hour.
+Passes repeat until one finds nothing, each only for the sites in reach of a station that was just
+adjusted. Each shift is then timed to the hour.
 """
 
 from dataclasses import dataclass
@@ -23,7 +24,7 @@ from isotherm.functions.numeric import array_median, array_sum, clip
 from isotherm.operators import proximity
 from isotherm.operators.medians import neighbour_medians
 from isotherm.operators.readings import hourly_means, with_anomaly
-from isotherm.sources.workspace import materialize
+from isotherm.sources.workspace import materialize, release
 
 _HOURS_PER_USABLE_DAY = 6
 
@@ -76,29 +77,35 @@ def level_shifts(stored: DataFrame, rule: ShiftRule = ShiftRule()) -> DataFrame:
 def _find_shifts(hourly: DataFrame, stations: DataFrame, rule: ShiftRule) -> DataFrame:
     links = proximity.site_links(stations, rule.radius_km)
     hourly = hourly.withColumn("day", clock.day_number("hour"))
-    unset = F.lit(None).cast("double")
     days = materialize(
         hourly.groupBy("station_id", "day")
         .agg(F.median("anomaly").alias("adjusted"), F.count("*").alias("hours"))
         .where(F.col("hours") >= _HOURS_PER_USABLE_DAY)
         .join(stations, "station_id")
-        .withColumns({"shift": unset, "score": unset})
     )
+    unshifted = days.withColumn("shift", F.lit(None).cast("double"))
+    steps = materialize(_clearest_steps(unshifted, links, rule))
+    shifts = materialize(steps.limit(0))
     # A station day can start only one shift, so the passes come to an end.
-    while not (steps := materialize(_clearest_steps(days, links, rule))).isEmpty():
-        blamed = _blamed(steps, links).select("station_id", F.struct(*steps.columns).alias("step"))
-        step, day = F.col("step"), F.col("day")
-        noted = {
-            name: F.coalesce(name, F.when(day == step["day"], step[name]))
-            for name in ("shift", "score")
-        }
-        lifted = F.col("adjusted") + F.when(day < step["day"], step["shift"]).otherwise(0.0)
-        days = days.join(blamed, "station_id", "left")
-        days = materialize(days.withColumns({"adjusted": lifted, **noted}).drop("step"))
-    shifts = days.where(F.col("shift").isNotNull())
+    while not steps.isEmpty():
+        blamed = materialize(_blamed(steps, links))
+        outdated, shifts = [blamed, shifts, steps], materialize(shifts.unionByName(blamed))
+        stale = links.join(proximity.as_neighbours(blamed), "neighbour_site", "left_semi")
+        around = materialize(links.join(stale, "site", "left_semi"))
+        needed = around.select(F.col("neighbour_site").alias("site"))
+        adjusted = materialize(_adjusted(days.join(needed, "site", "left_semi"), shifts))
+        renewed = _clearest_steps(adjusted, around, rule)
+        steps = materialize(renewed.unionByName(steps.join(around, "site", "left_anti")))
+        release(*outdated, around, adjusted)
     return _timed(shifts, hourly.join(stations, "station_id"), links)
 
 
+def _adjusted(days: DataFrame, shifts: DataFrame) -> DataFrame:
+    """Days moved to their station's latest level, with the `shift` that starts on them, if any."""
+    marked = days.join(shifts.select("station_id", "day", "shift"), ["station_id", "day"], "left")
+    return marked.withColumn("adjusted", F.col("adjusted") + _later_shifts("day"))
+
+
 def _clearest_steps(days: DataFrame, links: DataFrame, rule: ShiftRule) -> DataFrame:
     """For each station, the best of the new steps that meet the rule."""
     residual = F.col("adjusted") - F.col("neighbour_median")

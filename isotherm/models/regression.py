@@ -35,13 +35,21 @@ def predict(coefficients: Mapping[str, float | Column]) -> Column:
 
 
 def fit_huber(
-    examples: DataFrame, target: str, prior: Mapping[str, float], knee: float, passes: int = 3
+    examples: DataFrame,
+    target: str,
+    prior: Mapping[str, float],
+    knee: float,
+    tolerance: float = 0.002,
 ) -> dict[str, float]:
-    """Fit by reweighted least squares, so that errors above `knee` count only linearly."""
-    coefficients = dict(prior)
-    for _ in range(passes):
+    """Fit by reweighted least squares, so that errors above `knee` count only linearly.
+
+    Every pass lowers a convex loss. They end when no coefficient moves by more than `tolerance`.
+    """
+    coefficients, moved = dict(prior), np.inf
+    while moved > tolerance:
         error = F.abs(F.col(target) - predict(coefficients))
         weighted = examples.withColumn("weight", knee / F.greatest(error, F.lit(knee)))
         (moments,) = weighted.agg(moment_sums(list(prior), target, "weight")).first()
-        coefficients = solve(moments, prior)
+        before, coefficients = coefficients, solve(moments, prior)
+        moved = max(abs(coefficients[name] - before[name]) for name in prior)
     return coefficients
