@@ -22,6 +22,8 @@ from isotherm.functions.clock import LOCAL_ZONE, SECOND
 from isotherm.ingest import consumer, flow, poller, producer
 from isotherm.maintenance import backfill, identities, layout, merge, retention, stations
 from isotherm.maintenance.coordinates import repair_coordinates
+from isotherm.maintenance.curation import curate
+from isotherm.maintenance.export import export
 from isotherm.maintenance.salvage import salvaged_readings
 from isotherm.models import (
     clusters,
@@ -32,6 +34,8 @@ from isotherm.models import (
     homogenisation,
     imputation,
     kriging,
+    patterns,
+    trends,
 )
 from isotherm.plans import all_plans
 from isotherm.session import build_session
@@ -103,6 +107,8 @@ REPORTS = {
     "heat-regions": maps.heat_regions,
     "levels": cycles.station_levels,
     "daily-cycles": cycles.diurnal_fit,
+    "trends": trends.station_trends,
+    "patterns": patterns.weather_patterns,
     "microclimates": clusters.climate_clusters,
     "level-shifts": homogenisation.level_shifts,
     "homogenised": homogenisation.homogenise,
@@ -419,6 +425,18 @@ def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
     return merge.merge_outcome(target, version).groupBy("action").count()
 
 
+@_command("curate", _table_options, _topic_options, _TARGET, _result_options)
+def _curate(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Clean the table and the topic into one checked table, with a quarantine of rejected rows."""
+    return curate(_stored(spark, args), _messages(spark, args), args.target).read()
+
+
+@_command("export", _table_options, _folder("--target", "a new folder for script and files"))
+def _export(spark: SparkSession, args: Namespace) -> None:
+    """Write a CQL schema script and CSV files, to load the table into a database in bulk."""
+    export(_stored(spark, args), args.target)
+
+
 @_command("copy", _table_options, _TARGET)
 def _copy(spark: SparkSession, args: Namespace) -> None:
     """Copy the table into a daily table, on which repair and retain work."""

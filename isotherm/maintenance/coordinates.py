@@ -10,7 +10,15 @@ from isotherm.operators.readings import keyed
 from isotherm.sources.versioned import VersionedTable, updating
 from isotherm.sources.workspace import materialize
 
-_STATION_DAY = ["station_id", "local_day"]
+STATION_DAY = ["station_id", "local_day"]
+
+
+def usual_sites(votes: DataFrame) -> DataFrame:
+    """From the `count` of each site `shown` on a station day, the `usual` one of the sound."""
+    latitude, longitude = F.col("shown.latitude"), F.col("shown.longitude")
+    sound = geo.is_on_globe(latitude, longitude) & ((latitude != 0) | (longitude != 0))
+    winner = F.min_by("shown", F.struct(-F.col("count"), "shown")).alias("usual")
+    return votes.where(sound).groupBy(STATION_DAY).agg(winner)
 
 
 def misplaced_rows(stored: DataFrame) -> DataFrame:
@@ -24,11 +32,9 @@ def misplaced_rows(stored: DataFrame) -> DataFrame:
     latitude, longitude = shown["latitude"], shown["longitude"]
     zero, possible = (latitude == 0) & (longitude == 0), geo.is_on_globe(latitude, longitude)
     rows = with_local_day(stored.where(keyed())).select(
-        "id", *_STATION_DAY, geo.site(F.col("latitude"), F.col("longitude")).alias("shown")
+        "id", *STATION_DAY, geo.site(F.col("latitude"), F.col("longitude")).alias("shown")
     )
-    votes = materialize(rows.groupBy(*_STATION_DAY, "shown").count())
-    winner = F.min_by(shown, F.struct(-F.col("count"), shown)).alias("usual")
-    usual_sites = votes.where(possible & ~zero).groupBy(_STATION_DAY).agg(winner)
+    votes = materialize(rows.groupBy(*STATION_DAY, "shown").count())
     defect = (
         F.when(latitude.isNull() | longitude.isNull(), "missing")
         .when((shown != usual) & (geo.site(longitude, latitude) == usual), "swapped")
@@ -36,10 +42,10 @@ def misplaced_rows(stored: DataFrame) -> DataFrame:
         .when(~possible, "impossible")
     )
     # Judging the votes instead of the rows leaves a lookup with only the few defects in it.
-    judged = votes.join(usual_sites, _STATION_DAY).withColumn("defect", defect)
+    judged = votes.join(usual_sites(votes), STATION_DAY).withColumn("defect", defect)
     defects = materialize(judged.where(F.col("defect").isNotNull()))
-    return join_lookup(rows, defects, [*_STATION_DAY, "shown"]).select(
-        "id", *_STATION_DAY, "defect", "usual.*"
+    return join_lookup(rows, defects, [*STATION_DAY, "shown"]).select(
+        "id", *STATION_DAY, "defect", "usual.*"
     )
 
 

@@ -16,13 +16,20 @@ def salvaged_readings(messages: DataFrame) -> DataFrame:
     `messages` is a topic or the quarantine of `streaming.routing.Quarantine`. A field that decodes
     strictly is never replaced; `repaired_fields` names the others.
     """
-    complete = all_filled(*READING_FIELDS)
-    incomplete = decode(messages, *POSITION_FIELDS, "value").where(~complete)
-    fields = (F.coalesce(name, _lenient(name)).alias(name) for name in READING_FIELDS)
+    return decode_or_salvage(messages, "repaired_fields").where(all_filled("repaired_fields"))
+
+
+def decode_or_salvage(messages: DataFrame, *keep: str) -> DataFrame:
+    """Position and fields of every message: as salvaged if that completes it, else as decoded."""
+    members = F.when(~all_filled(*READING_FIELDS), jsontext.members(message_text()))
+    lenient = F.struct(*(F.coalesce(name, _lenient(name)).alias(name) for name in READING_FIELDS))
+    decoded = with_pinned(decode(messages, *POSITION_FIELDS, "value"), "members", members)
+    mended = all_filled("members", *(f"lenient.{name}" for name in READING_FIELDS))
     return (
-        with_pinned(incomplete, "members", jsontext.members(message_text()))
-        .select(*POSITION_FIELDS, *fields, null_fields().alias("repaired_fields"))
-        .where(complete)
+        with_pinned(decoded, "lenient", lenient)
+        .withColumn("repaired_fields", F.when(mended, null_fields()))
+        .withColumn("fields", F.when(mended, F.col("lenient")).otherwise(F.struct(*READING_FIELDS)))
+        .select(*POSITION_FIELDS, "fields.*", *keep)
     )
 
 

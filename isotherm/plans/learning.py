@@ -14,6 +14,8 @@ from isotherm.models import (
     homogenisation,
     imputation,
     kriging,
+    patterns,
+    trends,
 )
 from isotherm.sources.dataset import Dataset
 
@@ -90,3 +92,13 @@ def sensor_fault_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fault score and its main symptom for every station day, learnt from all labels."""
     data = Dataset(spark, data_dir)
     return faults.train_and_watch(data.stored(), data.fault_labels())
+
+
+def station_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast and how consistently each station warms or cools."""
+    return trends.station_trends(Dataset(spark, data_dir).stored())
+
+
+def weather_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's part in the three patterns that explain most departures from normal."""
+    return patterns.weather_patterns(Dataset(spark, data_dir).stored())

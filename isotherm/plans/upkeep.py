@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from isotherm.functions.clock import LOCAL_ZONE
 from isotherm.maintenance import backfill, identities, layout, merge, retention, salvage, stations
 from isotherm.maintenance.coordinates import repair_coordinates
+from isotherm.maintenance.curation import curate
+from isotherm.maintenance.export import export, read_export
 from isotherm.plans import staging
 from isotherm.sources.dataset import Dataset
 from isotherm.sources.workspace import new_folder
@@ -62,3 +64,16 @@ def station_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that a lenient second look recovers from incomplete messages."""
     return salvage.salvaged_readings(Dataset(spark, data_dir).messages())
+
+
+def curated_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the stored rows and the topic into one checked table, and read it back."""
+    data = Dataset(spark, data_dir)
+    return curate(data.stored(), data.messages(), new_folder(spark, "curated")).read()
+
+
+def database_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the stored rows for bulk loading, and read the files back."""
+    folder = new_folder(spark, "export")
+    export(Dataset(spark, data_dir).stored(), folder)
+    return read_export(spark, folder)

@@ -1,7 +1,9 @@
 """The readings table, addressed by name through a Spark catalog."""
 
+import re
 import uuid
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 from itertools import takewhile
 
@@ -30,16 +32,13 @@ def with_fresh_ids(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class ReadingsTable:
-    """An append-only table of `schemas.STORED`, in Parquet unless another provider is named."""
+    """An append-only table of `schemas.STORED`, created in Parquet."""
 
     spark: SparkSession
     name: str = f"{NAMESPACE}.{TABLE_NAME}"
     location: str | None = None
     schema: str = schemas.STORED
-    provider: str = "parquet"
-    partition_key: str | None = None
     properties: Mapping[str, str] = field(default_factory=dict)
-    namespace_properties: Mapping[str, str] = field(default_factory=dict)
 
     def provision(self) -> None:
         """Create the namespace and the table if absent. Existing ones are never altered.
@@ -65,12 +64,7 @@ class ReadingsTable:
         if len(parts) < 2:
             raise ValueError(f"table name {self.name!r} lacks a namespace")
         namespace = f"CREATE NAMESPACE IF NOT EXISTS {'.'.join(parts[:-1])}"
-        if self.namespace_properties:
-            namespace += f" WITH DBPROPERTIES ({_assignments(self.namespace_properties)})"
-        table = f"CREATE TABLE IF NOT EXISTS {'.'.join(parts)} ({self.schema})"
-        table += f" USING {self.provider}"
-        if self.partition_key:
-            table += f" PARTITIONED BY ({_identifier(self.partition_key)})"
+        table = f"CREATE TABLE IF NOT EXISTS {'.'.join(parts)} ({self.schema}) USING parquet"
         if self.location:
             absolute = FileSystem(self.spark, self.location).qualified(self.location)
             table += f" LOCATION {_literal(absolute)}"
@@ -115,6 +109,36 @@ class ReadingsTable:
         return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
 
+@dataclass(frozen=True, kw_only=True)
+class CassandraTable(ReadingsTable):
+    """The table in Cassandra. It is created in CQL, because Spark's DDL has no `uuid` type."""
+
+    host: str
+    replicas: int
+
+    def statements(self) -> list[str]:
+        return cql_statements(self.name.partition(".")[2], self.replicas)
+
+    def provision(self) -> None:
+        settings = self.spark._jsc.sc().getConf().set("spark.cassandra.connection.host", self.host)
+        connector = self.spark._jvm.com.datastax.spark.connector.cql.CassandraConnector
+        with closing(connector.apply(settings).openSession()) as session:
+            for statement in self.statements():
+                session.execute(statement)
+
+
+def cql_statements(name: str = f"{NAMESPACE}.{TABLE_NAME}", replicas: int = 1) -> list[str]:
+    """The CQL that creates keyspace and table if absent, with a UUID as the only key."""
+    if not re.fullmatch(r"[a-z]\w*\.[a-z]\w*", name, re.ASCII) or name != name.lower():
+        raise ValueError(f"{name!r} is not a plain keyspace.table in lower case")
+    return [
+        f"CREATE KEYSPACE IF NOT EXISTS {name.partition('.')[0]} "
+        f"WITH replication = {{'class': 'SimpleStrategy', 'replication_factor': {replicas}}}",
+        f"CREATE TABLE IF NOT EXISTS {name} (id uuid PRIMARY KEY, station_id text, name text, "
+        "latitude double, longitude double, temperature double, timestamp timestamp)",
+    ]
+
+
 def cassandra_table(
     spark: SparkSession,
     host: str,
@@ -126,13 +150,7 @@ def cassandra_table(
     setting = f"spark.sql.catalog.{catalog}"
     spark.conf.set(setting, "com.datastax.spark.connector.datasource.CassandraCatalog")
     spark.conf.set(f"{setting}.spark.cassandra.connection.host", host)
-    return ReadingsTable(
-        spark,
-        f"{catalog}.{name}",
-        provider="cassandra",
-        partition_key="id",
-        namespace_properties={"class": "SimpleStrategy", "replication_factor": str(replicas)},
-    )
+    return CassandraTable(spark, f"{catalog}.{name}", host=host, replicas=replicas)
 
 
 def trial_table(spark: SparkSession, location: str, schema: str = schemas.STORED) -> ReadingsTable:

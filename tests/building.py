@@ -1,6 +1,7 @@
 """Builders for small inputs. All stations, names and readings in the tests are made up."""
 
 import json
+import uuid
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -71,9 +72,13 @@ def message(offset: int, value, sent_at=None, partition_id=0) -> dict:
     }
 
 
+def row_id(number: int) -> str:
+    return str(uuid.UUID(int=number))
+
+
 def with_ids(records: list[dict]) -> list[dict]:
     """Records as stored rows, with ids that sort in the order of the list."""
-    return [{"id": f"row-{number:06d}", **row} for number, row in enumerate(records)]
+    return [{"id": row_id(number), **row} for number, row in enumerate(records)]
 
 
 def frame(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:

@@ -43,6 +43,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def datasets() -> Path:
     """The folder that holds the sample datasets sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the sample datasets")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -60,7 +60,7 @@ def test_a_message_is_an_object_exactly_if_it_is_well_formed(spark):
 
 
 def records_on_each_path(spark, leaves: list[tuple[str, str]]) -> list[list[tuple]]:
-    """Records for pairs of raw station and reading ids: parsed quickly, closely, and shapelessly."""
+    """Records for pairs of raw station and reading ids: parsed quickly, closely, shapelessly."""
     polls = []
     for later_items in ([], [{"timestamp": None, "readings": []}], [7]):
         body = json.dumps(snapshot([station("?", "?")], [reading("!")], "?", later_items))

@@ -25,6 +25,7 @@ from tests.building import (
     responses_frame,
     snapshot,
     station,
+    row_id,
     stored_frame,
 )
 from tests.comparing import assert_rows, rows_of
@@ -34,7 +35,7 @@ def test_compaction_lays_rows_out_by_day(spark, tmp_path):
     rows = [record("A", MIDNIGHT - TICK), *[record("A", MIDNIGHT)] * 3, record("A", None)]
     compacted = layout.compact(stored_frame(spark, rows), str(tmp_path)).read()
     day = compacted.where(F.col("local_day") == date(2025, 3, 19))
-    assert_rows(day.select("id", "copies"), [("row-000001", 3)])
+    assert_rows(day.select("id", "copies"), [(row_id(1), 3)])
     assert len(list(tmp_path.glob("data/*/local_day=*"))) == compacted.count() == 3
 
 

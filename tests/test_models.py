@@ -11,10 +11,11 @@ import pytest
 from isotherm import schemas
 from isotherm.models import clusters, cycles, faults, forecasts, homogenisation, imputation, kriging
 from isotherm.models.gaps import gap_filled_hours
+from isotherm.models.patterns import weather_patterns
 from isotherm.plans import learning
 from isotherm.sources.dataset import Dataset
 from tests import by_hand
-from tests.building import MIDNIGHT, at, record, stored_frame, table
+from tests.building import MIDNIGHT, at, record, stored_frame, table, with_ids, write_dataset
 from tests.comparing import assert_matches_sql, assert_rows, records_of, rows_of
 from tests.weather import FIRST_HOUR, LAST_HOUR, SITES, warmed, weather_rows
 
@@ -118,6 +119,9 @@ def test_gaps_are_filled_close_to_the_hours_that_were_held_out(spark, rows, mean
         return name in holes and time is not None and holes[name][0] <= time < holes[name][1]
 
     shown = [row for row in rows if not hidden(row["station_id"], row["timestamp"])]
+    shown += [record("nowhere", at(hour), latitude=None) for hour in (-21, -30, -31)]
+    shown += [record("S3", at(LAST_HOUR + 71)), record("S4", at(LAST_HOUR + 30))]
+    shown += [record("S4", at(LAST_HOUR + 31))]
     filled = by_hour(gap_filled_hours(stored_frame(spark, shown)))
     observed = {key: row.temperature for key, row in filled.items() if row.source == "observed"}
     assert observed == pytest.approx(by_hand.hourly_means(shown))
@@ -126,6 +130,9 @@ def test_gaps_are_filled_close_to_the_hours_that_were_held_out(spark, rows, mean
         for name, hours in by_hand.grouped(sorted(observed)).items()
         for start, end in zip(hours, hours[1:])
         if end - start <= 73 * HOUR
+        # Not up to an isolated first or last mean, nor up to one after the network has stopped.
+        if end - start <= 2 * HOUR or hours[0] < start < end < hours[-1]
+        if end < at(LAST_HOUR)
         for step in range((end - start) // HOUR)
     }
     held_out = [key for key in filled if hidden(*key) and key in means]
@@ -171,6 +178,38 @@ def test_the_watchlist_covers_every_station_day_and_names_what_is_wrong(spark, r
     assert set(named["S3"]) == {"hours_frozen"} and named["coded"] == ["error_codes"]
 
 
+def test_the_trained_watchlist_ranks_unlabelled_faults_first(spark, rows, tmp_path):
+    dice, labels = random.Random(4), []
+    planted = {("S6", 0), ("S9", 1), ("S15", 2)}
+    for name in SITES:
+        for day in range(FIRST_HOUR // 24, LAST_HOUR // 24):
+            faulty = dice.random() < 0.15 if day < 0 else (name, day) in planted
+            if day < 0:
+                local_day = FIRST_DAY + day * DAY
+                labels.append({"station_id": name, "local_day": local_day, "faulty": faulty})
+            if faulty:
+                rows = warmed(rows, dice.choice([-4, 4]), at(24 * day + 6), at(24 * day + 18), name)
+    write_dataset(tmp_path, stored_readings=with_ids(rows), fault_labels=labels)
+    days = records_of(learning.sensor_fault_watchlist(spark, tmp_path))
+    unlabelled = sorted((d for d in days if d.local_day >= FIRST_DAY), key=lambda d: -d.score)
+    assert {(d.station_id, (d.local_day - FIRST_DAY).days) for d in unlabelled[:3]} == planted
+
+
+def test_patterns_are_the_leading_singular_vectors(spark, rows, means):
+    names, hours = (sorted(set(axis)) for axis in zip(*means))
+    usual = by_hand.grouped(((name, hour.hour), mean) for (name, hour), mean in means.items())
+    matrix = np.zeros((len(names), len(hours)))
+    for (name, hour), mean in means.items():
+        matrix[names.index(name), hours.index(hour)] = mean - fmean(usual[name, hour.hour])
+    found = sorted(rows_of(weather_patterns(stored_frame(spark, rows))))
+    assert [row[:2] for row in found] == [(n, name) for n in (1, 2, 3) for name in names]
+    loadings, explained = np.array([row[2:] for row in found]).T.reshape(2, 3, -1)
+    assert loadings @ loadings.T == pytest.approx(np.eye(3), abs=1e-9)
+    variances = explained[:, 0] * (matrix**2).sum()
+    assert variances == pytest.approx(((loadings @ matrix) ** 2).sum(axis=1))
+    assert variances == pytest.approx(np.linalg.svd(matrix).S[:3] ** 2, rel=0.002)
+
+
 def test_the_daily_cycle_is_the_least_squares_fit(spark, awkward_dir, awkward_tables):
     hourly = by_hand.hourly_means(awkward_tables["stored_readings"])
     series = by_hand.grouped(

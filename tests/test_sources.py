@@ -121,10 +121,10 @@ def test_a_trial_leaves_a_real_table_of_the_standard_name_alone(spark, tmp_path)
         spark.sql(f"DROP TABLE {name}")
 
 
-def test_the_cassandra_table_is_keyed_by_id(spark):
-    namespace, create = cassandra_table(spark.newSession(), "db.example").statements()
-    assert "`cassandra`.`weather_data`" in namespace and "'replication_factor' = '1'" in namespace
-    assert create.endswith("USING cassandra PARTITIONED BY (`id`)")
+def test_the_cassandra_table_is_keyed_by_a_uuid(spark):
+    keyspace, create = cassandra_table(spark.newSession(), "db.example", "a.b", 3).statements()
+    assert keyspace.startswith("CREATE KEYSPACE IF NOT EXISTS a ") and "_factor': 3" in keyspace
+    assert create.startswith("CREATE TABLE IF NOT EXISTS a.b (id uuid PRIMARY KEY, station_id text")
 
 
 def test_the_kafka_topic_starts_at_the_earliest_offset_and_bounds_a_send(spark):
