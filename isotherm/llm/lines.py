@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from isotherm.llm.arrays import byte_lengths, changes, slices
 from isotherm.llm.documents import KEY, key_columns, utf8, with_notes
-from isotherm.sources.workspace import materialize
+from isotherm.sources.workspace import materialize, release
 
 # The halves of a 128-bit hash. With 64 bits, lines would collide from a few billion on.
 _HASH = ["high", "low"]
@@ -41,6 +41,7 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = 20, min_documents: int = 3) -
     ranged = hashed.repartitionByRange(*order).sortWithinPartitions(*order)
     stream = partial(_stream_repeats, max(min_documents, 2))
     verdicts = materialize(ranged.mapInArrow(stream, f"{_OCCURRENCE}, certain BOOLEAN"))
+    release(hashed)
 
     # A line has at most `min_documents` uncertain documents for each partition that it touches.
     line = Window.partitionBy(_HASH)

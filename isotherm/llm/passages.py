@@ -49,7 +49,12 @@ def shared_passages(docs: DataFrame, window: int, group_bytes: int) -> DataFrame
     """
     texts = docs.select(*key_columns(), utf8().alias("text"))
     texts = texts.where(F.col("doc_id").isNotNull() & (F.length("text") >= window))
-    (total,) = texts.agg(F.zeroifnull(F.sum(F.length("text")))).first()
+    sizes = texts.groupBy(KEY).agg(F.max(F.length("text")).alias("size"), F.count("*").alias("n"))
+    repeats = F.max((F.col("n") - 1) * F.col("size"))
+    total, most_repeated = sizes.agg(F.zeroifnull(F.sum("size")), F.zeroifnull(repeats)).first()
+    if most_repeated > group_bytes:
+        # Repeats of one row all fall into one group. Merging them costs a shuffle of the texts.
+        texts = texts.dropDuplicates(KEY)
     groups = max(task_count(docs.sparkSession), math.ceil(total / group_bytes))
     grouped = texts.withColumn("group", lane(KEY, groups)).groupBy("group")
 

@@ -1,6 +1,7 @@
 """Token pieces against the plain tokenizer, and packings against their laws and lower bound."""
 
 import math
+import os
 import random
 import zlib
 
@@ -17,6 +18,10 @@ from tests.by_hand import grouped
 from tests.comparing import assert_same, records_of
 from tests.llm.corpus import dataset, documents, prose, with_clashes
 
+pytestmark = pytest.mark.skipif(
+    "TOKENIZER_DIR" not in os.environ, reason="set TOKENIZER_DIR to the folder of vocabularies"
+)
+
 AWKWARD = [*"aZ.,'sİẞΣ7 \n\x0b\x1c\x85\xa0́̌Jक़中😀", "<|endoftext|>", "Rain", "'ll", "é."]
 
 

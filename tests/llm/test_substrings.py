@@ -55,6 +55,7 @@ def test_hot_passages_and_odd_rows_are_exact_in_tiny_shards(spark):
     texts += [fifty, fifty, f"<{fifty[:49]}>", fifty[:25], fifty[25:], fifty * 2, None, ""]
     rows = list(zip(dice.sample(range(-50, 500), len(texts)), texts))
     rows += [rows[0], (rows[1][0], texts[2]), (None, common), (600, prose(dice, 20, "bb") * 2)]
+    rows += [rows[3]] * 60
     docs = documents(spark, rows)
     spans = substrings.repeated_spans(docs, shard_bytes=12_000, group_bytes=20_000)
     assert_rows(
