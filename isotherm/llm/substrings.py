@@ -10,9 +10,10 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from isotherm.functions.evaluation import bound
 from isotherm.llm.arrays import byte_lengths, gaps, offsets_of, ranges, runs
 from isotherm.llm.documents import KEY, utf8, with_notes
 from isotherm.llm.passages import shared_passages
@@ -22,7 +23,6 @@ from isotherm.session import settings_applied, task_count
 from isotherm.sources.workspace import materialize
 
 _FINDINGS = "doc_id LONG, text_hash LONG, start LONG, end LONG, undecided BINARY"
-_SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 # Routing shuffles about as much as the corpus holds; its files need not wait for the collector.
 _PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -48,10 +48,7 @@ def repeated_spans(
     earliest = F.min("doc_id").over(Window.partitionBy("undecided"))
     outrun = found.where(F.col("undecided").isNotNull()).withColumn("earliest", earliest)
     outrun = outrun.where(F.col("doc_id") > F.col("earliest")).drop("earliest")
-    removed = found.where(F.col("undecided").isNull()).unionByName(outrun)
-    spans = removed.groupBy(KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    merged = F.arrow_udf(_merged, "ARRAY<STRUCT<start: LONG, end: LONG>>")
-    return spans.withColumn("spans", merged(F.sort_array("spans")))
+    return _merged(found.where(F.col("undecided").isNull()).unionByName(outrun))
 
 
 def remove_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
@@ -59,7 +56,7 @@ def remove_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
 
     `kept` is binary, because a span may begin or end within a character. It is empty for null.
     """
-    kept = F.arrow_udf(_without_spans, "BINARY")(utf8("doc.text"), "spans")
+    kept = bound(utf8("doc.text"), _without_spans)
     n_spans = F.zeroifnull(F.array_size("spans")).cast("long")
     doc = F.col("doc").withField("kept", kept).withField("n_spans", n_spans)
     return with_notes(docs, spans).select(doc.alias("doc")).select("doc.*")
@@ -118,23 +115,22 @@ def _earliest_holders(
     return earliest
 
 
-def _merged(sorted_spans: pa.Array) -> pa.Array:
-    def merge(spans: pa.Scalar) -> list[dict]:
-        maximal = []
-        for span in spans.as_py():
-            if maximal and span["start"] <= maximal[-1]["end"]:
-                maximal[-1]["end"] = max(maximal[-1]["end"], span["end"])
-            else:
-                maximal.append(span)
-        return maximal
-
-    return pa.array(map(merge, sorted_spans), _SPANS)
-
-
-def _without_spans(texts: pa.Array, spans_of_texts: pa.Array) -> pa.Array:
-    def cut(text: pa.Scalar, spans: pa.Scalar) -> bytes:
-        whole = text.as_py()
-        bounds = [0, *(bound for span in spans.as_py() or () for bound in span.values()), None]
-        return b"".join(whole[a:b] for a, b in zip(bounds[::2], bounds[1::2]))
-
-    return pa.array(map(cut, texts, spans_of_texts), pa.binary(), size=len(texts))
+def _merged(removed: DataFrame) -> DataFrame:
+    """Per document, its `spans` in order, with those that touch or overlap joined."""
+    in_order = Window.partitionBy(KEY).orderBy("start")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        removed.withColumn("opens", F.col("start") > reached)
+        .withColumn("run", F.count_if("opens").over(in_order))
+        .groupBy(*KEY, "run")
+        .agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span"))
+        .groupBy(KEY)
+        .agg(F.sort_array(F.collect_list("span")).alias("spans"))
+    )
+
+
+def _without_spans(text: Column) -> Column:
+    starts, ends = F.array_prepend("spans.end", 0), F.array_append("spans.start", F.length(text))
+    # Only strings can be joined in one step. The casts neither check nor change their bytes.
+    parts = F.zip_with(starts, ends, lambda a, b: F.substring(text, a + 1, b - a).cast("string"))
+    return F.coalesce(F.array_join(parts, "").cast("binary"), text)
