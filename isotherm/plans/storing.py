@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from isotherm import schemas
 from isotherm.functions import clock
 from isotherm.ingest import consumer, flow
+from isotherm.operators.joins import join_lookup
 from isotherm.operators.messages import decode
 from isotherm.plans import staging
 from isotherm.schemas import POSITION_FIELDS, READING_FIELDS
@@ -78,7 +79,7 @@ def table_append(spark: SparkSession, data_dir: str) -> DataFrame:
     # An append only adds files, so their names tell old rows from new without shuffling the table.
     earlier = materialize(table.read().select(file, F.lit(True).alias("old")).distinct())
     consumer.store_backlog(data.messages(), table)
-    rows = table.read().select("*", file).join(earlier, "file", "left")
+    rows = join_lookup(table.read().select("*", file), earlier, ["file"], "left")
     return rows.select(F.when(F.col("old"), F.col("id")).alias("old_id"), *READING_FIELDS)
 
 

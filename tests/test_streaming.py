@@ -261,8 +261,17 @@ def rows_read_below(folder):
         yield counts
 
 
-@pytest.mark.parametrize("job_type", [DailySummary, DepartureFromNormal, DeliveryMatch])
-def test_the_work_of_a_batch_does_not_grow_with_the_batches_before_it(spark, tmp_path, job_type):
+@pytest.mark.parametrize(
+    "job_type, table, rows_a_batch",
+    [
+        (DailySummary, "ledger", 3),
+        (DepartureFromNormal, "normals", 1),
+        (DeliveryMatch, "progress/waiting", 0),
+    ],
+)
+def test_a_batch_reads_no_more_for_the_batches_before_it(
+    spark, tmp_path, job_type, table, rows_a_batch
+):
     hours, job = range(6), job_type(spark, str(tmp_path))
     sent = [message(hour, record(name, at(hour))) for hour in hours for name in "ABC"]
     replay = staging.message_replay(messages_frame(spark, sent), F.col("msg_offset"))
@@ -274,16 +283,13 @@ def test_the_work_of_a_batch_does_not_grow_with_the_batches_before_it(spark, tmp
     else:
         job.seed(stored_frame(spark, [record("A", at(-hour)) for hour in range(1, 121)]))
 
-    scratch, work = Path(shared_root(spark).removeprefix("file:")), set()
+    scratch, work = Path(shared_root(spark).removeprefix("file:")), []
     for hour in hours:
         replay.deliver(hour)
-        with rows_read_below(tmp_path) as counts:
+        with rows_read_below(tmp_path / table) as counts:
             job.run(*(source.stream() for source in streams))
-        if hour:
-            work.add((sum(counts), len(list(scratch.glob("*/*")))))
-    ((rows, _),) = work if job_type is not DailySummary else [max(work)]
-    # Only the sums that a day is made of add up, to 24 a station at most.
-    assert 0 < rows <= 3 * (1 + len(hours)) and len({folders for _, folders in work}) == 1
+        work.append((sum(counts), len(list(scratch.glob("*/*")))))
+    assert work[1:] == [(rows_a_batch, work[0][1])] * 5
 
 
 def test_a_job_that_has_not_run_has_an_empty_result(spark, tmp_path):
