@@ -33,7 +33,7 @@ _IDLE_SECONDS = 1.0
 
 
 class OrderedJob(StreamJob):
-    """A job whose `writer` takes one stream, that of its `events` in order of `event_time`.
+    """A job that is given its inputs by `run`, which orders their `events` for `start`.
 
     A delivery has about `batch_rows` events. Results are held back by `disorder`, so that rows of
     the next cycle may be that much out of turn. An event that comes later still would change what
