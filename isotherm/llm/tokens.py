@@ -1,6 +1,7 @@
 """Documents as token ids, cut into pieces that fit a training sequence."""
 
 import os
+import re
 from collections.abc import Iterator
 from functools import partial
 
@@ -10,6 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from isotherm.llm.arrays import (
     as_lists,
@@ -29,7 +31,9 @@ _VOCABULARY_BYTES = 2**25
 _OUTPUT_BYTES = 2**21
 
 _WORDS_PER_CALL = 200
-_PLAIN_WORD = r"^\pL*[a-zß-öø-ÿ][.,]?$"
+_SMALL_LATIN = "a-zß-öø-ÿ"
+_PLAIN_WORD = rf"^\pL*[{_SMALL_LATIN}][.,]?$"
+_NORMAL_TEXT = re.compile(f"[{_SMALL_LATIN} ]+")
 _PROBE = "It's  Raining, isn't it.\nÜber 20 °C; café... <|endoftext|>\tEnd."
 
 
@@ -68,6 +72,12 @@ class TextEncoder:
             vocabulary = self.tokenizer.get_vocab()
             self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
             self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+            # Small Latin letters are in normal form already, which spares half of the work.
+            self.bare = Tokenizer(self.tokenizer.model)
+            self.bare.pre_tokenizer = WhitespaceSplit()
+            letters = filter(_NORMAL_TEXT.match, map(chr, range(ord("a"), 256)))
+            spell = self.tokenizer.pre_tokenizer.pre_tokenize_str
+            self.spellings = {ord(letter): spell(letter)[0][0] for letter in letters}
             probe = pa.array([_PROBE])
             self.wordwise = next(self._word_by_word(probe)).equals(self._one_by_one(probe))
 
@@ -97,17 +107,24 @@ class TextEncoder:
             yield concatenated(form_ids, forms_of_text[part])
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        order = pc.array_sort_indices(pc.utf8_is_alpha(words)).to_numpy()
-        words, calls = words.take(order), range(0, len(words), _WORDS_PER_CALL)
-        encoded = [self._in_one_call(words[start : start + _WORDS_PER_CALL]) for start in calls]
-        return pa.concat_arrays(encoded).take(np.argsort(order))
+        normal = pc.match_substring_regex(words, f"^[{_SMALL_LATIN}]+$")
+        kinds = np.asarray(normal).astype(int) + np.asarray(pc.utf8_is_alpha(words))
+        encoded = [
+            self._in_one_call(alike[start : start + _WORDS_PER_CALL])
+            for alike in (words.filter(kinds == kind) for kind in range(3))
+            for start in range(0, len(alike), _WORDS_PER_CALL)
+        ]
+        return pa.concat_arrays(encoded).take(kinds.argsort(kind="stable").argsort())
 
     def _in_one_call(self, words: pa.Array) -> pa.ListArray:
         """Encode words as one text if each has one word end, which then tells them apart."""
         if pc.all(pc.utf8_is_alpha(words)).as_py():
-            ids = self._one_by_one(pa.array([" ".join(words.to_pylist())])).flatten()
-            ends = np.flatnonzero(self.ends_word[ids.to_numpy()])
-            if len(ends) == len(words):
+            tokenizer, text = self.tokenizer, " ".join(words.to_numpy(zero_copy_only=False))
+            if _NORMAL_TEXT.fullmatch(text):
+                tokenizer, text = self.bare, text.translate(self.spellings)
+            (encoding,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+            ids = np.array(encoding.ids, np.uint32)
+            if len(ends := np.flatnonzero(self.ends_word[ids])) == len(words):
                 return as_lists(ids, np.diff(ends, prepend=-1))
         return self._one_by_one(words)
 
