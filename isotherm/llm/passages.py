@@ -27,7 +27,6 @@ from isotherm.llm.arrays import (
     scramble,
 )
 from isotherm.llm.documents import KEY, key_columns, utf8
-from isotherm.llm.suffixes import words_at
 from isotherm.operators.joins import lane
 from isotherm.session import task_count
 
@@ -69,7 +68,8 @@ def window_anchors(text: np.ndarray, window: int) -> np.ndarray:
     """The anchor of each window of a byte array."""
     # Longer substrings match by chance less often; shorter ones change the anchor less often.
     length = max(8, window * 9 // 16)
-    words, count = words_at(text).copy(), len(text) - length + 1
+    words = np.ndarray(len(text) - 7, "<u8", text, strides=(1,)).copy()
+    count = len(text) - length + 1
     hashes = np.zeros(count, np.uint64)
     for offset in (*range(0, length - 8, 8), length - 8):
         hashes ^= hashes >> np.uint64(32)

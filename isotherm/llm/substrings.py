@@ -2,7 +2,7 @@
 
 `passages` brings together all text that can repeat, in shards of bounded size. In a shard's suffix
 array, equal windows of `min_bytes` stand side by side, and all but those of the earliest document
-are removed. An owner with more text than a shard holds is dealt over several. The windows that
+are removed. An owner whose text would crowd a shard is dealt over several. The windows that
 are earliest within such a shard then meet in one more shuffle, so the result stays exact.
 """
 
@@ -20,7 +20,7 @@ from isotherm.llm.passages import shared_passages
 from isotherm.llm.suffixes import share_prefix, suffix_array
 from isotherm.operators.joins import join_lookup, lane
 from isotherm.session import settings_applied, task_count
-from isotherm.sources.workspace import materialize
+from isotherm.sources.workspace import materialize, release
 
 _FINDINGS = "doc_id LONG, text_hash LONG, start LONG, end LONG, undecided BINARY"
 
@@ -43,6 +43,7 @@ def repeated_spans(
         passages = materialize(shared_passages(docs, min_bytes, group_bytes))
     shards = _sharded(passages, shard_bytes).groupBy("shard")
     found = materialize(shards.applyInArrow(lambda rows: _search(rows, min_bytes), _FINDINGS))
+    release(passages)
 
     # A window is undecided in only one document of each shard.
     earliest = F.min("doc_id").over(Window.partitionBy("undecided"))
@@ -67,7 +68,8 @@ def _sharded(passages: DataFrame, shard_bytes: int) -> DataFrame:
     sizes = materialize(passages.groupBy("owner").agg(F.sum(F.length("bytes")).alias("size")))
     (total,) = sizes.agg(F.zeroifnull(F.sum("size"))).first()
     shards = max(task_count(passages.sparkSession), math.ceil(total / shard_bytes))
-    crowded = sizes.select("owner", F.ceil(F.col("size") / shard_bytes).alias("lanes"))
+    # A few lanes may fall into one shard, so each is only a fraction of it.
+    crowded = sizes.select("owner", F.ceil(4 * F.col("size") / shard_bytes).alias("lanes"))
     dealt = join_lookup(passages, crowded.where(F.col("lanes") > 1), ["owner"], "left")
     dealt = dealt.withColumn("lane", lane([*KEY, "start"], F.col("lanes")))
     shard, split = lane(["owner", "lane"], shards), F.col("lanes").isNotNull()

@@ -18,6 +18,7 @@ import numpy as np
 from isotherm.llm.arrays import gaps, runs
 
 _LEAST_LOOKAHEAD = 256
+_PREFIXES_AT_ONCE = 4096
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
@@ -40,18 +41,13 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     return order[1:] - 1
 
 
-def words_at(text: np.ndarray) -> np.ndarray:
-    """A view of the eight bytes from each position on, as one integer."""
-    return np.ndarray(max(len(text) - 7, 0), "<u8", text, strides=(1,))
-
-
 def share_prefix(text: np.ndarray, suffixes: np.ndarray, length: int) -> np.ndarray:
-    """Whether each suffix has the same first `length` bytes, eight or more, as the one before."""
-    words, later = words_at(text), np.arange(1, len(suffixes))
-    for offset in (length - 8, *range(0, length - 8, 8)):
-        later = later[words[suffixes[later] + offset] == words[suffixes[later - 1] + offset]]
+    """Whether each suffix has the same first `length` bytes as the one before it."""
+    prefixes = np.ndarray(len(text) - length + 1, f"S{length}", text, strides=(1,))
     shared = np.zeros(len(suffixes), bool)
-    shared[later] = True
+    for first in range(1, len(suffixes), _PREFIXES_AT_ONCE):
+        found = prefixes[suffixes[first - 1 : first + _PREFIXES_AT_ONCE]]
+        shared[first : first + _PREFIXES_AT_ONCE] = found[1:] == found[:-1]
     return shared
 
 
