@@ -8,7 +8,7 @@ text's hits into its score. Terms, probabilities and the curve are learned from
 
 import math
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -32,7 +32,7 @@ CONTEXT_PRIOR = (1.0, 1.0, 0.4, 0.15)
 SPELLING_PRIOR = (0.9, 0.45, 0.3)
 CURVE_PRIOR = (1.1, 3.0)
 
-# About this share of the learned terms may be there by chance.
+# The share of learned terms that may be there by chance, were all documents independent.
 _FALSE_TERMS = 0.05
 
 # Cues in English, German, French and Spanish: talk about words, and address to the reader.
@@ -88,25 +88,9 @@ def train(
     n_toxic, n_all = sample.agg(F.count_if("toxic"), F.count("*")).first()
     base = (n_toxic + 0.5) / (n_all + 1)
 
-    counts = sample.mapInArrow(_count_words, "term STRING, toxic LONG, total LONG").groupBy("term")
-    counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total"))
-    counts = materialize(counts.where((F.col("toxic") > 1) & (F.length("term") <= MAX_TERM_CHARS)))
-    best = counts.select("term", _support(base).alias("support"))
-    best = best.orderBy(F.desc("support"), "term").limit(max_terms).collect()
-    needed = _needed_support([row.support for row in best], counts.count())
-    telling = _support(base) >= needed
-    known = [term.lower() for term in known_terms]
-    learned = [row.term for row in best if row.support >= needed]
-    candidates = Lexicon(list(dict.fromkeys(known + learned)))
-
-    hits = materialize(sample.mapInArrow(lambda rows: _labelled_hits(candidates, rows), _HIT))
-    left, right = (
-        _tally(hits.where("edits = 0").withColumn(side, F.lit(0)), "term").where(telling)
-        for side in ("after", "before")
-    )
-    kept = {*known, *(row.term for row in left.join(right, "term", "left_semi").collect())}
-    lexicon = Lexicon([term for term in candidates.terms if term in kept])
-    model = _weigh(lexicon, hits.where(F.col("term").isin(*kept, "")), base, max_lookalikes)
+    terms = [*map(str.lower, known_terms), *_learn_terms(sample, base, max_terms)]
+    lexicon = Lexicon(list(dict.fromkeys(terms)))
+    model = _weigh(lexicon, _hits(sample, lexicon.terms, lexicon.match), base, max_lookalikes)
     return replace(model, curve=_fit_curve(model, sample))
 
 
@@ -138,6 +122,29 @@ def _text() -> Column:
     return F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")
 
 
+def _learn_terms(sample: DataFrame, base: float, max_terms: int) -> list[str]:
+    """The words that mark toxic documents, best first. `base` is the share of those documents."""
+    counts = sample.mapInArrow(_count_words, "term STRING, toxic LONG, total LONG").groupBy("term")
+    counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total"))
+    counts = materialize(counts.where((F.col("toxic") > 1) & (F.length("term") <= MAX_TERM_CHARS)))
+    best = counts.select("term", _support(base).alias("support"))
+    best = best.orderBy(F.desc("support"), "term").limit(max_terms).collect()
+    needed = _needed_support([row.support for row in best], counts.count())
+    candidates = [row.term for row in best if row.support >= needed]
+
+    def exactly(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        found = pc.index_in(words, pa.array(candidates, pa.string())).fill_null(-1)
+        return found.to_numpy(), np.zeros(len(words), int)
+
+    hits = _hits(sample, candidates, exactly)
+    left, right = (
+        _tally(hits.withColumn(ignored, F.lit(0)), "term").where(_support(base) >= needed)
+        for ignored in ("after", "before")
+    )
+    confirmed = {row.term for row in left.join(right, "term", "left_semi").collect()}
+    return [term for term in candidates if term in confirmed]
+
+
 def _support(base: float) -> Column:
     """Log-likelihood ratio of a word's own toxic share against `base`; 0 unless it is mostly so."""
     toxic, total = F.col("toxic"), F.col("total")
@@ -257,15 +264,22 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield found.filter(pc.match_substring_regex(words, r"\pL"))
 
 
-def _labelled_hits(lexicon: Lexicon, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _hits(sample: DataFrame, terms: Sequence[str], match: Callable) -> DataFrame:
+    """Every occurrence of a word for which `match`, like that of a lexicon, finds a term."""
     names = ["word", "term", "edits", "context", "before", "after", "toxic"]
-    for batch in batches:
-        for part in slices(byte_lengths(batch["text"]), _BYTES_AT_ONCE):
-            words, coded = _words(batch["text"][part])
-            (term, edits), toxic, hits = lexicon.match(words), batch["toxic"][part].to_pylist(), []
-            for row, n, before, after in _occurrences(words, coded, term >= 0):
-                word, kind = words[n].as_py(), context_of(before, after)
-                sides = (zlib.crc32(f"{word} {other}".encode()) for other in (before[-1], after[0]))
-                hits.append((word, lexicon.terms[term[n]], edits[n], kind, *sides, toxic[row]))
-            if hits:
-                yield pa.record_batch(list(map(list, zip(*hits))), names=names)
+
+    def in_texts(texts: pa.RecordBatch) -> Iterator[tuple]:
+        words, coded = _words(texts["text"])
+        (term, edits), toxic = match(words), texts["toxic"].to_pylist()
+        for row, n, before, after in _occurrences(words, coded, term >= 0):
+            word = words[n].as_py()
+            sides = (zlib.crc32(f"{word} {other}".encode()) for other in (before[-1], after[0]))
+            yield word, terms[term[n]], edits[n], context_of(before, after), *sides, toxic[row]
+
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(byte_lengths(batch["text"]), _BYTES_AT_ONCE):
+                if columns := list(map(list, zip(*in_texts(batch[part])))):
+                    yield pa.record_batch(columns, names=names)
+
+    return materialize(sample.mapInArrow(in_batches, _HIT))
