@@ -5,7 +5,7 @@ from collections.abc import Iterator
 import numpy as np
 
 LEAF_POINTS = 64
-_LARGEST_PORTION = 4096
+_LARGEST_PORTION = 2048
 
 
 class KdTree:
@@ -23,8 +23,8 @@ class KdTree:
     def nearest_first(self, query: np.ndarray) -> Iterator[tuple[np.ndarray, float]]:
         """All rows in growing portions, each with the squared distance that it reaches out to.
 
-        Leaves are opened in order of their boxes' distance, and only once they may hold a point of
-        the next portion.
+        Leaves are opened in order of their boxes' distance, whenever a closed one may hold a point
+        of the next portion.
         """
         outside = np.maximum(np.maximum(self.lows - query, query - self.highs), 0)
         bounds = np.einsum("ld,ld->l", outside, outside)
@@ -37,7 +37,8 @@ class KdTree:
                 rows, distances = rows[portion:], distances[portion:]
                 portion = min(2 * portion, _LARGEST_PORTION)
                 continue
-            more = leaves[opened : max(2 * opened + 4, np.count_nonzero(bounds <= (reach or 0)))]
+            # Opening twice the leaves that are needed keeps the number of sorts small.
+            more = leaves[opened : 2 * max(opened + 2, np.count_nonzero(bounds <= (reach or 0)))]
             opened += len(more)
             apart, real = self.points[more] - query[:, None], self.rows[more] >= 0
             rows = np.concatenate([rows, self.rows[more][real]])

@@ -123,10 +123,15 @@ def _by_projection(
     lifted = np.column_stack([vectors / longest, np.sqrt(1 - (lengths / longest) ** 2)])
     directions = np.random.default_rng(len(ids)).standard_normal((lifted.shape[1], projections))
     tree = KdTree((lifted @ directions).astype(np.float32))
+    # Single precision rules most candidates out; its error stays far below this margin.
+    rough, margin = lifted[:, :-1].astype(np.float32), 1e-6 * lifted.shape[1]
 
     for query_id, query, unit in zip(query_ids, queries, unit_rows(queries)):
         rows, scores, scale = np.empty(0, int), np.empty(0), longest * (query @ unit)
         for portion, reach in tree.nearest_first((unit @ directions[:-1]).astype(np.float32)):
+            if len(rows) == k:
+                estimates = rough.take(portion, axis=0) @ unit.astype(np.float32)
+                portion = portion[estimates * scale >= scores[-1] - margin * scale]
             portion = portion[ids[portion] != query_id]
             verified = np.einsum("nd,d->n", vectors.take(portion, axis=0), query)
             rows, scores = _best(np.append(rows, portion), np.append(scores, verified), k)
