@@ -16,9 +16,11 @@ from isotherm.schemas import SNAPSHOT
 
 _UNTYPED_SNAPSHOT = re.sub("STRING|DOUBLE", "VARIANT", SNAPSHOT)
 
-# A VARIANT respells numbers, so that 100.0 becomes 100. Text leaves are therefore read as text here
-# too, as in the typed parse, and element by element so that an ill-typed one spoils no other.
-_ELEMENTS = "metadata: STRUCT<stations: ARRAY<STRING>>, items: ARRAY<STRING>"
+# A VARIANT respells numbers, so that 100.0 becomes 100. Text leaves are therefore always read as
+# text, as in the typed parse.
+_STATION_TEXTS, _READING_TEXTS = "id: STRING, name: STRING", "station_id: STRING"
+_ITEM_OF = "timestamp: STRING, readings: ARRAY<{}>"
+_SNAPSHOT_OF = "metadata: STRUCT<stations: ARRAY<{}>>, items: ARRAY<{}>"
 
 
 @cache
@@ -36,7 +38,7 @@ def read_snapshot(column: str) -> Column:
         return F.when(filled & (F.size(items) > 0), _snapshot(stations, items, F.lit(None)))
 
     body = F.col(column)
-    views = F.struct(_untyped(body).alias("untyped"), parse_object(body, _ELEMENTS).alias("texts"))
+    views = F.struct(_untyped(body).alias("untyped"), _texts(body).alias("texts"))
     closely = F.when(is_object(body), bound(views, _inspected))
     return F.coalesce(bound(parse_typed(body, SNAPSHOT), quick), closely)
 
@@ -65,14 +67,37 @@ def _untyped(body: Column) -> Column:
     """
     shapeless = parse_object(body, "metadata: VARIANT, items: VARIANT")
     reshaped = shapeless.try_cast(f"STRUCT<{_UNTYPED_SNAPSHOT}>")
+    return _intact_or(parse_object(body, _UNTYPED_SNAPSHOT), reshaped)
 
+
+def _texts(body: Column) -> Column:
+    """The snapshot's text leaves, read element by element if an ill-typed one spoils its array."""
+
+    def each(elements: Column, fields: str) -> Column:
+        return F.transform(elements, lambda element: parse_object(element, fields))
+
+    def opened(item: Column) -> Column:
+        return item.withField("readings", each(item["readings"], _READING_TEXTS))
+
+    def piecewise(outer: Column) -> Column:
+        stations = each(outer["metadata"]["stations"], _STATION_TEXTS)
+        items = F.transform(each(outer["items"], _ITEM_OF.format("STRING")), opened)
+        return outer.withField("metadata.stations", stations).withField("items", items)
+
+    item = _ITEM_OF.format(f"STRUCT<{_READING_TEXTS}>")
+    shaped = parse_object(body, _SNAPSHOT_OF.format(f"STRUCT<{_STATION_TEXTS}>", f"STRUCT<{item}>"))
+    outer = parse_object(body, _SNAPSHOT_OF.format("STRING", "STRING"))
+    return _intact_or(shaped, bound(outer, piecewise))
+
+
+def _intact_or(parsed: Column, otherwise: Column) -> Column:
     def checked(shaped: Column) -> Column:
         intact = shaped["metadata"]["stations"].isNotNull() & F.forall(
             shaped["items"], lambda item: item["readings"].isNotNull()
         )
-        return F.when(intact, shaped).otherwise(F.coalesce(reshaped, shaped))
+        return F.when(intact, shaped).otherwise(F.coalesce(otherwise, shaped))
 
-    return bound(parse_object(body, _UNTYPED_SNAPSHOT), checked)
+    return bound(parsed, checked)
 
 
 def _inspected(views: Column) -> Column:
@@ -102,24 +127,17 @@ def _text_leaf(untyped: Column, texts: Column, key: str) -> Column:
     return F.when(untyped[key].isNotNull(), texts[key]).alias(key)
 
 
-def _typed_station(station: Column, text: Column) -> Column:
-    place = [as_number(station["location"][axis]).alias(axis) for axis in ("latitude", "longitude")]
-
-    def typed(texts: Column) -> Column:
-        leaves = (_text_leaf(station, texts, key) for key in ("id", "name"))
-        return F.struct(*leaves, F.struct(*place).alias("location"))
-
-    return bound(parse_object(text, "id: STRING, name: STRING"), typed)
-
+def _typed_station(station: Column, texts: Column) -> Column:
+    place = (as_number(station["location"][axis]).alias(axis) for axis in ("latitude", "longitude"))
+    leaves = (_text_leaf(station, texts, key) for key in ("id", "name"))
+    return F.struct(*leaves, F.struct(*place).alias("location"))
 
-def _typed_reading(reading: Column, text: Column) -> Column:
-    station_id = _text_leaf(reading, parse_object(text, "station_id: STRING"), "station_id")
-    return F.struct(station_id, as_number(reading["value"]).alias("value"))
 
+def _typed_reading(reading: Column, texts: Column) -> Column:
+    value = as_number(reading["value"]).alias("value")
+    return F.struct(_text_leaf(reading, texts, "station_id"), value)
 
-def _typed_item(item: Column, text: Column) -> Column:
-    def typed(texts: Column) -> Column:
-        readings = F.zip_with(item["readings"], texts["readings"], _typed_reading)
-        return F.struct(_text_leaf(item, texts, "timestamp"), readings.alias("readings"))
 
-    return bound(parse_object(text, "timestamp: STRING, readings: ARRAY<STRING>"), typed)
+def _typed_item(item: Column, texts: Column) -> Column:
+    readings = F.zip_with(item["readings"], texts["readings"], _typed_reading)
+    return F.struct(_text_leaf(item, texts, "timestamp"), readings.alias("readings"))
