@@ -43,13 +43,19 @@ def fit_huber(
 ) -> dict[str, float]:
     """Fit by reweighted least squares, so that errors above `knee` count only linearly.
 
-    Every pass lowers a convex loss. They end when no coefficient moves by more than `tolerance`.
+    Every pass lowers a convex loss. They end when no coefficient is off by over `tolerance`.
     """
     coefficients, moved = dict(prior), np.inf
     while moved > tolerance:
         error = F.abs(F.col(target) - predict(coefficients))
         weighted = examples.withColumn("weight", knee / F.greatest(error, F.lit(knee)))
-        (moments,) = weighted.agg(moment_sums(list(prior), target, "weight")).first()
-        before, coefficients = coefficients, solve(moments, prior)
-        moved = max(abs(coefficients[name] - before[name]) for name in prior)
+        # The weights overstate the curvature by about this much. Any stride below 2 still descends.
+        overstated = (F.sum("weight") + PRIOR_WEIGHT) / (F.count_if(error <= knee) + PRIOR_WEIGHT)
+        moments, stride = weighted.agg(
+            moment_sums(list(prior), target, "weight"), F.coalesce(overstated, F.lit(1.0))
+        ).first()
+        steps = {name: value - coefficients[name] for name, value in solve(moments, prior).items()}
+        for name, step in steps.items():
+            coefficients[name] += min(stride, 1.9) * step
+        moved = max(map(abs, steps.values()))
     return coefficients
