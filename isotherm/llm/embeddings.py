@@ -3,8 +3,9 @@
 Exact copies are merged into one node first. A pruned graph is built on each of the overlapping
 `shards`, and a node's adjacency lists from all its shards are united. Each node then searches its
 shards along those lists, and every find is verified in double precision. Tasks report counts and a
-spanning forest, never pairs, so a crowd of near copies adds no more rows than it has members for
-each of its parts. An audit against brute force decides whether to search again with more effort.
+spanning forest, never pairs. The links inside the core of a crowd are certain, so they are summed
+and only those that leave it are searched for. An audit against brute force decides whether to
+search again with more effort.
 """
 
 import logging
@@ -60,7 +61,8 @@ def near_duplicates(
     truth = _true_link_counts(nodes, min_cosine, audit_probes)
     for overlap, degree, beam in EFFORTS:
         members = overlapping_shards(nodes, shard_rows, overlap, math.sqrt(2 - 2 * min_cosine))
-        found = materialize(_search(_united_graph(members, degree, beam), min_cosine, beam))
+        searched = _search(_united_graph(members, degree, beam), min_cosine, beam)
+        found = materialize(searched.unionByName(_links_within_cores(members)))
         counts = materialize(found.groupBy("node").agg(F.sum("links").alias("links")))
         if (recall := _recall(counts, truth)) >= min_recall:
             break
@@ -82,6 +84,14 @@ def near_duplicates(
     )
 
 
+def _links_within_cores(members: DataFrame) -> DataFrame:
+    """Per node of a core: its `links` to all the others, and the `least` of them."""
+    cored = members.where(F.col("core").isNotNull()).select("node", "copies", "core").distinct()
+    totals = cored.groupBy("core").agg(F.sum("copies").alias("total"), F.min("node").alias("least"))
+    linked = join_lookup(cored, totals, ["core"])
+    return linked.select("node", (F.col("total") - F.col("copies")).alias("links"), "least")
+
+
 def _united_graph(members: DataFrame, degree: int, beam: int) -> DataFrame:
     """Each node once, with its `places` in the shards and its `neighbours` in any of them."""
 
@@ -95,7 +105,7 @@ def _united_graph(members: DataFrame, degree: int, beam: int) -> DataFrame:
 
     schema = members.withColumn("neighbours", F.lit(None).cast("ARRAY<LONG>")).schema
     built = members.groupBy("shard", "part").applyInArrow(build, schema)
-    return built.groupBy("node", "copies").agg(
+    return built.groupBy("node", "copies", "core").agg(
         F.any_value("embedding").alias("embedding"),
         F.collect_list(F.struct("shard", "part", "parts")).alias("places"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_list("neighbours")))).alias("neighbours"),
@@ -104,16 +114,17 @@ def _united_graph(members: DataFrame, degree: int, beam: int) -> DataFrame:
 
 def _search(united: DataFrame, min_cosine: float, beam: int) -> DataFrame:
     """Per tile (one or two parts of a shard) and linked node: `links` and the `least` node."""
-    placed = united.select("*", F.inline("places"))
+    placed = united.select("*", F.inline("places")).where(F.col("parts") > 0)
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    earlier_shards = F.filter("places.shard", lambda shard: shard < F.col("shard"))
     tiles = placed.withColumns(
         {
-            "earlier_shards": F.filter("places.shard", lambda shard: shard < F.col("shard")),
+            "counted_in": F.array_compact(F.array_append(earlier_shards, F.col("core"))),
             "low": F.least("part", "other"),
             "high": F.greatest("part", "other"),
         }
     )
-    tiles = tiles.drop("places", "parts", "other").groupBy("shard", "low", "high")
+    tiles = tiles.drop("places", "core", "parts", "other").groupBy("shard", "low", "high")
     return tiles.applyInArrow(
         lambda rows: _search_tile(_shuffled(rows), min_cosine, beam),
         "node LONG, links LONG, least LONG",
@@ -142,7 +153,7 @@ def _search_tile(rows: pa.Table, min_cosine: float, beam: int) -> pa.Table:
     nodes, place = np.unique(rows["node"].to_numpy(), return_inverse=True)
     least = nodes[least_connected(len(rows), place[a], place[b])[place]]
 
-    # A pair that shares several shards is counted in the first of them.
+    # A pair is counted once: in the core that it shares, or else in the first shard.
     counted, copies = ~_met_before(rows)[a, b], rows["copies"].to_numpy()
     ends, partners = np.append(a[counted], b[counted]), np.append(b[counted], a[counted])
     links = np.bincount(ends, copies[partners], len(rows)).astype(np.int64)
@@ -163,12 +174,12 @@ def _edges_within(rows: pa.Table) -> np.ndarray:
 
 
 def _met_before(rows: pa.Table) -> np.ndarray:
-    """By pair of rows, whether they have one of their `earlier_shards` in common."""
-    holders = pc.list_parent_indices(rows["earlier_shards"]).to_numpy()
-    shards = pc.list_flatten(rows["earlier_shards"]).to_numpy()
+    """By pair of rows, whether they have a core or shard of `counted_in` in common."""
+    holders = pc.list_parent_indices(rows["counted_in"]).to_numpy()
+    places = pc.list_flatten(rows["counted_in"]).to_numpy()
     met = np.zeros((len(rows), len(rows)), bool)
-    for shard in np.unique(shards):
-        met[np.ix_(holders[shards == shard], holders[shards == shard])] = True
+    for place in np.unique(places):
+        met[np.ix_(holders[places == place], holders[places == place])] = True
     return met
 
 

@@ -4,9 +4,13 @@ A shard that is too large is clustered, and its vectors move to their nearest fe
 repeats, level by level, and a vector always keeps only its best few shards. Centres that nearly
 coincide are merged, so a crowd of near copies is not torn apart; it is cut into *parts* instead,
 which the caller has to compare with one another.
+
+The *core* of a crowd is spared most of that. It lies within half the angle of interest from the
+crowd's centre, so by the triangle inequality any two of its vectors are close.
 """
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +34,9 @@ _STALLED = 0.9
 def overlapping_shards(nodes: DataFrame, shard_rows: int, overlap: int, radius: float) -> DataFrame:
     """Refine the column `shard` of vectors (`node`, `embedding`), giving each up to `overlap` rows.
 
-    `radius` is the distance between unit vectors that should meet. Adds `parts`, the number of
-    parts of about `shard_rows` that the shard has, and the row's `part`.
+    `radius` is the distance between unit vectors that should meet. Adds the vector's `core`, if it
+    has one, and the row's `part` of about `shard_rows`, which has to meet the first `parts` parts
+    of its shard. Vectors with the same core are within `radius`, whether or not they meet.
     """
     members = nodes.withColumns({"likeness": F.lit(1.0), "parent_size": F.lit(math.inf)})
     while True:
@@ -48,42 +53,95 @@ def overlapping_shards(nodes: DataFrame, shard_rows: int, overlap: int, radius:
         members = members.withColumn("rank", rank).where(F.col("rank") <= overlap).drop("rank")
         members = materialize(members)
 
-    parts = F.coalesce(F.ceil(F.col("size") / shard_rows), F.lit(1))
+    members = members.select(nodes.columns)
+    if large.isEmpty():
+        return members.selectExpr("*", "CAST(NULL AS LONG) AS core", "1L AS parts", "0L AS part")
     sized = join_lookup(members, large.drop("parent_size"), ["shard"], "left")
-    return sized.select(*nodes.columns, parts.alias("parts"), lane(["node"], parts).alias("part"))
+    cores = materialize(_cores(sized.where(F.col("size").isNotNull()), radius))
+    return _in_parts(sized.join(cores, "node", "left"), shard_rows).drop("size")
+
+
+def _cores(crowded: DataFrame, radius: float) -> DataFrame:
+    """`node` and `core` of the vectors that lie in one. Of several, the largest shard's counts."""
+    # The cosine of half the angle, with a margin far above the rounding of doubles.
+    min_cosine = math.sqrt(1 - radius**2 / 4) + 1e-9
+
+    def fit(points: np.ndarray, size: int) -> np.ndarray:
+        return unit_rows(np.median(points, axis=0, keepdims=True))
+
+    def inside(rows: pa.Table, points: np.ndarray, centres: np.ndarray) -> pa.Table:
+        return rows.filter(points @ centres[0] >= min_cosine)
+
+    found = _with_centres(crowded, fit, inside, crowded["node", "shard", "size"])
+    largest = F.max_by("shard", F.struct("size", "shard"))
+    return found.groupBy("node").agg(F.xxhash64(largest).alias("core"))
+
+
+def _in_parts(members: DataFrame, shard_rows: int) -> DataFrame:
+    """Add `parts` and `part`. A shard's largest core fills the last parts and meets the others."""
+    cored = members.dropna(subset=["size", "core"]).groupBy("shard", "core").count()
+    main = cored.groupBy("shard").agg(F.max(F.struct("count", "core")).alias("main"))
+    inside, n_inside = F.col("core") == F.col("main.core"), F.zeroifnull("main.count")
+    inner = F.ceil(n_inside / shard_rows)
+    outer = F.coalesce(F.ceil((F.col("size") - n_inside) / shard_rows), F.lit(1))
+    parts = F.when(inside, outer).otherwise(outer + inner)
+    part = F.when(inside, outer + lane(["node"], inner)).otherwise(lane(["node"], outer))
+    marked = join_lookup(members, materialize(main), ["shard"], "left")
+    return marked.select(*members.columns, parts.alias("parts"), part.alias("part"))
 
 
 def _split(
     crowded: DataFrame, like: DataFrame, shard_rows: int, overlap: int, radius: float
 ) -> DataFrame:
-    """Move the rows of large shards to new ones. No task sees more than a sample or a lane."""
-    names, lanes = like.columns, F.ceil(F.col("size") / SAMPLE_ROWS)
+    """Move the rows of large shards to new ones."""
 
-    def fit(sample: pa.Table) -> pa.Table:
-        wanted = math.ceil(2 * overlap * sample["size"][0].as_py() / shard_rows)
-        points = unit_rows(as_matrix(sample.sort_by("lot")["embedding"]))
+    def fit(points: np.ndarray, size: int) -> np.ndarray:
+        wanted = math.ceil(2 * overlap * size / shard_rows)
         centres = spherical_kmeans(points, min(wanted, MAX_CENTRES))
-        centres = centres[~np.tril(_distances(centres) <= 2 * radius, -1).any(axis=1)]
-        return sample.select(["shard", "size"])[:1].append_column("centres", [[centres.tobytes()]])
+        return centres[~np.tril(_distances(centres) <= 2 * radius, -1).any(axis=1)]
 
-    def move(rows: pa.Table, fitted: pa.Table) -> pa.Table:
-        if not len(rows):
-            return rows.select(names)
-        points = unit_rows(as_matrix(rows["embedding"]))
-        centres = np.frombuffer(fitted["centres"][0].as_py()).reshape(-1, points.shape[1])
+    def move(rows: pa.Table, points: np.ndarray, centres: np.ndarray) -> pa.Table:
         row, centre, likeness = _nearest_centres(points, centres, overlap, radius)
         rows = rows.take(row)
         shard = scramble(scramble(rows["shard"].to_numpy()) + centre.astype(np.uint64))
         new = {"shard": shard.view(np.int64), "likeness": likeness}
         new["parent_size"] = rows["size"].cast(pa.float64())
-        return pa.table({name: new.get(name, rows[name]) for name in names})
+        return pa.table({name: new.get(name, rows[name]) for name in rows.column_names})
+
+    return _with_centres(crowded, fit, move, like)
+
+
+def _with_centres(
+    crowded: DataFrame,
+    fit: Callable[[np.ndarray, int], np.ndarray],
+    apply: Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table],
+    like: DataFrame,
+) -> DataFrame:
+    """`fit` centres to each shard and `apply` them to its rows, giving the columns of `like`.
+
+    No task sees more than a sample or a lane.
+    """
+    names = like.columns
+
+    def fit_sample(sample: pa.Table) -> pa.Table:
+        points = unit_rows(as_matrix(sample.sort_by("lot")["embedding"]))
+        centres = fit(points, sample["size"][0].as_py())
+        return sample.select(["shard", "size"])[:1].append_column("centres", [[centres.tobytes()]])
+
+    def apply_to_lane(rows: pa.Table, fitted: pa.Table) -> pa.Table:
+        if not len(rows):
+            return rows.select(names)
+        points = unit_rows(as_matrix(rows["embedding"]))
+        centres = np.frombuffer(fitted["centres"][0].as_py()).reshape(-1, points.shape[1])
+        return apply(rows, points, centres).select(names)
 
+    lanes = F.ceil(F.col("size") / SAMPLE_ROWS)
     sample = crowded.withColumn("lot", draw("node", "shard", seed=1))
-    sample = sample.where(F.col("lot") * F.col("size") < SAMPLE_ROWS)
-    fitted = sample.groupBy("shard").applyInArrow(fit, "shard LONG, size LONG, centres BINARY")
+    sample = sample.where(F.col("lot") * F.col("size") < SAMPLE_ROWS).groupBy("shard")
+    fitted = sample.applyInArrow(fit_sample, "shard LONG, size LONG, centres BINARY")
     fitted = fitted.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     dealt = crowded.withColumn("lane", lane(["node"], lanes)).groupBy("shard", "lane")
-    return dealt.cogroup(fitted.groupBy("shard", "lane")).applyInArrow(move, like.schema)
+    return dealt.cogroup(fitted.groupBy("shard", "lane")).applyInArrow(apply_to_lane, like.schema)
 
 
 def _nearest_centres(

@@ -7,6 +7,7 @@ import pytest
 
 from isotherm.llm import embeddings, graph, neighbours, plans
 from isotherm.llm.kdtree import KdTree
+from isotherm.llm.shards import overlapping_shards
 from isotherm.llm.vectors import unit_rows
 from tests.building import table
 from tests.by_hand import grouped
@@ -43,6 +44,29 @@ def test_links_and_components_equal_brute_force_across_shards_and_crowds(spark):
     assert_rows(found, [(*row, 1.0) for row in expected])
 
 
+def test_the_core_of_a_crowd_is_counted_without_comparing_its_parts(spark):
+    random = np.random.default_rng(6)
+    lone = unit_rows(random.normal(size=(300, WIDTH)))
+    tight = lone[0] + random.normal(size=(3_000, WIDTH)) * 0.008
+    rim = lone[0] + random.normal(size=(40, WIDTH)) * 0.04
+    vectors = np.vstack([lone, tight, rim, tight[:5]]).astype(np.float32)
+    rows = table(spark, [(n, vector, 0) for n, vector in enumerate(vectors.tolist())], EMBEDDING)
+
+    nodes = rows.selectExpr("vec_id AS node", "embedding", "0L AS shard")
+    members = records_of(overlapping_shards(nodes, 100, 3, 0.2).drop("embedding"))
+    # Thirty parts that all met one another would take 90,000 rows.
+    assert sum(row.parts for row in members) < 5 * len(vectors)
+    assert max(map(len, grouped(((r.shard, r.part), r.node) for r in members).values())) < 150
+
+    units = unit_rows(vectors.astype(float))
+    linked = units @ units.T >= 0.98
+    found = sorted(embeddings.near_duplicates(rows, shard_rows=100).collect())
+    assert [row.n_links for row in found] == (linked.sum(axis=1) - 1).tolist()
+    component = np.array([row.component_id for row in found])
+    assert (component[300:3_300] == 0).all() and (component[1:300] == np.arange(1, 300)).all()
+    assert (component[:, None] == component)[linked].all()
+
+
 def test_pruning_keeps_the_nearest_point_in_each_direction():
     angles = np.array([0, 0.1, 0.2, 0.3, -0.25, -0.5])
     points = np.column_stack([np.cos(angles), np.sin(angles)])
