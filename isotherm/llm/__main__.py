@@ -1,8 +1,10 @@
-"""Run one of the text plans over a dataset folder: `python -m isotherm.llm PLAN DATASET OUTPUT`."""
+"""Run a text job over a folder: `python -m isotherm.llm JOB INPUT OUTPUT`."""
 
 from argparse import ArgumentParser
 
-from isotherm.llm import plans
+from pyspark.sql import SparkSession
+
+from isotherm.llm import derivatives, plans, warc
 from isotherm.session import build_session
 
 PLANS = {
@@ -16,11 +18,21 @@ PLANS = {
     "mixing": plans.source_mixing,
     "packing": plans.sequence_packing,
 }
+DERIVATIVES = "warc-derivatives"
+
+
+def run(spark: SparkSession, job: str, source: str, output: str) -> None:
+    """Turn WARC files into their derivatives, or write a plan's result on a dataset as Parquet."""
+    if job == DERIVATIVES:
+        warc.write_records(derivatives.derive(warc.read_records(spark, source)), output)
+    else:
+        PLANS[job](spark, source).write.parquet(output)
+
 
 if __name__ == "__main__":
     parser = ArgumentParser(prog="isotherm.llm", description=__doc__)
-    parser.add_argument("plan", choices=PLANS)
-    parser.add_argument("dataset", help="the folder that holds the tables")
-    parser.add_argument("output", help="a new folder for the result, as Parquet")
+    parser.add_argument("job", choices=[DERIVATIVES, *PLANS])
+    parser.add_argument("input", help="the folder that holds the WARC files or the tables")
+    parser.add_argument("output", help="a new folder for the result")
     args = parser.parse_args()
-    PLANS[args.plan](build_session(), args.dataset).write.parquet(args.output)
+    run(build_session(), args.job, args.input, args.output)

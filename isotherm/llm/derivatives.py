@@ -40,6 +40,13 @@ _HTML_TYPES = ("text/html", "application/xhtml+xml", "")
 _CHARSET = re.compile(rb"charset\s*=\s*[\"']?([\w:.-]+)", re.IGNORECASE)
 _CHUNK_SIZE = re.compile(rb"\s*([0-9a-fA-F]+)[^\n]*\n")
 
+# HTTP's names for the compressions that Arrow undoes.
+_ARROW_CODECS = {"br": "brotli", "zstd": "zstd"}
+
+# Character sets that browsers read as a superset, and codecs that no page may choose.
+_SUPERSETS = {"ascii": "cp1252", "iso8859-1": "cp1252", "gb2312": "gb18030", "shift_jis": "cp932"}
+_REFUSED_CODECS = ("idna", "punycode", "raw-unicode-escape", "unicode-escape", "utf-7")
+
 
 def derive(records: DataFrame, created: str | None = None) -> DataFrame:
     """One row for each derived record, from a binary column `record`.
@@ -76,7 +83,7 @@ def _derivatives(raw: bytes | None, created: str | None) -> Iterator[dict]:
     payload, page, problem = http.body if http else block, None, None
     try:
         page = _page(http) if http else None
-    except (ValueError, zlib.error):
+    except (OSError, ValueError, zlib.error):
         problem = "undecodable"
     checked = (("WARC-Block-Digest", block), ("WARC-Payload-Digest", payload))
     if len(block) < length:
@@ -135,15 +142,32 @@ def _page(http: Message) -> Page | None:
     body = http.body
     if "chunked" in (http.get("Transfer-Encoding") or "").lower():
         body = _unchunked(body)
-    if body and (http.get("Content-Encoding") or "identity").lower() != "identity":
-        inflater = zlib.decompressobj(zlib.MAX_WBITS | 32)
-        body = inflater.decompress(body, MAX_INFLATED_BYTES)
-        if inflater.unconsumed_tail:
+    for coding in reversed((http.get("Content-Encoding") or "").lower().replace(",", " ").split()):
+        if body and coding != "identity":
+            body = _inflated(body, coding)
+        if len(body) > MAX_INFLATED_BYTES:
             raise ValueError("the payload inflates too far")
     text = _decoded(body, content_type)
     return Page(text) if media_type == "text/plain" else read_page(text)
 
 
+def _inflated(body: bytes, coding: str) -> bytes:
+    """Undo one content coding, but stop soon after `MAX_INFLATED_BYTES`."""
+    if coding in _ARROW_CODECS:
+        stream = pa.CompressedInputStream(pa.BufferReader(body), _ARROW_CODECS[coding])
+        inflated = bytearray()
+        while len(inflated) <= MAX_INFLATED_BYTES and (portion := stream.read(2**20)):
+            inflated += portion
+        return bytes(inflated)
+    try:
+        return zlib.decompressobj(zlib.MAX_WBITS | 32).decompress(body, MAX_INFLATED_BYTES + 1)
+    except zlib.error:
+        if coding != "deflate":
+            raise
+        # Many servers send deflate without the header that the standard asks for.
+        return zlib.decompressobj(-zlib.MAX_WBITS).decompress(body, MAX_INFLATED_BYTES + 1)
+
+
 def _unchunked(body: bytes) -> bytes:
     """Join the chunks, unless the crawler stored them joined and only left the header."""
     chunks, at = [], 0
@@ -158,10 +182,12 @@ def _decoded(body: bytes, content_type: str) -> str:
     if body.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)):
         return body.decode("utf-16", "replace")
     if not body.startswith(codecs.BOM_UTF8):
-        # HTML requires a page to declare its encoding within its first 1,024 bytes.
-        for name in _CHARSET.findall(content_type.encode() + b" " + body[:1024]):
+        # A page must declare its encoding within 1,024 bytes. If that is legible, it is no UTF-16.
+        own = [name for name in _CHARSET.findall(body[:1024]) if b"utf-16" not in name.lower()]
+        for name in _CHARSET.findall(content_type.encode()) + own:
             try:
-                return body.decode(name.decode(), "replace")
+                if (codec := codecs.lookup(name.decode()).name) not in _REFUSED_CODECS:
+                    return body.decode(_SUPERSETS.get(codec, codec), "replace")
             except (LookupError, UnicodeError):
                 continue
     return body.decode("utf-8-sig", "replace")

@@ -12,10 +12,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from isotherm.sources.files import FileSystem
+
 VERSION = "WARC/1.1"
 SEPARATOR = "\r\n\r\n"
 
 _BATCH_BYTES = 2**23
+_GZIP_LEVEL = 6
+_EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 
 
 class Message:
@@ -78,9 +82,26 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_records(records: DataFrame, path: str) -> None:
-    """Write the non-null records into a new folder, as one gzipped WARC file for each task."""
-    present = records.where(F.col("record").isNotNull()).select(F.col("record").cast("string"))
-    present.write.text(path, compression="gzip", lineSep=SEPARATOR)
+    """Write the non-null records into a new folder, as one `.warc.gz` file for each task.
+
+    Every record is a gzip member of its own, so that an index can point into the file.
+    """
+    members = F.arrow_udf(_open_ended_members, "BINARY")("record").cast("string")
+    # The text writer commits each task once, however often it is retried.
+    records.where(F.col("record").isNotNull()).select(members).write.text(path, lineSep="\0")
+    files = FileSystem(records.sparkSession, path)
+    for name in files.names(path):
+        files.rename(f"{path}/{name}", f"{path}/{name.removesuffix('.txt')}.warc.gz")
+
+
+def _open_ended_members(records: pa.Array) -> pa.Array:
+    """Gzip members without their last byte, a zero, which the writer adds as its row separator.
+
+    That byte is the highest of the record's size. Where it is not zero, an empty member follows.
+    """
+    members = (gzip.compress(r.as_py() + SEPARATOR.encode(), _GZIP_LEVEL, mtime=0) for r in records)
+    padded = (member + _EMPTY_MEMBER if member[-1] else member for member in members)
+    return pa.array((member[:-1] for member in padded), pa.binary())
 
 
 def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

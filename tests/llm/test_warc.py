@@ -2,12 +2,15 @@
 
 import gzip
 import json
+import zlib
 from base64 import b32encode
 from hashlib import sha1
 
+import pyarrow as pa
 import pytest
 
 from isotherm.llm import warc
+from isotherm.llm.__main__ import run
 from isotherm.llm.derivatives import derive
 from isotherm.llm.markup import read_page
 from tests.building import table
@@ -108,6 +111,48 @@ def test_encodings_are_undone_and_damage_is_reported(spark):
     assert derive(as_frame(spark, [])).isEmpty()
 
 
+def test_pages_are_decoded_as_a_browser_would(spark):
+    page = "<p>“é”".encode()
+    brotli, zstd = (pa.compress(page, codec, asbytes=True) for codec in ("brotli", "zstd"))
+    records = [
+        response("brotli", brotli, "Content-Encoding: br"),
+        response("zstd", zstd, "Content-Encoding: zstd"),
+        response("twice", gzip.compress(brotli), "Content-Encoding: br, GZIP"),
+        response("deflate", zlib.compress(page), "Content-Encoding: deflate"),
+        response("bare", zlib.compress(page, wbits=-15), "Content-Encoding: deflate"),
+        response("superset", b"\x93\xe9\x94", "Content-Type: text/html; charset=latin1"),
+        response("impossible", b"<meta charset=UTF-16LE>" + page),
+        response("hostile", page, "Content-Type: text/html; charset=unicode_escape"),
+    ]
+    broken = response("broken", b"not compressed", "Content-Encoding: zstd")
+    rows = records_of(derive(as_frame(spark, [*records, broken])))
+    texts = [warc.Message(row.record).body for row in rows if row.warc_type == "conversion"]
+    assert texts == ["“é”".encode()] * len(records)
+    assert {r.refers_to: r.problem for r in rows if r.problem} == {"<urn:broken>": "undecodable"}
+
+
+def test_each_written_record_inflates_on_its_own(spark, tmp_path):
+    records = [response("small", b"\0"), response("large", bytes(2**24)), response("empty", b"")]
+    warc.write_records(as_frame(spark, records).coalesce(1), str(tmp_path / "crawl"))
+    (file,) = (tmp_path / "crawl").glob("part-*.warc.gz")
+    rest, members = file.read_bytes(), []
+    while rest:
+        inflater = zlib.decompressobj(zlib.MAX_WBITS | 16)
+        members.append(inflater.decompress(rest))
+        assert inflater.eof
+        rest = inflater.unused_data
+    assert list(filter(None, members)) == [record + b"\r\n\r\n" for record in records]
+
+
+def test_the_command_turns_a_crawl_into_derivative_files(spark, tmp_path):
+    crawl, derived = str(tmp_path / "crawl"), str(tmp_path / "derived")
+    warc.write_records(as_frame(spark, [response("a", PAGE.encode())]), crawl)
+    run(spark, "warc-derivatives", crawl, derived)
+    found = [warc.Message(row.record) for row in records_of(warc.read_records(spark, derived))]
+    assert [record.get("WARC-Type") for record in found] == ["metadata", "conversion"]
+    assert found[1].body.decode() == TEXT
+
+
 def test_files_give_back_their_records(spark, tmp_path):
     records = [response("a", bytes(range(256)) + b"\r\n\r\nWARC/1.1\r\n"), response("b", b"")]
     warc.write_records(as_frame(spark, [*records, None]), str(tmp_path / "crawl"))
