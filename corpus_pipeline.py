@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from isotherm.llm import language, lines, simhash
 from isotherm.llm.documents import KEY, with_notes
 from isotherm.llm.plans import balanced_selection, packing_layout, read_table
-from isotherm.sources.workspace import materialize
+from isotherm.sources.workspace import materialize, release
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,8 +54,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the `documents` of a dataset folder through all stages, each written as Parquet."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Take the `documents` of a dataset folder through all stages, each written as Parquet.
+
+    A stage's table is freed once the next is written, so two copies of the corpus exist at most.
+    """
+    docs, written = read_table(spark, sf_dir, "documents"), []
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
+        release(*written)
+        written = [docs]
     return docs
