@@ -1,15 +1,19 @@
 """Scratch space that every executor can reach and that outlives any one of them."""
 
+import os
 import tempfile
 import uuid
 from weakref import WeakKeyDictionary
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from isotherm.session import is_local
 from isotherm.sources.files import FileSystem
 
 _RUN_ID = uuid.uuid4().hex
+_REACHABLE: set[str] = set()
 _FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
@@ -35,9 +39,23 @@ def new_folder(spark: SparkSession, label: str) -> str:
     if not files.exists(own):
         files.make_folder(own)
         files.remove_at_exit(own)
+    if own not in _REACHABLE and not is_local(spark):
+        require_shared(spark, own)
+        _REACHABLE.add(own)
     return f"{own}/{label}-{uuid.uuid4().hex}"
 
 
+def require_shared(spark: SparkSession, folder: str) -> None:
+    """Raise if `folder` is a `file:` path that any of one task for each core cannot see."""
+    path = FileSystem(spark, folder).qualified(folder)
+    if not path.startswith("file:"):
+        return
+    mount, cores = path.removeprefix("file:"), spark.sparkContext.defaultParallelism
+    seen = F.arrow_udf(lambda tasks: pa.repeat(os.path.isdir(mount), len(tasks)), "BOOLEAN")
+    if spark.range(cores, numPartitions=cores).where(~seen("id")).count():
+        raise RuntimeError(f"{folder} is not on a mount that all executors share")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a table in a `new_folder`.
 

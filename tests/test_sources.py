@@ -167,3 +167,10 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
     settings.clear()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_root(cluster)
+
+
+def test_a_mount_that_tasks_cannot_see_is_refused(spark, tmp_path):
+    (tmp_path / "with space").mkdir()
+    workspace.require_shared(spark, str(tmp_path / "with space"))
+    with pytest.raises(RuntimeError, match="not on a mount"):
+        workspace.require_shared(spark, str(tmp_path / "absent"))
