@@ -10,13 +10,20 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from isotherm.functions.numeric import clip
+
 # The prior counts for as much as this many examples with features of one degree.
 PRIOR_WEIGHT = 20.0
 
 
 def moment_sums(features: Sequence[str], target: str, weight: str = "1") -> Column:
-    """An aggregate: the weighted products of each feature with all features and the target."""
-    products = (f"sum({weight} * {a} * {b})" for a in features for b in (*features, target))
+    """An aggregate: each feature's products with all features, weighted, and with the target."""
+
+    def product(a: str, b: str) -> str:
+        # Spelled alike, the two halves of the symmetric matrix are summed only once.
+        return " * ".join([a, b] if b == target else [weight, *sorted([a, b])])
+
+    products = (f"sum({product(a, b)})" for a in features for b in (*features, target))
     return F.expr(f"transform(array({', '.join(products)}), total -> zeroifnull(total))")
 
 
@@ -41,21 +48,26 @@ def fit_huber(
     knee: float,
     tolerance: float = 0.002,
 ) -> dict[str, float]:
-    """Fit by reweighted least squares, so that errors above `knee` count only linearly.
+    """Fit by Newton's method a loss in which errors above `knee` count only linearly.
 
-    Every pass lowers a convex loss. They end when no coefficient is off by over `tolerance`.
+    A step that raises the loss is halved. Passes end when no coefficient moves over `tolerance`.
     """
-    coefficients, moved = dict(prior), np.inf
-    while moved > tolerance:
-        error = F.abs(F.col(target) - predict(coefficients))
-        weighted = examples.withColumn("weight", knee / F.greatest(error, F.lit(knee)))
-        # The weights overstate the curvature by about this much. Any stride below 2 still descends.
-        overstated = (F.sum("weight") + PRIOR_WEIGHT) / (F.count_if(error <= knee) + PRIOR_WEIGHT)
-        moments, stride = weighted.agg(
-            moment_sums(list(prior), target, "weight"), F.coalesce(overstated, F.lit(1.0))
-        ).first()
-        steps = {name: value - coefficients[name] for name, value in solve(moments, prior).items()}
-        for name, step in steps.items():
-            coefficients[name] += min(stride, 1.9) * step
-        moved = max(map(abs, steps.values()))
-    return coefficients
+    size, start = len(prior), np.array(list(prior.values()))
+    best, lowest, step = start, np.inf, np.zeros(size)
+    while True:
+        trial = best + step
+        error = F.col(target) - predict(dict(zip(prior, trial.tolist())))
+        judged = examples.select(*prior, error.alias("error")).withColumns(
+            {"pull": clip(F.col("error"), knee), "curved": (F.abs("error") <= knee).cast("double")}
+        )
+        loss = F.zeroifnull(F.sum(F.col("pull") * (F.col("error") - F.col("pull") / 2)))
+        moments, loss = judged.agg(moment_sums(list(prior), "pull", "curved"), loss).first()
+        loss += PRIOR_WEIGHT * ((trial - start) ** 2).sum() / 2
+        if loss < lowest:
+            sums, best, lowest = np.reshape(moments, (size, size + 1)), trial, loss
+            downhill = sums[:, size] - PRIOR_WEIGHT * (trial - start)
+            step = np.linalg.solve(sums[:, :size] + PRIOR_WEIGHT * np.eye(size), downhill)
+        else:
+            step = step / 2
+        if np.abs(step).max() <= tolerance:
+            return dict(zip(prior, (best + step).tolist()))
