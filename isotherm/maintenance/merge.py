@@ -41,8 +41,16 @@ def merge_messages(table: VersionedTable, messages: DataFrame) -> int:
     order = ("sent_at", *schemas.POSITION_FIELDS)
     last = F.max_by(F.struct(*_VALUES), F.struct(*order))
     winners = materialize(with_fresh_ids(_one_per_key(decode(messages, *order), last)))
+    days = [name.partition("=")[2] for name in table.current().writes]
+    on_held_day = F.col("local_day").cast("string").isin(days)
 
     def merged(rows: DataFrame, changes: DataFrame) -> DataFrame:
+        # Most of a backlog is for days that the table lacks, and those need no join.
+        stamps = dict.fromkeys(("created_in", "changed_in"), F.lit(version))
+        fresh = changes.where(~on_held_day).withColumns(stamps)
+        return joined(rows, changes.where(on_held_day)).unionByName(fresh)
+
+    def joined(rows: DataFrame, changes: DataFrame) -> DataFrame:
         key = [*READING_KEY, "local_day"]
         sent, held = F.col("sent"), F.struct(*_VALUES)
         changes = changes.select(*key, F.col("id").alias("fresh_id"), held.alias("sent"))
