@@ -1,4 +1,4 @@
-"""A kd-tree over a task's points that hands them out in order of distance."""
+"""The levels of a kd-tree: those that deal points to tasks, and those that one task searches."""
 
 from collections.abc import Iterator
 
@@ -8,6 +8,27 @@ LEAF_POINTS = 64
 _LARGEST_PORTION = 2048
 
 
+class Cuts:
+    """The top `depth` levels, fitted on a sample. Node `n` has the children `2n` and `2n + 1`."""
+
+    def __init__(self, sample: np.ndarray, depth: int):
+        self.depth, self.axes, self.limits = depth, np.zeros(2**depth, int), np.zeros(2**depth)
+        below = {1: sample}
+        for node in range(1, 2**depth):
+            if len(points := below.pop(node)):
+                self.axes[node] = np.ptp(points, axis=0).argmax()
+                self.limits[node] = np.median(points[:, self.axes[node]])
+            upper = points[:, self.axes[node]] > self.limits[node]
+            below[2 * node], below[2 * node + 1] = points[~upper], points[upper]
+
+    def leaves(self, points: np.ndarray) -> np.ndarray:
+        """The leaf, from 0, of each point."""
+        node = np.ones(len(points), np.int64)
+        for _ in range(self.depth):
+            node = 2 * node + (points[np.arange(len(points)), self.axes[node]] > self.limits[node])
+        return node - 2**self.depth
+
+
 class KdTree:
     """Halves the points at the median of their widest coordinate until the leaves are small."""
 
@@ -26,8 +47,7 @@ class KdTree:
         Leaves are opened in order of their boxes' distance, whenever a closed one may hold a point
         of the next portion.
         """
-        outside = np.maximum(np.maximum(self.lows - query, query - self.highs), 0)
-        bounds = np.einsum("ld,ld->l", outside, outside)
+        bounds = box_distances(self.lows, self.highs, query)
         leaves, opened, portion = bounds.argsort(), 0, LEAF_POINTS
         rows, distances = np.empty(0, int), np.empty(0, self.points.dtype)
         while opened < len(leaves) or len(rows):
@@ -47,6 +67,12 @@ class KdTree:
             rows, distances = rows[order], distances[order]
 
 
+def box_distances(lows: np.ndarray, highs: np.ndarray, point: np.ndarray) -> np.ndarray:
+    """The squared distance from a point to each box."""
+    outside = np.maximum(np.maximum(lows - point, point - highs), 0)
+    return np.einsum("ld,ld->l", outside, outside)
+
+
 def _split(points: np.ndarray, rows: np.ndarray) -> Iterator[np.ndarray]:
     if len(rows) <= LEAF_POINTS:
         yield rows

@@ -6,8 +6,9 @@ true one, is chi-square distributed with `m` degrees of freedom. So candidates a
 kd-tree in order of projected distance and verified, until it is unlikely that a point better than
 the k-th would project farther out. One more coordinate first turns inner products into distances.
 
-The corpus is hashed into shards, which copies cannot unbalance, and each block of queries visits
-each shard. A task holds one shard and one block, and sends on `k` rows a query.
+The top of the tree deals the corpus into shards. A query first searches its nearest shard. The k-th
+score found there bounds the stopping radius, and the query goes on only to the shards within it. A
+task holds one shard and one block of its visitors, and sends on at most `k` rows a query.
 """
 
 import math
@@ -17,21 +18,25 @@ from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from isotherm.llm.arrays import as_lists
 from isotherm.llm.kdtree import KdTree
-from isotherm.llm.vectors import as_matrix, unit_rows, usable_vectors
-from isotherm.operators.joins import lane
+from isotherm.llm.projections import Cells, Projection, build_index
+from isotherm.llm.vectors import as_matrix, unit_rows, usable_vectors, with_computed
+from isotherm.operators.joins import join_lookup, lane
 from isotherm.session import task_count
-from isotherm.sources.workspace import materialize
+from isotherm.sources.parts import no_rows
+from isotherm.sources.workspace import materialize, release
 
 SHARD_ROWS = 32_768
 BLOCK_QUERIES = 8_192
 _TILE = ("shard", "block", "width")
+_FOUND = "query_id LONG, vec_id LONG, score DOUBLE"
 
-# Takes a shard's ids and vectors and a block's; gives the rows found for each query in turn.
-Finder = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], Iterator[np.ndarray]]
+# Takes a shard's ids and vectors, and a block and its vectors; gives each query's rows in turn.
+Finder = Callable[[np.ndarray, np.ndarray, pa.Table, np.ndarray], Iterator[np.ndarray]]
 
 
 def search(
@@ -48,16 +53,36 @@ def search(
     never finds its own id, nor a vector of another length. Ties go to the smaller id. Each true
     neighbour is found with a probability of at least `confidence`.
     """
-    finder = partial(_by_projection, k, projections, chi_square_quantile(confidence, projections))
-    return _best_of_all_shards(queries, corpus, k, finder, shard_rows)
+    corpus = materialize(usable_vectors(corpus))
+    if corpus.isEmpty():
+        return _ranked(no_rows(corpus.sparkSession, _FOUND), k)
+    shards, cells = build_index(corpus, projections, shard_rows)
+    release(corpus)
+    quantile = chi_square_quantile(confidence, projections)
+    finder = partial(_by_projection, k, cells.projection, quantile)
+
+    def nearest_cell(_: pa.RecordBatch, matrix: np.ndarray) -> pa.Array:
+        return pa.array(np.nanargmin(cells.distances(matrix), axis=1))
+
+    housed = with_computed(usable_vectors(queries), "cell", "LONG", nearest_cell)
+    housed = materialize(housed.select("vec_id", "embedding", cells.own_shard().alias("shard")))
+    at_home = materialize(_visit(shards, housed.withColumn("bar", F.lit(-math.inf)), finder))
+    bar = F.when(F.count("*") == k, F.min("score")).alias("bar")
+    bars = at_home.groupBy(F.col("query_id").alias("vec_id")).agg(bar)
+    barred = housed.join(bars, "vec_id", "left").fillna(-math.inf, "bar")
+    elsewhere = _visit(shards, _onward_visits(barred, cells, quantile), finder)
+    return _ranked(at_home.union(elsewhere), k)
 
 
 def audit_recall(
     found: DataFrame, queries: DataFrame, corpus: DataFrame, k: int, probes: int = 1_000
 ) -> float:
     """The share of the true `k` best that is in `found`, by brute force for `probes` queries."""
-    probed = usable_vectors(queries).orderBy(F.xxhash64("vec_id")).limit(probes)
-    truth = _best_of_all_shards(probed, corpus, k, partial(_exhaustively, k), SHARD_ROWS)
+    probed = materialize(usable_vectors(queries).orderBy(F.xxhash64("vec_id")).limit(probes))
+    count = corpus.count() // SHARD_ROWS + 1
+    shards = usable_vectors(corpus).withColumn("shard", lane(["vec_id"], count))
+    every = F.explode(F.sequence(F.lit(0), F.lit(count - 1).cast("long")))
+    truth = _ranked(_visit(shards, probed.withColumn("shard", every), partial(_exhaustively, k)), k)
     marked = truth.select("query_id", "vec_id").join(found, ["query_id", "vec_id"], "left")
     hit, wanted = marked.agg(F.count("rank"), F.count("*")).first()
     return hit / wanted if wanted else 1.0
@@ -69,28 +94,44 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
     return degrees * NormalDist(1 - variance, math.sqrt(variance)).inv_cdf(probability) ** 3
 
 
-def _best_of_all_shards(
-    queries: DataFrame, corpus: DataFrame, k: int, finder: Finder, shard_rows: int
-) -> DataFrame:
-    queries, corpus = materialize(usable_vectors(queries)), materialize(usable_vectors(corpus))
-    shards = max(1, math.ceil(corpus.count() / shard_rows))
-    cores = corpus.sparkSession.sparkContext.defaultParallelism
-    blocks = math.ceil(max(queries.count() / BLOCK_QUERIES, cores / shards))
-
-    def tiled(vectors: DataFrame, own: str, parts: int, other: str, others: int):
-        columns = {own: lane(["vec_id"], parts), "width": F.size("embedding")}
-        every = F.explode(F.sequence(F.lit(0), F.lit(others - 1).cast("long")))
-        spread = vectors.withColumns(columns).withColumn(other, every)
-        # Few bytes are much work here, so the number of tasks is not left to adaptive execution.
-        return spread.repartition(task_count(vectors.sparkSession), *_TILE).groupBy(*_TILE)
+def _onward_visits(queries: DataFrame, cells: Cells, quantile: float) -> DataFrame:
+    """Each query once for every `shard`, but its own, that is likely to reach the score `bar`."""
 
-    tiles = tiled(corpus, "shard", shards, "block", blocks).cogroup(
-        tiled(queries, "block", blocks, "shard", shards)
-    )
-    found = tiles.applyInArrow(
-        lambda shard, block: _search_tile(shard, block, finder),
-        "query_id LONG, vec_id LONG, score DOUBLE",
+    def in_reach(rows: pa.RecordBatch, matrix: np.ndarray) -> pa.Array:
+        radii = _radius(quantile, rows["bar"].to_numpy(), cells.projection.scales(matrix))
+        wanted = cells.distances(matrix) <= radii[:, None]
+        return as_lists(wanted.nonzero()[1].astype(np.int32), wanted.sum(axis=1))
+
+    routed = materialize(with_computed(queries, "cells", "ARRAY<INT>", in_reach))
+    return (
+        routed.withColumnRenamed("shard", "home")
+        .withColumn("cell", F.explode("cells"))
+        .withColumn("shard", F.explode(cells.all_shards()))
+        .where(F.col("shard") != F.col("home"))
+        .select(queries.columns)
     )
+
+
+def _visit(shards: DataFrame, visitors: DataFrame, finder: Finder) -> DataFrame:
+    """What each visitor finds in its `shard`. A shard is copied once for each block of them."""
+    spark, demand = shards.sparkSession, materialize(visitors.groupBy("shard").count())
+    (visits,) = demand.agg(F.zeroifnull(F.sum("count"))).first()
+    block_queries = min(BLOCK_QUERIES, visits // spark.sparkContext.defaultParallelism + 1)
+    demand = demand.select("shard", F.ceil(F.col("count") / block_queries).alias("blocks"))
+
+    def tiled(vectors: DataFrame, block: Column):
+        places = block.alias("block"), F.size("embedding").alias("width")
+        spread = join_lookup(vectors, demand, ["shard"]).select(*vectors.columns, *places)
+        # Few bytes are much work here, so the number of tasks is not left to adaptive execution.
+        return spread.repartition(task_count(spark), *_TILE).groupBy(*_TILE)
+
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    one = lane(["vec_id", "shard"], F.col("blocks"))
+    tiles = tiled(shards, every).cogroup(tiled(visitors, one))
+    return tiles.applyInArrow(lambda shard, block: _search_tile(shard, block, finder), _FOUND)
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -101,50 +142,50 @@ def _search_tile(shard: pa.Table, block: pa.Table, finder: Finder) -> pa.Table:
         shard = shard.sort_by("vec_id")
         ids, vectors = shard["vec_id"].to_numpy(), as_matrix(shard["embedding"])
         query_ids, queries = block["vec_id"].to_numpy(), as_matrix(block["embedding"])
-        for n, rows in enumerate(finder(ids, vectors, query_ids, queries)):
+        for n, rows in enumerate(finder(ids, vectors, block, queries)):
             # Adding strictly from left to right gives the same score on every machine.
             scores = np.cumsum(vectors[rows] * queries[n], axis=1)[:, -1].copy()
             found.append((np.full(len(rows), query_ids[n]), ids[rows], scores))
     return pa.table(list(map(np.concatenate, zip(*found))), names=["query_id", "vec_id", "score"])
 
 
+def _radius(quantile: float, score: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    """The squared projected distance beyond which a vector is unlikely to reach `score`."""
+    # The small term lets rounding not cut a tie among copies of the query short.
+    return quantile * (2.000001 - 2 * score / scale)
+
+
 def _by_projection(
     k: int,
-    projections: int,
+    projection: Projection,
     quantile: float,
     ids: np.ndarray,
     vectors: np.ndarray,
-    query_ids: np.ndarray,
+    block: pa.Table,
     queries: np.ndarray,
 ) -> Iterator[np.ndarray]:
-    # Lifted onto the unit sphere, a vector is at squared distance 2 - 2 * score / scale.
-    lengths = np.einsum("nd,nd->n", vectors, unit_rows(vectors))
-    longest = lengths.max()
-    lifted = np.column_stack([vectors / longest, np.sqrt(1 - (lengths / longest) ** 2)])
-    directions = np.random.default_rng(len(ids)).standard_normal((lifted.shape[1], projections))
-    tree = KdTree((lifted @ directions).astype(np.float32))
+    tree, points = KdTree(projection.of_corpus(vectors)), projection.of_queries(queries)
     # Single precision rules most candidates out; its error stays far below this margin.
-    rough, margin = lifted[:, :-1].astype(np.float32), 1e-6 * lifted.shape[1]
-
-    for query_id, query, unit in zip(query_ids, queries, unit_rows(queries)):
-        rows, scores, scale = np.empty(0, int), np.empty(0), longest * (query @ unit)
-        for portion, reach in tree.nearest_first((unit @ directions[:-1]).astype(np.float32)):
-            if len(rows) == k:
-                estimates = rough.take(portion, axis=0) @ unit.astype(np.float32)
-                portion = portion[estimates * scale >= scores[-1] - margin * scale]
+    rough, margin = (vectors / projection.longest).astype(np.float32), 2e-6 * vectors.shape[1]
+    units, scales = unit_rows(queries).astype(np.float32), projection.scales(queries)
+
+    for n, (query_id, bar) in enumerate(zip(block["vec_id"].to_numpy(), block["bar"].to_numpy())):
+        rows, scores = np.empty(0, int), np.empty(0)
+        for portion, reach in tree.nearest_first(points[n]):
+            portion = portion[rough.take(portion, axis=0) @ units[n] >= bar / scales[n] - margin]
             portion = portion[ids[portion] != query_id]
-            verified = np.einsum("nd,d->n", vectors.take(portion, axis=0), query)
+            verified = np.einsum("nd,d->n", vectors.take(portion, axis=0), queries[n])
             rows, scores = _best(np.append(rows, portion), np.append(scores, verified), k)
-            # The small term lets rounding not cut a tie among copies of the query short.
-            if len(rows) == k and reach * scale > quantile * (2.000001 * scale - 2 * scores[-1]):
+            bar = max(bar, scores[-1]) if len(rows) == k else bar
+            if reach > _radius(quantile, bar, scales[n]):
                 break
         yield rows
 
 
 def _exhaustively(
-    k: int, ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray
+    k: int, ids: np.ndarray, vectors: np.ndarray, block: pa.Table, queries: np.ndarray
 ) -> Iterator[np.ndarray]:
-    for query_id, query in zip(query_ids, queries):
+    for query_id, query in zip(block["vec_id"].to_numpy(), queries):
         rows = np.flatnonzero(ids != query_id)
         yield _best(rows, np.einsum("nd,d->n", vectors, query)[rows], k)[0]
 

@@ -1,11 +1,15 @@
 """What the operators on embeddings share: which vectors count, and small dense algebra."""
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_ROWS_AT_ONCE = 1024
+
 
 def usable_vectors(embeddings: DataFrame, *others: str) -> DataFrame:
     """`vec_id`, `embedding` and the `others`, once for each id that has a vector with a direction.
@@ -19,6 +23,25 @@ def usable_vectors(embeddings: DataFrame, *others: str) -> DataFrame:
     return by_id.agg(F.max(F.struct("embedding", *others)).alias("row")).select("vec_id", "row.*")
 
 
+def with_computed(
+    vectors: DataFrame,
+    name: str,
+    kind: str,
+    compute: Callable[[pa.RecordBatch, np.ndarray], pa.Array],
+) -> DataFrame:
+    """Add a column, computed from a few rows at a time and the matrix of their `embedding`."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            widths = pc.list_value_length(batch["embedding"]).to_numpy()
+            for alike in (batch.filter(widths == width) for width in np.unique(widths)):
+                for first in range(0, len(alike), _ROWS_AT_ONCE):
+                    rows = alike[first : first + _ROWS_AT_ONCE]
+                    yield rows.append_column(name, compute(rows, as_matrix(rows["embedding"])))
+
+    return vectors.mapInArrow(add, vectors.withColumn(name, F.lit(None).cast(kind)).schema)
+
+
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """One or more lists of equal length as rows of doubles."""
     return pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)

@@ -125,3 +125,32 @@ def test_small_shards_give_all_candidates_when_there_are_few(spark):
     found = neighbours.search(corpus, corpus, k=20, shard_rows=4)
     assert found.count() == 9 * 8
     assert neighbours.audit_recall(found.where("rank <= 2"), corpus, corpus, k=20) == 0.25
+
+
+def test_queries_skip_the_shards_beyond_their_stopping_radius(spark, monkeypatch):
+    random = np.random.default_rng(7)
+    centres = unit_rows(random.normal(size=(80, WIDTH)))
+    vectors = unit_rows(centres.repeat(80, axis=0) + random.normal(size=(6_400, WIDTH)) * 0.03)
+    corpus = as_frame(spark, vectors, [0] * len(vectors))
+    queries, visits, visit = corpus.where("vec_id % 20 = 0"), [], neighbours._visit
+
+    def counted(shards, visitors, finder):
+        visits.append(visitors.count())
+        return visit(shards, visitors, finder)
+
+    monkeypatch.setattr(neighbours, "_visit", counted)
+    found = neighbours.search(queries, corpus, k=5, shard_rows=256)
+    # There are 320 queries and 32 cells.
+    assert sum(visits) < 320 * 32 / 3
+    assert neighbours.audit_recall(found, queries, corpus, k=5) >= 0.95
+
+
+def test_copies_in_many_shards_tie_by_id_and_other_lengths_stay_apart(spark):
+    vectors = unit_rows(np.random.default_rng(8).normal(size=(600, WIDTH)))
+    vectors[300:] = vectors[300]
+    corpus = as_frame(spark, vectors, [0] * 600, [(700, [1.0, 2.0], 0), (701, [-3.0, 0.5], 0)])
+    queries = corpus.where("vec_id IN (301, 599, 700)")
+    found = neighbours.search(queries, corpus, k=2, shard_rows=50)
+    expected = [(301, 1, 300), (301, 2, 302), (599, 1, 300), (599, 2, 301), (700, 1, 701)]
+    assert_rows(found.drop("score"), expected)
+    assert neighbours.search(queries, corpus.where("vec_id < 0"), k=2).isEmpty()
