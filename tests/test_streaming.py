@@ -16,7 +16,7 @@ from isotherm.plans import staging
 from isotherm.session import ROCKSDB_SETTINGS, settings_applied
 from isotherm.sources.dataset import Dataset
 from isotherm.sources.replay import TimeSpans
-from isotherm.sources.workspace import shared_root
+from isotherm.sources.workspace import new_folder
 from isotherm.streaming.alerts import DepartureFromNormal, HeatAlerts
 from isotherm.streaming.delivery import DeliveryMatch
 from isotherm.streaming.repeats import ChangedSnapshots, DropRepeats
@@ -283,12 +283,13 @@ def test_a_batch_reads_no_more_for_the_batches_before_it(
     else:
         job.seed(stored_frame(spark, [record("A", at(-hour)) for hour in range(1, 121)]))
 
-    scratch, work = Path(shared_root(spark).removeprefix("file:")), []
+    # Other applications may be using the shared root too.
+    scratch, work = Path(new_folder(spark, "unused").removeprefix("file:")).parent, []
     for hour in hours:
         replay.deliver(hour)
         with rows_read_below(tmp_path / table) as counts:
             job.run(*(source.stream() for source in streams))
-        work.append((sum(counts), len(list(scratch.glob("*/*")))))
+        work.append((sum(counts), len(list(scratch.iterdir()))))
     assert work[1:] == [(rows_a_batch, work[0][1])] * 5
 
 
