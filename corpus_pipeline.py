@@ -8,9 +8,8 @@ stage; given to a later one they count as empty. An empty input gives an empty o
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isotherm.llm import language, lines, simhash
-from isotherm.llm.documents import KEY, with_notes
-from isotherm.llm.plans import balanced_selection, packing_layout, read_table
+from isotherm.llm import language, lines, mixing, simhash, topics
+from isotherm.llm.plans import balanced_mix, packing_layout, read_table
 from isotherm.sources.workspace import materialize, release
 
 
@@ -32,11 +31,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep a sample that is balanced by source, language and topic."""
-    selected = balanced_selection(docs).where("selected")
-    # Rows with one id and text may still differ in their levels, and so in their verdicts.
-    levels = selected.groupBy(KEY).agg(F.collect_set(F.struct("source", "lang")).alias("levels"))
-    chosen = F.array_contains("levels", F.struct("doc.source", "doc.lang"))
-    return with_notes(docs, levels).where(chosen).select("doc.*")
+    found, _, calibration = balanced_mix(docs)
+    # Finding each topic again makes this a filter. Joining the verdicts would shuffle every text.
+    wrapped = docs.select(F.struct("*").alias("doc"), "doc_id", "text", "source", "lang")
+    judged = mixing.with_selection(topics.with_topics(wrapped, found), calibration)
+    return judged.where("selected").select("doc.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from isotherm.llm import (
     topics,
     toxicity,
 )
-from isotherm.llm.documents import key_columns, utf8
+from isotherm.llm.documents import utf8
 from isotherm.sources.workspace import materialize
 
 # The mix takes half of all words, in shares that follow the square root of each level's size.
@@ -68,13 +68,12 @@ def in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
 
 
-def balanced_selection(docs: DataFrame) -> DataFrame:
-    """Each row's key, levels, `n_words`, `probability` and `selected` in the production mix."""
-    described = topics.with_topics(docs, topics.fit(docs))
-    profile = materialize(described.select(*key_columns(), *MIX_COLUMNS, "n_words"))
+def balanced_mix(docs: DataFrame) -> tuple[topics.Topics, DataFrame, mixing.Calibration]:
+    """The production mix: its topics, each row's id, levels and `n_words`, and its calibration."""
+    found = topics.fit(docs)
+    profile = materialize(topics.with_topics(docs, found).select("doc_id", *MIX_COLUMNS, "n_words"))
     targets = {c: mixing.tempered_shares(profile, c, "n_words", MIX_EXPONENT) for c in MIX_COLUMNS}
-    calibration = mixing.calibrate(profile, targets, "n_words", MIX_FRACTION)
-    return mixing.with_selection(profile, calibration)
+    return found, profile, mixing.calibrate(profile, targets, "n_words", MIX_FRACTION)
 
 
 def packing_layout(docs: DataFrame) -> DataFrame:
@@ -104,7 +103,8 @@ def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's chance in a mix balanced by source, language and topic, and its draw."""
-    return balanced_selection(read_table(spark, data_dir, "documents")).drop("text_hash")
+    _, profile, calibration = balanced_mix(read_table(spark, data_dir, "documents"))
+    return mixing.with_selection(profile, calibration)
 
 
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
