@@ -66,11 +66,32 @@ def test_contradictory_targets_are_reported(spark, caplog):
     assert "contradict" in caplog.text
 
 
-def test_tempering_flattens_shares_and_pools_the_small_levels(spark):
-    sizes = {"web": 900, "books": 400, "news": 60, None: 40}
+def test_tempering_flattens_shares_and_names_every_level(spark):
+    sizes = {"web": 900, "books": 400, "news": 36, "blank": 0, None: 16}
     rows = table(spark, [(0, source, "aa", 0, size) for source, size in sizes.items()], PROFILE)
-    shares = mixing.tempered_shares(rows, "source", "tokens", 0.5, max_levels=2)
-    assert shares == pytest.approx({"web": 3 / 6, "books": 2 / 6, None: 1 / 6})
+    shares = dict(mixing.tempered_shares(rows, "source", "tokens", 0.5).collect())
+    assert shares == pytest.approx({source: size**0.5 / 60 for source, size in sizes.items()})
+
+
+def test_a_thousand_equal_sources_have_equal_chances(spark):
+    rows = table(spark, [(n, f"site-{n}", "aa", 0, 100) for n in range(1_000)], PROFILE)
+    targets = {"source": mixing.tempered_shares(rows, "source", "tokens", 0.5)}
+    mixed = mixing.with_selection(rows, mixing.calibrate(rows, targets, "tokens", 0.5))
+    assert [row.probability for row in records_of(mixed)] == pytest.approx([0.5] * 1_000)
+
+
+def test_raking_as_a_table_equals_raking_in_memory(profile, monkeypatch):
+    targets = {
+        "source": mixing.tempered_shares(profile, "source", "tokens", 0.5),
+        "topic": {0: 0.6, 1: 0, None: 0.4},
+    }
+    in_memory = mixing.calibrate(profile, targets, "tokens", 0.1)
+    monkeypatch.setattr(mixing, "CELLS_IN_MEMORY", 0)
+    as_table = mixing.calibrate(profile, targets, "tokens", 0.1)
+    assert as_table.error == pytest.approx(in_memory.error, abs=1e-12) and as_table.error < 1e-6
+    for column in targets:
+        expected = dict(in_memory.factors[column].collect())
+        assert dict(as_table.factors[column].collect()) == pytest.approx(expected)
 
 
 def test_topics_follow_subjects_across_languages(spark):
