@@ -2,9 +2,12 @@
 
 A text is a hashed bag of words. Topics are spherical k-means clusters of how those bags depart from
 the mean bag of their language; clusters of the bags themselves would merely be the languages.
+The bags are written once, and the means and every step of the clustering are sums over all of them.
 """
 
 import zlib
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,35 +15,48 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from isotherm.llm.arrays import byte_lengths, offsets_of
 from isotherm.llm.documents import utf8
 from isotherm.llm.vectors import spherical_kmeans, unit_rows
+from isotherm.sources.workspace import materialize, release
 
 BUCKETS = 1024
 
+# A stored bag lists only the buckets that have words.
+_ENTRY = np.dtype([("bucket", "<u2"), ("count", "<u4")])
+_ROWS_AT_ONCE = 128
+
+Means = dict[str | None, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Topics:
     """The mean bag of each language, with that of all texts under None, and the topics' centres."""
 
-    means: dict[str | None, np.ndarray]
+    means: Means
     centres: np.ndarray
 
 
-def fit(docs: DataFrame, n_topics: int = 8, sample_texts: int = 2_000) -> Topics:
-    """Find up to `n_topics` in at most `sample_texts` whole texts, drawn by their hash."""
-    texts = docs.select("lang", utf8().alias("text"), F.xxhash64("text").alias("lot"))
-    lots = texts.select("lot").distinct().orderBy("lot").limit(sample_texts)
-    chosen = texts.where(F.col("lot") <= lots.agg(F.max("lot")).first()[0])
-    chosen = chosen.groupBy("lot").agg(F.min("lang").alias("lang"), F.min("text").alias("text"))
-    sample = chosen.select("lot", "lang", F.arrow_udf(_bags, "ARRAY<FLOAT>")("text").alias("bag"))
-    sample = sample.toArrow().sort_by("lot")
-    if not len(sample):
-        return Topics({None: np.zeros(BUCKETS)}, np.zeros((1, BUCKETS)))
-    bags, langs = np.stack(sample["bag"].to_numpy()), sample["lang"].to_numpy()
-    means = {lang: bags[langs == lang].mean(axis=0) for lang in set(langs) - {None}}
-    means[None] = bags.mean(axis=0)
-    departures = _departure(bags, np.stack([means[lang] for lang in langs]))
-    return Topics(means, spherical_kmeans(unit_rows(departures), n_topics))
+def fit(
+    docs: DataFrame, n_topics: int = 8, sample_texts: int = 2_000, tolerance: float = 1e-4
+) -> Topics:
+    """Find up to `n_topics` in all texts that have words. Copies in one language count once.
+
+    `sample_texts` texts, drawn by their hash, give only the starting centres. Those are refined
+    until the mean likeness of all texts to their centres gains less than `tolerance`.
+    """
+    bag = F.arrow_udf(_bags, "BINARY")(utf8()).alias("bag")
+    stored = materialize(docs.select("lang", F.xxhash64("text").alias("lot"), bag).distinct())
+    bags = stored.where(F.length("bag") > 0)
+    means = _mean_bags(bags)
+    centres, likeness = _starting_centres(bags, means, n_topics, sample_texts), -np.inf
+    while len(sums := _sums_by_centre(bags, means, centres)):
+        before, likeness = likeness, sums[:, -2].sum() / sums[:, -1].sum()
+        centres = unit_rows(sums[:, :BUCKETS])
+        if likeness - before < tolerance:
+            break
+    release(stored)
+    return Topics(means, centres)
 
 
 def with_topics(docs: DataFrame, topics: Topics) -> DataFrame:
@@ -50,12 +66,11 @@ def with_topics(docs: DataFrame, topics: Topics) -> DataFrame:
     return docs.withColumns({"topic": found["topic"], "n_words": found["n_words"]})
 
 
-def _bag(text: bytes) -> tuple[np.ndarray, int]:
-    """The shares of a text's words by bucket, and the number of words."""
+def _counts(text: bytes) -> np.ndarray:
+    """A text's words by bucket."""
     words = text.lower().split()
     buckets = np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % BUCKETS
-    shares = np.bincount(buckets, minlength=BUCKETS) / max(len(words), 1)
-    return shares.astype(np.float32), len(words)
+    return np.bincount(buckets, minlength=BUCKETS)
 
 
 def _departure(bag: np.ndarray, mean: np.ndarray) -> np.ndarray:
@@ -64,13 +79,95 @@ def _departure(bag: np.ndarray, mean: np.ndarray) -> np.ndarray:
 
 
 def _bags(texts: pa.Array) -> pa.Array:
-    return pa.array([_bag(text.as_py())[0] for text in texts], pa.list_(pa.float32()))
+    bags = []
+    for text in texts:
+        counts = _counts(text.as_py())
+        (used,) = counts.nonzero()
+        entries = np.empty(len(used), _ENTRY)
+        entries["bucket"], entries["count"] = used, counts[used]
+        bags.append(entries.tobytes())
+    return pa.array(bags, pa.binary())
+
+
+def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """A few bags of one language at a time: it, and the row, bucket and share of their entries."""
+    for batch in batches:
+        langs = batch["lang"].dictionary_encode(null_encoding="encode")
+        for code, lang in enumerate(langs.dictionary.to_pylist()):
+            alike = batch["bag"].filter(langs.indices.to_numpy() == code)
+            for first in range(0, len(alike), _ROWS_AT_ONCE):
+                bags = alike[first : first + _ROWS_AT_ONCE]
+                entries = np.frombuffer(b"".join(bags.to_numpy(zero_copy_only=False)), _ENTRY)
+                sizes = byte_lengths(bags) // _ENTRY.itemsize
+                counts = entries["count"].astype(float)
+                shares = counts / np.add.reduceat(counts, offsets_of(sizes)[:-1]).repeat(sizes)
+                rows = np.arange(len(bags)).repeat(sizes)
+                yield lang, rows, entries["bucket"].astype(np.int64), shares
+
+
+def _departures(batches: Iterable[pa.RecordBatch], means: Means) -> Iterator[np.ndarray]:
+    for lang, rows, buckets, shares in _blocks(batches):
+        points = np.tile(_departure(np.zeros(BUCKETS), means[lang]), rows[-1] + 1)
+        points[rows * BUCKETS + buckets] = _departure(shares, means[lang].take(buckets))
+        yield points.reshape(-1, BUCKETS)
+
+
+def _added_up(partial: DataFrame) -> dict:
+    """By `key`, the total of the arrays of `sums` that the tasks report."""
+    cells = partial.select("key", F.posexplode("sums")).groupBy("key", "pos")
+    cells = cells.agg(F.sum("col").alias("total")).toArrow().sort_by("pos")
+    totals = cells.group_by("key", use_threads=False).aggregate([("total", "list")])
+    return dict(zip(totals["key"].to_pylist(), totals["total_list"].to_numpy()))
+
+
+def _mean_bags(bags: DataFrame) -> Means:
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = defaultdict(lambda: np.zeros(BUCKETS + 1))
+        for lang, rows, buckets, shares in _blocks(batches):
+            sums[lang] += np.append(np.bincount(buckets, shares, BUCKETS), rows[-1] + 1)
+        if sums:
+            yield pa.record_batch({"key": pa.array([*sums], pa.string()), "sums": [*sums.values()]})
+
+    sums = _added_up(bags["lang", "bag"].mapInArrow(add, "key STRING, sums ARRAY<DOUBLE>"))
+    sums[None] = sum(sums.values(), np.zeros(BUCKETS + 1))
+    return {lang: total[:BUCKETS] / max(total[-1], 1) for lang, total in sums.items()}
+
+
+def _starting_centres(bags: DataFrame, means: Means, k: int, size: int) -> np.ndarray:
+    lots = bags.select("lot").distinct().orderBy("lot").limit(size)
+    sample = bags.where(F.col("lot") <= lots.agg(F.max("lot")).first()[0]).toArrow()
+    if not len(sample):
+        return np.zeros((1, BUCKETS))
+    # One row at a time keeps the order of the lots, in which the languages are mixed.
+    rows = sample.sort_by([("lot", "ascending"), ("lang", "ascending")]).to_batches(1)
+    return spherical_kmeans(unit_rows(np.vstack([*_departures(rows, means)])), k)
+
+
+def _sums_by_centre(bags: DataFrame, means: Means, centres: np.ndarray) -> np.ndarray:
+    """Per centre that has bags: their summed directions, then their summed likeness and number."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers, sums = np.arange(len(centres)), np.zeros((len(centres), BUCKETS + 2))
+        for points in _departures(batches, means):
+            lengths = np.sqrt(np.vecdot(points, points))
+            likeness = points @ centres.T
+            members = numbers[:, None] == likeness.argmax(axis=1)
+            weights = members / np.where(lengths > 0, lengths, 1)
+            sums[:, :BUCKETS] += weights @ points
+            sums[:, -2] += weights @ likeness.max(axis=1)
+            sums[:, -1] += members.sum(axis=1)
+        yield pa.record_batch({"key": numbers, "sums": [*sums]}).filter(sums[:, -1] > 0)
+
+    sums = _added_up(bags["lang", "bag"].mapInArrow(add, "key LONG, sums ARRAY<DOUBLE>"))
+    return np.array([sums[number] for number in sorted(sums)])
 
 
 def _assign(topics: Topics, texts: pa.Array, langs: pa.Array) -> pa.Array:
     found = []
     for text, lang in zip(texts, langs.to_pylist()):
-        bag, n_words = _bag(text.as_py())
+        counts = _counts(text.as_py())
+        n_words = int(counts.sum())
+        bag = counts / max(n_words, 1)
         likeness = topics.centres @ _departure(bag, topics.means.get(lang, topics.means[None]))
         found.append((likeness.argmax() if n_words else None, n_words))
     return pa.array(found, pa.struct([("topic", pa.int32()), ("n_words", pa.int64())]))
