@@ -4,10 +4,11 @@ Every language has a Bloom filter of the n-grams that are typical of it. All fil
 size and hash functions, so they are stored transposed: a slot holds one bit per language, and the
 AND of an n-gram's slots is the set of all languages that contain it. A text's hits are counted per
 language, less those that the filter's false positives explain, and the largest count wins.
+Languages share their letters, so only the longer n-grams show whether a text is in that language.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +18,14 @@ from pyspark.sql import functions as F
 from isotherm.llm.arrays import GOLDEN, byte_lengths, scramble, slices
 from isotherm.llm.documents import draw, utf8
 from isotherm.session import task_count
+from isotherm.sources.workspace import materialize, release
 
 UNDETERMINED = "und"
 ORDERS = (1, 3, 5)
+LONG_ORDERS = ORDERS[1:]
+
+# A text is in a language if this much of it is; the rest may be names, code or quotations.
+_OWN_PART = 0.5
 
 # The model takes SLOTS / 8 bytes a language, which bounds it at 64 MiB.
 SLOT_BITS = 20
@@ -33,16 +39,22 @@ _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, b
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """Bit `i % 8` of `planes[i // 8, slot]` is that slot in the filter of `languages[i]`."""
+    """Bit `i % 8` of `planes[i // 8, slot]` is that slot in the filter of `languages[i]`.
+
+    `bars` has, by language, the share of a text's longer n-grams that it must know.
+    """
 
     languages: tuple[str, ...]
     planes: np.ndarray
     false_positive_rates: np.ndarray
+    bars: dict[str, float] = field(default_factory=dict)
 
-    def shares(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def shares(
+        self, texts: list[str], orders: tuple[int, ...] = ORDERS, strict: bool = False
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Per text and language the share of n-grams known, and per text the number of n-grams."""
         tallies = np.zeros((len(self.planes), len(texts) * 256), np.int64)
-        for owners, grams in _ngrams(texts):
+        for owners, grams in _ngrams(texts, orders, strict):
             slots = _slots(grams)
             for plane, tally in zip(self.planes, tallies):
                 masks = np.bitwise_and.reduce([plane.take(probe) for probe in slots])
@@ -65,8 +77,44 @@ def train(
     their hash. It holds an n-gram if it uses it at least `min_relative_frequency` times as often
     as the language that uses it most, so quotations and wrong labels do not pollute it. Of those,
     the `ngrams_per_language` most frequent are stored.
+
+    For the `bars`, every fifth text of a language is scored by filters learned from the others.
+    A language with too few texts for that gets the lowest bar of the rest, if there is any.
     """
-    sample = _sample(labelled, texts_per_language)
+    sample = materialize(_sample(labelled, texts_per_language))
+    held_out, settings = F.col("rank") % 5 == 2, (ngrams_per_language, min_relative_frequency)
+    filters = _learn(sample, *settings)
+    bars = _bars(sample.where(held_out), _learn(sample.where(~held_out), *settings))
+    release(sample)
+    lowest = min(bars.values(), default=0.0)
+    return replace(filters, bars=dict.fromkeys(filters.languages, lowest) | bars)
+
+
+def identify(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
+    """Add `lang_pred` and `score`, the share of the whole text's n-grams that this language knows.
+
+    A text that is null or has no letter is `und` with score 0, as is every text if nothing was
+    learned. A tie goes to the language that sorts first. Nothing is shuffled.
+    """
+    verdict = _classifier(filters)(utf8())
+    return docs.withColumns({"lang_pred": verdict["lang"], "score": verdict["score"]})
+
+
+def keep_identified(docs: DataFrame, filters: LanguageFilters, min_score: float = 0.3) -> DataFrame:
+    """The rows, unchanged, whose text is in a learned language.
+
+    The share of the text's 3- and 5-grams that its language knows must reach that language's bar,
+    less one standard error, which spares short texts. Its score must also be at least `min_score`,
+    which rules out unknown scripts even where the bar is low.
+    """
+    verdict = _examiner(filters)(utf8())
+    identified = (verdict["lang"] != UNDETERMINED) & (verdict["score"] >= min_score)
+    return docs.where(identified & (verdict["known"] >= verdict["needed"]))
+
+
+def _learn(
+    sample: DataFrame, ngrams_per_language: int, min_relative_frequency: float
+) -> LanguageFilters:
     counts = sample.mapInArrow(_count_ngrams, "lang STRING, gram LONG, n LONG")
     counts = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     # The sample bounds the rows of a language, and the languages bound those of an n-gram.
@@ -88,20 +136,12 @@ def train(
     return _bit_sliced(dict(sorted(filters.collect())))
 
 
-def identify(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
-    """Add `lang_pred` and `score`, the share of the whole text's n-grams that this language knows.
-
-    A text that is null or has no letter is `und` with score 0, as is every text if nothing was
-    learned. A tie goes to the language that sorts first. Nothing is shuffled.
-    """
-    verdict = _classifier(filters)(utf8())
-    return docs.withColumns({"lang_pred": verdict["lang"], "score": verdict["score"]})
-
-
-def keep_identified(docs: DataFrame, filters: LanguageFilters, min_score: float = 0.3) -> DataFrame:
-    """The rows, unchanged, whose text is in a learned language with at least `min_score`."""
-    verdict = _classifier(filters)(utf8())
-    return docs.where((verdict["lang"] != UNDETERMINED) & (verdict["score"] >= min_score))
+def _bars(held_out: DataFrame, filters: LanguageFilters) -> dict[str, float]:
+    """By language, `_OWN_PART` of what it knows of its median text, which junk does not move."""
+    judged = held_out.select("lang", _examiner(filters)("text").alias("verdict"))
+    known = F.when(F.col("verdict.lang") == F.col("lang"), F.col("verdict.known"))
+    bars = judged.groupBy("lang").agg((_OWN_PART * F.median(known)).alias("bar"))
+    return dict(bars.dropna().collect())
 
 
 def _sample(labelled: DataFrame, size: int) -> DataFrame:
@@ -118,7 +158,7 @@ def _sample(labelled: DataFrame, size: int) -> DataFrame:
     thinned = texts.where(F.col("lot") < rates.cast("MAP<STRING, DOUBLE>")[F.col("lang")])
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("lot"))
     drawn = thinned.distinct().withColumn("rank", rank).where(F.col("rank") <= size)
-    return drawn.repartition(task_count(labelled.sparkSession), "lot").select("lang", "text")
+    return drawn.repartition(task_count(labelled.sparkSession), "lot").drop("lot")
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,14 +201,44 @@ def _classify(filters: LanguageFilters, texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([names, pa.array(scores)], ["lang", "score"])
 
 
+def _examiner(filters: LanguageFilters):
+    schema = "lang STRING, score DOUBLE, known DOUBLE, needed DOUBLE"
+    return F.arrow_udf(lambda texts: _examine(filters, texts), schema)
+
+
+def _examine(filters: LanguageFilters, texts: pa.Array) -> pa.Array:
+    """What `_classify` finds, and the winner's `known` and `needed` shares of longer n-grams."""
+    winners = np.full(len(texts), len(filters.languages))
+    scores, known, needed = np.zeros((3, len(texts)))
+    bars = np.array([filters.bars.get(lang, 0.0) for lang in filters.languages])
+    if filters.languages:
+        for part in slices(byte_lengths(texts) + 256, _WINDOW_CHARS // 2):
+            decoded = _decoded(texts[part])
+            letters, n_letters = filters.shares(decoded, ORDERS[:1])
+            longer, n_longer = filters.shares(decoded, LONG_ORDERS, strict=True)
+            hits = letters * n_letters[:, None] + longer * n_longer[:, None]
+            best = hits.argmax(axis=1)
+            winners[part] = np.where(n_letters > 0, best, winners[part])
+            scores[part] = (hits.max(axis=1) / np.maximum(n_letters + n_longer, 1)).clip(0, 1)
+            known[part] = longer[np.arange(len(best)), best].clip(0, 1)
+            bar = bars[best]
+            needed[part] = bar - np.sqrt(bar * (1 - bar) / np.maximum(n_longer, 1))
+    names = pa.array([*filters.languages, UNDETERMINED]).take(winners)
+    columns = [names, *map(pa.array, (scores, known, needed))]
+    return pa.StructArray.from_arrays(columns, ["lang", "score", "known", "needed"])
+
+
 def _decoded(texts: pa.Array) -> list[str]:
     return [text.decode(errors="replace") for text in texts.to_pylist()]
 
 
-def _ngrams(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _ngrams(
+    texts: list[str], orders: tuple[int, ...] = ORDERS, strict: bool = False
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Index of the text and hash of every n-gram, in portions of bounded size.
 
     N-grams lie within one lower-cased word and may include the boundary at either end of it.
+    If `strict`, a digit does not pass for a boundary, so the `a` of `3a` is not the word `a`.
     """
     reach = max(ORDERS) - 1
     padded = [f" {text.lower()} " for text in texts]
@@ -177,16 +247,18 @@ def _ngrams(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for start in range(0, len(joined) - reach, _WINDOW_CHARS):
         window = joined[start : start + _WINDOW_CHARS + reach].encode("utf-32-le")
         letters = np.strings.isalpha(np.frombuffer(window, "<U1"))
-        codes = (np.frombuffer(window, "<u4") * letters).astype(np.uint64) + np.uint64(1)
+        points = np.frombuffer(window, "<u4")
+        shown = letters | (points >= ord("0")) & (points <= ord("9")) if strict else letters
+        codes = (points * shown).astype(np.uint64) + np.uint64(1)
         size = len(codes) - reach
         owners = np.repeat(np.arange(len(texts)), np.diff((ends - start).clip(0, size), prepend=0))
         rolling, unbroken = np.zeros(size, np.uint64), np.ones(size, bool)
-        for order in range(1, max(ORDERS) + 1):
+        for order in range(1, max(orders) + 1):
             rolling += codes[order - 1 :][:size]
             rolling *= GOLDEN
             if order > 2:
                 unbroken &= letters[order - 2 :][:size]
-            if order in ORDERS:
+            if order in orders:
                 at = np.flatnonzero(unbroken if order > 2 else letters[:size])
                 yield owners.take(at), scramble(rolling.take(at)).view(np.int64)
 

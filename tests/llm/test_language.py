@@ -45,6 +45,35 @@ def test_whole_texts_decide_and_odd_ones_are_undetermined(spark, filters):
     assert sorted(row.doc_id for row in records_of(kept)) == [0, 0, 1, 2, 3]
 
 
+def test_unlearned_languages_in_a_known_script_go_and_short_clean_texts_stay(spark, datasets):
+    # Dutch, Italian, Indonesian, Finnish, filler and a hex dump, all made up for this test.
+    foreign = [
+        "Gisteren zijn wij met de fiets naar het strand gegaan omdat het eindelijk mooi weer was.",
+        "Ieri siamo andati al mercato per comprare frutta fresca e poi abbiamo cucinato insieme.",
+        "Kemarin kami pergi ke pasar untuk membeli buah segar dan kemudian memasak bersama.",
+        "Eilen menimme torille ostamaan tuoreita marjoja ja sitten laitoimme ruokaa kotona.",
+        "Lorem ipsum dolor sit amet, consectetur adipiscing elit, sed do eiusmod tempor.",
+        random.Random(4).randbytes(400).hex(" "),
+    ]
+    given = plans.read_table(spark, datasets / "sf0.1", "documents")
+    learned = language.train(given.where(~plans.in_fold(4, 2)))
+    rows = [(n, text, [None, "en"][n % 2]) for n, text in enumerate(foreign)]
+    assert records_of(language.keep_identified(documents(spark, rows), learned)) == []
+
+    clean = language.identify(given.where(plans.in_fold(4, 2)), learned).where("score > 0.95")
+    short = clean.selectExpr("substring_index(text, ' ', 8) AS text")
+    assert language.keep_identified(clean, learned).count() == clean.count() > 2_000
+    assert language.keep_identified(short, learned).count() > 0.97 * clean.count()
+
+
+def test_known_letters_in_an_unknown_order_are_not_a_language(spark, filters):
+    dice = random.Random(5)
+    text = prose(dice, 100)
+    # The second text is the first, deliberately scrambled for this test.
+    docs = documents(spark, [(1, text), (2, "".join(dice.sample(text, len(text))))])
+    assert [row.doc_id for row in records_of(language.keep_identified(docs, filters))] == [1]
+
+
 def test_a_nearly_full_filter_does_not_win_by_its_false_positives(filters):
     noise = (np.random.default_rng(0).random(language.SLOTS) < 0.97).astype(np.uint8)
     names = (*filters.languages, *"vwxyz", "crowded")
