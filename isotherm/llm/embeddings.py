@@ -31,6 +31,12 @@ log = logging.getLogger(__name__)
 # Shards per vector, edges per node and beam width, tried in turn until the audit is content.
 EFFORTS = ((3, 16, 16), (5, 32, 48), (8, 48, 128))
 
+# If this many probes with links miss none, recall is above 0.97 with 95% confidence.
+LINKED_PROBES = 100
+
+_PROBES_A_PASS = 16_384
+_PROBES_AT_ONCE = 1_024
+
 
 def near_duplicates(
     embeddings: DataFrame,
@@ -45,10 +51,14 @@ def near_duplicates(
     that `usable_vectors` leaves out link with nothing. `component_id` is the smallest id that links
     lead to, and only that id is `kept`. Rows that share an id are one vector and share its result;
     a row without an id has no component and is kept. `audited_recall` is the mean share of their
-    links found for `audit_probes` vectors. It is below `min_recall` only if all `EFFORTS` fail.
+    links found for the probes that have any. `audit_probes` vectors are probed first, and more
+    until `LINKED_PROBES` have links or none is left. It is below `min_recall` only if all `EFFORTS`
+    fail, and null if no two different vectors link, so that there is nothing to measure.
     """
     if not 0 < min_cosine < 1:
         raise ValueError("min_cosine must lie between 0 and 1")
+    if audit_probes < 1:
+        raise ValueError("audit_probes must be at least 1")
     vectors = usable_vectors(embeddings.where(F.col("label").isNotNull()), "label")
     content = F.unhex(F.sha2(F.to_json(F.struct("label", "embedding")), 256)).alias("content")
     shard = F.xxhash64("label", F.size("embedding")).alias("shard")
@@ -64,7 +74,7 @@ def near_duplicates(
         searched = _search(_united_graph(members, degree, beam), min_cosine, beam)
         found = materialize(searched.unionByName(_links_within_cores(members)))
         counts = materialize(found.groupBy("node").agg(F.sum("links").alias("links")))
-        if (recall := _recall(counts, truth)) >= min_recall:
+        if (recall := _recall(counts, truth)) is None or recall >= min_recall:
             break
         log.warning("recall is %.3f with %d shards a vector and beam %d", recall, overlap, beam)
 
@@ -80,7 +90,7 @@ def near_duplicates(
         (F.zeroifnull("links") + F.zeroifnull(F.col("copies") - 1)).alias("n_links"),
         component.alias("component_id"),
         component.eqNullSafe(F.col("vec_id")).alias("kept"),
-        F.lit(recall).alias("audited_recall"),
+        F.lit(recall).cast("double").alias("audited_recall"),
     )
 
 
@@ -184,8 +194,21 @@ def _met_before(rows: pa.Table) -> np.ndarray:
 
 
 def _true_link_counts(nodes: DataFrame, min_cosine: float, n_probes: int) -> dict[int, int]:
-    """By brute force, the links to other nodes of `n_probes` nodes, where they have any."""
-    sample, probes = nodes.orderBy(F.xxhash64("node")).limit(n_probes).toArrow(), {}
+    """The links of probes that have any, drawn in growing blocks until they are enough."""
+    truth, drawable = {}, nodes.withColumn("lot", F.xxhash64("node"))
+    undrawn = F.lit(True)
+    while True:
+        block = drawable.where(undrawn).orderBy("lot").limit(n_probes).toArrow()
+        truth |= _count_links(nodes, block, min_cosine)
+        if len(truth) >= LINKED_PROBES or len(block) < n_probes:
+            return truth
+        undrawn = F.col("lot") > pc.max(block["lot"]).as_py()
+        n_probes = min(2 * n_probes, _PROBES_A_PASS)
+
+
+def _count_links(nodes: DataFrame, sample: pa.Table, min_cosine: float) -> dict[int, int]:
+    """By brute force, the links to other nodes of those in `sample`, where they have any."""
+    probes = {}
     for shard in pc.unique(sample["shard"]).to_pylist():
         own = sample.filter(pc.field("shard") == shard)
         probes[shard] = own["node"].to_numpy(), unit_rows(as_matrix(own["embedding"]))
@@ -195,16 +218,19 @@ def _true_link_counts(nodes: DataFrame, min_cosine: float, n_probes: int) -> dic
             shards = batch["shard"].to_numpy()
             for shard in probes.keys() & set(shards.tolist()):
                 (ids, units), rows = probes[shard], batch.filter(shards == shard)
-                linked = units @ unit_rows(as_matrix(rows["embedding"])).T >= min_cosine
-                linked &= ids[:, None] != rows["node"].to_numpy()
-                yield pa.record_batch({"node": ids, "links": linked @ rows["copies"].to_numpy()})
+                others, copies = unit_rows(as_matrix(rows["embedding"])), rows["copies"].to_numpy()
+                for first in range(0, len(ids), _PROBES_AT_ONCE):
+                    some = slice(first, first + _PROBES_AT_ONCE)
+                    linked = units[some] @ others.T >= min_cosine
+                    linked &= ids[some, None] != rows["node"].to_numpy()
+                    yield pa.record_batch({"node": ids[some], "links": linked @ copies})
 
     counts = nodes.mapInArrow(count, "node LONG, links LONG").where("links > 0")
     return dict(counts.groupBy("node").sum("links").collect())
 
 
-def _recall(counts: DataFrame, truth: dict[int, int]) -> float:
+def _recall(counts: DataFrame, truth: dict[int, int]) -> float | None:
     if not truth:
-        return 1.0
+        return None
     found = dict(counts.where(F.col("node").isin(list(truth))).collect())
     return sum(min(1, found.get(node, 0) / links) for node, links in truth.items()) / len(truth)

@@ -67,6 +67,21 @@ def test_the_core_of_a_crowd_is_counted_without_comparing_its_parts(spark):
     assert (component[:, None] == component)[linked].all()
 
 
+def test_the_audit_notices_the_loss_of_a_rare_link(spark, monkeypatch):
+    lone = np.random.default_rng(7).normal(size=(150, WIDTH))
+    rows = as_frame(spark, np.vstack([lone, lone[0] + 0.01]), [0] * 151)
+    nothing = table(spark, [], "node LONG, links LONG, least LONG")
+    monkeypatch.setattr(embeddings, "_search", lambda *_: nothing)
+    assert embeddings.near_duplicates(rows, audit_probes=8).first().audited_recall == 0
+
+
+def test_recall_is_null_where_nothing_links(spark):
+    rows = as_frame(spark, np.eye(WIDTH), [0] * WIDTH)
+    found = embeddings.near_duplicates(rows)
+    assert dict(found.dtypes)["audited_recall"] == "double"
+    assert {(row.n_links, row.audited_recall) for row in records_of(found)} == {(0, None)}
+
+
 def test_pruning_keeps_the_nearest_point_in_each_direction():
     angles = np.array([0, 0.1, 0.2, 0.3, -0.25, -0.5])
     points = np.column_stack([np.cos(angles), np.sin(angles)])
