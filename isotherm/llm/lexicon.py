@@ -20,8 +20,8 @@ MAX_TERM_CHARS = 31 - MAX_EDITS
 
 
 def allowed_edits(term: str) -> int:
-    """None below five characters, where most edits give another word; two from nine on."""
-    return min(MAX_EDITS, (len(term) - 1) // 4)
+    """None below four characters, where most edits give another word; two from nine on."""
+    return 0 if len(term) < 4 else 1 if len(term) < 9 else MAX_EDITS
 
 
 class Lexicon:

@@ -76,6 +76,16 @@ def test_misspelled_abuse_counts_and_quotation_does_not(model, text, toxic):
     assert (toxicity.score_texts(model, pa.array(['said "a', text, 'b"']))[1] >= 0.5) == toxic
 
 
+def test_a_term_of_four_letters_may_be_misspelled_but_its_ordinary_neighbour_is_spared(spark):
+    # The insults and their misspellings are made up for this test.
+    dice, words = random.Random(3), ["scum"] * 30 + ["sum"] * 20 + [""] * 150
+    rows = [(n, f"{prose(dice, 20)} {word} {prose(dice, 20)}") for n, word in enumerate(words)]
+    labels = table(spark, [(n, int(word == "scum")) for n, word in enumerate(words)], LABEL)
+    learned = toxicity.train(documents(spark, rows), labels)
+    texts = pa.array(["you scum", "you scumm", "you sc*m", "you $cum", "your sum"])
+    assert (toxicity.score_texts(learned, texts) >= 0.5).tolist() == [True] * 4 + [False]
+
+
 def test_the_end_of_a_long_text_is_read_and_odd_rows_score(spark, model):
     long = prose(random.Random(2), 100_000)
     docs = documents(spark, [(1, long), (2, f"{long} nitwit"), (3, None), (None, ""), (3, None)])
