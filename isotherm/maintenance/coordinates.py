@@ -52,5 +52,5 @@ def misplaced_rows(stored: DataFrame) -> DataFrame:
 def repair_coordinates(table: VersionedTable) -> DataFrame:
     """Correct the `misplaced_rows` of a daily table by id, and return them."""
     repairs = materialize(misplaced_rows(table.read()))
-    table.upsert(repairs, updating("id", ["latitude", "longitude"]))
+    table.upsert(repairs, updating("id", ["latitude", "longitude"]), key="id")
     return repairs

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.maintenance.layout import with_local_day
-from isotherm.operators.joins import join_as_of, join_lookup
+from isotherm.operators.joins import join_as_of, join_few, join_lookup
 from isotherm.operators.readings import READING_KEY, SORTING_KEY, all_filled
+from isotherm.operators.series import reading_series
 from isotherm.schemas import IDENTITY_FIELDS
 from isotherm.sources.versioned import VersionedTable, updating
 from isotherm.sources.workspace import materialize
@@ -28,9 +29,8 @@ def borrowed_rows(stored: DataFrame) -> DataFrame:
     """
     complete = stored.where(all_filled(*_SIGHTING)).select("id", *_SIGHTING)
     borrowed = materialize(_with_owners(complete))
-    borrowers = borrowed.select("station_id").distinct()
-    honest = (
-        join_lookup(complete, borrowers, ["station_id"])
+    honest = materialize(
+        join_few(complete, materialize(_source_instants(complete, borrowed)), READING_KEY)
         .join(borrowed, "id", "left_anti")
         .groupBy(SORTING_KEY)
         .agg(F.min_by(F.struct(*_IDENTITY), "id").alias("repair"))
@@ -39,6 +39,28 @@ def borrowed_rows(stored: DataFrame) -> DataFrame:
     return repairs.select("id", *READING_KEY, "owner_id", "repair.*")
 
 
+def _source_instants(complete: DataFrame, borrowed: DataFrame) -> DataFrame:
+    """The instants that repairs come from: a station's last with an honest row before a borrowed.
+
+    Counts tell which instants have an honest row, so the search moves no ids, names or places.
+    """
+    borrowers = borrowed.select("station_id").distinct()
+    instants = (
+        join_lookup(complete, borrowers, ["station_id"])
+        .select(*READING_KEY, F.lit(False).alias("borrowed"))
+        .unionByName(borrowed.select(*READING_KEY, F.lit(True).alias("borrowed")))
+        .groupBy(READING_KEY)
+        .agg(F.count_if(~F.col("borrowed")).alias("rows"), F.count_if("borrowed").alias("borrowed"))
+    )
+    series, honest = reading_series(), F.when(F.col("rows") > F.col("borrowed"), F.col("timestamp"))
+    return (
+        series.annotate(instants, source=series.earlier_max(honest))
+        .where((F.col("borrowed") > 0) & F.col("source").isNotNull())
+        .select("station_id", F.col("source").alias("timestamp"))
+        .distinct()
+    )
+
+
 def _with_owners(complete: DataFrame) -> DataFrame:
     """Narrow the rows down to the borrowed ones, by lookups that are usually small."""
     shown = complete.groupBy("station_id", *_IDENTITY).count()
@@ -46,11 +68,11 @@ def _with_owners(complete: DataFrame) -> DataFrame:
     foreign = shown.join(shown.groupBy(_IDENTITY).agg(owner), _IDENTITY).where(
         F.col("station_id") != F.col("owner_id")
     )
-    suspects = materialize(join_lookup(complete, materialize(foreign), ["station_id", *_IDENTITY]))
+    suspects = materialize(join_few(complete, materialize(foreign), ["station_id", *_IDENTITY]))
 
     original = ["owner_id", "timestamp", *_IDENTITY]
     as_owners = complete.withColumnRenamed("station_id", "owner_id")
-    found = join_lookup(as_owners, suspects.select(original).distinct(), original)
+    found = join_few(as_owners, materialize(suspects.select(original).distinct()), original)
     confirmed = join_lookup(suspects, materialize(found.select(original).distinct()), original)
     return confirmed.select("id", *READING_KEY, "owner_id")
 
@@ -58,5 +80,5 @@ def _with_owners(complete: DataFrame) -> DataFrame:
 def repair_identities(table: VersionedTable) -> DataFrame:
     """Correct the `borrowed_rows` of a daily table by id, and return them."""
     repairs = materialize(with_local_day(borrowed_rows(table.read())))
-    table.upsert(repairs, updating("id", IDENTITY_FIELDS))
+    table.upsert(repairs, updating("id", IDENTITY_FIELDS), key="id")
     return repairs.drop("timestamp", "local_day")

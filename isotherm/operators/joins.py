@@ -6,6 +6,7 @@ key out into *lanes* themselves.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,12 +22,34 @@ BROADCAST_BYTES = 32 * 2**20
 # A hot key gets one lane for this many rows.
 ROWS_PER_LANE = 10_000
 
+# `split_by_keys` marks keys in at most this many words, however many keys there are.
+MARK_WORDS = 2**20
+
 
 def lane(columns: Sequence[str], lanes: Column | int) -> Column:
     """A number below `lanes` that depends only on the columns, so a retried task repeats it."""
     return F.pmod(F.xxhash64(*columns), F.lit(lanes))
 
 
+def split_by_keys(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose keys may be in `lookup`, and those whose keys are certainly not.
+
+    This is a Bloom filter of bounded size, so `rows` is not shuffled. The first part holds a few
+    rows without a match too, and needs an exact join. The keys have the same types on both sides.
+    """
+    digest = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(digest, 24), F.lit(MARK_WORDS))
+    places = (F.shiftright(digest, start).bitwiseAND(63).cast("int") for start in range(0, 24, 6))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    mark = reduce(lambda marked, bit: marked.bitwiseOR(bit), bits)
+    words = materialize(lookup.groupBy(word.alias("mark_word")).agg(F.bit_or(mark).alias("marks")))
+    tested = rows.join(F.broadcast(words), word == F.col("mark_word"), "left")
+    possible = F.col("marks").bitwiseAND(mark).eqNullSafe(mark)
+    return tested.where(possible).select(rows.columns), tested.where(~possible).select(rows.columns)
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -54,6 +77,17 @@ def join_lookup(
     return dealt.join(repeated.hint("merge"), [*keys, "lane"], how).drop("lane")
 
 
+def join_few(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner `join_lookup` that matches a small share of `rows`, and does not shuffle the rest.
+
+    `lookup` is read several times, so materialize it first if it is costly.
+    """
+    if _size_in_bytes(lookup) > BROADCAST_BYTES:
+        candidates, _ = split_by_keys(rows, lookup, keys)
+        rows = materialize(candidates)
+    return join_lookup(rows, lookup, keys)
+
+
 def join_in_lanes(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner `join_lookup` that measures and writes nothing, for use in every micro-batch.
 

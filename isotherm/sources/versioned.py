@@ -9,6 +9,7 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from isotherm.operators.joins import split_by_keys
 from isotherm.sources.files import FileSystem
 from isotherm.sources.parts import no_rows
 
@@ -83,16 +84,27 @@ class VersionedTable:
         self._commit(base, self._arranged(rows), set(base.writes))
 
     def upsert(
-        self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]
+        self,
+        changes: DataFrame,
+        merge: Callable[[DataFrame, DataFrame], DataFrame],
+        key: str | None = None,
     ) -> None:
         """Rewrite the partitions that `changes` touches as `merge(their rows, changes)`.
 
-        `changes` is read twice, so materialize it first if it is costly.
+        Name a `key` if `merge` alters only the rows that share it with a change. The others are
+        then copied without a shuffle. `changes` is read several times, so materialize it first if
+        it is costly.
         """
         base, touched = self.current(), self._partitions_of(changes)
-        if touched:
-            merged = merge(self.read(base.only(touched)), changes)
-            self._commit(base, self._arranged(merged, mixed=len(touched) > 1), touched)
+        if not touched:
+            return
+        rows, mixed = self.read(base.only(touched)), len(touched) > 1
+        if key:
+            candidates, others = split_by_keys(rows, changes, [key])
+            merged = self._arranged(merge(candidates, changes), mixed)
+            self._commit(base, self._arranged(others.unionByName(merged), mixed=False), touched)
+        else:
+            self._commit(base, self._arranged(merge(rows, changes), mixed), touched)
 
     def delete(self, condition: Column, notes: Mapping[str, int] | None = None) -> None:
         """Drop the rows for which `condition` is true, and set `notes` in the same step."""

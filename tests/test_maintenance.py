@@ -2,6 +2,7 @@
 
 import json
 import math
+import random
 from datetime import date
 from unittest.mock import patch
 
@@ -10,8 +11,11 @@ from pyspark.sql import functions as F
 
 from isotherm.maintenance import backfill, identities, layout, merge, retention, salvage
 from isotherm.maintenance.coordinates import repair_coordinates
+from isotherm.operators import joins
 from isotherm.schemas import READING_FIELDS
+from isotherm.sources.dataset import Dataset
 from isotherm.sources.table import ReadingsTable
+from isotherm.sources.versioned import updating
 from tests.building import (
     MIDNIGHT,
     MIDNIGHT_TEXT,
@@ -27,8 +31,10 @@ from tests.building import (
     station,
     row_id,
     stored_frame,
+    with_ids,
+    write_dataset,
 )
-from tests.comparing import assert_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_rows, rows_of
 
 
 def test_compaction_lays_rows_out_by_day(spark, tmp_path):
@@ -91,6 +97,48 @@ def test_a_repair_changes_only_the_identity_of_borrowed_rows(spark, tmp_path):
     assert_rows(table.read().drop("local_day"), rows_of(expected))
 
 
+def test_a_repair_joins_only_the_rows_that_it_needs(spark, tmp_path):
+    rows = [record(name, at(hours)) for name in "AB" for hours in range(48)]
+    rows += [record("B", at(hours), name="Site A") for hours in (10, 40)]
+    table, merged = layout.working_copy(stored_frame(spark, rows), str(tmp_path)), []
+
+    def counting(*arguments):
+        def count_and_merge(held, changes):
+            merged.append(held.count())
+            return updating(*arguments)(held, changes)
+
+        return count_and_merge
+
+    with (
+        patch.object(identities, "updating", counting),
+        patch.object(identities, "join_as_of", wraps=joins.join_as_of) as as_of,
+    ):
+        assert_rows(identities.repair_identities(table).select("name"), [("Site B",)] * 2)
+    history = as_of.call_args.args[1]
+    assert (history.count(), merged, table.read().count()) == (2, [2], len(rows))
+
+
+@pytest.mark.parametrize("large", [False, True])
+def test_repairs_among_mixed_instants_and_long_silences(spark, tmp_path, monkeypatch, large):
+    if large:
+        monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+        monkeypatch.setattr(joins, "MARK_WORDS", 4)
+    dice, places = random.Random(5), {"A": [1.0], "B": [0.0, -0.0], "C": [math.nan]}
+    rows = []
+    for hours in dice.choices([step**2 / 4 for step in range(40)], k=300):
+        own = dice.choice("ABC")
+        shown = dice.choice([own, own, *places])
+        name, latitude = dice.choice([shown, shown, shown * 2, None]), dice.choice(places[shown])
+        rows.append(record(own, at(hours), name=name, latitude=latitude))
+    stored = Dataset(spark, write_dataset(tmp_path, stored_readings=with_ids(rows))).stored()
+    table = layout.working_copy(stored, str(tmp_path / "copy"))
+    repairs = identities.repair_identities(table)
+    assert assert_matches_sql(repairs, "borrowed_identity_repair", tmp_path) > 20
+    changes = {row.id: row.asDict() for row in repairs.drop("owner_id").collect()}
+    expected = [row | changes.get(row["id"], {}) for row in with_ids(rows)]
+    assert_rows(table.read().drop("local_day"), rows_of(stored_frame(spark, expected)))
+
+
 def test_coordinates_are_repaired_from_their_own_day_and_a_move_is_left_alone(spark, tmp_path):
     defects = {
         "swapped": (101.0, 2.0),

@@ -102,6 +102,19 @@ def test_join_as_of(spark, dice, strict):
     assert_rows(joined.select("key", "time", "value"), expected)
 
 
+@pytest.mark.parametrize("words, most", [(1, 2001), (32, 150), (joins.MARK_WORDS, 100)])
+def test_a_split_by_keys_loses_no_row_and_no_match(spark, monkeypatch, words, most):
+    monkeypatch.setattr(joins, "MARK_WORDS", words)
+    keys = [(str(number),) for number in range(2000)]
+    rows, wanted = [*keys, (None,)], keys[::20]
+    candidates, others = joins.split_by_keys(
+        table(spark, rows, "key STRING"), table(spark, wanted * 2, "key STRING"), ["key"]
+    )
+    assert_rows(candidates.union(others), rows)
+    found = rows_of(candidates)
+    assert set(wanted) <= set(found) and len(found) <= most
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 @pytest.mark.parametrize("broadcast_bytes", [0, joins.BROADCAST_BYTES])
 def test_a_lookup_equals_the_plain_join(spark, dice, monkeypatch, how, broadcast_bytes):
