@@ -1,10 +1,13 @@
 """Hourly series without holes, for consumers that cannot handle a missing hour."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotherm.analytics.neighbours import NEIGHBOUR_KM, patch_positions
 from isotherm.functions import clock
+from isotherm.functions.numeric import array_median, collect_slots
 from isotherm.operators import proximity
 from isotherm.operators.readings import hourly_means
 from isotherm.session import task_count
@@ -19,6 +22,9 @@ _COMPANY_HOURS = 2
 # The network is reporting while it has this share of the stations that a station is used to.
 _QUORUM = 0.25
 
+# A task takes the medians over about this many pairs of a patch's day and a patch in reach.
+_PAIRS_PER_TASK = 200_000
+
 
 def gap_filled_hours(
     stored: DataFrame, longest_gap_hours: int = 72, radius_km: float = NEIGHBOUR_KM
@@ -92,16 +98,37 @@ def gap_filled_hours(
 def _anomalies_around(hours: DataFrame, radius_km: float) -> DataFrame:
     """The median anomaly of the patches in reach, for each patch and hour in or beside a gap.
 
-    Geometry bounds the number of those patches, however many stations they hold.
+    Geometry bounds the number of those patches, however many stations they hold. The joins move
+    whole days, and hours are unpacked only after the last shuffle.
     """
     placed = hours.where(F.col("site").isNotNull() & F.col("mean").isNotNull())
     anomaly = F.avg(F.col("mean") - F.col("normal")).alias("anomaly")
-    patches = proximity.as_neighbours(placed.groupBy("site", "hour").agg(anomaly))
-    wanted = hours.where("at_gap").select("site", "hour").distinct()
-    wanted = wanted.repartition(task_count(hours.sparkSession), "site", "hour")
+    day, slot = clock.day_number("hour").alias("day"), clock.hour_of_day("hour")
+    slots = F.sort_array(F.collect_set(slot)).alias("slots")
+    wanted = materialize(hours.where("at_gap").groupBy("site", day).agg(slots))
+    links = proximity.site_links(placed, radius_km)
+    reach = wanted.join(links.groupBy("site").count().hint("merge"), "site")
+    (pairs,) = reach.agg(F.zeroifnull(F.sum("count"))).first()
+    tasks = max(task_count(hours.sparkSession), math.ceil(pairs / _PAIRS_PER_TASK))
+    patches = (
+        proximity.as_neighbours(placed.groupBy("site", "hour").agg(anomaly))
+        .select("*", day)
+        .repartition(tasks, "neighbour_site", "day")
+        .groupBy("neighbour_site", "day")
+        .agg(collect_slots(slot, "anomaly", 24).alias("anomalies"))
+    )
+
+    def median_at(slot: Column, place: Column) -> Column:
+        around = array_median(F.transform("pool", lambda anomalies: anomalies[place]))
+        return F.struct((clock.first_hour("day") + slot).alias("hour"), around.alias("around"))
+
+    # Links and anomalies compress so well that Spark would broadcast them by their size on disk.
     return (
-        wanted.join(proximity.site_links(placed, radius_km), "site")
-        .join(patches, ["neighbour_site", "hour"])
-        .groupBy("site", "hour")
-        .agg(F.median("anomaly").alias("around"))
+        wanted.join(links.hint("merge"), "site")
+        .join(patches.hint("merge"), ["neighbour_site", "day"])
+        .withColumn("anomalies", F.transform("slots", lambda slot: F.col("anomalies")[slot]))
+        .repartition(tasks, "site", "day")
+        .groupBy("site", "day", "slots")
+        .agg(F.collect_list("anomalies").alias("pool"))
+        .select("site", F.inline(F.transform("slots", median_at)))
     )

@@ -4,11 +4,15 @@ import re
 
 import pytest
 
+from isotherm.models import gaps
 from isotherm.operators import snapshots
 from isotherm.operators.messages import decode, encode
 from isotherm.operators.readings import usable
-from isotherm.plans import auditing, climate
+from isotherm.plans import auditing, climate, learning
 from isotherm.sources.table import with_fresh_ids
+from tests.building import stored_frame
+from tests.comparing import assert_rows, rows_of
+from tests.weather import weather_rows
 
 
 @pytest.fixture
@@ -64,3 +68,19 @@ def test_the_window_over_a_series_is_split_into_blocks(spark, awkward_dir, expla
 )
 def test_nearby_stations_are_found_by_equi_joins(spark, awkward_dir, explained, plan):
     assert not re.search("Cartesian|NestedLoop", explained(plan(spark, awkward_dir)))
+
+
+def test_gap_filling_broadcasts_neither_anomalies_nor_links(spark, awkward_dir, explained):
+    assert "Broadcast" not in explained(learning.gap_filled_hours(spark, awkward_dir))
+
+
+def test_gap_filling_takes_more_tasks_for_more_pairs(spark, explained, monkeypatch):
+    def tasks(frame):
+        return max(map(int, re.findall(r"hashpartitioning\(.*, (\d+)\)", explained(frame))))
+
+    stored = stored_frame(spark, weather_rows())
+    few = gaps.gap_filled_hours(stored)
+    monkeypatch.setattr(gaps, "_PAIRS_PER_TASK", 100)
+    many = gaps.gap_filled_hours(stored)
+    assert tasks(many) > tasks(few)
+    assert_rows(many, rows_of(few))
